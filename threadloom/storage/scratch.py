@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from threadloom.storage.files import NewFolder
 
@@ -36,10 +37,11 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and return a scan of the written result, in `reader` if one is given.
+def materialize(rows: DataFrame, reader: SparkSession | None = None, schema: StructType | None = None) -> DataFrame:
+    """Compute `rows` once and return a scan of the written result.
 
-    The files are removed when the application ends, or with the enclosing `scratch_scope`.
+    The scan belongs to `reader` and uses `schema` if those are given. The files are removed when
+    the application ends, or with the enclosing `scratch_scope`.
     """
     spark = reader or rows.sparkSession
     folder = NewFolder(spark, fresh_path(spark, "intermediate"))
@@ -49,7 +51,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(schema or rows.schema).parquet(folder.path)
 
 
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -1,22 +1,16 @@
-"""Parquet tables that change all or nothing.
-
-Parquet can neither merge rows nor overwrite a folder safely, so every write goes to a new numbered
-folder, which counts only once its marker file exists:
+"""Parquet tables that can be replaced or upserted, all or nothing.
 
     submissions/v000001-full        every row
     submissions/v000002-changes     the rows of one upsert
     submissions/v000003-changes
 
-Readers lay the changes over the latest full version. An upsert thus writes its batch rather than
-the table, a failed write is never seen, and running queries keep the files they started with.
-A table has one writer at a time.
+Parquet can't merge rows, so readers lay the changes over the latest full version. An upsert thus
+writes its batch rather than the table.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +18,13 @@ from pyspark.sql import types as T
 
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import latest_per_key
-from threadloom.storage.files import Folder, NewFolder
+from threadloom.storage.files import Folder
+from threadloom.storage.versions import Version, VersionedFolder
 
 FULL, CHANGES, MERGED = "full", "changes", "merged"
 COMPACTED = "compacted"
-MARKER_FILE, DESCRIPTION_FILE = "_COMMITTED", "_DESCRIPTION"
-VERSION_NAME = re.compile(rf"v(\d+)-({FULL}|{CHANGES}|{MERGED})(?:-(.+))?")
+DESCRIPTION_FILE = "_DESCRIPTION"
+CHANGE_COLUMNS = (T.StructField("_deleted", T.BooleanType()), T.StructField("_version", T.LongType()))
 
 # Change folders are compacted when this many have piled up: into one folder while they are small,
 # and into a new full version once they reach this share of its size.
@@ -37,32 +32,15 @@ MAX_CHANGE_FOLDERS = 16
 REWRITE_SHARE = 0.25
 
 
-@dataclass(frozen=True)
-class Version:
-    number: int
-    kind: str
-    label: str | None
-    path: str
-
-
-class Table:
+class Table(VersionedFolder):
     """A table under `path`. Upserts need its `key`; a `schema` lets it be read before any write."""
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: T.StructType | str | None = None
     ):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+        super().__init__(spark, path)
         self.key = list(key)
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._committed: set[str] = set()
-
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        return [version for version in self._version_folders() if self._is_committed(version)]
-
-    def exists(self) -> bool:
-        return bool(self.versions())
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that version `as_of` left.
@@ -70,27 +48,22 @@ class Table:
         `matching` holds some or all of the key columns. Only rows with those values are returned,
         and the others are dropped at the scan, before anything is shuffled.
         """
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            if set(matching.columns) == set(self.key):
-                return rows.join(matching, self.key, "left_semi").select(rows.columns)
-            return lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
-
         full, changes = self._in_force(as_of)
-        if full is None and not changes and self.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        if changes and not self.key:
-            raise ValueError(f"{self.folder.path} holds upserts and can only be read with its key")
         if not changes:
-            return narrowed(self._scan(full)) if full else empty_table(self.spark, self.schema)
-        changed = narrowed(self._scan_changes(changes))
+            if full:
+                return self._narrowed(self._scan([full]), matching)
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+            return empty_table(self.spark, self.schema)
+        if not self.key:
+            raise ValueError(f"{self.folder.path} holds upserts and can only be read with its key")
+        changed = self._narrowed(self._scan(changes), matching)
         newest = changed if len(changes) == 1 else latest_per_key(changed, self.key, "_version")
         rows = newest.where("NOT _deleted").drop("_version", "_deleted")
-        if full is None:
+        if not full:
             return rows
-        return rows.unionByName(narrowed(self._scan(full)).join(changed.select(self.key), self.key, "left_anti"))
+        untouched = self._narrowed(self._scan([full]), matching).join(changed.select(self.key), self.key, "left_anti")
+        return rows.unionByName(untouched)
 
     def description(self) -> str | None:
         """The text stored with the current full version. Columns carry theirs as `comment` metadata."""
@@ -99,11 +72,11 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None, description: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return a scan of what was written."""
-        folder = self._next_folder(FULL, label)
+        _, folder = self._begin(FULL, label)
         rows.write.parquet(folder.path)
         if description:
             folder.write_text(DESCRIPTION_FILE, description)
-        folder.write_text(MARKER_FILE)
+        self._commit(folder)
         self.schema = rows.schema
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -112,9 +85,9 @@ class Table:
     ) -> bool:
         """Add `rows` or put them in place of those with their key, and drop the keys in `deleted`.
 
-        A key may occur once among both. `unless` is an SQL condition on the `old` and the `new` row
-        under which the old one stays. Returns False, and leaves the table alone, if nothing is left
-        to write.
+        A key may occur once among both, and holds no nulls. `unless` is an SQL condition on the
+        `old` and the `new` row under which the old one stays. Returns False, and leaves the table
+        alone, if nothing is left to write.
         """
         if not self.key:
             raise ValueError("an upsert needs the table's key")
@@ -123,16 +96,16 @@ class Table:
             old = self.read(matching=rows.select(self.key)).alias("old")
             same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.key)
             rows = rows.alias("new").join(old, F.expr(f"{same_key} AND ({unless})"), "left_anti")
-        changes = rows.select(self.schema.names).withColumn("_deleted", F.lit(False))
+        number, folder = self._begin(CHANGES, label)
+        changes = rows.selectExpr(*self.schema.names, "false AS _deleted", f"{number}L AS _version")
         if deleted is not None:
-            removals = deleted.select(self.key).withColumn("_deleted", F.lit(True))
+            removals = deleted.selectExpr(*self.key, "true AS _deleted", f"{number}L AS _version")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._next_folder(CHANGES, label)
-        changes.withColumn("_version", F.lit(self._next_number()).cast("long")).write.parquet(folder.path)
+        changes.write.parquet(folder.path)
         if self.spark.read.schema("_deleted boolean").parquet(folder.path).isEmpty():
             folder.remove()
             return False
-        folder.write_text(MARKER_FILE)
+        self._commit(folder)
         self._compact_if_due()
         return True
 
@@ -142,26 +115,14 @@ class Table:
         if any(version.kind == FULL and version.label != COMPACTED for version in later):
             return None
         changes = [version for version in later if version.kind == CHANGES]
-        return (self._scan_changes(changes) if changes else self.read().limit(0)).select(self.key)
+        return (self._scan(changes) if changes else self.read().limit(0)).select(self.key)
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need. Removing them is left to a retention policy."""
         full, changes = self._in_force()
-        newest = max((version.number for version in self.versions()), default=0)
-        needed = {full, *changes}
-        return [v.path for v in self._version_folders() if v not in needed and v.number < newest]
-
-    def _compact_if_due(self) -> None:
-        full, changes = self._in_force()
-        if len(changes) < MAX_CHANGE_FOLDERS:
-            return
-        changed_bytes = sum(Folder(self.spark, version.path).size() for version in changes)
-        if full is None or changed_bytes >= REWRITE_SHARE * Folder(self.spark, full.path).size():
-            self.replace(self.read(), COMPACTED, self.description())
-        else:
-            folder = self._next_folder(MERGED, None)
-            latest_per_key(self._scan_changes(changes), self.key, "_version").write.parquet(folder.path)
-            folder.write_text(MARKER_FILE)
+        needed = {version.number for version in (full, *changes) if version}
+        newest = max(needed, default=0)
+        return [version.path for version in self._begun() if version.number < newest and version.number not in needed]
 
     def _in_force(self, as_of: int | None = None) -> tuple[Version | None, list[Version]]:
         """The latest full version and the change folders that lie over it."""
@@ -175,41 +136,39 @@ class Table:
                 changes = [version] if version.kind == MERGED else [*changes, version]
         return full, changes
 
-    def _version_folders(self) -> list[Version]:
-        found = filter(None, map(VERSION_NAME.fullmatch, self.folder.names()))
-        versions = [Version(int(name[1]), name[2], name[3], f"{self.folder.path}/{name[0]}") for name in found]
-        return sorted(versions, key=lambda version: version.number)
-
-    def _is_committed(self, version: Version) -> bool:
-        if version.path not in self._committed and Folder(self.spark, f"{version.path}/{MARKER_FILE}").exists():
-            self._committed.add(version.path)
-        return version.path in self._committed
-
-    def _next_number(self) -> int:
-        return max((version.number for version in self._version_folders()), default=0) + 1
-
-    def _next_folder(self, kind: str, label: str | None) -> NewFolder:
-        name = f"v{self._next_number():06d}-{kind}" + (f"-{label}" if label else "")
-        return NewFolder(self.spark, f"{self.folder.path}/{name}")
-
-    def _scan(self, full: Version) -> DataFrame:
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(full.path)
-
-    def _scan_changes(self, changes: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
-            extras = [T.StructField("_deleted", T.BooleanType()), T.StructField("_version", T.LongType())]
+            extras = () if versions[0].kind == FULL else CHANGE_COLUMNS
             reader = reader.schema(T.StructType([*self.schema, *extras]))
-        return reader.parquet(*(version.path for version in changes))
+        return reader.parquet(*(version.path for version in versions))
+
+    def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return rows
+        if set(matching.columns) == set(self.key):
+            return rows.join(matching, self.key, "left_semi").selectExpr(*rows.columns)
+        return lookup_join(rows, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+
+    def _compact_if_due(self) -> None:
+        full, changes = self._in_force()
+        if len(changes) < MAX_CHANGE_FOLDERS:
+            return
+        changed_bytes = sum(Folder(self.spark, version.path).size() for version in changes)
+        if not full or changed_bytes >= REWRITE_SHARE * Folder(self.spark, full.path).size():
+            self.replace(self.read(), COMPACTED, self.description())
+            return
+        _, folder = self._begin(MERGED)
+        latest_per_key(self._scan(changes), self.key, "_version").write.parquet(folder.path)
+        self._commit(folder)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, with these columns."""
-    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).selectExpr(*(f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).selectExpr(*(f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
 
-def with_descriptions(rows: DataFrame, descriptions: dict[str, str]) -> DataFrame:
+def with_descriptions(rows: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
     """Attach a description to every column. Spark keeps them in the Parquet footer as comments."""
     return rows.select(*(F.col(name).alias(name, metadata={"comment": descriptions[name]}) for name in rows.columns))

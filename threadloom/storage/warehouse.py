@@ -11,6 +11,7 @@ from threadloom.sources.records import RecordType
 from threadloom.storage.scratch import fresh_path
 from threadloom.storage.stores import Store
 from threadloom.storage.tables import Table
+from threadloom.storage.versions import SavedModel
 
 
 class Warehouse:
@@ -19,7 +20,8 @@ class Warehouse:
     stores/      the keyed post and comment stores
     rejected/    records that the stores refused, with the reason
     published/   the copies of the stores that the models are built from
-    models/      model tables, test results and trained models
+    models/      model tables and test results
+    trained/     trained Spark ML pipelines
     streams/     the tables that streaming jobs keep current
     checkpoints/ how far each streaming job has got
     """
@@ -57,3 +59,6 @@ class Warehouse:
 
     def model(self, name: str) -> Table:
         return self.table(f"models/{name}")
+
+    def trained(self, name: str) -> SavedModel:
+        return SavedModel(self.spark, self.path(f"trained/{name}"))
