@@ -1,7 +1,9 @@
-"""PageRank and connected components as repeated joins. Each pass is written, so it survives a lost executor."""
+"""PageRank and connected components as repeated joins. Their state is written, so it survives a lost executor."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,68 +13,90 @@ from threadloom.storage.scratch import materialize, materialize_with_totals
 
 # The outgoing edges of a node are cut into slices of about this many, which go to different tasks.
 EDGES_PER_SLICE = 100_000
+ITERATIONS_PER_WRITE = 5
+
+# The number of the node that stands for all dead ends together.
+POOL = -1
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_slice: int = EDGES_PER_SLICE
+) -> DataFrame:
     """Weighted PageRank over `edges`: one row per (source, target), with a positive `weight`.
 
     Returns `node`, `weight_in`, `weight_out` and `rank`. Ranks start equal and add up to 1; that of
-    nodes without outgoing edges is shared among all. The edges are partitioned once and stay put,
-    so an iteration shuffles only ranks and their partial sums.
+    dead ends, the nodes without outgoing edges, is shared among all.
+
+    Until the last iteration the dead ends are lumped into one node with an edge to every node
+    (Ipsen and Selee, 2007). An iteration is then one join and one sum, with no total to fetch in
+    between. The edges are partitioned once and stay put, so only ranks and partial sums are shuffled.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, 0L, weight, 1, target, weight, 0L, 0) AS (node, w_in, w_out, n_out)")
+    totals = ["sum(w_in) weight_in", "sum(w_out) weight_out", f"int(ceil(sum(n_out) / {edges_per_slice})) n_slices"]
     nodes, counts = materialize_with_totals(
-        ends.groupBy("node").agg(
-            F.sum("w_in").alias("weight_in"),
-            F.sum("w_out").alias("weight_out"),
-            F.ceil(F.sum("n_out") / EDGES_PER_SLICE).cast("int").alias("n_slices"),
-        ),
-        nodes=F.count("*"),
-        dead_ends=F.count_if(F.col("weight_out") == 0),
-    )
-    even_share = 1 / max(counts["nodes"], 1)
-    senders = nodes.where("n_slices > 0").selectExpr("node AS source", "weight_out", "n_slices")
-    links = (
-        lookup_join(edges, senders, "source")
-        .selectExpr("source", "pmod(hash(target), n_slices) AS slice", "target", "weight / weight_out AS share")
-        .repartition("source", "slice")
-        .sortWithinPartitions("source", "slice")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        ends.groupBy("node").agg(*map(F.expr, totals)).selectExpr("*", "monotonically_increasing_id() AS number"),
+        nodes=F.expr("count(*)"),
+        dead_ends=F.expr("count_if(n_slices = 0)"),
     )
-    ranks, stranded = nodes.withColumn("rank", F.lit(even_share)), counts["dead_ends"] * even_share
+    even_share, pool_slices = 1 / max(counts["nodes"], 1), max(ceil(counts["nodes"] / edges_per_slice), 1)
+    own_share = f"IF(number = {POOL}, {counts['dead_ends']}, 1) * {even_share}D"
+    pool = edges.sparkSession.range(1).selectExpr(f"{POOL}L AS number", f"{pool_slices} AS n_slices")
+    senders = nodes.where("n_slices > 0").select(pool.columns).union(pool)
+    ranks = senders.selectExpr("*", f"{own_share} AS rank")
+    links = _links(edges, nodes, even_share, pool_slices).persist(StorageLevel.MEMORY_AND_DISK)
+    new_rank = F.expr(f"{1 - damping}D * {own_share} + {damping}D * received")
     try:
-        for _ in range(iterations):
-            base = (1 - damping + damping * stranded) * even_share
-            ranks, totals = materialize_with_totals(
-                _pass_on(ranks, links, base, damping), stranded=F.expr("sum(IF(weight_out = 0, rank, 0))")
-            )
-            stranded = totals["stranded"] or 0.0
+        for iteration in range(1, iterations + 1):
+            is_last = iteration == iterations
+            ranks = _passed_on(ranks, links, None if is_last else pool_slices).withColumn("rank", new_rank)
+            if is_last or iteration % ITERATIONS_PER_WRITE == 0:
+                ranks = materialize(ranks)
     finally:
         links.unpersist()
-    return ranks.select("node", "weight_in", "weight_out", "rank")
+    return nodes.join(ranks, "number").select("node", "weight_in", "weight_out", "rank")
 
 
-def _pass_on(ranks: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
-    per_slice = ranks.where("n_slices > 0").selectExpr(
-        "node AS source", "explode(sequence(0, n_slices - 1)) AS slice", "rank"
-    )
-    received = links.join(per_slice, ["source", "slice"]).selectExpr("target AS node", "rank * share AS received")
-    kept = ["weight_in", "weight_out", "n_slices"]
-    rank = F.lit(base) + damping * F.expr("coalesce(sum(received), 0)")
+def _links(edges: DataFrame, nodes: DataFrame, even_share: float, pool_slices: int) -> DataFrame:
+    """The `share` of its rank that each `slice` of each node `number` gives to each `target`."""
+    senders = nodes.selectExpr("node AS source", "number", "n_slices", "weight_out")
+    receivers = nodes.selectExpr("node", "number AS target", "n_slices AS target_slices")
+    sent = lookup_join(edges.withColumnRenamed("target", "node"), senders, "source", reused=True)
+    columns = ["number", "n_slices", "target", "target_slices"]
+    real = lookup_join(sent, receivers, "node").selectExpr(*columns, "weight / weight_out AS share")
+    from_pool = receivers.selectExpr(f"{POOL}L", f"{pool_slices}", "target", "target_slices", f"{even_share}D")
+    # This link carries nothing. It keeps the pool, and so every node, in a graph without dead ends.
+    pool_to_pool = edges.sparkSession.range(1).selectExpr(f"{POOL}L", f"{pool_slices}", f"{POOL}L", "0", "0D")
+    sliced = real.union(from_pool).union(pool_to_pool).selectExpr("*", "pmod(hash(target), n_slices) AS slice")
+    return materialize(sliced.drop("n_slices")).repartition("number", "slice").sortWithinPartitions("number", "slice")
+
+
+def _passed_on(ranks: DataFrame, links: DataFrame, pool_slices: int | None) -> DataFrame:
+    """What each node has `received`. With `pool_slices`, all that goes to dead ends goes to the pool."""
+    per_slice = ranks.selectExpr("number", "explode(sequence(0, n_slices - 1)) AS slice", "rank")
+    receiver = ["target AS number", "target_slices AS n_slices"]
+    if pool_slices:
+        receiver = [
+            f"IF(target_slices = 0, {POOL}L, target) AS number",
+            f"IF(target_slices = 0, {pool_slices}, target_slices) AS n_slices",
+        ]
     return (
-        received.unionByName(ranks.drop("rank"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in kept), rank.alias("rank"))
+        links.join(per_slice, ["number", "slice"])
+        .selectExpr(*receiver, "rank * share AS received")
+        .groupBy("number", "n_slices")
+        .agg(F.expr("sum(received) AS received"))
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` with the least node of its `component`. `edges` has `node` and `neighbour`, both ways round.
+    """Label each `node` with the least node of its `component`.
 
-    A node offers the least label that it sees among its neighbours both to itself and to the node
-    that it is labelled with, and labels skip to their own label (FastSV; Zhang, Azad and Hu, 2020).
-    So a chain of n nodes takes about log n passes, not n.
+    `edges` has `node` and `neighbour`, both ways round. A node offers the least label that it sees
+    among its neighbours both to itself and to the node that it is labelled with, and labels skip to
+    their own label (FastSV; Zhang, Azad and Hu, 2020). So a chain of n nodes takes about log n
+    passes, not n.
     """
     labels = materialize(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component")))
     while True:

@@ -1,66 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what is known to be small, and stay balanced when one key holds most rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.operators.sizes import fits_broadcast, measured
+from threadloom.operators.skew import by_group_size, hot_part, hottest, key_frequencies, ordinary_part
 from threadloom.storage.scratch import materialize
 
-# At most this many keys are treated as hot, which bounds all that is broadcast for them. Any other
-# key holds no more than about one row in this many.
-MAX_HOT_KEYS = 50_000
-SAMPLE_FRACTION = 0.01
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size. It is true for scans and errs upward after joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows` if they are known to be small, else a written copy, whose true size Spark can see."""
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of an input that is too small to arrive in that many file splits.
-
-    Worth it before expensive work on each row. Larger inputs are returned as they are.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores, *by) if estimated_bytes(rows) < split_bytes else rows
-
-
-def key_frequencies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `frequency` of each key in a sample: enough to tell which keys are hot."""
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return sample.groupBy(*keys).agg(F.count("*").alias("frequency"))
-
-
-def hottest_keys(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The MAX_HOT_KEYS most frequent keys, written once so that every use sees the same ones."""
-    return materialize(frequencies.orderBy(F.desc("frequency"), *keys).limit(MAX_HOT_KEYS).select(*keys))
-
-
-def split_by_keys(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of the `hottest_keys`, and all others, without a shuffle. Null is a key too."""
-    listed = F.broadcast(hot.toDF(*(f"_hot_{key}" for key in hot.columns)))
-    is_listed = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in hot.columns))
-    return rows.join(listed, is_listed, "left_semi"), rows.join(listed, is_listed, "left_anti")
-
 
 def lookup_join(
     rows: DataFrame,
@@ -79,25 +29,30 @@ def lookup_join(
     read more than once: one that took a shuffle is then written instead of being computed again.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if how in ("left_semi", "left_anti"):
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
         lookup = lookup.select(*keys)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    hot = hottest_keys(key_frequencies(rows, keys) if frequencies is None else frequencies, keys)
-    hot_rows, other_rows = split_by_keys(rows, hot)
-    hot_lookup, other_lookup = split_by_keys(lookup, hot)
-    hot_part = hot_rows.join(F.broadcast(hot_lookup.distinct()), keys, how)
-    joined = hot_part.unionByName(other_rows.join(other_lookup, keys, how))
+    if only_filters:
+        lookup = lookup.distinct()
+    hot = hottest(key_frequencies(rows, keys) if frequencies is None else frequencies, keys)
+    joined = by_group_size(
+        rows,
+        hot,
+        ordinary=lambda part: part.join(ordinary_part(lookup, hot), keys, how),
+        large=lambda part: part.join(F.broadcast(hot_part(lookup, hot)), keys, how),
+    )
     return materialize(joined) if reused else joined
 
 
 def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each row the statistics of its `by` group.
+    """Add to each row the statistics of its `by` group; nulls if the group has none.
 
-    Without `by`, `statistics` is a global aggregate. Its single row becomes constants in the plan,
-    where a window over the whole table would send every row to one task.
+    Without `by`, `statistics` has one row at most. It becomes constants in the plan, where a window
+    over the whole table would send every row to one task.
     """
     if by:
         return lookup_join(rows, measured(statistics), by, "left")
-    values = statistics.first()
+    values = statistics.first() or dict.fromkeys(statistics.columns)
     return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in statistics.schema})

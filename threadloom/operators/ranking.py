@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import hottest_keys, split_by_keys
 from threadloom.storage.scratch import materialize
 
-# A group of more rows than this is ordered by several tasks.
-MAX_WINDOW_ROWS = 10_000
-
 Ordering = Sequence[str | Column]
 
 
@@ -33,79 +29,64 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Ordering, k: int) -
     `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot group sends `k` rows per task.
     """
     rank_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+    return rows.withColumn("rank_no", rank_no).where(f"rank_no <= {k}")
+
+
+def top_overall(rows: DataFrame, order: Ordering, k: int) -> DataFrame:
+    """The first `k` rows of the table, numbered by `rank_no` from 1. Only `k` rows leave each task."""
+    return rows.orderBy(*order).limit(k).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def in_order(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Ordering,
-    previous: Sequence[str] = (),
-    following: Sequence[str] = (),
+def number_in_windows(
+    rows: DataFrame, by: Sequence[str], order: Ordering, previous: Sequence[str] = (), following: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `position` (from 1) and `group_size`, as a window would, however large a group is.
+    """Add each row's `position` (from 1) and `group_size`, for groups that one task can sort.
 
     The columns named in `previous` and `following` are also fetched from the neighbouring rows, as
-    structs of those names that are null at a group's ends. `by` must hold no nulls and `order` no
-    ties. Without `by`, the whole table is one group. Ordinary groups take a plain window; large
-    ones are cut into ranges that are sorted in parallel.
+    structs of those names that are null at a group's ends.
     """
-    neighbours = {name: columns for name, columns in (("previous", previous), ("following", following)) if columns}
-    if not by:
-        return _in_ranges(rows, by, order, neighbours)
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("frequency"))
-    large = hottest_keys(sizes.where(F.col("frequency") > MAX_WINDOW_ROWS), by)
-    if large.isEmpty():
-        return _in_windows(rows, by, order, neighbours)
-    of_large, of_ordinary = split_by_keys(rows, large)
-    return _in_windows(of_ordinary, by, order, neighbours).unionByName(_in_ranges(of_large, by, order, neighbours))
-
-
-def _one_per_key(rows: DataFrame, key: Sequence[str], choose: str, sequence: str) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in key)
-    chosen = rows.groupBy(*key).agg(F.expr(f"{choose}(struct({others}), {sequence}) AS _row"))
-    return chosen.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
-
-
-def _in_windows(rows: DataFrame, by: Sequence[str], order: Ordering, neighbours: dict) -> DataFrame:
     window = Window.partitionBy(*by).orderBy(*order)
     whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shift = {"previous": F.lag, "following": F.lead}
-    return rows.withColumns(
-        {
-            "position": F.row_number().over(window).cast("long"),
-            "group_size": F.count("*").over(whole_group),
-            **{name: shift[name](F.struct(*columns)).over(window) for name, columns in neighbours.items()},
-        }
-    )
+    added = {"position": F.row_number().over(window).cast("long"), "group_size": F.count("*").over(whole_group)}
+    if previous:
+        added["previous"] = F.lag(F.struct(*previous)).over(window)
+    if following:
+        added["following"] = F.lead(F.struct(*following)).over(window)
+    return rows.withColumns(added)
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: Ordering, neighbours: dict) -> DataFrame:
-    """A row's position is its place within its range plus its group's rows in the earlier ranges.
+def number_in_ranges(
+    rows: DataFrame, by: Sequence[str], order: Ordering, previous: Sequence[str] = (), following: Sequence[str] = ()
+) -> DataFrame:
+    """`number_in_windows` for the groups of hot keys, or without `by` for a whole table.
 
-    The sorted ranges are written, so that counting and numbering see the same cuts after any retry.
+    The rows are cut into ranges that are sorted in parallel. A row's position is its place within
+    its range plus its group's rows in the earlier ranges. The sorted ranges are written, so that
+    counting and numbering see the same cuts after any retry. `by` must hold no nulls.
     """
     ranges = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
     )
-    pieces = ranges.groupBy(*by, "_range").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    pieces = ranges.groupBy(*by, "_range").agg(F.expr("min(_place) AS first"), F.expr("count(*) AS n"))
     group = Window.partitionBy(*by).orderBy("_range")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = pieces.select(
-        *by,
-        "_range",
-        (F.sum("n").over(group) - F.col("n") - F.col("first") + 1).alias("_offset"),
-        F.sum("n").over(whole_group).alias("group_size"),
-    )
-    # There are at most as many offsets as ranges plus MAX_HOT_KEYS.
-    numbered = ranges.join(F.broadcast(offsets), [*by, "_range"]).select(
-        *rows.columns, (F.col("_place") + F.col("_offset")).alias("position"), "group_size"
+    totals = pieces.withColumns({"so_far": F.sum("n").over(group), "group_size": F.sum("n").over(whole_group)})
+    offsets = totals.selectExpr(*by, "_range", "so_far - n - first + 1 AS _offset", "group_size")
+    # There are at most as many offsets as ranges plus hot keys.
+    numbered = ranges.join(F.broadcast(offsets), [*by, "_range"]).selectExpr(
+        *rows.columns, "_place + _offset AS position", "group_size"
     )
     result = numbered
-    for name, columns in neighbours.items():
-        position = F.col("position") + (1 if name == "previous" else -1)
-        neighbour = numbered.select(*by, position.alias("position"), F.struct(*columns).alias(name))
-        result = result.join(neighbour, [*by, "position"], "left")
+    for name, columns, step in (("previous", previous, 1), ("following", following, -1)):
+        if columns:
+            moved = numbered.selectExpr(*by, f"position + {step} AS position", f"struct({', '.join(columns)}) {name}")
+            result = result.join(moved, [*by, "position"], "left")
     return result
+
+
+def _one_per_key(rows: DataFrame, key: Sequence[str], choose: str, sequence: str) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name not in key)
+    chosen = rows.groupBy(*key).agg(F.expr(f"{choose}(struct({others}), {sequence}) AS _row"))
+    return chosen.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))

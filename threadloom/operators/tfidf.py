@@ -1,15 +1,14 @@
 """TF-IDF over documents that may consist of any number of texts.
 
-The texts of a document are never put together: each is tokenized where it lies and only counts
-are added up, so a document of a billion texts is spread over the cluster like any other.
+Everything is derived from *word counts*, the table that `count_words` returns. The texts of a
+document are never joined into one string, so a document of a billion texts is as safe as any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import (
@@ -20,101 +19,129 @@ from threadloom.functions.text import (
     tokens,
     without_stop_words,
 )
-from threadloom.operators.joins import lookup_join, measured, spread, with_statistics
+from threadloom.operators.joins import lookup_join, with_statistics
+from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize
 
 # Documents of this many tokens or fewer count toward the corpus size but get no weights.
 SHORT_DOCUMENT = 30
 
-# Each text adds one of these to its tokens, so that the pass that counts words also counts texts
-# and notices markers. No real token can look like them.
-PLAIN_TEXT, MARKED_TEXT = "#plain", "#marked"
 
+def tfidf(
+    table: DataFrame,
+    text_column: str,
+    id_column: str = "id",
+    output_id: str | None = None,
+    stop_words: StopWords = DEFAULT_STOP_WORDS,
+    short_document: int = SHORT_DOCUMENT,
+) -> DataFrame:
+    """TF-IDF of any table with an id and a text column. Rows that share an id form one document.
 
-@dataclass(frozen=True)
-class Corpus:
-    """What TF-IDF is computed from. Both tables start with the columns that name a document.
-
-    documents  one row per document, however short, with `words_in_doc`
-    terms      one row per long document and word that is no stop word, with `occurrences`,
-               `words_in_doc` and their ratio `tf`
+    Returns the id, named `output_id` if that is given, with word, tf, docs_with_word, idf and tfidf.
     """
-
-    documents: DataFrame
-    terms: DataFrame
+    texts = table.select(id_column, text_column).toDF("document", "text")
+    counts = count_words(texts, "document", hot_keys(texts, ["document"]), stop_words, short_document=short_document)
+    return weigh(materialize(counts), "document").withColumnRenamed("document", output_id or id_column)
 
 
 def count_words(
     texts: DataFrame,
-    key: Sequence[str],
+    key: str,
+    hot: DataFrame | None,
     stop_words: StopWords = DEFAULT_STOP_WORDS,
-    min_texts: int = 1,
+    required: Sequence[str] = (),
     short_document: int = SHORT_DOCUMENT,
-) -> Corpus:
-    """Count the words of the documents in `texts`, which has the `key` columns and `text`.
+) -> DataFrame:
+    """The word counts of the documents in `texts`, which has the column `key` and a `text`.
+
+    There is a row for each long document and word that is no stop word, with `occurrences`,
+    `words_in_doc` and their ratio `tf`. Each document, however short, also has one row with a null
+    `word`, so that the pass that counts a word's documents counts the corpus too.
+
+    Further columns of `texts` describe the document. One of its texts having a value is enough for
+    all its rows to get it. A document is left out unless the flags named in `required` are true for
+    it, or if any of its texts is marked as deleted, removed or a poll. Null texts are ignored.
 
-    Null texts are ignored. A document is left out if it has fewer than `min_texts` texts, or if
-    any of them is marked as deleted, removed or a poll. The texts are read once.
+    `hot` holds the keys of the documents with too many texts for one task.
     """
-    note = F.when(has_marker("text", POST_MARKERS), MARKED_TEXT).otherwise(PLAIN_TEXT)
-    counts = materialize(
-        texts.where("text IS NOT NULL")
-        .select(*key, F.explode(F.concat(tokens("text"), F.array(note))).alias("word"))
-        .groupBy(*key, "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    is_word = f"word NOT IN ('{PLAIN_TEXT}', '{MARKED_TEXT}')"
-    documents = measured(
-        counts.groupBy(*key)
-        .agg(
-            F.expr(f"sum(IF({is_word}, occurrences, 0)) AS words_in_doc"),
-            F.expr(f"sum(IF(word = '{PLAIN_TEXT}', occurrences, 0)) AS n_texts"),
-            F.expr(f"bool_or(word = '{MARKED_TEXT}') AS is_marked"),
-        )
-        .where(f"n_texts >= {min_texts} AND NOT is_marked")
-        .select(*key, "words_in_doc")
+    carried = [name for name in texts.columns if name not in (key, "text", *required)]
+    traits = [*carried, *required, "is_marked"]
+    is_document = " AND ".join([*required, "NOT is_marked"])
+
+    def tallied(words: DataFrame) -> DataFrame:
+        wanted = without_stop_words(words.where(f"word IS NULL OR words_in_doc > {short_document}"), stop_words)
+        return wanted.groupBy(key, *carried, "words_in_doc", "word").agg(F.expr("sum(occurrences) AS occurrences"))
+
+    counts = by_group_size(
+        texts.where("text IS NOT NULL").withColumn("is_marked", has_marker("text", POST_MARKERS)),
+        hot,
+        ordinary=lambda part: tallied(_words_of_gathered_texts(part, key, traits, is_document)),
+        large=lambda part: tallied(_words_of_scattered_texts(part, key, traits, is_document)),
     )
-    long_documents = documents.where(F.col("words_in_doc") > short_document)
-    terms = lookup_join(without_stop_words(counts.where(is_word), stop_words), long_documents, key, reused=True)
-    return Corpus(documents, terms.withColumn("tf", F.col("occurrences") / F.col("words_in_doc")))
+    return counts.selectExpr("*", "IF(word IS NULL, NULL, occurrences / words_in_doc) AS tf")
+
+
+def terms(counts: DataFrame) -> DataFrame:
+    """The word counts without the rows that stand for whole documents."""
+    return counts.where("word IS NOT NULL")
 
 
-def word_statistics(corpus: Corpus, by: Sequence[str] = ()) -> DataFrame:
-    """Per word, `docs_with_word` and `idf` = ln(documents / docs_with_word), without smoothing.
+def only_words(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """The word counts of just these `word` values. Their weights are the same as in the whole corpus."""
+    wanted = words.selectExpr("word", "true AS is_wanted").distinct()
+    return lookup_join(counts, wanted, "word", "left").where("is_wanted OR word IS NULL").drop("is_wanted")
 
-    Short documents count in the numerator only. Each `by` group is a corpus of its own.
+
+def word_statistics(counts: DataFrame, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Per word: `docs_with_word`, any further aggregate `measures`, and `idf` = ln(documents / docs_with_word).
+
+    There is no smoothing, and short documents count in the numerator only. Each `by` group is a
+    corpus of its own. The counts are read once.
     """
-    sizes = corpus.documents.groupBy(*by).agg(F.count("*").alias("n_docs"))
-    frequencies = corpus.terms.groupBy(*by, "word").agg(F.count("*").alias("docs_with_word"))
-    return with_statistics(frequencies, sizes, by).selectExpr(
-        *by, "word", "docs_with_word", "ln(n_docs / docs_with_word) AS idf"
-    )
+    per_word = materialize(counts.groupBy(*by, "word").agg(F.expr("count(*) AS docs_with_word"), *measures))
+    sizes = per_word.where("word IS NULL").selectExpr(*by, "docs_with_word AS n_docs")
+    sized = with_statistics(terms(per_word), sizes, by)
+    return sized.selectExpr(*per_word.columns, "ln(n_docs / docs_with_word) AS idf")
 
 
-def weigh(corpus: Corpus, key: Sequence[str], by: Sequence[str] = (), reused: bool = False) -> DataFrame:
-    """One row per term: the `key` columns, word, tf, docs_with_word, idf and tfidf.
+def weigh(counts: DataFrame, *columns: str, reused: bool = False) -> DataFrame:
+    """One row per long document and word: the given `columns`, word, tf, docs_with_word, idf and tfidf.
 
-    Word frequencies are so uneven that the commonest words cover most terms. Once the vocabulary
-    outgrows a broadcast, only terms with rare words are shuffled.
+    The counts are read more than once, so pass written ones. Word frequencies are so uneven that
+    the commonest words cover most rows: once the vocabulary outgrows a broadcast, only the rows of
+    rare words are shuffled. `reused` is as for `lookup_join`.
     """
-    statistics = measured(word_statistics(corpus, by))
+    statistics = word_statistics(counts)
     frequencies = statistics.withColumnRenamed("docs_with_word", "frequency")
-    weighted = lookup_join(corpus.terms, statistics, [*by, "word"], frequencies=frequencies, reused=reused)
-    return weighted.selectExpr(*key, "word", "tf", "docs_with_word", "idf", "tf * idf AS tfidf")
+    weighted = lookup_join(terms(counts), statistics, "word", frequencies=frequencies, reused=reused)
+    return weighted.selectExpr(*columns, "word", "tf", "docs_with_word", "idf", "tf * idf AS tfidf")
 
 
-def tfidf(
-    table: DataFrame,
-    text_column: str,
-    id_column: str = "id",
-    output_id: str | None = None,
-    stop_words: StopWords = DEFAULT_STOP_WORDS,
-    short_document: int = SHORT_DOCUMENT,
-) -> DataFrame:
-    """TF-IDF of any table with an id and a text column. Rows that share an id form one document.
+def _words_of_gathered_texts(texts: DataFrame, key: str, traits: Sequence[str], is_document: str) -> DataFrame:
+    """One row per token. A single shuffle of the raw texts gathers each document in one task.
 
-    Returns the id, named `output_id` if that is given, with word, tf, docs_with_word, idf and tfidf.
+    Judging the document, measuring it and counting its words all reuse that partitioning, and
+    documents that are left out are never tokenized.
     """
-    texts = table.select(F.col(id_column).alias("document"), F.col(text_column).alias("text"))
-    corpus = count_words(spread(texts, "document"), ["document"], stop_words, short_document=short_document)
-    return weigh(corpus, ["document"]).withColumnRenamed("document", output_id or id_column)
+    of_document = f"OVER (PARTITION BY {key})"
+    return (
+        texts.selectExpr(key, "text", *(f"max({name}) {of_document} AS {name}" for name in traits))
+        .where(is_document)
+        .withColumn("words", tokens("text"))
+        .selectExpr(key, *traits, "words", f"sum(size(words)) {of_document} AS words_in_doc")
+        .selectExpr(key, *traits, "words_in_doc", "explode(array_append(words, NULL)) AS word", "1L AS occurrences")
+    )
+
+
+def _words_of_scattered_texts(texts: DataFrame, key: str, traits: Sequence[str], is_document: str) -> DataFrame:
+    """Partial counts per word. The texts are tokenized where they lie, and only counts are shuffled."""
+    counts = materialize(
+        texts.withColumn("words", tokens("text"))
+        .selectExpr(key, *traits, "explode(array_append(words, NULL)) AS word")
+        .groupBy(key, *traits, "word")
+        .agg(F.expr("count(*) AS occurrences"))
+    )
+    totals = [*(f"max({name}) AS {name}" for name in traits), "sum(IF(word IS NULL, 0, occurrences)) AS words_in_doc"]
+    documents = counts.groupBy(key).agg(*map(F.expr, totals)).where(is_document)
+    # One row per hot key is broadcast.
+    return counts.drop(*traits).join(F.broadcast(documents), key)

@@ -7,9 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.operators.batches import measure_sorted_trees
 from threadloom.operators.joins import lookup_join
+from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize, materialize_with_totals
 
+MEASURES = ("depth", "size", "height", "total")
+
 
 def measure_trees(nodes: DataFrame) -> DataFrame:
     """Place every node in its tree and sum up what lies below it.
@@ -26,10 +30,23 @@ def measure_trees(nodes: DataFrame) -> DataFrame:
     All five are null for nodes below a missing parent, and for those in or below a loop.
 
     Every node knows the ancestor `reach` steps above it and has summed up the descendants fewer
-    than `reach` steps below it. One pass doubles `reach`, so depth d takes log2(d) passes, no
-    ancestor lists are built, and a huge tree is spread over all tasks. Nodes that have nothing
-    more to learn drop out, which leaves the later passes little to do.
+    than `reach` steps below it. One pass doubles `reach`, so depth d takes log2(d) passes and no
+    ancestor lists are built. An ordinary tree is shuffled once and makes all its passes inside one
+    task; a huge one makes each pass as a join over all tasks.
     """
+    weighted = nodes.selectExpr("tree", "node", "parent", "coalesce(cast(weight AS bigint), 0L) AS weight")
+    return by_group_size(weighted, hot_keys(nodes, ["tree"]), ordinary=_measure_in_tasks, large=_measure_by_joins)
+
+
+def _measure_in_tasks(nodes: DataFrame) -> DataFrame:
+    types = dict(nodes.dtypes)
+    columns = [f"tree {types['tree']}", f"node {types['node']}", f"root {types['node']}"]
+    schema = ", ".join([*columns, *(f"{name} bigint" for name in MEASURES)])
+    return nodes.repartition("tree").sortWithinPartitions("tree").mapInArrow(measure_sorted_trees, schema)
+
+
+def _measure_by_joins(nodes: DataFrame) -> DataFrame:
+    """Nodes that have nothing more to learn drop out, which leaves the later passes little to do."""
     active = materialize(
         nodes.selectExpr(
             "tree",
@@ -39,25 +56,25 @@ def measure_trees(nodes: DataFrame) -> DataFrame:
             "1L AS depth",
             "1L AS size",
             "0L AS height",
-            "coalesce(cast(weight AS bigint), 0L) AS total",
+            "weight AS total",
         )
     )
     finished, reach = [], 1
     while True:
         state, counts = materialize_with_totals(
             _double(active, reach),
-            climbing=F.count("ancestor"),
-            arrived=F.count_if(F.col("root").isNotNull() & (F.col("depth") > reach)),
+            climbing=F.expr("count(ancestor)"),
+            arrived=F.expr(f"count_if(root IS NOT NULL AND depth > {reach})"),
         )
         reach *= 2
         # If no node arrived at a root in this pass, none will later: the rest go round in loops.
         if not counts["climbing"] or not counts["arrived"]:
             finished.append(state)
             break
-        has_more_to_learn = F.col("ancestor").isNotNull() | (F.col("height") >= reach - 1)
+        has_more_to_learn = F.expr(f"ancestor IS NOT NULL OR height >= {reach - 1}")
         finished.append(state.where(~has_more_to_learn))
         active = state.where(has_more_to_learn)
-    measures = [f"IF(root IS NULL, NULL, {name}) AS {name}" for name in ("depth", "size", "height", "total")]
+    measures = [f"IF(root IS NULL, NULL, {name}) AS {name}" for name in MEASURES]
     return reduce(DataFrame.unionByName, finished).selectExpr("tree", "node", "root", *measures)
 
 

@@ -2,27 +2,74 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.operators.joins import lookup_join, measured
+from threadloom.operators.batches import closest_in_cells
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
+from threadloom.operators.sizes import measured
 from threadloom.storage.scratch import materialize
 
-# How hard the neighbour search tries; see `nearest_neighbours`. Work grows in proportion to each.
-PROBE_WORDS = 20
-LEADERS_PER_WORD = 10
-SHORTLIST = 8
+# A vector's outline is its entries of at least this share of its length, so 400 at most.
+OUTLINE_SHARE = 0.05
+# A vector is filed under each word of at least this share of its length: 44 at most, typically 9.
+FILING_SHARE = 0.15
+# The vectors filed under a word are compared in cells of this many.
+CELL_SIZE = 256
 
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
-    """The non-zero entries scaled so that every item's vector has length 1, each with its item's `n_entries`."""
+    """The non-zero entries, scaled so that every item's vector has length 1. Other columns are kept."""
     non_zero = entries.where("weight != 0")
-    lengths = non_zero.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length"), F.expr("count(*) AS n_entries"))
-    scaled = lookup_join(non_zero, measured(lengths), "item")
-    return materialize(scaled.selectExpr("item", "word", "weight / length AS weight", "n_entries"))
+    lengths = non_zero.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    scaled = lookup_join(non_zero, measured(lengths), "item").withColumn("weight", F.expr("weight / length"))
+    return materialize(scaled.drop("length"))
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+    """Up to `k` close neighbours for each of the `unit_vectors`: `item`, `rank_no`, `neighbour` and `cosine`.
+
+    Entries whose word no other item has are best left out of `vectors`. The cosines are exact; the
+    choice of neighbours is approximate, because the exact choice takes all pairs that share a word.
+
+    A high cosine comes from words that are heavy in both vectors. So every item is filed under its
+    heavy words, each word's items are sorted by weight, and that order is split into cells within
+    which all items are compared. A common word thus makes many cells on many tasks, no item is
+    left out, and the work per item is constant. A pair that one item picks serves both.
+    """
+    extents = materialize(
+        vectors.groupBy("item").agg(
+            F.expr("count(*) AS n_entries"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+            F.expr("max_by(xxhash64(word), weight) AS top_word"),
+        )
+    )
+    item_type = vectors.schema["item"].dataType.simpleString()
+    proposals = (
+        _filed_outlines(lookup_join(vectors, extents, "item"))
+        .mapInArrow(
+            partial(closest_in_cells, k=k, cell_size=cell_size),
+            f"item {item_type}, neighbour {item_type}, estimate float, extra_entries bigint",
+        )
+        .groupBy("item", "neighbour", "extra_entries")
+        .agg(F.expr("max(estimate) AS estimate"))
+    )
+    is_shorter = "extra_entries > 0 OR (extra_entries = 0 AND item < neighbour)"
+    pairs = (
+        top_per_group(proposals, ["item"], [F.desc("estimate"), "neighbour"], k)
+        .selectExpr(f"IF({is_shorter}, item, neighbour) AS one", f"IF({is_shorter}, neighbour, item) AS other")
+        .distinct()
+    )
+    both_ways = cosines(materialize(pairs), vectors).selectExpr(
+        "stack(2, one, other, other, one) AS (item, neighbour)", "cosine"
+    )
+    best = top_per_group(both_ways, ["item"], [F.desc("cosine"), "neighbour"], k)
+    return best.select("item", "rank_no", "neighbour", "cosine")
 
 
 def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -33,70 +80,43 @@ def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     left = vectors.selectExpr("item AS one", "word", "weight AS one_weight")
     right = vectors.selectExpr("item AS other", "word", "weight AS other_weight")
     return (
-        pairs.join(left, "one")
+        left.join(pairs, "one")
         .join(right, ["other", "word"])
         .groupBy("one", "other")
         .agg(F.expr("least(sum(one_weight * other_weight), 1D) AS cosine"))
     )
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    k: int,
-    probe_words: int = PROBE_WORDS,
-    leaders_per_word: int = LEADERS_PER_WORD,
-    shortlist: int = SHORTLIST,
-) -> DataFrame:
-    """Up to `k` close neighbours for each of the `unit_vectors`: `item`, `rank_no`, `neighbour` and `cosine`.
+def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
+    """One Spark ML vector, `features`, per `item`, from entries with a `weight` and an `index` below `size`.
 
-    The cosines are exact; the choice of neighbours is approximate, because the exact choice takes
-    all pairs that share a word. A high cosine comes from words that are heavy in both vectors, so
-    each item's heaviest words are matched with the items in which those words are heaviest
-    (champion lists; Manning, Raghavan and Schuetze, 2008, 7.1.3). The most promising matches are
-    then compared in full, and each comparison serves both items. The work per item is constant,
-    however common its words are.
+    An item has each index once, so it gathers `size` entries at most. The vectors are written in
+    their storage layout and read back as vectors, which takes no Python and gives iterative
+    algorithms an input that survives a lost executor.
     """
-    leaders = materialize(
-        top_per_group(vectors, ["word"], [F.desc("weight"), "item"], leaders_per_word)
-        .groupBy("word")
-        .agg(F.expr("collect_list(struct(item AS leader, weight AS lead, n_entries AS leader_entries)) AS leaders"))
-        .where("size(leaders) > 1")
-    )
-    shared = lookup_join(vectors, measured(leaders.select("word")), "word", "left_semi", reused=True)
-    probes = top_per_group(shared, ["item"], [F.desc("weight"), "word"], probe_words)
-    matches = (
-        lookup_join(materialize(probes), leaders, "word")
-        .selectExpr("item", "n_entries", "weight", "inline(leaders)")
-        .where("leader != item")
-        .groupBy("item", "n_entries", "leader", "leader_entries")
-        .agg(F.expr("sum(weight * lead) AS promise"))
-    )
-    pairs = (
-        top_per_group(matches, ["item"], [F.desc("promise"), "leader"], max(shortlist, k))
-        .withColumn("is_shorter", F.expr("n_entries < leader_entries OR (n_entries = leader_entries AND item < leader)"))
-        .selectExpr("IF(is_shorter, item, leader) AS one", "IF(is_shorter, leader, item) AS other")
-        .distinct()
-    )
-    both_ways = cosines(materialize(pairs), shared).selectExpr(
-        "stack(2, one, other, other, one) AS (item, neighbour)", "cosine"
-    )
-    best = top_per_group(both_ways, ["item"], [F.desc("cosine"), "neighbour"], k)
-    return best.select("item", "rank_no", "neighbour", "cosine")
+    layout = f"struct(0Y AS type, {size} AS size, cells.index AS indices, cells.weight AS values) AS features"
+    cells = entries.groupBy("item").agg(F.expr("sort_array(collect_list(struct(index, weight))) AS cells"))
+    schema = T.StructType([entries.schema["item"], T.StructField("features", VectorUDT())])
+    return materialize(cells.selectExpr("item", layout), schema=schema)
 
 
-def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
-    """One Spark ML vector, `features`, per `item`, from entries with an `index` below `size` and a `weight`.
+def _filed_outlines(entries: DataFrame) -> DataFrame:
+    """A copy of each item's outline per word that it is filed under, sorted by that word and its weight.
 
-    Weights are first added up per index, so an item gathers `size` values at most. The vectors are
-    written in their storage layout and read back as vectors, which takes no Python and gives
-    iterative algorithms an input that survives a lost executor.
+    The heaviest word always counts, so that a vector of very many light entries is filed too.
     """
-    layout = f"struct(0Y AS type, {size} AS size, cells.index AS indices, cells.weight AS values) AS features"
-    cells = (
-        entries.groupBy("item", F.col("index").cast("int").alias("index"))
-        .agg(F.sum("weight").cast("double").alias("weight"))
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(struct(index, weight))) AS cells"))
+    is_filed = f"word = top_word OR weight >= {FILING_SHARE} * length"
+    outlines = (
+        entries.withColumn("word", F.xxhash64("word"))
+        .where(f"word = top_word OR weight >= {OUTLINE_SHARE} * length")
+        .groupBy("item", "n_entries")
+        .agg(F.expr(f"collect_list(struct(word, float(weight) AS weight, {is_filed} AS is_filed)) AS outline"))
+    )
+    # Ties are shuffled anew for each word, so that equal items meet different ones in each cell.
+    order = ["word", F.desc("weight"), F.hash("word", "item")]
+    return (
+        outlines.selectExpr("*", "inline(filter(outline, entry -> entry.is_filed))")
+        .selectExpr("item", "n_entries", "outline.word AS words", "outline.weight AS weights", "word", "weight")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
-    schema = T.StructType([entries.schema["item"], T.StructField("features", VectorUDT())])
-    return materialize(cells.selectExpr("item", layout), schema=schema)

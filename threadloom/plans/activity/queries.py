@@ -88,4 +88,4 @@ def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's commonest comment words, estimated."""
     forum = Forum(spark, data_dir)
-    return sketches.frequent_words(forum.comments, forum.stop_words)
+    return sketches.frequent_words(forum.comments, forum.stop_words())

@@ -41,7 +41,8 @@ def with_parents(posts: DataFrame, comments: DataFrame, column: str, *also: str)
         return known.selectExpr("id AS parent_id", f"{column} AS parent_{column}", f"'{kind}' AS parent_kind")
 
     parents = as_parents(posts, "post").unionByName(as_parents(comments, "comment"))
-    return lookup_join(comments.where(F.col(column).isNotNull()).select("parent_id", column, *also), parents, "parent_id")
+    replies = comments.where(F.col(column).isNotNull()).select("parent_id", column, *also)
+    return lookup_join(replies, parents, "parent_id")
 
 
 def author_influence(posts: DataFrame, comments: DataFrame) -> DataFrame:

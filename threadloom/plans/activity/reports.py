@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import BOT, GONE_MARKERS, has_marker
-from threadloom.operators.joins import key_frequencies, lookup_join, with_statistics
-from threadloom.operators.ranking import in_order
-from threadloom.storage.scratch import materialize
+from threadloom.operators.joins import with_statistics
+from threadloom.operators.ranking import number_in_ranges, number_in_windows
+from threadloom.operators.skew import by_group_size, hot_keys, hot_part
 
 
 def contributions(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Posts and comments in one table, told apart by `is_post`, each with its `submission_id` and `text`."""
     shared = ["id", "community", "author_id", "author_name", "created_at_utc", "creation_date", "upvotes"]
-    of_posts = posts.selectExpr(*shared, "true AS is_post", "id AS submission_id", "selftext AS text", "subreddit_subscribers")
+    of_posts = posts.selectExpr(
+        *shared, "true AS is_post", "id AS submission_id", "selftext AS text", "subreddit_subscribers"
+    )
     of_comments = comments.selectExpr(*shared, "false AS is_post", "submission_id", "body AS text")
     return of_posts.unionByName(of_comments, allowMissingColumns=True)
 
@@ -40,20 +42,16 @@ def by_day(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 def by_author(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """One profile per account: what it wrote, where and when, its upvotes, and its latest user name."""
+    signed = contributions(posts, comments).where("author_id IS NOT NULL")
     latest_name = "max(IF(author_name IS NULL, NULL, struct(created_at_utc, id, author_name)))"
     # Grouping by thread first spreads the rows of a very busy account, and makes the counts distinct.
-    per_thread = (
-        contributions(posts, comments)
-        .where("author_id IS NOT NULL")
-        .groupBy("author_id", "submission_id")
-        .agg(
-            F.expr(f"{latest_name} AS latest"),
-            F.expr("count_if(is_post) AS n_posts"),
-            F.expr("count_if(NOT is_post) AS n_comments"),
-            F.expr("sum(upvotes) AS upvotes"),
-            F.expr("min(created_at_utc) AS first_seen"),
-            F.expr("max(created_at_utc) AS last_seen"),
-        )
+    per_thread = signed.groupBy("author_id", "submission_id").agg(
+        F.expr(f"{latest_name} AS latest"),
+        F.expr("count_if(is_post) AS n_posts"),
+        F.expr("count_if(NOT is_post) AS n_comments"),
+        F.expr("sum(upvotes) AS upvotes"),
+        F.expr("min(created_at_utc) AS first_seen"),
+        F.expr("max(created_at_utc) AS last_seen"),
     )
     profiles = per_thread.groupBy("author_id").agg(
         F.expr("max(latest).author_name AS author_name"),
@@ -64,7 +62,7 @@ def by_author(posts: DataFrame, comments: DataFrame) -> DataFrame:
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
     )
-    reach = contributions(posts, comments).groupBy("author_id").agg(F.count_distinct("community").alias("n_communities"))
+    reach = signed.groupBy("author_id").agg(F.count_distinct("community").alias("n_communities"))
     return profiles.join(reach, "author_id").select(*profiles.columns[:5], "n_communities", *profiles.columns[5:])
 
 
@@ -131,27 +129,28 @@ def response_times(posts: DataFrame, comments: DataFrame) -> DataFrame:
     The author's own comments, bots and comments dated before the post are no answers. The median is
     read off the answers' positions, so that no task has to hold all delays of a huge thread.
     """
-    by_people = comments.where(F.expr("is_submitter IS NOT TRUE") & ~has_marker("body", [BOT]).eqNullSafe(True))
-    answers = materialize(
-        lookup_join(
-            by_people.select("id", "submission_id", "created_at_utc"),
-            posts.selectExpr("id AS submission_id", "created_at_utc AS posted_at"),
-            "submission_id",
-            frequencies=key_frequencies(comments, ["submission_id"]),
-        )
-        .selectExpr("id", "submission_id", "unix_seconds(created_at_utc) - unix_seconds(posted_at) AS delay")
-        .where("delay >= 0")
-    )
-    timings = (
-        in_order(answers, ["submission_id"], ["delay", "id"])
-        .groupBy("submission_id")
-        .agg(
+    thread, order = ["submission_id"], ["delay", "id"]
+    by_people = comments.where("is_submitter IS NOT TRUE").where(~has_marker("body", [BOT]).eqNullSafe(True))
+    posted = posts.selectExpr("id AS submission_id", "created_at_utc AS posted_at")
+    hot = hot_keys(comments, thread)
+
+    def answers(replies: DataFrame, their_posts: DataFrame) -> DataFrame:
+        delay = "unix_seconds(created_at_utc) - unix_seconds(posted_at) AS delay"
+        return replies.join(their_posts, thread).selectExpr(*thread, "id", delay).where("delay >= 0")
+
+    def timed(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(*thread).agg(
             F.expr("count(*) AS n_answers"),
             F.expr("max(IF(position = 1, id, NULL)) AS first_answer_id"),
             F.expr("min(delay) AS first_delay"),
             F.expr("avg(IF(2 * position BETWEEN group_size AND group_size + 2, delay, NULL)) AS median_delay"),
             F.expr("max(delay) AS last_delay"),
         )
+
+    timings = by_group_size(
+        by_people,
+        hot,
+        ordinary=lambda part: timed(number_in_windows(answers(part, posted), thread, order)),
+        large=lambda part: timed(number_in_ranges(answers(part, F.broadcast(hot_part(posted, hot))), thread, order)),
     )
-    all_posts = posts.selectExpr("id AS submission_id")
-    return all_posts.join(timings, "submission_id", "left").fillna(0, subset=["n_answers"])
+    return posted.select(thread).join(timings, thread, "left").fillna(0, "n_answers")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import StopWords, is_readable_comment, tokens, without_stop_words
-from threadloom.operators.joins import spread
+from threadloom.operators.sizes import spread
 from threadloom.plans.activity.replies import with_parents
 
 # Quantile sketches miss the true rank by at most one part in this many.
@@ -61,7 +61,10 @@ def reply_delays(posts: DataFrame, comments: DataFrame) -> DataFrame:
         )
         .where("delay >= 0")
         .groupBy(*by)
-        .agg(F.count("*").alias("n_replies"), F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"))
+        .agg(
+            F.count("*").alias("n_replies"),
+            F.percentile_approx("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("p"),
+        )
         .selectExpr(*by, "n_replies", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
     )
 
@@ -82,7 +85,10 @@ def commenters_by_period(daily: DataFrame) -> DataFrame:
     return (
         daily.selectExpr("community", periods, "n_comments", "authors")
         .groupBy("community", "grain", "period_start")
-        .agg(F.expr("sum(n_comments) AS n_comments"), F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_authors"))
+        .agg(
+            F.expr("sum(n_comments) AS n_comments"),
+            F.expr("hll_sketch_estimate(hll_union_agg(authors)) AS n_authors"),
+        )
     )
 
 

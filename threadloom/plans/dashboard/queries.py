@@ -17,54 +17,55 @@ def top_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_top_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most interesting threads for each topic of the saved filters."""
     forum = Forum(spark, data_dir)
-    return search.threads_by_topic(*forum.tfidf_and_scores(), search.topic_words(forum.table("topic_filters")))
+    topics = search.topic_words(forum.table("topic_filters"))
+    return search.threads_by_topic(forum.tfidf("score_adjusted", words=topics), forum.posts, topics)
 
 
 def multi_topic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most interesting threads that cover all topics of each saved filter."""
     forum = Forum(spark, data_dir)
-    return search.threads_by_filter(*forum.tfidf_and_scores(), forum.table("topic_filters"))
+    filters = forum.table("topic_filters")
+    return search.threads_by_filter(forum.tfidf("score_adjusted", words=search.topic_words(filters)), filters)
 
 
 def topic_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written index from each word to the 50 threads that use it most densely."""
-    index = search.inverted_index(Forum(spark, data_dir).corpus.terms)
+    index = search.inverted_index(Forum(spark, data_dir).word_counts())
     return Warehouse.fresh(spark).model("topic_index").replace(index)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 words of the vocabulary with the highest score."""
-    return words.hottest_words(Forum(spark, data_dir).vocabulary)
+    return words.hottest_words(Forum(spark, data_dir).vocabulary())
 
 
 def thread_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every thread's ten most characteristic words."""
-    return words.keywords(Forum(spark, data_dir).tfidf)
+    return words.keywords(Forum(spark, data_dir).tfidf())
 
 
 def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten related words for each topic of the saved filters."""
     forum = Forum(spark, data_dir)
-    return words.related_words(forum.tfidf, search.topic_words(forum.table("topic_filters")))
+    return words.related_words(forum.word_counts(), search.topic_words(forum.table("topic_filters")))
 
 
 def topic_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of words that are connected by being keywords of the same threads."""
-    return words.word_groups(Forum(spark, data_dir).tfidf)
+    return words.word_groups(Forum(spark, data_dir).tfidf())
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that are in many comments but not on the stop list."""
     forum = Forum(spark, data_dir)
-    return words.common_words(forum.comments, forum.stop_words)
+    return words.common_words(forum.comments, forum.stop_words())
 
 
 def monthly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's 20 hottest words, month by month."""
-    return trends.hottest_by_month(*Forum(spark, data_dir).tfidf_and_scores())
+    return trends.hottest_by_month(Forum(spark, data_dir).tfidf("community", "creation_date", "score_adjusted"))
 
 
 def rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words of each month whose share of threads grew most."""
-    forum = Forum(spark, data_dir)
-    return trends.fastest_rising(forum.corpus.terms, forum.posts)
+    return trends.fastest_rising(Forum(spark, data_dir).word_counts("creation_date"))

@@ -1,13 +1,16 @@
-"""Finding threads: by votes, by topic, by saved filter, and through an inverted index."""
+"""Finding threads: by votes, by topic, by saved filter, and through an inverted index.
+
+`scored_tfidf` stands for TF-IDF rows that carry their post's `score_adjusted`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.ranking import in_order, top_per_group
+from threadloom.operators.ranking import number_in_ranges, top_per_group
+from threadloom.operators.tfidf import terms
 from threadloom.plans.models.threads import THREAD
-from threadloom.plans.models.vocabulary import with_hotness
 from threadloom.storage.scratch import materialize
 
 THREADS_PER_TOPIC = 20
@@ -21,48 +24,50 @@ def best_first(measure: str) -> Column:
 
 def topic_words(topic_filters: DataFrame, *also: str) -> DataFrame:
     """The distinct topics of the saved filters as lower-case `word` values, with the columns in `also`."""
-    return topic_filters.where("topic IS NOT NULL").select(*also, F.lower("topic").alias("word")).distinct()
+    return topic_filters.where("topic IS NOT NULL").selectExpr(*also, "lower(topic) AS word").distinct()
 
 
 def ranked_by_upvotes(posts: DataFrame) -> DataFrame:
     """All posts numbered by upvotes, most first and unknown last. No task sorts more than its own range."""
     shown = ["title", "upvotes", "num_comments", "creation_date", "submission_url"]
-    ranked = in_order(posts.select("id", *shown), by=[], order=[F.desc_nulls_last("upvotes"), "id"])
-    return ranked.select("id", F.col("position").alias("rank_no"), *shown)
+    ranked = number_in_ranges(posts.select("id", *shown), by=[], order=[F.desc_nulls_last("upvotes"), "id"])
+    return ranked.selectExpr("id", "position AS rank_no", *shown)
 
 
-def threads_by_topic(tfidf: DataFrame, scores: DataFrame, topics: DataFrame, k: int = THREADS_PER_TOPIC) -> DataFrame:
+def threads_by_topic(
+    scored_tfidf: DataFrame, posts: DataFrame, topics: DataFrame, k: int = THREADS_PER_TOPIC
+) -> DataFrame:
     """Each topic's `k` most interesting threads: those where the word's tfidf times the hotness is highest."""
-    candidates = with_hotness(tfidf.join(topics, "word", "left_semi"), scores).selectExpr(
-        "word AS topic", THREAD, "tfidf * score_adjusted AS relevance"
+    candidates = (
+        scored_tfidf.where("score_adjusted IS NOT NULL")
+        .join(topics, "word", "left_semi")
+        .selectExpr("word AS topic", THREAD, "tfidf * score_adjusted AS relevance")
     )
     best = top_per_group(candidates, ["topic"], [best_first("relevance"), THREAD], k)
-    shown = scores.selectExpr(f"id AS {THREAD}", "title", "upvotes")
+    shown = posts.selectExpr(f"id AS {THREAD}", "title", "upvotes")
     return best.join(shown, THREAD).select("topic", "rank_no", THREAD, "relevance", "title", "upvotes")
 
 
-def threads_by_filter(
-    tfidf: DataFrame, scores: DataFrame, topic_filters: DataFrame, k: int = THREADS_PER_TOPIC
-) -> DataFrame:
+def threads_by_filter(scored_tfidf: DataFrame, topic_filters: DataFrame, k: int = THREADS_PER_TOPIC) -> DataFrame:
     """For every saved filter at once, the `k` most interesting threads that have all its topics."""
-    wanted = topic_words(topic_filters, "filter_id")
-    sizes = wanted.groupBy("filter_id").agg(F.count("*").alias("n_topics"))
-    hits = with_hotness(tfidf.join(wanted.select("word"), "word", "left_semi"), scores).join(wanted, "word")
+    wanted = topic_words(topic_filters, "filter_id").selectExpr("*", "count(*) OVER (PARTITION BY filter_id) n_topics")
     matches = materialize(
-        hits.groupBy("filter_id", THREAD)
+        scored_tfidf.where("score_adjusted IS NOT NULL")
+        .join(wanted, "word")
+        .groupBy("filter_id", "n_topics", THREAD)
         .agg(F.expr("count(*) AS n_hits"), F.expr("max(score_adjusted) * sum(tfidf) AS relevance"))
-        .join(sizes, "filter_id")
         .where("n_hits = n_topics")
         .select("filter_id", THREAD, "relevance")
     )
-    totals = matches.groupBy("filter_id").agg(F.count("*").alias("n_matches"))
+    totals = matches.groupBy("filter_id").agg(F.expr("count(*) AS n_matches"))
     best = top_per_group(matches, ["filter_id"], [best_first("relevance"), THREAD], k)
     return best.join(totals, "filter_id").select("filter_id", "rank_no", THREAD, "relevance", "n_matches")
 
 
-def inverted_index(terms: DataFrame, k: int = POSTINGS_PER_WORD) -> DataFrame:
+def inverted_index(counts: DataFrame, k: int = POSTINGS_PER_WORD) -> DataFrame:
     """Per word, its number of threads and the `k` that use it most densely, as a nested list."""
-    densest = top_per_group(terms, ["word"], [F.desc("tf"), THREAD], k)
+    entries = materialize(terms(counts))
+    densest = top_per_group(entries, ["word"], [F.desc("tf"), THREAD], k)
     entry = f"struct(rank_no, struct({THREAD}, occurrences, words_in_doc) AS posting)"
     postings = densest.groupBy("word").agg(F.expr(f"sort_array(collect_list({entry})).posting AS postings"))
-    return terms.groupBy("word").agg(F.count("*").alias("docs_with_word")).join(postings, "word")
+    return entries.groupBy("word").agg(F.expr("count(*) AS docs_with_word")).join(postings, "word")

@@ -1,15 +1,15 @@
-"""What the forum talks about over time. A thread belongs to the UTC month of its post."""
+"""What the forum talks about over time. A thread belongs to the UTC month of its post's `creation_date`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
+from threadloom.operators.tfidf import terms
 from threadloom.plans.dashboard.search import best_first
 from threadloom.plans.models.threads import THREAD
-from threadloom.plans.models.vocabulary import with_hotness
+from threadloom.storage.scratch import materialize
 
 WORDS_PER_MONTH = 20
 MIN_RISING_THREADS = 3
@@ -17,39 +17,42 @@ MIN_RISING_THREADS = 3
 MONTH = "trunc(creation_date, 'month') AS month_start"
 
 
-def hottest_by_month(tfidf: DataFrame, scores: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
-    """Each community's `k` hottest words of each month, by the weights and scores of the whole forum."""
+def hottest_by_month(tfidf: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
+    """Each community's `k` hottest words of each month, by the weights and scores of the whole forum.
+
+    The rows of `tfidf` carry their post's `community`, `creation_date` and `score_adjusted`.
+    """
     by = ["community", "month_start"]
     monthly = (
-        with_hotness(tfidf, scores.where("creation_date IS NOT NULL"), "community", MONTH)
-        .groupBy(*by, "word")
+        tfidf.where("creation_date IS NOT NULL AND score_adjusted IS NOT NULL")
+        .groupBy("community", F.expr(MONTH), "word")
         .agg(F.expr("count(*) AS n_threads"), F.expr("sum(tfidf * score_adjusted) AS word_score"))
     )
     best = top_per_group(monthly, by, [best_first("word_score"), "word"], k)
     return best.select(*by, "rank_no", "word", "n_threads", "word_score")
 
 
-def fastest_rising(terms: DataFrame, posts: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
+def fastest_rising(counts: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
     """Each month's `k` words whose share of threads grew most since the month before.
 
-    One is added to every count, so that a new word has a finite growth. A month that follows one
-    without threads has no rows.
+    The word `counts` carry their post's `creation_date`. One is added to every count, so that a new
+    word has a finite growth. A month that follows one without threads has no rows.
     """
-    months = posts.where("creation_date IS NOT NULL").selectExpr(f"id AS {THREAD}", MONTH)
-    by_word = lookup_join(terms, months, THREAD).groupBy("word", "month_start").agg(F.count("*").alias("n_threads"))
-    totals = months.join(terms.select(THREAD).distinct(), THREAD).groupBy("month_start").count()
+    dated = materialize(terms(counts).where("creation_date IS NOT NULL").selectExpr(THREAD, MONTH, "word"))
+    by_word = dated.groupBy("word", "month_start").agg(F.expr("count(*) AS n_threads"))
+    totals = dated.groupBy("month_start").agg(F.expr(f"count(DISTINCT {THREAD}) AS total"))
     # A word has one row per calendar month, so these windows and the totals are small.
     earlier = Window.partitionBy("word").orderBy("month_start")
     follows_directly = F.lag("month_start").over(earlier) == F.add_months("month_start", -1)
     candidates = (
         by_word.withColumn("n_threads_before", F.when(follows_directly, F.lag("n_threads").over(earlier)).otherwise(0))
-        .where(F.col("n_threads") >= MIN_RISING_THREADS)
-        .withColumn("ratio", F.expr("(n_threads + 1) / (n_threads_before + 1)"))
+        .where(f"n_threads >= {MIN_RISING_THREADS}")
+        .selectExpr("*", "(n_threads + 1) / (n_threads_before + 1) AS ratio")
     )
     return (
         top_per_group(candidates, ["month_start"], [F.desc("ratio"), "word"], k)
-        .join(totals.selectExpr("month_start", "count AS total"), "month_start")
-        .join(totals.selectExpr("add_months(month_start, 1) AS month_start", "count AS total_before"), "month_start")
+        .join(totals, "month_start")
+        .join(totals.selectExpr("add_months(month_start, 1) AS month_start", "total AS total_before"), "month_start")
         .selectExpr(
             "month_start",
             "rank_no",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import StopWords, is_readable_comment, tokens, without_stop_words
 from threadloom.operators.graphs import connected_components
-from threadloom.operators.joins import lookup_join, measured, spread, with_statistics
-from threadloom.operators.ranking import top_per_group
+from threadloom.operators.joins import lookup_join, with_statistics
+from threadloom.operators.ranking import top_overall, top_per_group
+from threadloom.operators.sizes import measured, spread
+from threadloom.operators.tfidf import terms
 from threadloom.plans.dashboard.search import best_first
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize
@@ -28,9 +30,8 @@ STOP_WORD_ODDS = 100
 
 def hottest_words(vocabulary: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """The `k` words with the highest score."""
-    order = [F.desc("word_score"), "word"]
-    best = vocabulary.where("word_score IS NOT NULL").orderBy(*order).limit(k)
-    return top_per_group(best, [], order, k).select("rank_no", "word", "docs_with_word", "word_score")
+    best = top_overall(vocabulary.where("word_score IS NOT NULL"), [F.desc("word_score"), "word"], k)
+    return best.select("rank_no", "word", "docs_with_word", "word_score")
 
 
 def keywords(tfidf: DataFrame, k: int = KEYWORDS_PER_THREAD) -> DataFrame:
@@ -39,24 +40,26 @@ def keywords(tfidf: DataFrame, k: int = KEYWORDS_PER_THREAD) -> DataFrame:
     return best.select(THREAD, "rank_no", "word", "tfidf")
 
 
-def related_words(tfidf: DataFrame, topics: DataFrame, k: int = RELATED_PER_TOPIC) -> DataFrame:
+def related_words(counts: DataFrame, topics: DataFrame, k: int = RELATED_PER_TOPIC) -> DataFrame:
     """For each topic, the `k` words whose threads overlap most with its own (Jaccard index).
 
     A thread's words are paired only with the topics that it has, never with one another.
     """
-    topics_of_thread = (
-        tfidf.join(topics, "word", "left_semi")
-        .groupBy(THREAD)
-        .agg(F.expr("collect_list(struct(word AS topic, docs_with_word AS docs_with_topic)) AS topics"))
-    )
+    uses = materialize(terms(counts).select(THREAD, "word"))
+    threads_of_word = uses.groupBy("word").agg(F.expr("count(*) AS with_word"))
+    topic_uses = uses.join(topics, "word", "left_semi").withColumnRenamed("word", "topic")
+    threads_of_topic = topic_uses.groupBy("topic").agg(F.expr("count(*) AS with_topic"))
+    topics_of_thread = topic_uses.groupBy(THREAD).agg(F.expr("collect_list(topic) AS topics"))
     overlaps = (
-        lookup_join(tfidf, measured(topics_of_thread), THREAD)
-        .selectExpr("inline(topics)", "word", "docs_with_word")
+        lookup_join(uses, measured(topics_of_thread), THREAD)
+        .selectExpr("explode(topics) AS topic", "word")
         .where("word != topic")
-        .groupBy("topic", "docs_with_topic", "word", "docs_with_word")
-        .agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") >= MIN_SHARED_THREADS)
-        .selectExpr("topic", "word", "n_shared", "n_shared / (docs_with_topic + docs_with_word - n_shared) AS overlap")
+        .groupBy("topic", "word")
+        .agg(F.expr("count(*) AS n_shared"))
+        .where(f"n_shared >= {MIN_SHARED_THREADS}")
+        .join(threads_of_word, "word")
+        .join(measured(threads_of_topic), "topic")
+        .selectExpr("topic", "word", "n_shared", "n_shared / (with_topic + with_word - n_shared) AS overlap")
     )
     best = top_per_group(overlaps, ["topic"], [F.desc("overlap"), "word"], k)
     return best.select("topic", "rank_no", "word", "n_shared", "overlap")
@@ -115,6 +118,6 @@ def common_words(comments: DataFrame, stop_words: StopWords) -> DataFrame:
             F.expr("count(community) AS n_communities"),
         )
     )
-    total = counts.where("word IS NULL").selectExpr("sum(n_comments) AS all_comments")
-    frequent = with_statistics(counts, total).where(f"word IS NOT NULL AND {STOP_WORD_ODDS} * n_comments >= all_comments")
-    return without_stop_words(frequent, stop_words).selectExpr(*counts.columns, "n_comments / all_comments AS comment_share")
+    total = counts.where("word IS NULL").selectExpr("n_comments AS total")
+    frequent = with_statistics(counts, total).where(f"word IS NOT NULL AND {STOP_WORD_ODDS} * n_comments >= total")
+    return without_stop_words(frequent, stop_words).selectExpr(*counts.columns, "n_comments / total AS comment_share")

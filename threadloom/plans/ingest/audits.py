@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.json_values import is_blank, json_type, with_json_fields
-from threadloom.operators.joins import lookup_join, measured, spread
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import latest_per_key
+from threadloom.operators.sizes import measured, spread
 from threadloom.sources.archive import screen_lines
 from threadloom.sources.fetches import accepted_fetches, is_acceptable, store_rules
 from threadloom.sources.id_list import post_name
@@ -120,7 +121,8 @@ def orphans(post_names: DataFrame, comments: DataFrame) -> DataFrame:
 
     def dangling(referring: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
         targets = known.select(F.col("name").alias(column)).distinct()
-        return measured(referring.select(column).distinct().join(targets, column, "left_anti").withColumn(flag, F.lit(1)))
+        unknown = referring.select(column).distinct().join(targets, column, "left_anti")
+        return measured(unknown.withColumn(flag, F.lit(True)))
 
     lost_posts = dangling(complete, "link_id", post_names, "post_lost")
     lost_parents = dangling(complete.where("parent_id != link_id"), "parent_id", comments, "parent_lost")

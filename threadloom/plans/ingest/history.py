@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from threadloom.operators.ranking import in_order
-from threadloom.storage.scratch import materialize
+from threadloom.operators.ranking import number_in_ranges, number_in_windows
+from threadloom.operators.skew import by_group_size, hot_keys
 
 TRACKED_COLUMNS = ("ups", "num_comments", "link_flair_text", "selftext")
 
@@ -16,21 +16,28 @@ def versions(fetches: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> Da
     """One row per id and run of fetches that agree in the `tracked` columns (a type 2 dimension).
 
     A version is valid from its first fetch until the first fetch of the next, or is still valid. A
-    return to earlier values opens a new version.
+    return to earlier values opens a new version. The fetches of an ordinary id are shuffled once.
     """
-    once_each = (
-        fetches.where("id IS NOT NULL").select("id", "fetch_id", "fetched_at", *tracked).dropDuplicates(["id", "fetch_id"])
-    )
-    openers = (
-        in_order(once_each, ["id"], ["fetch_id"], previous=tracked)
-        .where(f"NOT previous <=> struct({', '.join(tracked)})")
-        .selectExpr("id", "fetched_at AS valid_from", "position AS first_fetch", "group_size AS all_fetches", *tracked)
-    )
-    return in_order(materialize(openers), ["id"], ["first_fetch"], following=["valid_from", "first_fetch"]).selectExpr(
-        "id",
-        "cast(position AS int) AS version_no",
-        "valid_from",
-        "following.valid_from AS valid_to",
-        "coalesce(following.first_fetch, all_fetches + 1) - first_fetch AS n_fetches",
-        *tracked,
+
+    def versions_by(number: Callable[..., DataFrame], part: DataFrame) -> DataFrame:
+        openers = (
+            number(part.distinct(), ["id"], ["fetch_id"], previous=tracked)
+            .where(f"NOT previous <=> struct({', '.join(tracked)})")
+            .selectExpr("id", "fetched_at AS valid_from", "position AS start", "group_size AS all_fetches", *tracked)
+        )
+        return number(openers, ["id"], ["start"], following=["valid_from", "start"]).selectExpr(
+            "id",
+            "cast(position AS int) AS version_no",
+            "valid_from",
+            "following.valid_from AS valid_to",
+            "coalesce(following.start, all_fetches + 1) - start AS n_fetches",
+            *tracked,
+        )
+
+    identified = fetches.where("id IS NOT NULL").select("id", "fetch_id", "fetched_at", *tracked)
+    return by_group_size(
+        identified,
+        hot_keys(identified, ["id"]),
+        ordinary=lambda part: versions_by(number_in_windows, part.repartition("id")),
+        large=lambda part: versions_by(number_in_ranges, part),
     )

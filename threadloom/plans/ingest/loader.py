@@ -6,10 +6,12 @@ or line id, so the way to recover from any failure is to run the load again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threadloom.operators.joins import key_frequencies, lookup_join, spread
+from threadloom.operators.joins import lookup_join
+from threadloom.operators.sizes import measured, spread
 from threadloom.plans.ingest.publish import publish_stores
 from threadloom.plans.ingest.selection import listed_names, requested_names, single_request
 from threadloom.session import side_by_side
@@ -27,7 +29,7 @@ def seed_stores(warehouse: Warehouse, data: DataFolder, *records: RecordType) ->
     def seed(record: RecordType) -> None:
         warehouse.store(record).create(data.raw(record) if data.has(f"raw_{record.name}") else None)
 
-    side_by_side(warehouse.spark, *(lambda record=record: seed(record) for record in records or RECORD_TYPES))
+    side_by_side(warehouse.spark, *(partial(seed, record) for record in records or RECORD_TYPES))
     return warehouse
 
 
@@ -51,9 +53,7 @@ def load_posts(warehouse: Warehouse, post_fetches: DataFrame, names: DataFrame)
 def load_comments(warehouse: Warehouse, post_fetches: DataFrame, comment_fetches: DataFrame, names: DataFrame) -> None:
     """Load the comments, at any depth, of the named posts. Those of a refused post are not loaded."""
     loadable = lookup_join(post_fetches.where(is_acceptable(SUBMISSIONS)).select("name"), names, "name", "left_semi")
-    threads = loadable.select(F.col("name").alias("link_id"))
-    frequencies = key_frequencies(comment_fetches, ["link_id"])
-    wanted = lookup_join(comment_fetches, threads, "link_id", "left_semi", frequencies, reused=True)
+    wanted = lookup_join(comment_fetches, measured(loadable.toDF("link_id")), "link_id", "left_semi", reused=True)
     load_fetches(warehouse, COMMENTS, wanted)
 
 
@@ -79,7 +79,7 @@ def load_date_range(
 def run_loader(warehouse: Warehouse, data: DataFolder, refresh: bool = False, names: DataFrame | None = None) -> None:
     """Publish both stores; with `refresh`, first load the threads in `names`, or in the folder's id list."""
     if refresh:
-        load_threads(warehouse, data, listed_names(data.id_list()) if names is None else names)
+        load_threads(warehouse, data, listed_names(data.table("post_ids")) if names is None else names)
     publish_stores(warehouse)
 
 

@@ -26,14 +26,13 @@ def publish_stores(warehouse: Warehouse) -> None:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, votes, characters and time span per published table and community, read from the publication."""
-    published = [
-        warehouse.published(record)
-        .read()
-        .selectExpr(f"'{record.name}' AS table_name", "community", "ups", "created_utc", f"{record.text_column} AS text")
-        for record in RECORD_TYPES
-    ]
+
+    def published(record: RecordType) -> DataFrame:
+        own = [f"'{record.name}' AS table_name", f"{record.text_column} AS text"]
+        return warehouse.published(record).read().selectExpr(*own, "community", "ups", "created_utc")
+
     return (
-        reduce(DataFrame.unionByName, published)
+        reduce(DataFrame.unionByName, map(published, RECORD_TYPES))
         .groupBy("table_name", "community")
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -13,7 +13,8 @@ from threadloom.plans.ingest import audits, history, loader, weekly
 from threadloom.plans.ingest.publish import control_totals, publish
 from threadloom.plans.ingest.selection import listed_names, posts_in_ranges
 from threadloom.sources.folder import DataFolder
-from threadloom.sources.records import COMMENTS, RECORD_TYPES, SUBMISSIONS
+from threadloom.sources.id_list import read_id_list, write_id_list
+from threadloom.sources.records import COMMENTS, RECORD_TYPES, SUBMISSIONS, RecordType
 from threadloom.storage.warehouse import Warehouse
 
 
@@ -21,7 +22,7 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after loading the posts of the saved id list."""
     data = DataFolder(spark, data_dir)
     warehouse = loader.seed_stores(Warehouse.fresh(spark), data, SUBMISSIONS)
-    loader.load_posts(warehouse, data.fetches(SUBMISSIONS), listed_names(data.id_list()))
+    loader.load_posts(warehouse, data.fetches(SUBMISSIONS), listed_names(_saved_id_list(data, warehouse)))
     return warehouse.store(SUBMISSIONS).read()
 
 
@@ -29,7 +30,8 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store after loading all comments of the listed posts."""
     data = DataFolder(spark, data_dir)
     warehouse = loader.seed_stores(Warehouse.fresh(spark), data, COMMENTS)
-    loader.load_comments(warehouse, data.fetches(SUBMISSIONS), data.fetches(COMMENTS), listed_names(data.id_list()))
+    names = listed_names(data.table("post_ids"))
+    loader.load_comments(warehouse, data.fetches(SUBMISSIONS), data.fetches(COMMENTS), names)
     return warehouse.store(COMMENTS).read()
 
 
@@ -38,20 +40,19 @@ def ingest_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = loader.seed_stores(Warehouse.fresh(spark), data)
     loader.load_requests(warehouse, data, data.table("ingest_requests"))
-    stores = [
-        warehouse.store(record)
-        .read("fetch_id")
-        .selectExpr(f"'{record.name}' AS table_name", "id", "community", "ups", f"{record.text_column} AS content", "fetch_id")
-        for record in RECORD_TYPES
-    ]
-    return reduce(DataFrame.unionByName, stores)
+
+    def stored(record: RecordType) -> DataFrame:
+        shown = ["id", "community", "ups", f"{record.text_column} AS content", "fetch_id"]
+        return warehouse.store(record).read("fetch_id").selectExpr(f"'{record.name}' AS table_name", *shown)
+
+    return reduce(DataFrame.unionByName, map(stored, RECORD_TYPES))
 
 
 def load_archive_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after a backfill from the JSON dumps."""
     data = DataFolder(spark, data_dir)
     warehouse = loader.seed_stores(Warehouse.fresh(spark), data, SUBMISSIONS)
-    loader.load_dump_lines(warehouse, SUBMISSIONS, data.archive_lines())
+    loader.load_dump_lines(warehouse, SUBMISSIONS, data.table("archive_lines"))
     return warehouse.store(SUBMISSIONS).read()
 
 
@@ -105,7 +106,8 @@ def select_ids_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed post was fetched and stored."""
     data = DataFolder(spark, data_dir)
-    return audits.list_coverage(data.id_list(), data.fetches(SUBMISSIONS), data.fetches(COMMENTS), data.raw(SUBMISSIONS))
+    id_list = _saved_id_list(data, Warehouse.fresh(spark))
+    return audits.list_coverage(id_list, data.fetches(SUBMISSIONS), data.fetches(COMMENTS), data.raw(SUBMISSIONS))
 
 
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +124,12 @@ def store_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def archive_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every dump line."""
-    return audits.line_verdicts(DataFolder(spark, data_dir).archive_lines())
+    return audits.line_verdicts(DataFolder(spark, data_dir).table("archive_lines"))
 
 
 def source_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that arrive in the dumps, against those that are declared."""
-    return audits.field_drift(DataFolder(spark, data_dir).archive_lines())
+    return audits.field_drift(DataFolder(spark, data_dir).table("archive_lines"))
 
 
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +144,9 @@ def submission_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every post's versions."""
     fetches = DataFolder(spark, data_dir).fetches(SUBMISSIONS)
     return Warehouse.fresh(spark).model("submission_history").replace(history.versions(fetches))
+
+
+def _saved_id_list(data: DataFolder, warehouse: Warehouse) -> DataFrame:
+    """Save the folder's `post_ids` as the run's id list file, by which the run can be repeated, and read that."""
+    write_id_list(data.table("post_ids"), warehouse.path("id_list"))
+    return read_id_list(data.spark, warehouse.path("id_list"), multiline=True)

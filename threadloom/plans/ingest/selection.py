@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.dates import strict_date, utc_date
-from threadloom.operators.joins import measured
+from threadloom.operators.sizes import measured
 from threadloom.sources.id_list import post_name
 
 DEFAULT_RANGE_DAYS = 365

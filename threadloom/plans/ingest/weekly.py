@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.dates import SECONDS_PER_DAY, utc_week
 from threadloom.plans.ingest.loader import load_fetches
+from threadloom.session import side_by_side
 from threadloom.sources.fetches import is_acceptable
 from threadloom.sources.records import RecordType
 from threadloom.storage.stores import Store
 from threadloom.storage.tables import Table
 from threadloom.storage.warehouse import Warehouse
 
-LEDGER_SCHEMA = (
-    "week_start date, n_fetches bigint, n_rejected bigint, n_inserted bigint, n_replaced bigint, store_rows bigint"
-)
+LEDGER_FIGURES = ("n_fetches", "n_rejected", "n_inserted", "n_replaced", "store_rows")
+LEDGER_SCHEMA = ", ".join(["week_start date", *(f"{name} bigint" for name in LEDGER_FIGURES)])
 
 
 def ledger(warehouse: Warehouse, record: RecordType) -> Table:
@@ -51,10 +52,11 @@ def load_weeks(
             break
         batch, label = _fetched_in(fetches, week), f"week-{week.isoformat()}"
         stored_before = store.read(as_of=_version_before(store, label))
-        load_fetches(warehouse, record, batch, label)
+        load = partial(load_fetches, warehouse, record, batch, label)
+        _, entry = side_by_side(warehouse.spark, load, partial(_ledger_entry, week, batch, stored_before, record))
         if on_written:
             on_written(week)
-        finished.upsert(_ledger_row(week, batch, stored_before, record))
+        finished.upsert(entry)
 
 
 def _fetched_in(fetches: DataFrame, week: date) -> DataFrame:
@@ -69,20 +71,15 @@ def _version_before(store: Store, label: str) -> int:
     return written[0] - 1 if written else store.version()
 
 
-def _ledger_row(week: date, batch: DataFrame, stored_before: DataFrame, record: RecordType) -> DataFrame:
-    fetches = batch.select("fetch_id", F.when(is_acceptable(record), F.col("id")).alias("id")).distinct()
-    ids = fetches.where("id IS NOT NULL").selectExpr("id", "1 AS accepted").distinct()
-    parts = [
-        fetches.selectExpr("count(*) AS fetched", "count_if(id IS NULL) AS rejected"),
-        ids.selectExpr("count(*) AS accepted"),
-        stored_before.select("id").join(ids, "id", "left").selectExpr("count(*) AS stored", "count(accepted) AS known"),
-    ]
-    counts = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    return counts.selectExpr(
-        f"DATE '{week.isoformat()}' AS week_start",
-        "sum(fetched) AS n_fetches",
-        "sum(rejected) AS n_rejected",
-        "sum(accepted) - sum(known) AS n_inserted",
-        "sum(known) AS n_replaced",
-        "sum(stored) + sum(accepted) - sum(known) AS store_rows",
+def _ledger_entry(week: date, batch: DataFrame, stored_before: DataFrame, record: RecordType) -> DataFrame:
+    """The week's row of the ledger. A rejected fetch is told by its lack of an id."""
+    fetches = batch.select("fetch_id", F.when(is_acceptable(record), F.col("id")).alias("id"))
+    accepted_ids = fetches.where("id IS NOT NULL").selectExpr("id", "true AS is_accepted").distinct()
+    of_batch = fetches.selectExpr(
+        "count(DISTINCT fetch_id)", "count(DISTINCT IF(id IS NULL, fetch_id, NULL))", "count(DISTINCT id)"
     )
+    of_store = stored_before.join(accepted_ids, "id", "left").selectExpr("count(*)", "count(is_accepted)")
+    (fetched, rejected, accepted), (stored, replaced) = side_by_side(batch.sparkSession, of_batch.first, of_store.first)
+    figures = [fetched, rejected, accepted - replaced, replaced, stored + accepted - replaced]
+    values = [F.lit(week), *(F.lit(figure).cast("long") for figure in figures)]
+    return batch.sparkSession.range(1, numPartitions=1).select(*values).toDF("week_start", *LEDGER_FIGURES)

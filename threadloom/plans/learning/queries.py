@@ -13,12 +13,12 @@ from threadloom.storage.warehouse import Warehouse
 
 def similar_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five similar threads for every thread."""
-    return themes.similar_threads(Forum(spark, data_dir).tfidf)
+    return themes.similar_threads(Forum(spark, data_dir).tfidf(reused=True))
 
 
 def thread_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each thread's place among twelve themes, whose sizes and leading words are written as a table."""
-    found = themes.clusters(Forum(spark, data_dir).tfidf)
+    found = themes.clusters(Forum(spark, data_dir).tfidf(reused=True))
     Warehouse.fresh(spark).model("cluster_summaries").replace(found.summaries)
     return found.threads
 
@@ -29,7 +29,7 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     A row of `part` topic_word gives a word (`member`) and its weight in the topic; one of
     thread_topic gives a thread and the topic's share of it.
     """
-    warehouse, found = Warehouse.fresh(spark), themes.topics(Forum(spark, data_dir).tfidf)
+    warehouse, found = Warehouse.fresh(spark), themes.topics(Forum(spark, data_dir).tfidf(reused=True))
     words = warehouse.model("topic_words").replace(found.summaries)
     shares = warehouse.model("thread_topics").replace(found.threads)
     return words.selectExpr("'topic_word' AS part", "topic_no", "word AS member", "weight").unionByName(
@@ -41,7 +41,8 @@ def flair_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every post that the model wasn't trained on: later and uncategorised ones."""
     posts, saved = Forum(spark, data_dir).posts, Warehouse.fresh(spark).trained("flair")
     if not predictions.train_flair_model(posts.where(predictions.teaches_flair()), saved):
-        return empty_table(spark, "submission_id string, actual_flair string, predicted_flair string, confidence double")
+        columns = "submission_id string, actual_flair string, predicted_flair string, confidence double"
+        return empty_table(spark, columns)
     return predictions.suggest_flair(posts.where(~predictions.teaches_flair()), saved)
 
 

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import lookup_join, measured
-from threadloom.operators.ranking import top_per_group
+from threadloom.operators.joins import lookup_join
+from threadloom.operators.ranking import top_overall, top_per_group
 from threadloom.operators.vectors import ml_vectors, nearest_neighbours, unit_vectors
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize, materialize_with_totals
@@ -21,14 +21,11 @@ NEIGHBOURS = 5
 N_THEMES = 12
 LEADING_WORDS = 15
 
-# Words are hashed into this many dimensions to find the clusters, which bounds the centres that
-# Spark ML broadcasts. Similarities and leading words use the real vectors.
-HASHED_DIMENSIONS = 2**16
-CLUSTER_ITERATIONS = 10
+# The models have a feature for each of the commonest words, up to this many, which bounds the
+# centres and topics that Spark ML broadcasts. Similarities and leading words use all words.
+MODEL_FEATURES = 20_000
+CLUSTER_ITERATIONS = 8
 
-# Topics are made of the commonest words, up to this many, among those in at least this many threads.
-TOPIC_VOCABULARY = 20_000
-MIN_TOPIC_THREADS = 3
 # Every thread is scaled to this many pseudo-words, so that a huge one can't take over a topic.
 THREAD_MASS = 200
 # With Spark's default, sparser prior on a thread's topics, one or two of them swallow all threads.
@@ -52,12 +49,13 @@ class Themes:
 
 def thread_vectors(tfidf: DataFrame) -> DataFrame:
     """The threads' TF-IDF vectors at unit length. A thread whose vector is all zero has none."""
-    return unit_vectors(tfidf.selectExpr(f"{THREAD} AS item", "word", "tfidf AS weight"))
+    return unit_vectors(tfidf.selectExpr(f"{THREAD} AS item", "word", "docs_with_word", "tfidf AS weight"))
 
 
 def similar_threads(tfidf: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Up to `k` recommendations per thread, with their exact cosine."""
-    return nearest_neighbours(thread_vectors(tfidf), k).toDF(THREAD, "rank_no", "similar_id", "cosine")
+    shared = thread_vectors(tfidf).where("docs_with_word > 1")
+    return nearest_neighbours(shared, k).toDF(THREAD, "rank_no", "similar_id", "cosine")
 
 
 def clusters(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
@@ -67,30 +65,28 @@ def clusters(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
     threads    each thread's cluster, its size, and the thread's cosine `similarity` to its mean
     """
     vectors = thread_vectors(tfidf)
-    features = ml_vectors(vectors.withColumn("index", F.pmod(F.hash("word"), HASHED_DIMENSIONS)), HASHED_DIMENSIONS)
-    if features.isEmpty():
-        members = features.selectExpr("item", "0 AS cluster_no")
-    else:
-        learner = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=CLUSTER_ITERATIONS, seed=SEED)
-        members = materialize(learner.fit(features).transform(features).selectExpr("item", "prediction AS cluster_no"))
-    assigned = lookup_join(vectors, members, "item", reused=True)
-    centres = materialize(assigned.groupBy("cluster_no", "word").agg(F.sum("weight").alias("centre")))
-    # The next three tables have one row per cluster.
-    sizes = members.groupBy("cluster_no").agg(F.count("*").alias("cluster_size"))
-    lengths = centres.groupBy("cluster_no").agg(F.expr("sqrt(sum(centre * centre)) AS length"))
+    # A thread without any of the model's words is equally far from all centres and joins the first.
+    assigned = lookup_join(vectors, _cluster_members(vectors, k), "item", "left", reused=True).fillna(0, "cluster_no")
+    centres = materialize(
+        assigned.groupBy("cluster_no", "word").agg(F.expr("sum(weight) AS centre"), F.expr("count(*) AS frequency"))
+    )
+    products = materialize(
+        lookup_join(assigned, centres.drop("frequency"), ["cluster_no", "word"], frequencies=centres)
+        .groupBy("item", "cluster_no")
+        .agg(F.expr("sum(weight * centre) AS product"))
+    )
+    # A centre is the sum of its threads, so their products with it add up to its squared length.
+    sizes = products.groupBy("cluster_no").agg(F.expr("count(*) AS cluster_size"), F.expr("sqrt(sum(product)) length"))
     leading = (
         top_per_group(centres, ["cluster_no"], [F.desc("centre"), "word"], LEADING_WORDS)
         .groupBy("cluster_no")
         .agg(F.expr("sort_array(collect_list(struct(rank_no, word))).word AS leading_words"))
     )
-    threads = (
-        lookup_join(assigned, centres, ["cluster_no", "word"], frequencies=centres.withColumnRenamed("centre", "frequency"))
-        .groupBy("item", "cluster_no")
-        .agg(F.expr("sum(weight * centre) AS product"))
-        .join(F.broadcast(sizes.join(lengths, "cluster_no")), "cluster_no")
-        .selectExpr(f"item AS {THREAD}", "cluster_no", "cluster_size", "least(product / length, 1D) AS similarity")
+    # One row per cluster is broadcast.
+    threads = products.join(F.broadcast(sizes), "cluster_no").selectExpr(
+        f"item AS {THREAD}", "cluster_no", "cluster_size", "least(product / length, 1D) AS similarity"
     )
-    return Themes(sizes.join(leading, "cluster_no"), threads)
+    return Themes(sizes.drop("length").join(leading, "cluster_no"), threads)
 
 
 def topics(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
@@ -100,38 +96,42 @@ def topics(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
     threads    each thread's `share` of every topic; a thread's shares add up to 1
 
     Words count by their TF-IDF, which keeps those that are everywhere out of the topics. A thread
-    without any topic word has equal shares.
+    without any of the model's words has equal shares.
     """
-    spark, weighted = tfidf.sparkSession, tfidf.where("tfidf > 0")
-    order = [F.desc("docs_with_word"), "word"]
-    candidates = weighted.where(F.col("docs_with_word") >= MIN_TOPIC_THREADS).select("word", "docs_with_word").distinct()
-    commonest = candidates.orderBy(*order).limit(TOPIC_VOCABULARY)
-    columns, counts = materialize_with_totals(
-        commonest.select("word", F.row_number().over(Window.orderBy(*order)).alias("index")), words=F.count("*")
-    )
-    masses = measured(weighted.groupBy(THREAD).agg(F.sum("tfidf").alias("mass")))
-    # All other words go to column 0 with next to no weight, which gives every thread a vector.
-    entries = (
-        lookup_join(weighted, masses, THREAD)
-        .join(F.broadcast(columns), "word", "left")
-        .selectExpr(
-            f"{THREAD} AS item",
-            "coalesce(index, 0) AS index",
-            f"IF(index IS NULL, 1e-6, {THREAD_MASS}) * tfidf / mass AS weight",
+    weighted = tfidf.where("tfidf > 0").withColumnRenamed(THREAD, "item")
+    masses = materialize(weighted.groupBy("item").agg(F.expr("sum(tfidf) AS mass")))
+    entries = lookup_join(weighted, masses, "item").selectExpr("*", f"{THREAD_MASS} * tfidf / mass AS weight")
+    feature_words, n_features = _feature_words(weighted)
+    if n_features:
+        features = ml_vectors(entries.join(F.broadcast(feature_words), "word"), n_features)
+        model = LDA(k=k, seed=SEED, **LDA_SETTINGS).fit(features)
+        described = model.describeTopics(LEADING_WORDS).selectExpr(
+            "topic AS topic_no", "inline(arrays_zip(termIndices, termWeights)) AS (index, weight)"
         )
-    )
-    features = ml_vectors(entries, counts["words"] + 1)
-    if features.isEmpty():
-        return Themes(
-            empty_table(spark, "topic_no int, rank_no int, word string, weight double"),
-            empty_table(spark, f"{THREAD} string, topic_no int, share double"),
-        )
-    model = LDA(k=k, seed=SEED, **LDA_SETTINGS).fit(features)
-    terms = model.describeTopics(LEADING_WORDS + 1).selectExpr(
-        "topic AS topic_no", "inline(arrays_zip(termIndices, termWeights)) AS (index, weight)"
-    )
-    words = top_per_group(terms.join(columns, "index"), ["topic_no"], [F.desc("weight"), "word"], LEADING_WORDS)
-    shares = model.transform(features).select(
-        F.col("item").alias(THREAD), F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
+        mixtures = model.transform(features).select("item", vector_to_array("topicDistribution").alias("shares"))
+    else:
+        described = empty_table(tfidf.sparkSession, "topic_no int, index int, weight double")
+        mixtures = empty_table(tfidf.sparkSession, "item string, shares array<double>")
+    order = [F.desc("weight"), "word"]
+    words = top_per_group(described.join(feature_words, "index"), ["topic_no"], order, LEADING_WORDS)
+    shares = masses.join(mixtures, "item", "left").selectExpr(
+        f"item AS {THREAD}", f"posexplode(coalesce(shares, array_repeat(1D / {k}, {k}))) AS (topic_no, share)"
     )
     return Themes(words.select("topic_no", "rank_no", "word", "weight"), shares)
+
+
+def _cluster_members(vectors: DataFrame, k: int) -> DataFrame:
+    feature_words, n_features = _feature_words(vectors)
+    if not n_features:
+        return empty_table(vectors.sparkSession, "item string, cluster_no int")
+    features = ml_vectors(vectors.join(F.broadcast(feature_words), "word"), n_features)
+    learner = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=CLUSTER_ITERATIONS, seed=SEED)
+    return materialize(learner.fit(features).transform(features).selectExpr("item", "prediction AS cluster_no"))
+
+
+def _feature_words(entries: DataFrame) -> tuple[DataFrame, int]:
+    """The commonest of the words that threads share, each with its `index`, and their number."""
+    shared = entries.where("docs_with_word > 1").select("word", "docs_with_word").distinct()
+    commonest = top_overall(shared, [F.desc("docs_with_word"), "word"], MODEL_FEATURES)
+    words, totals = materialize_with_totals(commonest.selectExpr("word", "rank_no - 1 AS index"), n=F.count("*"))
+    return words, totals["n"]

@@ -12,11 +12,11 @@ from threadloom.operators.tfidf import weigh
 from threadloom.plans.models import descriptions
 from threadloom.plans.models.base import COMMENTS_VIEW, POSTS_VIEW, as_view, base_comments, base_posts, check_keys
 from threadloom.plans.models.hotness import scored_posts
-from threadloom.plans.models.threads import THREAD, thread_corpus
-from threadloom.plans.models.vocabulary import scored_words
+from threadloom.plans.models.threads import THREAD, thread_word_counts
+from threadloom.plans.models.vocabulary import words_from_models
 from threadloom.session import side_by_side
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
-from threadloom.storage.scratch import scratch_scope
+from threadloom.storage.scratch import materialize, scratch_scope
 from threadloom.storage.tables import empty_table, with_descriptions
 from threadloom.storage.warehouse import Warehouse
 
@@ -84,7 +84,7 @@ def build(
         return write_model(warehouse, SCORES, scored_posts(posts))
 
     def write_weights() -> DataFrame:
-        return write_tfidf(warehouse, weigh(thread_corpus(posts, comments, stop_words), [THREAD]))
+        return write_tfidf(warehouse, weigh(materialize(thread_word_counts(posts, comments, stop_words)), THREAD))
 
     if any(name.startswith(SUBMISSIONS.name) for name in failed):
         return Build(tests, failed, {})
@@ -92,7 +92,7 @@ def build(
         return Build(tests, failed, {SCORES: write_scores()})
     with scratch_scope():
         scores, tfidf = side_by_side(warehouse.spark, write_scores, write_weights)
-        vocabulary = write_model(warehouse, VOCABULARY, scored_words(tfidf, scores))
+        vocabulary = write_model(warehouse, VOCABULARY, words_from_models(tfidf, scores))
     return Build(tests, failed, {SCORES: scores, TFIDF: tfidf, VOCABULARY: vocabulary})
 
 

@@ -1,4 +1,4 @@
-"""The models of a data folder, each computed when it is first asked for."""
+"""The models of a data folder, computed when they are asked for."""
 
 from __future__ import annotations
 
@@ -6,15 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
-from threadloom.operators.tfidf import Corpus, weigh
+from threadloom.operators.tfidf import only_words, weigh
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.hotness import post_bounds, with_score
-from threadloom.plans.models.threads import THREAD, thread_corpus
-from threadloom.plans.models.vocabulary import scored_words
-from threadloom.session import side_by_side
+from threadloom.plans.models.threads import THREAD, thread_word_counts
+from threadloom.plans.models.vocabulary import words_from_counts
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
+from threadloom.storage.scratch import materialize
 
 
 class Forum(DataFolder):
@@ -22,34 +21,30 @@ class Forum(DataFolder):
 
     @cached_property
     def posts(self) -> DataFrame:
+        """The base model of posts, with their community."""
         return base_posts(self.raw(SUBMISSIONS), "community")
 
     @cached_property
     def comments(self) -> DataFrame:
+        """The base model of comments, with their community."""
         return base_comments(self.raw(COMMENTS), "community")
 
-    @cached_property
-    def stop_words(self) -> StopWords:
-        """The folder's stop list, or the default one if it has none."""
-        return self.table("stop_words") if self.has("stop_words") else DEFAULT_STOP_WORDS
-
     @cached_property
     def scores(self) -> DataFrame:
         """The posts with `score_adjusted`."""
-        return with_score(self.posts, post_bounds(self.posts)).select(*self.posts.columns, "score_adjusted")
+        return with_score(self.posts, post_bounds(self.posts)).selectExpr(*self.posts.columns, "score_adjusted")
 
-    @cached_property
-    def corpus(self) -> Corpus:
-        return thread_corpus(self.posts, self.comments, self.stop_words)
+    def word_counts(self, *post_columns: str) -> DataFrame:
+        """The threads' word counts, with these columns of their posts or `score_adjusted`."""
+        posts = self.scores if "score_adjusted" in post_columns else self.posts
+        return thread_word_counts(posts, self.comments, self.stop_words(), *post_columns)
 
-    @cached_property
-    def tfidf(self) -> DataFrame:
-        return weigh(self.corpus, [THREAD], reused=True)
+    def tfidf(self, *post_columns: str, words: DataFrame | None = None, reused: bool = False) -> DataFrame:
+        """The threads' TF-IDF with these `post_columns`, for all words or for those in `words`."""
+        counts = self.word_counts(*post_columns)
+        wanted = counts if words is None else only_words(counts, words)
+        return weigh(materialize(wanted), THREAD, *post_columns, reused=reused)
 
-    @cached_property
     def vocabulary(self) -> DataFrame:
-        return scored_words(*self.tfidf_and_scores())
-
-    def tfidf_and_scores(self) -> list[DataFrame]:
-        """Both models, which don't depend on each other, computed side by side."""
-        return side_by_side(self.spark, lambda: self.tfidf, lambda: self.scores)
+        """Every word scored by how strongly it occurs in hot threads."""
+        return words_from_counts(self.word_counts("score_adjusted"))

@@ -1,8 +1,7 @@
 """Keeping the TF-IDF table current without tokenizing the whole forum after every load.
 
-A term's `tf` depends on its own thread only, so the table itself serves as the saved word counts.
-Beside it lies the list of all documents, short ones included, which gives the corpus size. The
-table's label records the versions of the two stores that it reflects.
+A thread's word counts depend on that thread only, so they are saved beside the table and patched.
+Each version of the saved counts is labelled with the versions of the two stores that it reflects.
 """
 
 from __future__ import annotations
@@ -12,47 +11,41 @@ import re
 from pyspark.sql import DataFrame
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
-from threadloom.operators.joins import lookup_join, measured
-from threadloom.operators.tfidf import Corpus, weigh
+from threadloom.operators.joins import lookup_join
+from threadloom.operators.tfidf import weigh
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import TFIDF, write_tfidf
-from threadloom.plans.models.threads import THREAD, thread_corpus
+from threadloom.plans.models.threads import THREAD, thread_word_counts
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.scratch import materialize, scratch_scope
 from threadloom.storage.warehouse import Warehouse
 
-DOCUMENTS = "thread_tfidf_documents"
+WORD_COUNTS = "thread_word_counts"
 STORE_VERSIONS = re.compile(r"posts(\d+)-comments(\d+)")
 
 
-def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORDS) -> DataFrame:
+def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORDS, full: bool = False) -> DataFrame:
     """Bring the TF-IDF table up to date with the stores, and return it.
 
     Only threads touched since the last update are tokenized again; all weights are then recomputed
-    from the counts. The first update is a full build, as is one after any other job has written the
-    table. Do a full build after changing `stop_words`.
-
-    The table is written last, so an update that fails midway is simply redone by the next.
+    from the counts. The first update counts all threads, as does a `full` one, which is needed after
+    a change of `stop_words`. An update that fails midway is finished by the next.
     """
     post_store, comment_store = warehouse.store(SUBMISSIONS), warehouse.store(COMMENTS)
-    table, document_list = warehouse.model(TFIDF), warehouse.model(DOCUMENTS)
     post_version, comment_version = post_store.version(), comment_store.version()
     label = f"posts{post_version}-comments{comment_version}"
-    built_from = table.versions()[-1].label if table.exists() else None
-    if built_from == label:
+    table, saved = warehouse.model(TFIDF), warehouse.model(WORD_COUNTS)
+    if table.label() == label and not full:
         return table.read()
     posts = base_posts(post_store.read(as_of=post_version))
     comments = base_comments(comment_store.read(as_of=comment_version))
     with scratch_scope():
-        touched = touched_threads(warehouse, built_from)
+        touched = None if full else touched_threads(warehouse, saved.label())
         if touched is None:
-            corpus = thread_corpus(posts, comments, stop_words)
+            counts = thread_word_counts(posts, comments, stop_words)
         else:
-            touched_posts = measured(posts.join(touched.withColumnRenamed(THREAD, "id"), "id", "left_semi"))
-            recounted = thread_corpus(touched_posts, comments, stop_words)
-            corpus = _patched(Corpus(document_list.read(), table.read()), touched, recounted)
-        documents = document_list.replace(corpus.documents)
-        return write_tfidf(warehouse, weigh(Corpus(documents, corpus.terms), [THREAD]), label)
+            counts = _patched(saved.read(), touched, posts, comments, stop_words)
+        return write_tfidf(warehouse, weigh(saved.replace(counts, label), THREAD), label)
 
 
 def touched_threads(warehouse: Warehouse, built_from: str | None) -> DataFrame | None:
@@ -63,20 +56,18 @@ def touched_threads(warehouse: Warehouse, built_from: str | None) -> DataFrame |
     versions = STORE_VERSIONS.fullmatch(built_from or "")
     if not versions:
         return None
-    threads = []
-    for record, column, since in ((SUBMISSIONS, "name", int(versions[1])), (COMMENTS, "link_id", int(versions[2]))):
-        table = warehouse.store(record).table
-        changed = table.changed_keys(since)
-        if changed is None:
-            return None
-        then_and_now = table.read(since, changed).unionByName(table.read(matching=changed))
-        threads.append(then_and_now.selectExpr(f"{column} AS {THREAD}"))
-    return materialize(threads[0].unionByName(threads[1]).distinct())
+    posts = warehouse.store(SUBMISSIONS).table.changes_since(int(versions[1]))
+    comments = warehouse.store(COMMENTS).table.changes_since(int(versions[2]))
+    if posts is None or comments is None:
+        return None
+    return materialize(posts.select("name").union(comments.select("link_id")).toDF(THREAD).distinct())
 
 
-def _patched(saved: Corpus, touched: DataFrame, recounted: Corpus) -> Corpus:
-    kept_terms = lookup_join(saved.terms.select(THREAD, "word", "tf"), touched, THREAD, "left_anti", reused=True)
-    return Corpus(
-        saved.documents.join(touched, THREAD, "left_anti").unionByName(recounted.documents),
-        kept_terms.unionByName(recounted.terms.select(kept_terms.columns)),
-    )
+def _patched(
+    saved: DataFrame, touched: DataFrame, posts: DataFrame, comments: DataFrame, stop_words: StopWords
+) -> DataFrame:
+    """The saved counts of the untouched threads, and new ones for the rest."""
+    touched_posts = posts.join(touched.toDF("id"), "id", "left_semi")
+    touched_comments = lookup_join(comments.select(THREAD, "body"), touched, THREAD, "left_semi", reused=True)
+    recounted = thread_word_counts(touched_posts, touched_comments, stop_words)
+    return lookup_join(saved, touched, THREAD, "left_anti").unionByName(recounted)

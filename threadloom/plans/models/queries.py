@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.operators.tfidf import tfidf, weigh, word_statistics
+from threadloom.operators.tfidf import tfidf, word_statistics
 from threadloom.plans.ingest.loader import load_threads, run_loader, seed_stores
 from threadloom.plans.ingest.selection import listed_names
 from threadloom.plans.models import base, hotness, threads, vocabulary
@@ -57,13 +57,13 @@ def comment_score_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thread_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every word's weight in every thread."""
-    return write_tfidf(Warehouse.fresh(spark), weigh(Forum(spark, data_dir).corpus, [threads.THREAD]))
+    return write_tfidf(Warehouse.fresh(spark), Forum(spark, data_dir).tfidf())
 
 
 def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the `documents` table, by the operator that takes any table with an id and a text."""
     forum = Forum(spark, data_dir)
-    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words)
+    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words())
 
 
 def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +73,21 @@ def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written vocabulary."""
-    return write_model(Warehouse.fresh(spark), VOCABULARY, Forum(spark, data_dir).vocabulary)
+    return write_model(Warehouse.fresh(spark), VOCABULARY, Forum(spark, data_dir).vocabulary())
 
 
 def community_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every community's own vocabulary."""
     forum = Forum(spark, data_dir)
-    words = vocabulary.words_by_community(forum.posts, forum.comments, forum.stop_words)
+    words = vocabulary.words_by_community(forum.posts, forum.comments, forum.stop_words())
     return write_model(Warehouse.fresh(spark), "community_vocabulary", words)
 
 
 def thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written export of all threads as paged documents."""
     forum = Forum(spark, data_dir)
-    return Warehouse.fresh(spark).model("thread_documents").replace(threads.paged_documents(forum.posts, forum.comments))
+    documents = threads.paged_documents(forum.posts, forum.comments)
+    return Warehouse.fresh(spark).model("thread_documents").replace(documents)
 
 
 def corpus_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def corpus_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_for_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of fetched posts that aren't stored yet, weighed by statistics saved from the stored threads."""
     forum = Forum(spark, data_dir)
-    statistics = Warehouse.fresh(spark).model("word_statistics").replace(word_statistics(forum.corpus))
+    statistics = Warehouse.fresh(spark).model("word_statistics").replace(word_statistics(forum.word_counts()))
     new_posts = vocabulary.unstored_posts(forum.fetches(SUBMISSIONS), forum.raw(SUBMISSIONS).select("name"))
     return vocabulary.weigh_new_posts(new_posts, statistics)
 
@@ -107,15 +108,15 @@ def incremental_thread_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF table, built on the stores and then updated after a load of the listed threads."""
     forum = Forum(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), forum)
-    update_tfidf(warehouse, forum.stop_words)
-    load_threads(warehouse, forum, listed_names(forum.id_list()))
-    return update_tfidf(warehouse, forum.stop_words)
+    update_tfidf(warehouse, forum.stop_words())
+    load_threads(warehouse, forum, listed_names(forum.table("post_ids")))
+    return update_tfidf(warehouse, forum.stop_words())
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a whole model build."""
     forum = Forum(spark, data_dir)
-    return build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words).report()
+    return build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words()).report()
 
 
 def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), forum)
     run_loader(warehouse, forum, refresh=True)
-    outcome = build_from_published(warehouse, forum.stop_words)
+    outcome = build_from_published(warehouse, forum.stop_words())
     if outcome.failed_tests:
         return empty_table(spark, "word string, docs_with_word bigint, word_score double")
     return outcome.tables[VOCABULARY]

@@ -2,70 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import POLL, POST_MARKERS, StopWords, has_marker, is_readable_comment, tokens
-from threadloom.operators.joins import key_frequencies, lookup_join, spread
-from threadloom.operators.ranking import in_order
-from threadloom.operators.tfidf import SHORT_DOCUMENT, Corpus, count_words
+from threadloom.operators.ranking import number_in_ranges, number_in_windows
+from threadloom.operators.sizes import spread
+from threadloom.operators.skew import by_group_size, hot_keys, hot_part
+from threadloom.operators.tfidf import SHORT_DOCUMENT, count_words
 
 THREAD = "submission_id"
 
-# A title, the post's text and at least one comment.
-MIN_TEXTS = 3
 COMMENTS_PER_PAGE = 200
 
 
 def text_posts(posts: DataFrame) -> DataFrame:
     """The posts that are texts rather than links, and whose text is neither gone nor a poll."""
-    return posts.where(F.col("is_self") & F.col("title").isNotNull() & ~has_marker("selftext", POST_MARKERS))
-
+    return posts.where("is_self AND title IS NOT NULL").where(~has_marker("selftext", POST_MARKERS))
 
-def post_texts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The title and the text of each post, as two rows."""
-    return posts.selectExpr(*by, f"id AS {THREAD}", "explode(array(title, selftext)) AS text")
 
+def thread_word_counts(posts: DataFrame, comments: DataFrame, stop_words: StopWords, *post_columns: str) -> DataFrame:
+    """The word counts of all threads that have a text post and a readable comment.
 
-def readable_comments(comments: DataFrame, posts: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
-    """The readable comments of these posts, with `body`, further `columns`, and their post's `by` columns."""
-    readable = comments.where(is_readable_comment()).select(THREAD, "body", "creation_date", *columns)
-    return lookup_join(
-        spread(readable, THREAD, "creation_date").drop("creation_date"),
-        posts.selectExpr(f"id AS {THREAD}", *by),
-        THREAD,
-        frequencies=key_frequencies(comments, [THREAD]),
+    Every row gets the `post_columns` of its post. They travel with the post's text, which spares
+    later steps a join of the largest table there is.
+    """
+    openings = text_posts(posts).selectExpr(
+        f"id AS {THREAD}", *post_columns, "true AS has_post", "explode(array(title, selftext)) AS text"
     )
-
-
-def thread_corpus(posts: DataFrame, comments: DataFrame, stop_words: StopWords, by: Sequence[str] = ()) -> Corpus:
-    """The word counts of all threads. Comments of posts that give no document aren't tokenized."""
-    eligible = text_posts(posts)
-    replies = readable_comments(comments, eligible, by=by).withColumnRenamed("body", "text")
-    return count_words(post_texts(eligible, by).unionByName(replies), [*by, THREAD], stop_words, MIN_TEXTS)
+    replies = comments.where(is_readable_comment()).selectExpr(THREAD, "true AS has_comment", "body AS text")
+    texts = openings.unionByName(replies, allowMissingColumns=True)
+    return count_words(texts, THREAD, hot_keys(comments, [THREAD]), stop_words, required=["has_post", "has_comment"])
 
 
 def paged_documents(posts: DataFrame, comments: DataFrame, page_size: int = COMMENTS_PER_PAGE) -> DataFrame:
     """Each thread as readable text in posting order, cut into pages so that no row holds a whole huge thread.
 
     The first page opens with the title and the post's text. Joined by spaces, the pages give the
-    whole document.
+    whole document. The comments of an ordinary thread are shuffled once.
     """
-    eligible = text_posts(posts)
-    replies = readable_comments(comments, eligible, "id", "created_at_utc")
-    pages = (
-        in_order(replies, [THREAD], [F.asc_nulls_last("created_at_utc"), "id"])
-        .groupBy(THREAD, F.expr(f"cast((position - 1) DIV {page_size} + 1 AS int) AS page_no"))
-        .agg(
+    openings = text_posts(posts).selectExpr(f"id AS {THREAD}", "concat(title, ' ', selftext) AS opening")
+    replies = comments.where(is_readable_comment()).select(THREAD, "created_at_utc", "id", "body")
+    order, hot = [F.asc_nulls_last("created_at_utc"), "id"], hot_keys(comments, [THREAD])
+
+    def pages(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(THREAD, F.expr(f"cast((position - 1) DIV {page_size} + 1 AS int) AS page_no")).agg(
             F.expr("cast(count(*) AS int) AS n_comments"),
             F.expr("array_join(sort_array(collect_list(struct(position, body))).body, ' ') AS body"),
         )
-    )
-    openings = eligible.selectExpr(f"id AS {THREAD}", "1 AS page_no", "concat(title, ' ', selftext) AS opening")
-    return pages.join(openings, [THREAD, "page_no"], "left").selectExpr(
-        THREAD, "page_no", "n_comments", "concat_ws(' ', opening, body) AS body"
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return pages(number_in_windows(part, [THREAD], order)).join(openings, THREAD)
+
+    def large(part: DataFrame) -> DataFrame:
+        wanted = part.join(F.broadcast(hot_part(openings.select(THREAD), hot)), THREAD, "left_semi")
+        first_pages = openings.selectExpr("*", "1 AS page_no")
+        return pages(number_in_ranges(wanted, [THREAD], order)).join(first_pages, [THREAD, "page_no"], "left")
+
+    return by_group_size(replies, hot, ordinary, large).selectExpr(
+        THREAD, "page_no", "n_comments", "IF(page_no = 1, concat(opening, ' ', body), body) AS body"
     )
 
 
@@ -83,12 +78,13 @@ def exclusions(posts: DataFrame, comments: DataFrame) -> DataFrame:
         .when(has_marker("title", POST_MARKERS) | has_marker("selftext", POST_MARKERS), "post_marker")
     )
     own_tokens = F.size(tokens("title")) + F.size(tokens("selftext"))
+    comment_fault = "CASE WHEN n_kept IS NULL THEN 'no_comments' WHEN has_poll THEN 'poll_comment' END"
     return (
         posts.select("id", own_fault.alias("own_fault"), own_tokens.alias("own_tokens"))
         .join(replies, "id", "left")
         .selectExpr(
             "id",
-            "coalesce(own_fault, CASE WHEN n_kept IS NULL THEN 'no_comments' WHEN has_poll THEN 'poll_comment' END) AS fault",
+            f"coalesce(own_fault, {comment_fault}) AS fault",
             "coalesce(n_kept, 0) AS n_kept_comments",
             "own_tokens + comment_tokens AS n_tokens",
         )

@@ -1,4 +1,8 @@
-"""The vocabulary, and the use of its word statistics on posts that came after it was built."""
+"""The vocabulary, and the use of its word statistics on posts that came after it was built.
+
+A word's `word_score` says how strongly it occurs in hot threads: the sum of tfidf times hotness
+over its threads, a thread without a score counting as an average one. It is null if none has one.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +12,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import POST_MARKERS, StopWords, has_marker, tokens
-from threadloom.operators.joins import lookup_join, measured
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import latest_per_key
-from threadloom.operators.tfidf import weigh
-from threadloom.plans.models.hotness import scored_within_community
-from threadloom.plans.models.threads import THREAD, text_posts, thread_corpus
-
+from threadloom.operators.sizes import measured
+from threadloom.operators.tfidf import word_statistics
+from threadloom.plans.models.hotness import post_bounds, with_score
+from threadloom.plans.models.threads import THREAD, text_posts, thread_word_counts
 
-def with_hotness(terms: DataFrame, scores: DataFrame, *also: str) -> DataFrame:
-    """The terms whose post has a score, with `score_adjusted` and further expressions over the post."""
-    scored = scores.where("score_adjusted IS NOT NULL").selectExpr(f"id AS {THREAD}", "score_adjusted", *also)
-    return lookup_join(terms, scored, THREAD)
+MEAN_HEAT = "avg(tf * score_adjusted) AS mean_heat"
 
 
-def scored_words(tfidf: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each word with `word_score`: how strongly it occurs in hot threads.
+def words_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The vocabulary of word counts that carry `score_adjusted`.
 
-    That is the sum of tfidf times hotness over its threads, a thread without a score counting as an
-    average one. It is null if none of them has a score.
+    idf is the same in all of a word's threads, so it is applied once per word and the TF-IDF table
+    is never built.
     """
-    hotness = measured(scores.selectExpr(f"id AS {THREAD}", "score_adjusted"))
-    return (
-        lookup_join(tfidf, hotness, THREAD, "left")
-        .groupBy(*by, "word")
-        .agg(
-            F.expr("max(docs_with_word) AS docs_with_word"),
-            F.expr("round(avg(tfidf * score_adjusted * docs_with_word), 3) AS word_score"),
-        )
-    )
+    return _scored(word_statistics(counts, F.expr(MEAN_HEAT), by=by), by)
+
+
+def words_from_models(tfidf: DataFrame, scores: DataFrame) -> DataFrame:
+    """The vocabulary of a TF-IDF table and a table of scored posts."""
+    per_word = ["max(docs_with_word) AS docs_with_word", "max(idf) AS idf", MEAN_HEAT]
+    return _scored(with_post_columns(tfidf, scores, "score_adjusted").groupBy("word").agg(*map(F.expr, per_word)))
 
 
 def words_by_community(posts: DataFrame, comments: DataFrame, stop_words: StopWords) -> DataFrame:
     """The vocabulary of every community as a corpus of its own, all in one job. A comment belongs to its post."""
     by = ["community"]
-    tfidf = weigh(thread_corpus(posts, comments, stop_words, by), [*by, THREAD], by, reused=True)
-    return scored_words(tfidf, scored_within_community(posts), by)
+    scores = with_score(posts, post_bounds(posts, by), by)
+    return words_from_counts(thread_word_counts(scores, comments, stop_words, *by, "score_adjusted"), by)
+
+
+def with_post_columns(tfidf: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
+    """Add these columns of its post to every row of a written TF-IDF table."""
+    return lookup_join(tfidf, measured(posts.selectExpr(f"id AS {THREAD}", *columns)), THREAD, "left")
 
 
 def unstored_posts(post_fetches: DataFrame, stored_names: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def weigh_new_posts(posts: DataFrame, statistics: DataFrame) -> DataFrame:
     Words that the statistics lack give no row but count toward the post's length.
     """
     usable = text_posts(posts).where(~has_marker("title", POST_MARKERS))
-    terms = (
+    counts = (
         usable.select(F.col("id").alias(THREAD), F.concat(tokens("title"), tokens("selftext")).alias("words"))
         .selectExpr(THREAD, "size(words) AS n_words", "words")
         .selectExpr(THREAD, "n_words", "explode_outer(words) AS word")
@@ -66,6 +70,11 @@ def weigh_new_posts(posts: DataFrame, statistics: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     frequencies = statistics.withColumnRenamed("docs_with_word", "frequency")
-    return lookup_join(terms, statistics.select("word", "idf"), "word", frequencies=frequencies).selectExpr(
+    return lookup_join(counts, statistics.select("word", "idf"), "word", frequencies=frequencies).selectExpr(
         THREAD, "word", "occurrences / n_words AS tf", "idf", "occurrences / n_words * idf AS tfidf"
     )
+
+
+def _scored(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    word_score = "round(mean_heat * idf * docs_with_word, 3) AS word_score"
+    return statistics.selectExpr(*by, "word", "docs_with_word", word_score)

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
+from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
 from threadloom.sources.archive import ARCHIVE_SCHEMA
 from threadloom.sources.fetches import fetch_schema
-from threadloom.sources.id_list import read_id_list, write_id_list
-from threadloom.sources.records import RecordType, require_columns
+from threadloom.sources.records import COMMENTS, SUBMISSIONS, RecordType, require_columns
 from threadloom.storage.files import Folder
-from threadloom.storage.scratch import fresh_path
+
+# These tables are read by their declared columns: others are dropped, and absent ones are null.
+DECLARED_SCHEMAS = {
+    "submission_fetches": fetch_schema(SUBMISSIONS),
+    "comment_fetches": fetch_schema(COMMENTS),
+    "archive_lines": ARCHIVE_SCHEMA,
+    "post_ids": "post_id string",
+    "stop_words": "word string",
+    "topic_filters": "filter_id bigint, topic string",
+    "ingest_requests": "request_id bigint, requested_on date, community string, start_date string, end_date string",
+}
 
 # A micro-batch takes new files up to this size, so that a backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
 class DataFolder:
+    """The input tables under `path`, as DataFrames or as streams."""
+
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -24,11 +35,14 @@ class DataFolder:
         self._tables: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
         return Folder(self.spark, self._location(name)).exists()
 
     def table(self, name: str) -> DataFrame:
+        """Any table of the folder. Its files are listed once, so all uses see the same rows."""
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self._location(name))
+            schema = DECLARED_SCHEMAS.get(name)
+            self._tables[name] = self.spark.read.load(self._location(name), format="parquet", schema=schema)
         return self._tables[name]
 
     def raw(self, record: RecordType) -> DataFrame:
@@ -37,33 +51,26 @@ class DataFolder:
         return require_columns(self.table(name), record.columns, name)
 
     def fetches(self, record: RecordType) -> DataFrame:
-        """The fetch log of posts or comments. A declared field that the log lacks is null."""
-        return self.spark.read.schema(fetch_schema(record)).parquet(self._location(f"{record.dump_name}_fetches"))
-
-    def archive_lines(self) -> DataFrame:
-        return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self._location("archive_lines"))
+        """The fetch log of posts or comments."""
+        return self.table(f"{record.dump_name}_fetches")
 
-    def id_list(self) -> DataFrame:
-        """The `post_ids` table, handed over as the headerless file that the loader reads."""
-        path = fresh_path(self.spark, "id-list")
-        write_id_list(self.table("post_ids"), path)
-        return read_id_list(self.spark, path, multiline=True)
+    def stop_words(self) -> StopWords:
+        """The folder's stop list, or the default one if it has none."""
+        return self.table("stop_words") if self.has("stop_words") else DEFAULT_STOP_WORDS
 
     def fetch_stream(self, record: RecordType) -> DataFrame:
-        """The fetch log as a stream: the files that are there, then those that land later."""
-        return self._stream(f"{record.dump_name}_fetches", fetch_schema(record))
-
-    def archive_stream(self) -> DataFrame:
-        return self._stream("archive_lines", ARCHIVE_SCHEMA)
-
-    def _location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        """The fetch log of posts or comments as a stream."""
+        return self.stream(f"{record.dump_name}_fetches")
 
-    def _stream(self, name: str, schema: T.StructType | str) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
+        """A declared table as a stream: the files that are there, then those that land later."""
         location = self._location(name)
         if Folder(self.spark, location).is_file():
             # Spark streams folders and patterns only, so a lone file is named by a pattern.
             location = f"{self.path}/{{{name}}}.parquet"
         # Files count however old they look; by default Spark skips those a week behind the newest.
         options = {"maxBytesPerTrigger": self.max_bytes_per_batch, "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(schema).options(**options).parquet(location)
+        return self.spark.readStream.schema(DECLARED_SCHEMAS[name]).options(**options).parquet(location)
+
+    def _location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import latest_per_key
+from threadloom.operators.sizes import fits_broadcast
 from threadloom.storage.files import Folder
 from threadloom.storage.versions import Version, VersionedFolder
 
@@ -65,6 +66,11 @@ class Table(VersionedFolder):
         untouched = self._narrowed(self._scan([full]), matching).join(changed.select(self.key), self.key, "left_anti")
         return rows.unionByName(untouched)
 
+    def label(self) -> str | None:
+        """The label that the latest write was given; None if there is none."""
+        versions = self.versions()
+        return versions[-1].label if versions else None
+
     def description(self) -> str | None:
         """The text stored with the current full version. Columns carry theirs as `comment` metadata."""
         full, _ = self._in_force()
@@ -85,17 +91,15 @@ class Table(VersionedFolder):
     ) -> bool:
         """Add `rows` or put them in place of those with their key, and drop the keys in `deleted`.
 
-        A key may occur once among both, and holds no nulls. `unless` is an SQL condition on the
-        `old` and the `new` row under which the old one stays. Returns False, and leaves the table
-        alone, if nothing is left to write.
+        A key may occur once among both, and holds no nulls. `unless` is an SQL condition that says
+        when an `old` row, current or since replaced, outranks the `new` one, which is then left out.
+        Returns False, and leaves the table alone, if nothing is left to write.
         """
         if not self.key:
             raise ValueError("an upsert needs the table's key")
         self.schema = self.schema or rows.schema
         if unless and self.exists():
-            old = self.read(matching=rows.select(self.key)).alias("old")
-            same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.key)
-            rows = rows.alias("new").join(old, F.expr(f"{same_key} AND ({unless})"), "left_anti")
+            rows = self._not_outranked(rows, unless)
         number, folder = self._begin(CHANGES, label)
         changes = rows.selectExpr(*self.schema.names, "false AS _deleted", f"{number}L AS _version")
         if deleted is not None:
@@ -109,13 +113,22 @@ class Table(VersionedFolder):
         self._compact_if_due()
         return True
 
-    def changed_keys(self, since: int) -> DataFrame | None:
-        """The keys upserted or dropped after version `since`; None if the table was replaced meanwhile."""
-        later = [version for version in self.versions() if version.number > since]
-        if any(version.kind == FULL and version.label != COMPACTED for version in later):
+    def changes_since(self, since: int) -> DataFrame | None:
+        """The rows upserted after version `since`, and those that they replaced or that were dropped.
+
+        None if that can't be told, because the table was replaced or that version has been removed.
+        """
+        versions = self.versions()
+        later = [version for version in versions if version.number > since]
+        was_replaced = any(version.kind == FULL and version.label != COMPACTED for version in later)
+        if was_replaced or since not in [version.number for version in versions]:
             return None
-        changes = [version for version in later if version.kind == CHANGES]
-        return (self._scan(changes) if changes else self.read().limit(0)).select(self.key)
+        changes = [version for version in later if version.kind != FULL]
+        if not changes:
+            return self.read().limit(0)
+        changed = self._scan(changes).where(f"_version > {since}")
+        upserted = changed.where("NOT _deleted").drop("_version", "_deleted")
+        return upserted.unionByName(self.read(since, matching=changed.select(self.key)))
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need. Removing them is left to a retention policy."""
@@ -143,6 +156,15 @@ class Table(VersionedFolder):
             reader = reader.schema(T.StructType([*self.schema, *extras]))
         return reader.parquet(*(version.path for version in versions))
 
+    def _not_outranked(self, rows: DataFrame, outranks: str) -> DataFrame:
+        """Reads just the keys and the compared columns, and of a large table keeps just the keys in `rows`."""
+        full, changes = self._in_force()
+        old = self._scan([full, *changes] if full else changes)
+        if not fits_broadcast(old):
+            old = self._narrowed(old, rows.select(self.key))
+        same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.key)
+        return rows.alias("new").join(old.alias("old"), F.expr(f"{same_key} AND ({outranks})"), "left_anti")
+
     def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows

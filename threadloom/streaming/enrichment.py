@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import lookup_join, measured
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import earliest_per_key
+from threadloom.operators.sizes import measured
 from threadloom.storage.scratch import materialize
 from threadloom.storage.warehouse import Warehouse
 from threadloom.streaming.runner import StreamJob

@@ -23,7 +23,7 @@ def stream_archive_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store after the stream of dump lines."""
     data = DataFolder(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), data, COMMENTS)
-    return stores.dumps_into_store(warehouse, COMMENTS, data.archive_stream()).catch_up()
+    return stores.dumps_into_store(warehouse, COMMENTS, data.stream("archive_lines")).catch_up()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments and threads that mention each dashboard topic, by day."""
     data = DataFolder(spark, data_dir)
-    return counts.topic_mentions(Warehouse.fresh(spark), data.fetch_stream(COMMENTS), data.table("topic_filters")).catch_up()
+    job = counts.topic_mentions(Warehouse.fresh(spark), data.fetch_stream(COMMENTS), data.table("topic_filters"))
+    return job.catch_up()
 
 
 def stream_hotness(spark: SparkSession, data_dir: str) -> DataFrame:

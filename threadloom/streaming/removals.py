@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import DELETED, GONE_MARKERS, REMOVED, has_marker
-from threadloom.operators.joins import lookup_join, measured
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import earliest_per_key
+from threadloom.operators.sizes import measured
 from threadloom.session import side_by_side
 from threadloom.storage.scratch import materialize
 from threadloom.storage.warehouse import Warehouse
@@ -25,7 +26,11 @@ def comment_removals(warehouse: Warehouse, comment_fetches: DataFrame, stored_co
     """
     marker = F.when(has_marker("body", [DELETED]), "deleted").when(has_marker("body", [REMOVED]), "removed")
     sightings = comment_fetches.where("id IS NOT NULL AND body IS NOT NULL").select(
-        "id", "fetch_id", F.col("link_id").alias("submission_id"), F.col("fetched_at").alias("noticed_at"), marker.alias("marker")
+        "id",
+        "fetch_id",
+        F.col("link_id").alias("submission_id"),
+        F.col("fetched_at").alias("noticed_at"),
+        marker.alias("marker"),
     )
     readable = warehouse.table("streams/first_readable", ["id"], "id string, first_readable bigint")
     gone = warehouse.table("streams/gone_fetches", ["id", "fetch_id"], REMOVALS_SCHEMA)
