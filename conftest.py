@@ -1,0 +1,3 @@
+"""Makes the shared fixtures available to all tests."""
+
+pytest_plugins = ["tests.fixtures"]

@@ -1,0 +1,72 @@
+"""The sessions and data folders that the tests share."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.odd_forum import OddForum, write_tables
+from threadloom.operators.skew import HOT_ROWS_SETTING
+from threadloom.session import build_session
+from threadloom.storage.warehouse import Warehouse
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs run faster without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def at_scale(spark) -> SparkSession:
+    """A session in which small tables get the plans of huge ones, far from UTC: nothing fits a broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HOT_ROWS_SETTING, "25")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_root) -> str:
+    return str(sample_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark) -> dict:
+    return OddForum().tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_tables, tmp_path_factory) -> str:
+    return write_tables(odd_tables, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(odd_tables, tmp_path_factory) -> str:
+    return write_tables({name: rows.slice(0, 0) for name, rows in odd_tables.items()}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark) -> Warehouse:
+    return Warehouse.fresh(spark)

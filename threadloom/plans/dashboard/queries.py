@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.plans.dashboard import search, trends, words
+from threadloom.plans.dashboard import phrases, search, trends, words
 from threadloom.plans.models.forum import Forum
 from threadloom.storage.warehouse import Warehouse
 
@@ -39,6 +39,12 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.hottest_words(Forum(spark, data_dir).vocabulary())
 
 
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 two-word phrases of the comments whose words most rarely occur apart."""
+    forum = Forum(spark, data_dir)
+    return phrases.tightest_phrases(forum.comments, forum.stop_words())
+
+
 def thread_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every thread's ten most characteristic words."""
     return words.keywords(Forum(spark, data_dir).tfidf())
@@ -69,3 +75,10 @@ def monthly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words of each month whose share of threads grew most."""
     return trends.fastest_rising(Forum(spark, data_dir).word_counts("creation_date"))
+
+
+def topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each topic of the saved filters was discussed, and how hotly, month by month."""
+    forum = Forum(spark, data_dir)
+    counts = forum.word_counts("creation_date", "score_adjusted")
+    return trends.topics_by_month(counts, search.topic_words(forum.table("topic_filters")))

@@ -16,6 +16,9 @@ from threadloom.storage.scratch import materialize
 THREADS_PER_TOPIC = 20
 POSTINGS_PER_WORD = 50
 
+# What a list of posts shows of each.
+LISTED_COLUMNS = ("title", "upvotes", "num_comments", "creation_date", "submission_url")
+
 
 def best_first(measure: str) -> Column:
     """Descending order by a computed measure, rounded so that float noise can't decide a tie."""
@@ -29,9 +32,8 @@ def topic_words(topic_filters: DataFrame, *also: str) -> DataFrame:
 
 def ranked_by_upvotes(posts: DataFrame) -> DataFrame:
     """All posts numbered by upvotes, most first and unknown last. No task sorts more than its own range."""
-    shown = ["title", "upvotes", "num_comments", "creation_date", "submission_url"]
-    ranked = number_in_ranges(posts.select("id", *shown), by=[], order=[F.desc_nulls_last("upvotes"), "id"])
-    return ranked.selectExpr("id", "position AS rank_no", *shown)
+    ranked = number_in_ranges(posts.select("id", *LISTED_COLUMNS), by=[], order=[F.desc_nulls_last("upvotes"), "id"])
+    return ranked.selectExpr("id", "position AS rank_no", *LISTED_COLUMNS)
 
 
 def threads_by_topic(

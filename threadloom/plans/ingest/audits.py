@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from threadloom.operators.sizes import measured, spread
 from threadloom.sources.archive import screen_lines
 from threadloom.sources.fetches import accepted_fetches, is_acceptable, store_rules
 from threadloom.sources.id_list import post_name
-from threadloom.sources.records import RECORD_TYPES, RecordType
+from threadloom.sources.records import POST_PREFIX, RECORD_TYPES, RecordType
 from threadloom.storage.scratch import materialize
 
 
@@ -137,3 +137,43 @@ def orphans(post_names: DataFrame, comments: DataFrame) -> DataFrame:
         .where("missing_post OR missing_parent")
         .distinct()
     )
+
+
+def posts_to_refetch(id_list: DataFrame, stored_posts: DataFrame, stored_comments: DataFrame) -> DataFrame:
+    """The `post_id` of every thread that the stores hold incompletely, with the `reasons`.
+
+    comments_missing       the post claims more comments than are stored
+    comments_without_post  comments are stored, but their post isn't
+    listed_not_stored      the post is on the id list, but isn't stored
+    """
+    mentions = [
+        id_list.select(post_name(), F.lit(1).alias("listed")),
+        stored_posts.selectExpr("name", "1 AS stored", "num_comments AS claimed"),
+        stored_comments.selectExpr("link_id AS name", "1 AS comment"),
+    ]
+    reasons = """array_compact(array(
+        IF(max(claimed) > count(comment), 'comments_missing', NULL),
+        IF(count(stored) = 0 AND count(comment) > 0, 'comments_without_post', NULL),
+        IF(count(stored) = 0 AND count(listed) > 0, 'listed_not_stored', NULL)
+    )) AS reasons"""
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+        .where(F.col("name").startswith(POST_PREFIX))
+        .groupBy("name")
+        .agg(F.expr(reasons))
+        .where("size(reasons) > 0")
+        .selectExpr(f"substring(name, {len(POST_PREFIX) + 1}) AS post_id", "reasons")
+    )
+
+
+def freshness(stored: DataFrame, fetches: DataFrame, record: RecordType) -> DataFrame:
+    """Per community: when its newest stored and fetched records were written, and how far the store is behind."""
+    records = stored.selectExpr("community", "created_utc AS stored").unionByName(
+        fetches.selectExpr("community", "created_utc AS fetched", "fetched_at"), allowMissingColumns=True
+    )
+    return records.groupBy(F.lit(record.name).alias("table_name"), "community").agg(
+        F.expr("timestamp_seconds(max(stored)) AS newest_stored"),
+        F.expr("timestamp_seconds(max(fetched)) AS newest_fetched"),
+        F.expr("max(fetched_at) AS last_fetched_at"),
+        F.expr("IF(max(fetched) < max(stored), 0, max(fetched) - max(stored)) AS seconds_behind"),
+    )

@@ -140,6 +140,21 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(posts, data.raw(COMMENTS).select(links).unionByName(data.fetches(COMMENTS).select(links)))
 
 
+def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threads that are stored incompletely. They are also saved as an id list for the next load."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
+    incomplete = audits.posts_to_refetch(data.table("post_ids"), data.raw(SUBMISSIONS), data.raw(COMMENTS))
+    written = warehouse.model("refetch_list").replace(incomplete)
+    write_id_list(written, warehouse.path("id_list"))
+    return written
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each community's stores lag behind its fetch logs."""
+    data = DataFolder(spark, data_dir)
+    return reduce(DataFrame.unionByName, (audits.freshness(data.raw(r), data.fetches(r), r) for r in RECORD_TYPES))
+
+
 def submission_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every post's versions."""
     fetches = DataFolder(spark, data_dir).fetches(SUBMISSIONS)

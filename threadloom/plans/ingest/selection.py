@@ -22,8 +22,8 @@ def listed_names(id_list: DataFrame) -> DataFrame:
 def single_request(
     spark: SparkSession,
     community: str,
-    start_date: str | None = None,
-    end_date: str | None = None,
+    start_date: date | str | None = None,
+    end_date: date | str | None = None,
     today: date | None = None,
 ) -> DataFrame:
     """One load request, in the form of the requests table. `today` is the UTC date by default."""

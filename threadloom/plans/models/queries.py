@@ -10,6 +10,7 @@ from threadloom.plans.ingest.loader import load_threads, run_loader, seed_stores
 from threadloom.plans.ingest.selection import listed_names
 from threadloom.plans.models import base, hotness, threads, vocabulary
 from threadloom.plans.models.build import SCORES, VOCABULARY, build, build_from_published, write_model, write_tfidf
+from threadloom.plans.models.dictionary import data_dictionary
 from threadloom.plans.models.forum import Forum
 from threadloom.plans.models.incremental import update_tfidf
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
@@ -67,8 +68,9 @@ def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF of the raw HTML in the `pages` table, with tags stripped and the default stop list."""
-    return tfidf(Forum(spark, data_dir).table("pages"), "html", id_column="page_id")
+    """TF-IDF of the raw HTML in the `pages` table, whose tags the operator strips."""
+    forum = Forum(spark, data_dir)
+    return tfidf(forum.table("pages"), "html", id_column="page_id", stop_words=forum.stop_words())
 
 
 def dim_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +121,13 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words()).report()
 
 
+def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a model build: each column's stored description, type, and how much of it is filled."""
+    forum, warehouse = Forum(spark, data_dir), Warehouse.fresh(spark)
+    outcome = build(warehouse, forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words())
+    return data_dictionary(warehouse, outcome.tables)
+
+
 def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: load, publish, test and model. Returns the vocabulary, or no rows if a test failed."""
     forum = Forum(spark, data_dir)

@@ -14,7 +14,9 @@ from threadloom.streaming.runner import StreamJob
 
 POST_COLUMNS = ("name AS submission_id", "title", "link_flair_text", "timestamp_seconds(created_utc) AS post_created")
 POST_FIELDS = "title string, link_flair_text string, post_created timestamp, post_fetch_id bigint"
-PAIR = ["comment_id", "submission_id"]
+POSTS_SCHEMA = f"submission_id string, {POST_FIELDS}"
+JOINED_SCHEMA = f"comment_id string, submission_id string, post_source string, {POST_FIELDS}"
+POST, PAIR = ["submission_id"], ["comment_id", "submission_id"]
 
 
 def comments_with_posts(
@@ -34,27 +36,27 @@ def comments_with_posts(
         )
     )
     stored = stored_posts.selectExpr(*POST_COLUMNS, "'store' AS post_source")
-    streamed = warehouse.table("streams/first_post_fetches", ["submission_id"], f"submission_id string, {POST_FIELDS}")
-    joined = warehouse.table(
-        "streams/comments_with_posts", PAIR, f"comment_id string, submission_id string, post_source string, {POST_FIELDS}"
-    )
+    streamed = warehouse.table("streams/first_post_fetches", POST, POSTS_SCHEMA)
+    joined = warehouse.table("streams/comments_with_posts", PAIR, JOINED_SCHEMA)
 
     def write_batch(batch: DataFrame) -> None:
         arrived = materialize(batch, warehouse.spark)
-        threads = arrived.select("submission_id").distinct()
-        from_store = measured(stored.join(threads, "submission_id", "left_semi"))
-        fetched = earliest_per_key(arrived.where("comment_id IS NULL").drop("comment_id"), streamed.key, "post_fetch_id")
-        new_posts = measured(fetched.join(from_store, "submission_id", "left_anti"))
+        threads = arrived.select(POST).distinct()
+        from_store = measured(stored.join(threads, POST, "left_semi"))
+        fetched = earliest_per_key(arrived.where("comment_id IS NULL").drop("comment_id"), POST, "post_fetch_id")
+        new_posts = measured(fetched.join(from_store, POST, "left_anti"))
         streamed.upsert(new_posts, unless="old.post_fetch_id <= new.post_fetch_id")
 
-        offers = new_posts.selectExpr("submission_id", "post_fetch_id AS offered")
-        waiting = lookup_join(joined.read(matching=offers.select("submission_id")), offers, "submission_id").where(
-            "post_source = 'missing' OR offered < post_fetch_id"
-        )
+        offers = new_posts.selectExpr(*POST, "post_fetch_id AS offered")
+        with_offer = lookup_join(joined.read(matching=offers.select(POST)), offers, POST)
+        waiting = with_offer.where("post_source = 'missing' OR offered < post_fetch_id")
         pairs = arrived.where("comment_id IS NOT NULL").select(PAIR).unionByName(waiting.select(PAIR)).distinct()
-        from_stream = streamed.read(matching=threads).join(from_store, "submission_id", "left_anti")
+        from_stream = streamed.read(matching=threads).join(from_store, POST, "left_anti")
         posts = from_store.unionByName(from_stream.withColumn("post_source", F.lit("stream")), allowMissingColumns=True)
-        completed = lookup_join(measured(pairs), measured(posts), "submission_id", "left")
+        completed = lookup_join(measured(pairs), measured(posts), POST, "left")
         joined.upsert(completed.fillna("missing", subset=["post_source"]))
 
-    return StreamJob(warehouse, "comments_with_posts", arrivals, write_batch, lambda: joined.read().drop("post_fetch_id"))
+    def result() -> DataFrame:
+        return joined.read().drop("post_fetch_id")
+
+    return StreamJob(warehouse, "comments_with_posts", arrivals, write_batch, result)

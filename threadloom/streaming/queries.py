@@ -4,62 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.plans.ingest.loader import seed_stores
-from threadloom.plans.models.base import base_posts
 from threadloom.sources.folder import DataFolder
-from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.warehouse import Warehouse
-from threadloom.streaming import bursts, counts, enrichment, hotness, removals, stores
+from threadloom.streaming import jobs
 
 
 def stream_upsert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after the stream of post fetches."""
-    data = DataFolder(spark, data_dir)
-    warehouse = seed_stores(Warehouse.fresh(spark), data, SUBMISSIONS)
-    return stores.fetches_into_store(warehouse, SUBMISSIONS, data.fetch_stream(SUBMISSIONS)).catch_up()
+    return jobs.upsert_submissions(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_archive_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment store after the stream of dump lines."""
-    data = DataFolder(spark, data_dir)
-    warehouse = seed_stores(Warehouse.fresh(spark), data, COMMENTS)
-    return stores.dumps_into_store(warehouse, COMMENTS, data.stream("archive_lines")).catch_up()
+    return jobs.archive_comments(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """New comments and active threads per community and hour."""
-    comment_fetches = DataFolder(spark, data_dir).fetch_stream(COMMENTS)
-    return counts.hourly_activity(Warehouse.fresh(spark), comment_fetches).catch_up()
+    return jobs.hourly_activity(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments and threads that mention each dashboard topic, by day."""
-    data = DataFolder(spark, data_dir)
-    job = counts.topic_mentions(Warehouse.fresh(spark), data.fetch_stream(COMMENTS), data.table("topic_filters"))
-    return job.catch_up()
+    return jobs.topic_mentions(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_hotness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest and the peak hotness of every fetched post."""
-    data = DataFolder(spark, data_dir)
-    stored = base_posts(data.raw(SUBMISSIONS))
-    return hotness.live_scores(Warehouse.fresh(spark), data.fetch_stream(SUBMISSIONS), stored).catch_up()
+    return jobs.live_hotness(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of live discussion in each thread."""
-    comment_fetches = DataFolder(spark, data_dir).fetch_stream(COMMENTS)
-    return bursts.thread_bursts(Warehouse.fresh(spark), comment_fetches).catch_up()
+    return jobs.thread_bursts(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_comment_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that came back deleted or removed after having been readable."""
-    data = DataFolder(spark, data_dir)
-    return removals.comment_removals(Warehouse.fresh(spark), data.fetch_stream(COMMENTS), data.raw(COMMENTS)).catch_up()
+    return jobs.comment_removals(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_comments_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched comment with its post, from the store or from the stream of post fetches."""
-    data = DataFolder(spark, data_dir)
-    streams = data.fetch_stream(COMMENTS), data.fetch_stream(SUBMISSIONS)
-    return enrichment.comments_with_posts(Warehouse.fresh(spark), *streams, data.raw(SUBMISSIONS)).catch_up()
+    return jobs.comments_with_posts(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
