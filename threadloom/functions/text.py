@@ -65,7 +65,7 @@ def tokens(text: str) -> Column:
 
 
 def without_stop_words(rows: DataFrame, stop_words: StopWords = DEFAULT_STOP_WORDS) -> DataFrame:
-    """Drop rows whose `word` is on the stop list: a collection, or a table with a `word` column."""
+    """Drop rows whose `word` is on the stop list: a collection, or a table with a `word` column. Nulls stay."""
     if isinstance(stop_words, DataFrame):
         return rows.join(stop_words.select("word"), "word", "left_anti")
-    return rows.where(~F.col("word").isin(list(stop_words)))
+    return rows.where(~F.col("word").isin(list(stop_words)).eqNullSafe(True))

@@ -7,7 +7,8 @@ from threadloom.plans.models.base import base_posts
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.warehouse import Warehouse
-from threadloom.streaming import bursts, counts, enrichment, hotness, removals, stores
+from threadloom.streaming import bursts, counts, enrichment, removals, stores
+from threadloom.streaming.hotness import live_scores
 from threadloom.streaming.runner import StreamJob
 
 
@@ -33,9 +34,9 @@ def topic_mentions(warehouse: Warehouse, data: DataFolder) -> StreamJob:
     return counts.topic_mentions(warehouse, data.fetch_stream(COMMENTS), data.table("topic_filters"))
 
 
-def live_hotness(warehouse: Warehouse, data: DataFolder) -> StreamJob:
+def hotness(warehouse: Warehouse, data: DataFolder) -> StreamJob:
     """Scores fetched posts on the scale of the stored ones."""
-    return hotness.live_scores(warehouse, data.fetch_stream(SUBMISSIONS), base_posts(data.raw(SUBMISSIONS)))
+    return live_scores(warehouse, data.fetch_stream(SUBMISSIONS), base_posts(data.raw(SUBMISSIONS)))
 
 
 def thread_bursts(warehouse: Warehouse, data: DataFolder) -> StreamJob:
