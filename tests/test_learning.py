@@ -84,6 +84,16 @@ def test_each_of_many_copies_finds_copies_and_flat_vectors_find_each_other(spark
     assert {row[0] for row in found} == {row[0] for row in weights}
 
 
+def test_vectors_too_long_to_gather_still_get_exact_cosines(at_scale):
+    pick = random.Random(5)
+    weights = [(name, f"w{n}", 0, pick.uniform(1, 2) / (n + 1)) for name in ("huge1", "huge2") for n in range(12_000)]
+    weights += [(f"short{n}", f"w{w}", 0, pick.uniform(1, 2)) for n in range(30) for w in pick.sample(range(20), 4)]
+    vectors = unit_vectors(table(at_scale, "item string, word string, unused int, weight double", weights))
+    found = tuples(nearest_neighbours(vectors, 5))
+    assert_good_neighbours(found, weights)
+    assert [row[2][:5] for row in found if row[0] == "huge1"] == ["huge2", *["short"] * 4]
+
+
 def test_clusters_are_tighter_than_the_whole_forum(inputs):
     found, weights = tuples(queries.thread_clusters(*inputs)), weights_in(inputs[1])
     assert_true_similarities(found, weights)
@@ -127,6 +137,25 @@ def test_predicted_hotness_of_later_posts_goes_with_the_true_one(spark, sample_r
     assert rows.corr("score_adjusted", "predicted_score") >= 0.1
 
 
+def test_planted_signals_are_found_in_held_out_posts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(predictions, "MAX_CATEGORIES", 2)
+    pick, signs = random.Random(6), {"Help": "stuck", "help": "how", "rare": None}
+    flairs = ["Help", "help"] * 150 + ["rare"]
+    rows = [
+        post(str(n), link_flair_text=flair, title=signs[flair], selftext=pick.choice(["noise", "<b>", None]), ups=n)
+        for n, flair in enumerate(flairs)
+    ]
+    posts = base_posts(stored_posts(spark, *rows), "community")
+    scored = posts.selectExpr("*", "double(link_flair_text = 'Help') AS score_adjusted")
+    held_out, training = scored.where("upvotes < 40"), scored.where("upvotes >= 40")
+    flair_model, hotness_model = warehouse.trained("flair"), warehouse.trained("hotness")
+    predictions.train_flair_model(training, flair_model)
+    predictions.train_hotness_model(training, hotness_model)
+    assert predictions.suggest_flair(held_out, flair_model).where("actual_flair = predicted_flair").count() == 40
+    predicted = predictions.predict_hotness(held_out, hotness_model, "score_adjusted")
+    assert predicted.where("round(predicted_score) = score_adjusted").count() == 40
+
+
 def test_posts_full_of_nulls_get_predictions_too(at_scale, odd_dir):
     def posts_where(condition: str) -> list[str]:
         base = plain_sql("base_submissions")

@@ -7,12 +7,13 @@ import re
 import pytest
 
 from tests.support import plan_of
+from threadloom.operators.joins import within_range_of
 from threadloom.plans.activity import replies
 from threadloom.plans.dashboard import words
 from threadloom.plans.ingest import history
 from threadloom.plans.models import hotness, threads
 from threadloom.plans.models.forum import Forum
-from threadloom.sources.records import SUBMISSIONS
+from threadloom.sources.records import COMMENTS, SUBMISSIONS
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,11 @@ def test_the_history_takes_one_shuffle(forum):
     assert shuffle_keys(history.versions(forum.fetches(SUBMISSIONS))) == ["id"]
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_store(forum):
+    batch = forum.spark.range(2).selectExpr("concat('k', id) AS id")
+    assert "GreaterThanOrEqual(id,k0), LessThanOrEqual(id,k1)" in plan_of(within_range_of(forum.raw(COMMENTS), batch))
+
+
 def test_top_lists_are_cut_before_the_shuffle(forum):
     weights = forum.comments.selectExpr("submission_id", "id AS word", "double(upvotes) AS tfidf")
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(words.keywords(weights)))

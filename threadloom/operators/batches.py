@@ -1,4 +1,4 @@
-"""The two steps that run in NumPy inside tasks, on Arrow batches that Spark has partitioned and sorted."""
+"""The few steps that run in Python inside tasks, on Arrow batches that Spark has partitioned and sorted."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 
+def distinct_within_batches(batches: Batches) -> Batches:
+    """The rows of each batch without their copies."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def measure_sorted_trees(batches: Batches) -> Batches:
     """`trees.measure_trees` for nodes sorted by tree. Holds one batch and one tree at a time."""
     unfinished: list[pa.RecordBatch] = []
@@ -33,26 +39,21 @@ def measure_sorted_trees(batches: Batches) -> Batches:
 
 
 def closest_in_cells(batches: Batches, k: int, cell_size: int) -> Batches:
-    """Cut the rows (`item`, `n_entries`, `words`, `weights`) into cells, and find each item's `k` closest mates.
+    """Cut the rows (`item`, `is_whole`, `words`, `weights`) into cells, and pair each item with its `k` closest mates.
 
-    A mate comes with the `estimate` of its cosine and the `extra_entries` that it has over the item.
+    A pair is always written the same way round, with a whole vector as `one` if it has any.
     """
     for batch in batches:
         for start in range(0, batch.num_rows, cell_size):
-            cell = batch.slice(start, cell_size)
+            cell = batch.slice(start, cell_size).sort_by([("is_whole", "descending"), ("item", "ascending")])
             cell = cell.take(pc.index_in(pc.unique(cell["item"]), cell["item"]))
             products = _dot_products(cell["words"], cell["weights"])
-            closest = np.argsort(-products, axis=1, kind="stable")[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(products, closest, axis=1) > 0)
-            mates, n_entries = closest[rows, places], cell["n_entries"].to_numpy()
-            yield pa.record_batch(
-                {
-                    "item": cell["item"].take(rows),
-                    "neighbour": cell["item"].take(mates),
-                    "estimate": products[rows, mates],
-                    "extra_entries": n_entries[mates] - n_entries[rows],
-                }
-            )
+            is_picked = np.zeros(products.shape, dtype=bool)
+            np.put_along_axis(is_picked, np.argsort(-products, axis=1)[:, :k], True, axis=1)
+            one, other = np.nonzero(np.triu(is_picked | is_picked.T) & (products > 0))
+            items, is_exact = cell["item"], cell["is_whole"].take(other)
+            columns = [items.take(one), items.take(other), pa.array(products[one, other]), is_exact]
+            yield pa.record_batch(columns, ["one", "other", "cosine", "is_exact"])
 
 
 def _measured(nodes: pa.Table) -> pa.RecordBatch:
@@ -84,7 +85,7 @@ def _dot_products(words: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
     is_shared = np.bincount(word_no) > 1
     kept = is_shared[word_no]
     rows = np.repeat(np.arange(len(words)), words.value_lengths())
-    matrix = np.zeros((len(words), is_shared.sum()), dtype=np.float32)
+    matrix = np.zeros((len(words), is_shared.sum()))
     matrix[rows[kept], np.cumsum(is_shared)[word_no[kept]] - 1] = weights.flatten().to_numpy()[kept]
     products = matrix @ matrix.T
     np.fill_diagonal(products, 0)

@@ -46,6 +46,18 @@ def lookup_join(
     return materialize(joined) if reused else joined
 
 
+def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large table for a join with `keys` by dropping the rows outside the range of their first column.
+
+    The range reaches the scan. Ids grow with time, so Parquet skips what is older than all the keys.
+    """
+    if fits_broadcast(rows):
+        return rows
+    key = F.col(keys.columns[0])
+    (ends,) = keys.agg(F.min(key).alias("least"), F.max(key).alias("greatest")).toArrow().to_pylist()
+    return rows.where(key.between(ends["least"], ends["greatest"]))
+
+
 def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the statistics of its `by` group; nulls if the group has none.
 

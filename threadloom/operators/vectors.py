@@ -15,23 +15,25 @@ from threadloom.operators.ranking import top_per_group
 from threadloom.operators.sizes import measured
 from threadloom.storage.scratch import materialize
 
-# A vector's outline is its entries of at least this share of its length, so 400 at most.
-OUTLINE_SHARE = 0.05
 # A vector is filed under each word of at least this share of its length: 44 at most, typically 9.
 FILING_SHARE = 0.15
 # The vectors filed under a word are compared in cells of this many.
-CELL_SIZE = 256
+CELL_SIZE = 128
+# A vector of more entries than this is never gathered whole; a tenth as many stand in for it.
+MAX_GATHERED_ENTRIES = 10_000
 
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
-    """The non-zero entries, scaled so that every item's vector has length 1. Other columns are kept."""
+    """The non-zero entries, scaled so that every item's vector has length 1, with their item's `n_entries`."""
     non_zero = entries.where("weight != 0")
-    lengths = non_zero.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    lengths = non_zero.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) length"), F.expr("count(*) n_entries"))
     scaled = lookup_join(non_zero, measured(lengths), "item").withColumn("weight", F.expr("weight / length"))
     return materialize(scaled.drop("length"))
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, k: int, cell_size: int = CELL_SIZE, max_gathered: int = MAX_GATHERED_ENTRIES
+) -> DataFrame:
     """Up to `k` close neighbours for each of the `unit_vectors`: `item`, `rank_no`, `neighbour` and `cosine`.
 
     Entries whose word no other item has are best left out of `vectors`. The cosines are exact; the
@@ -41,52 +43,31 @@ def nearest_neighbours(vectors: DataFrame, k: int, cell_size: int = CELL_SIZE) -
     heavy words, each word's items are sorted by weight, and that order is split into cells within
     which all items are compared. A common word thus makes many cells on many tasks, no item is
     left out, and the work per item is constant. A pair that one item picks serves both.
+
+    A huge vector enters the cells with its heaviest entries only. Its pairs then get their exact
+    cosine from a join of all entries.
     """
-    extents = materialize(
-        vectors.groupBy("item").agg(
-            F.expr("count(*) AS n_entries"),
-            F.expr("sqrt(sum(weight * weight)) AS length"),
-            F.expr("max_by(xxhash64(word), weight) AS top_word"),
-        )
-    )
+    flagged = vectors.withColumn("is_whole", F.col("n_entries") <= max_gathered)
+    huge = flagged.where("NOT is_whole")
+    stand_ins = top_per_group(huge, ["item"], [F.desc("weight"), "word"], max_gathered // 10).drop("rank_no")
     item_type = vectors.schema["item"].dataType.simpleString()
-    proposals = (
-        _filed_outlines(lookup_join(vectors, extents, "item"))
+    pairs = materialize(
+        _filed(flagged.where("is_whole").unionByName(stand_ins))
         .mapInArrow(
             partial(closest_in_cells, k=k, cell_size=cell_size),
-            f"item {item_type}, neighbour {item_type}, estimate float, extra_entries bigint",
+            f"one {item_type}, other {item_type}, cosine double, is_exact boolean",
         )
-        .groupBy("item", "neighbour", "extra_entries")
-        .agg(F.expr("max(estimate) AS estimate"))
-    )
-    is_shorter = "extra_entries > 0 OR (extra_entries = 0 AND item < neighbour)"
-    pairs = (
-        top_per_group(proposals, ["item"], [F.desc("estimate"), "neighbour"], k)
-        .selectExpr(f"IF({is_shorter}, item, neighbour) AS one", f"IF({is_shorter}, neighbour, item) AS other")
-        .distinct()
+        .groupBy("one", "other", "is_exact")
+        .agg(F.expr("max(cosine) AS cosine"))
     )
-    both_ways = cosines(materialize(pairs), vectors).selectExpr(
-        "stack(2, one, other, other, one) AS (item, neighbour)", "cosine"
+    of_huge = _joined_cosines(pairs.where("NOT is_exact"), vectors, huge)
+    both_ways = of_huge.unionByName(pairs.where("is_exact").drop("is_exact")).selectExpr(
+        "stack(2, one, other, other, one) AS (item, neighbour)", "least(cosine, 1D) AS cosine"
     )
     best = top_per_group(both_ways, ["item"], [F.desc("cosine"), "neighbour"], k)
     return best.select("item", "rank_no", "neighbour", "cosine")
 
 
-def cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact `cosine` of each pair (`one`, `other`) of unit vectors that share a word.
-
-    The entries of `one` are looked up in `other`, so `one` should be the shorter.
-    """
-    left = vectors.selectExpr("item AS one", "word", "weight AS one_weight")
-    right = vectors.selectExpr("item AS other", "word", "weight AS other_weight")
-    return (
-        left.join(pairs, "one")
-        .join(right, ["other", "word"])
-        .groupBy("one", "other")
-        .agg(F.expr("least(sum(one_weight * other_weight), 1D) AS cosine"))
-    )
-
-
 def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
     """One Spark ML vector, `features`, per `item`, from entries with a `weight` and an `index` below `size`.
 
@@ -100,23 +81,35 @@ def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
     return materialize(cells.selectExpr("item", layout), schema=schema)
 
 
-def _filed_outlines(entries: DataFrame) -> DataFrame:
-    """A copy of each item's outline per word that it is filed under, sorted by that word and its weight.
+def _filed(entries: DataFrame) -> DataFrame:
+    """A copy of each vector per word that it is filed under, sorted by that word and its weight.
 
-    The heaviest word always counts, so that a vector of very many light entries is filed too.
+    The heaviest word always counts, so that a vector of many light entries is filed too.
     """
-    is_filed = f"word = top_word OR weight >= {FILING_SHARE} * length"
-    outlines = (
-        entries.withColumn("word", F.xxhash64("word"))
-        .where(f"word = top_word OR weight >= {OUTLINE_SHARE} * length")
-        .groupBy("item", "n_entries")
-        .agg(F.expr(f"collect_list(struct(word, float(weight) AS weight, {is_filed} AS is_filed)) AS outline"))
+    gathered = entries.groupBy("item", "is_whole").agg(
+        F.expr("collect_list(struct(weight, xxhash64(word) AS word)) AS entries"),
+        F.expr("sqrt(sum(weight * weight)) AS length"),
     )
+    heavy = f"filter(entries, entry -> entry.weight >= {FILING_SHARE} * length)"
     # Ties are shuffled anew for each word, so that equal items meet different ones in each cell.
     order = ["word", F.desc("weight"), F.hash("word", "item")]
     return (
-        outlines.selectExpr("*", "inline(filter(outline, entry -> entry.is_filed))")
-        .selectExpr("item", "n_entries", "outline.word AS words", "outline.weight AS weights", "word", "weight")
+        gathered.selectExpr("*", f"{heavy} AS heavy", "entries.word AS words", "entries.weight AS weights")
+        .selectExpr("*", "inline(IF(size(heavy) > 0, heavy, array(array_max(entries))))")
+        .select("item", "is_whole", "words", "weights", "word", "weight")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
+
+
+def _joined_cosines(pairs: DataFrame, of_one: DataFrame, of_other: DataFrame) -> DataFrame:
+    """The `cosine` of each pair (`one`, `other`), found by looking up the entries of the one in the other."""
+    # An item has no more partners than its cells have places.
+    partners = pairs.groupBy("one").agg(F.expr("collect_list(other) AS others"))
+    return (
+        lookup_join(of_one.selectExpr("item AS one", "word", "weight"), measured(partners), "one")
+        .selectExpr("one", "explode(others) AS other", "word", "weight")
+        .join(of_other.selectExpr("item AS other", "word", "weight AS other_weight"), ["other", "word"])
+        .groupBy("one", "other")
+        .agg(F.expr("sum(weight * other_weight) AS cosine"))
+    )

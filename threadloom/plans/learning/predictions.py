@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.dates import SECONDS_PER_HOUR
 from threadloom.functions.text import tokens
-from threadloom.storage.scratch import materialize
+from threadloom.operators.sizes import spread
+from threadloom.storage.scratch import materialize_with_totals
 from threadloom.storage.versions import SavedModel
 
 # Posts made before this UTC day are the past that the models learn from.
 TRAINING_CUTOFF = date(2023, 10, 1)
 
-# The commonest this many clues become features, which bounds the size of the models. The second
-# is small enough for the regression to be solved exactly in a single pass over the posts.
-FLAIR_FEATURES = 2**17
+# The category model tells this many categories apart, by words hashed into this many features.
+# Categories are free text, so without these bounds the model would grow with the forum.
+MAX_CATEGORIES = 200
+FLAIR_FEATURES = 2**16
+
+# The commonest this many clues: few enough for the regression to be solved exactly in one pass.
 HOTNESS_FEATURES = 1_000
 
 # The ridge penalty, spread over the training posts: a clue needs some dozens of them to count.
@@ -44,12 +48,14 @@ def train_flair_model(posts: DataFrame, saved: SavedModel) -> bool:
 
     Complement naive Bayes takes one pass, and copes with categories of very different sizes.
     """
-    examples = materialize(posts.select("link_flair_text", _text_clues().alias("clues")))
-    if examples.isEmpty():
+    by_size = posts.groupBy("link_flair_text").count().orderBy(F.desc("count"), "link_flair_text")
+    categories = [row.link_flair_text for row in by_size.take(MAX_CATEGORIES)]
+    if not categories:
         return False
+    examples = spread(posts, "id").select("link_flair_text", _text_clues().alias("clues"))
     stages = [
-        StringIndexer(inputCol="link_flair_text", outputCol="label"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=FLAIR_FEATURES),
+        StringIndexerModel.from_labels(categories, "link_flair_text", "label", handleInvalid="skip"),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=FLAIR_FEATURES, binary=True),
         NaiveBayes(modelType="complement"),
     ]
     saved.save(Pipeline(stages=stages).fit(examples))
@@ -58,10 +64,10 @@ def train_flair_model(posts: DataFrame, saved: SavedModel) -> bool:
 
 def suggest_flair(posts: DataFrame, saved: SavedModel) -> DataFrame:
     """Each post's own category beside the one that the saved model suggests, and the model's confidence."""
-    model = saved.load()
-    inputs = posts.select("id", F.col("link_flair_text").alias("actual_flair"), _text_clues().alias("clues"))
-    categories = F.array(*map(F.lit, model.stages[0].labels))
-    return model.transform(inputs).select(
+    indexer, *predictor = saved.load().stages
+    inputs = spread(posts, "id").select("id", F.expr("link_flair_text AS actual_flair"), _text_clues().alias("clues"))
+    categories = F.array(*map(F.lit, indexer.labels))
+    return PipelineModel(predictor).transform(inputs).select(
         F.col("id").alias("submission_id"),
         "actual_flair",
         F.get(categories, F.col("prediction").cast("int")).alias("predicted_flair"),
@@ -72,13 +78,13 @@ def suggest_flair(posts: DataFrame, saved: SavedModel) -> DataFrame:
 def train_hotness_model(scores: DataFrame, saved: SavedModel) -> bool:
     """Learn `score_adjusted` from what is known at posting time, and save the model. False if no post has one."""
     scored = scores.where("score_adjusted IS NOT NULL")
-    examples = materialize(scored.select(F.col("score_adjusted").alias("label"), _posting_clues().alias("clues")))
-    n_examples = examples.count()
-    if not n_examples:
+    labelled = scored.select(F.col("score_adjusted").alias("label"), _posting_clues().alias("clues"))
+    examples, totals = materialize_with_totals(labelled, n=F.count("*"))
+    if not totals["n"]:
         return False
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=HOTNESS_FEATURES, binary=True),
-        LinearRegression(solver="normal", standardization=False, regParam=RIDGE_STRENGTH / n_examples),
+        LinearRegression(solver="normal", standardization=False, regParam=RIDGE_STRENGTH / totals["n"]),
     ]
     saved.save(Pipeline(stages=stages).fit(examples))
     return True

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import DataFrame
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
-from threadloom.operators.joins import lookup_join
+from threadloom.operators.joins import lookup_join, within_range_of
 from threadloom.operators.tfidf import weigh
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import TFIDF, write_tfidf
@@ -67,7 +67,9 @@ def _patched(
     saved: DataFrame, touched: DataFrame, posts: DataFrame, comments: DataFrame, stop_words: StopWords
 ) -> DataFrame:
     """The saved counts of the untouched threads, and new ones for the rest."""
-    touched_posts = posts.join(touched.toDF("id"), "id", "left_semi")
-    touched_comments = lookup_join(comments.select(THREAD, "body"), touched, THREAD, "left_semi", reused=True)
+    post_ids = touched.toDF("id")
+    touched_posts = within_range_of(posts, post_ids).join(post_ids, "id", "left_semi")
+    nearby_comments = within_range_of(comments.select(THREAD, "body"), touched)
+    touched_comments = lookup_join(nearby_comments, touched, THREAD, "left_semi", reused=True)
     recounted = thread_word_counts(touched_posts, touched_comments, stop_words)
     return lookup_join(saved, touched, THREAD, "left_anti").unionByName(recounted)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.operators.joins import lookup_join
+from threadloom.operators.joins import lookup_join, within_range_of
 from threadloom.operators.ranking import latest_per_key
 from threadloom.operators.sizes import fits_broadcast
 from threadloom.storage.files import Folder
@@ -168,9 +168,10 @@ class Table(VersionedFolder):
     def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows
+        nearby = within_range_of(rows, matching)
         if set(matching.columns) == set(self.key):
-            return rows.join(matching, self.key, "left_semi").selectExpr(*rows.columns)
-        return lookup_join(rows, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+            return nearby.join(matching, self.key, "left_semi").selectExpr(*rows.columns)
+        return lookup_join(nearby, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
 
     def _compact_if_due(self) -> None:
         full, changes = self._in_force()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.dates import SECONDS_PER_HOUR
 from threadloom.storage.scratch import materialize
 from threadloom.storage.warehouse import Warehouse
-from threadloom.streaming.counts import fresh_comments
+from threadloom.streaming.counts import first_sightings, fresh_comments
 from threadloom.streaming.runner import StreamJob
 
 MAX_PAUSE = SECONDS_PER_HOUR
@@ -25,11 +25,9 @@ def thread_bursts(warehouse: Warehouse, comment_fetches: DataFrame) -> StreamJob
     the stream only keeps each slot's first time, last time and count. A batch then rebuilds the
     bursts of its threads from their slots, which lets a late comment join two bursts into one.
     """
+    in_threads = fresh_comments(comment_fetches).where("link_id IS NOT NULL")
     slot_counts = (
-        fresh_comments(comment_fetches)
-        .where("link_id IS NOT NULL")
-        .selectExpr("link_id AS submission_id", "id", "created_utc")
-        .dropDuplicates()
+        first_sightings(in_threads.selectExpr("link_id AS submission_id", "id", "created_utc"))
         .groupBy("submission_id", F.floor(F.col("created_utc") / MAX_PAUSE).alias("slot"))
         .agg(F.min("created_utc").alias("first"), F.max("created_utc").alias("last"), F.count("*").alias("n"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.dates import SECONDS_PER_DAY, utc_date, utc_hour
 from threadloom.functions.text import is_readable_comment, tokens
+from threadloom.operators.batches import distinct_within_batches
 from threadloom.plans.dashboard.search import topic_words
 from threadloom.storage.warehouse import Warehouse
 from threadloom.streaming.runner import StreamJob
@@ -24,6 +25,14 @@ def fresh_comments(comment_fetches: DataFrame) -> DataFrame:
     return comment_fetches.where(f"id IS NOT NULL AND {is_fresh}")
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once ever.
+
+    Spark's state store would receive all copies of a row in one task, so tasks drop their own first.
+    """
+    return rows.mapInArrow(distinct_within_batches, rows.schema).dropDuplicates()
+
+
 def hourly_activity(warehouse: Warehouse, comment_fetches: DataFrame) -> StreamJob:
     """New comments and active threads per community and UTC hour of writing."""
     dated = fresh_comments(comment_fetches).withColumn("hour_start", utc_hour(F.col("created_utc")))
@@ -49,8 +58,7 @@ def _count_distinct(warehouse: Warehouse, name: str, comments: DataFrame, by: li
     """
     members = comments.selectExpr(*by, "stack(2, false, id, true, link_id) AS (is_thread, member)")
     counts = (
-        members.where("member IS NOT NULL")
-        .dropDuplicates()
+        first_sightings(members.where("member IS NOT NULL"))
         .groupBy(*by)
         .agg(F.expr("count_if(NOT is_thread) AS n_comments"), F.expr("count_if(is_thread) AS n_threads"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import lookup_join
+from threadloom.operators.joins import lookup_join, within_range_of
 from threadloom.operators.ranking import earliest_per_key
 from threadloom.operators.sizes import measured
 from threadloom.storage.scratch import materialize
@@ -42,7 +42,7 @@ def comments_with_posts(
     def write_batch(batch: DataFrame) -> None:
         arrived = materialize(batch, warehouse.spark)
         threads = arrived.select(POST).distinct()
-        from_store = measured(stored.join(threads, POST, "left_semi"))
+        from_store = measured(within_range_of(stored, threads).join(threads, POST, "left_semi"))
         fetched = earliest_per_key(arrived.where("comment_id IS NULL").drop("comment_id"), POST, "post_fetch_id")
         new_posts = measured(fetched.join(from_store, POST, "left_anti"))
         streamed.upsert(new_posts, unless="old.post_fetch_id <= new.post_fetch_id")

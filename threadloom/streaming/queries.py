@@ -31,7 +31,7 @@ def stream_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hotness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest and the peak hotness of every fetched post."""
-    return jobs.live_hotness(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
+    return jobs.hotness(Warehouse.fresh(spark), DataFolder(spark, data_dir)).catch_up()
 
 
 def stream_thread_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

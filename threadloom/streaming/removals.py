@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import DELETED, GONE_MARKERS, REMOVED, has_marker
-from threadloom.operators.joins import lookup_join
+from threadloom.operators.joins import lookup_join, within_range_of
 from threadloom.operators.ranking import earliest_per_key
 from threadloom.operators.sizes import measured
 from threadloom.session import side_by_side
@@ -49,7 +49,7 @@ def comment_removals(warehouse: Warehouse, comment_fetches: DataFrame, stored_co
         ids = suspects.select("id").distinct()
         known = (
             readable.read(matching=ids)
-            .unionByName(stored_readable.join(ids, "id", "left_semi"), allowMissingColumns=True)
+            .unionByName(within_range_of(stored_readable, ids).join(ids, "id", "left_semi"), allowMissingColumns=True)
             .groupBy("id")
             .agg(F.min("first_readable").alias("first_readable"), F.bool_or("is_stored").alias("is_stored"))
         )
