@@ -51,6 +51,18 @@ def test_a_failed_data_test_fails_the_build_command(spark, warehouse, tmp_path,
     assert "comments_submission_exists" in capsys.readouterr().err
 
 
+def test_the_table_of_a_stream_can_be_exported(spark, warehouse, odd_dir, tmp_path):
+    main(["stream", "hourly_activity", "--data", odd_dir, "--warehouse", warehouse.root])
+    main(["show", "streams/hourly_activity", "--warehouse", warehouse.root, "--out", str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), plain_sql("stream_hourly_activity"), odd_dir)
+
+
+def test_a_mistyped_data_folder_creates_no_empty_stores(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        main(["load", "--data", str(tmp_path / "missing"), "--warehouse", warehouse.root])
+    assert not warehouse.store(SUBMISSIONS).table.exists()
+
+
 def test_a_report_is_written_whole(spark, sample_dir, tmp_path):
     main(["report", "daily_activity", "--data", sample_dir, "--out", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), plain_sql("daily_activity"), sample_dir)

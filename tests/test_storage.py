@@ -31,7 +31,7 @@ def keyed(spark, tmp_path) -> Table:
 def test_an_upsert_replaces_adds_and_drops_rows(spark, keyed):
     keyed.upsert(table(spark, SCHEMA, [(2, None), (3, 30)]))
     keyed.upsert(table(spark, SCHEMA, [(3, 31)]), deleted=table(spark, "id int", [(1,)]))
-    reopened = Table(spark, keyed.folder.path, ["id"])
+    reopened = Table(spark, keyed.folder.path)
     assert tuples(reopened.read()) == [(2, None), (3, 31)]
     assert tuples(reopened.read(as_of=2)) == [(1, 10), (2, None), (3, 30)]
     assert tuples(reopened.changes_since(2)) == [(1, 10), (3, 30), (3, 31)]

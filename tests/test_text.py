@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests.support import assert_same_rows, comment, post, stored_comments, stored_posts, table, tuples
-from threadloom.functions.text import DEFAULT_STOP_WORDS, is_readable_comment, tokens
+from threadloom.functions.text import DEFAULT_STOP_WORDS, is_readable_comment, tokens, without_stop_words
 from threadloom.operators.tfidf import tfidf
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.threads import exclusions, paged_documents, thread_word_counts
@@ -50,6 +50,13 @@ def test_rows_that_share_an_id_form_one_document(at_scale):
     assert tuples(weights, "id", "word", "tf", "docs_with_word") == expected
 
 
+def test_a_stop_list_works_alike_as_a_collection_and_as_a_table(spark):
+    entries = ["the", "the", "LAKE", "it's", "a", ""]
+    words = table(spark, "word string", [("the",), ("lake",), ("it",), (None,)])
+    for stop_words in (entries, table(spark, "word string", [(entry,) for entry in entries])):
+        assert tuples(without_stop_words(words, stop_words)) == [(None,), ("it",), ("lake",)]
+
+
 def test_the_default_stop_list_has_no_repeats():
     assert len(set(DEFAULT_STOP_WORDS)) == len(DEFAULT_STOP_WORDS) == 85
 

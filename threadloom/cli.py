@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from threadloom.catalog import QUERIES, STREAM_JOBS
 from threadloom.plans.dashboard import widgets
-from threadloom.plans.ingest import loader, selection, weekly
+from threadloom.plans.ingest import loader, weekly
+from threadloom.plans.ingest.publish import publish_stores
 from threadloom.plans.models.build import build_from_published
 from threadloom.plans.models.incremental import update_tfidf
 from threadloom.session import build_session
@@ -39,20 +40,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the stores; with --refresh, first load fetched threads into them."""
-    data = DataFolder(spark, args.data)
-    names = None
-    if args.id_list:
-        names = selection.listed_names(read_id_list(spark, args.id_list))
-    elif args.community:
-        request = selection.single_request(spark, args.community, args.start, args.end)
-        names = selection.requested_names(request, data.fetches(SUBMISSIONS))
-    loader.run_loader(loader.seed_stores(Warehouse(spark, args.warehouse), data), data, args.refresh, names)
+    warehouse, data = _seeded(spark, args)
+    if args.community:
+        loader.load_date_range(warehouse, data, args.community, args.start, args.end)
+        publish_stores(warehouse)
+    else:
+        loader.run_loader(warehouse, data, args.refresh, read_id_list(spark, args.id_list) if args.id_list else None)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every finished week of both fetch logs. A stopped backfill carries on when run again."""
-    data = DataFolder(spark, args.data)
-    warehouse = loader.seed_stores(Warehouse(spark, args.warehouse), data)
+    warehouse, data = _seeded(spark, args)
     today = datetime.now(UTC).date()
     for record in RECORD_TYPES:
         weekly.load_weeks(warehouse, record, data.fetches(record), before=today - timedelta(days=today.weekday()))
@@ -61,15 +59,14 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the posts and comments of the JSON dumps into the stores."""
-    data = DataFolder(spark, args.data)
-    warehouse = loader.seed_stores(Warehouse(spark, args.warehouse), data)
+    warehouse, data = _seeded(spark, args)
     for record in RECORD_TYPES:
         loader.load_dump_lines(warehouse, record, data.table("archive_lines"))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Test the published tables and rebuild the models. Exits with 1 if a test fails."""
-    outcome = build_from_published(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words())
+    outcome = build_from_published(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words)
     _show(outcome.report())
     for name in outcome.failed_tests:
         print(f"test failed: {name}", file=sys.stderr)
@@ -78,7 +75,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the TF-IDF table up to date with the stores, tokenizing only the threads that changed."""
-    update_tfidf(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words(), args.full)
+    update_tfidf(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words, args.full)
 
 
 def top(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,13 +94,26 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(args.every).awaitTermination()
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export the current rows of any table in the warehouse."""
+    _deliver(Warehouse(spark, args.warehouse).table(args.table).read(), args.out)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a data folder, and show or write its result."""
-    result = QUERIES[args.query](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
+    _deliver(QUERIES[args.query](spark, args.data), args.out)
+
+
+def _seeded(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, DataFolder]:
+    data = DataFolder(spark, args.data)
+    return loader.seed_stores(Warehouse(spark, args.warehouse), data), data
+
+
+def _deliver(rows: DataFrame, out: str | None) -> None:
+    if out:
+        rows.write.parquet(out)
     else:
-        _show(result)
+        _show(rows)
 
 
 def _show(rows: DataFrame, n: int = 20) -> None:
@@ -144,7 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
     reporting = add(report, warehouse=False)
     reporting.add_argument("query", choices=QUERIES, metavar="query", help=_listing(QUERIES))
-    reporting.add_argument("--out", help="a new folder to write the whole result to, as Parquet")
+    showing = add(show, data=False)
+    showing.add_argument("table", help="its folder within the warehouse, such as streams/hourly_activity")
+    for delivering in (reporting, showing):
+        delivering.add_argument("--out", help="a new folder to write all rows to, as Parquet")
     return parser
 
 

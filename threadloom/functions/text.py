@@ -65,7 +65,12 @@ def tokens(text: str) -> Column:
 
 
 def without_stop_words(rows: DataFrame, stop_words: StopWords = DEFAULT_STOP_WORDS) -> DataFrame:
-    """Drop rows whose `word` is on the stop list: a collection, or a table with a `word` column. Nulls stay."""
+    """Drop the rows whose token `word` is on the stop list: a collection, or a table with a `word` column.
+
+    Rows with a null `word` stay.
+    """
     if isinstance(stop_words, DataFrame):
         return rows.join(stop_words.select("word"), "word", "left_anti")
-    return rows.where(~F.col("word").isin(list(stop_words)).eqNullSafe(True))
+    # Only entries that look like tokens can match one, and those need no escaping.
+    listed = ", ".join(f"'{word}'" for word in stop_words if re.fullmatch(TOKEN_PATTERN, word))
+    return rows.where(f"word IS NULL OR word NOT IN ({listed})") if listed else rows

@@ -41,7 +41,7 @@ def measure_sorted_trees(batches: Batches) -> Batches:
 def closest_in_cells(batches: Batches, k: int, cell_size: int) -> Batches:
     """Cut the rows (`item`, `is_whole`, `words`, `weights`) into cells, and pair each item with its `k` closest mates.
 
-    A pair is always written the same way round, with a whole vector as `one` if it has any.
+    A pair is always written in the same order, with a whole vector as `one` if it has any.
     """
     for batch in batches:
         for start in range(0, batch.num_rows, cell_size):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark import StorageLevel
@@ -12,13 +13,27 @@ from threadloom.operators.joins import lookup_join
 from threadloom.storage.scratch import materialize, materialize_with_totals
 
 # The outgoing edges of a node are cut into slices of about this many, which go to different tasks.
-EDGES_PER_SLICE = 100_000
+EDGES_PER_SLICE = 10_000
 ITERATIONS_PER_WRITE = 5
 
 # The number of the node that stands for all dead ends together.
 POOL = -1
 
 
+@dataclass(frozen=True)
+class _Nodes:
+    """A graph's nodes, each with a `number`, its `weight_in` and `weight_out`, and `n_slices` (0 for a dead end)."""
+
+    rows: DataFrame
+    even_share: float
+    n_dead_ends: int
+    pool_slices: int
+
+    @property
+    def pool(self) -> DataFrame:
+        return self.rows.sparkSession.sql(f"SELECT {POOL}L AS number, {self.pool_slices} AS n_slices")
+
+
 def page_rank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_slice: int = EDGES_PER_SLICE
 ) -> DataFrame:
@@ -27,73 +42,40 @@ def page_rank(
     Returns `node`, `weight_in`, `weight_out` and `rank`. Ranks start equal and add up to 1; that of
     dead ends, the nodes without outgoing edges, is shared among all.
 
-    Until the last iteration the dead ends are lumped into one node with an edge to every node
-    (Ipsen and Selee, 2007). An iteration is then one join and one sum, with no total to fetch in
-    between. The edges are partitioned once and stay put, so only ranks and partial sums are shuffled.
+    Until the last iteration the dead ends are lumped into a pool with an edge to every node (Ipsen
+    and Selee, 2007). An iteration is then one join and one sum, with no total to fetch in between.
+    The edges are partitioned once and stay put, so only ranks and partial sums are shuffled.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, 0L, weight, 1, target, weight, 0L, 0) AS (node, w_in, w_out, n_out)")
-    totals = ["sum(w_in) weight_in", "sum(w_out) weight_out", f"int(ceil(sum(n_out) / {edges_per_slice})) n_slices"]
-    nodes, counts = materialize_with_totals(
-        ends.groupBy("node").agg(*map(F.expr, totals)).selectExpr("*", "monotonically_increasing_id() AS number"),
-        nodes=F.expr("count(*)"),
-        dead_ends=F.expr("count_if(n_slices = 0)"),
-    )
-    even_share, pool_slices = 1 / max(counts["nodes"], 1), max(ceil(counts["nodes"] / edges_per_slice), 1)
-    own_share = f"IF(number = {POOL}, {counts['dead_ends']}, 1) * {even_share}D"
-    pool = edges.sparkSession.range(1).selectExpr(f"{POOL}L AS number", f"{pool_slices} AS n_slices")
-    senders = nodes.where("n_slices > 0").select(pool.columns).union(pool)
-    ranks = senders.selectExpr("*", f"{own_share} AS rank")
-    links = _links(edges, nodes, even_share, pool_slices).persist(StorageLevel.MEMORY_AND_DISK)
-    new_rank = F.expr(f"{1 - damping}D * {own_share} + {damping}D * received")
+    nodes = _numbered_nodes(edges, edges_per_slice)
+    links = _links(edges, nodes).persist(StorageLevel.MEMORY_AND_DISK)
+    equal_rank = F.when(F.col("number") == POOL, nodes.n_dead_ends).otherwise(1) * nodes.even_share
+    new_rank = (1 - damping) * equal_rank + damping * F.col("received")
+
+    def passed_on(ranks: DataFrame, *receiver: str) -> DataFrame:
+        per_slice = ranks.selectExpr("number", "explode(sequence(0, n_slices - 1)) AS slice", "rank")
+        sent = links.join(per_slice, ["number", "slice"]).groupBy(*map(F.expr, receiver))
+        return sent.agg(F.expr("sum(rank * share) AS received")).withColumn("rank", new_rank)
+
+    senders = nodes.rows.where("n_slices > 0").select("number", "n_slices").union(nodes.pool)
+    ranks = senders.withColumn("rank", equal_rank)
     try:
-        for iteration in range(1, iterations + 1):
-            is_last = iteration == iterations
-            ranks = _passed_on(ranks, links, None if is_last else pool_slices).withColumn("rank", new_rank)
-            if is_last or iteration % ITERATIONS_PER_WRITE == 0:
+        for iteration in range(1, iterations):
+            ranks = passed_on(ranks, "lumped_target AS number", "lumped_slices AS n_slices")
+            if iteration % ITERATIONS_PER_WRITE == 0:
                 ranks = materialize(ranks)
+        ranks = materialize(passed_on(ranks, "target AS number"))
     finally:
         links.unpersist()
-    return nodes.join(ranks, "number").select("node", "weight_in", "weight_out", "rank")
-
-
-def _links(edges: DataFrame, nodes: DataFrame, even_share: float, pool_slices: int) -> DataFrame:
-    """The `share` of its rank that each `slice` of each node `number` gives to each `target`."""
-    senders = nodes.selectExpr("node AS source", "number", "n_slices", "weight_out")
-    receivers = nodes.selectExpr("node", "number AS target", "n_slices AS target_slices")
-    sent = lookup_join(edges.withColumnRenamed("target", "node"), senders, "source", reused=True)
-    columns = ["number", "n_slices", "target", "target_slices"]
-    real = lookup_join(sent, receivers, "node").selectExpr(*columns, "weight / weight_out AS share")
-    from_pool = receivers.selectExpr(f"{POOL}L", f"{pool_slices}", "target", "target_slices", f"{even_share}D")
-    # This link carries nothing. It keeps the pool, and so every node, in a graph without dead ends.
-    pool_to_pool = edges.sparkSession.range(1).selectExpr(f"{POOL}L", f"{pool_slices}", f"{POOL}L", "0", "0D")
-    sliced = real.union(from_pool).union(pool_to_pool).selectExpr("*", "pmod(hash(target), n_slices) AS slice")
-    return materialize(sliced.drop("n_slices")).repartition("number", "slice").sortWithinPartitions("number", "slice")
-
-
-def _passed_on(ranks: DataFrame, links: DataFrame, pool_slices: int | None) -> DataFrame:
-    """What each node has `received`. With `pool_slices`, all that goes to dead ends goes to the pool."""
-    per_slice = ranks.selectExpr("number", "explode(sequence(0, n_slices - 1)) AS slice", "rank")
-    receiver = ["target AS number", "target_slices AS n_slices"]
-    if pool_slices:
-        receiver = [
-            f"IF(target_slices = 0, {POOL}L, target) AS number",
-            f"IF(target_slices = 0, {pool_slices}, target_slices) AS n_slices",
-        ]
-    return (
-        links.join(per_slice, ["number", "slice"])
-        .selectExpr(*receiver, "rank * share AS received")
-        .groupBy("number", "n_slices")
-        .agg(F.expr("sum(received) AS received"))
-    )
+    return nodes.rows.join(ranks, "number").select("node", "weight_in", "weight_out", "rank")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` with the least node of its `component`.
 
-    `edges` has `node` and `neighbour`, both ways round. A node offers the least label that it sees
+    `edges` has `node` and `neighbour`, in both orders. A node offers the least label that it sees
     among its neighbours both to itself and to the node that it is labelled with, and labels skip to
     their own label (FastSV; Zhang, Azad and Hu, 2020). So a chain of n nodes takes about log n
     passes, not n.
@@ -117,3 +99,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = labels.drop("before")
         if not counts["changed"]:
             return labels
+
+
+def _numbered_nodes(edges: DataFrame, edges_per_slice: int) -> _Nodes:
+    """Numbers join faster than names. They are written, so that they stay the same after any retry."""
+    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+    nodes = ends.groupBy("node").agg(
+        F.expr("sum(weight_in) AS weight_in"),
+        F.expr("sum(weight_out) AS weight_out"),
+        F.expr(f"int(ceil(count_if(weight_out > 0) / {edges_per_slice})) AS n_slices"),
+    )
+    rows, counts = materialize_with_totals(
+        nodes.withColumn("number", F.monotonically_increasing_id()),
+        nodes=F.expr("count(*)"),
+        dead_ends=F.expr("count_if(n_slices = 0)"),
+    )
+    n_nodes = max(counts["nodes"], 1)
+    return _Nodes(rows, 1 / n_nodes, counts["dead_ends"], ceil(n_nodes / edges_per_slice))
+
+
+def _links(edges: DataFrame, nodes: _Nodes) -> DataFrame:
+    """The `share` of its rank that each `slice` of each node `number` gives to each `target`.
+
+    `lumped_target` is the pool if the target is a dead end, and otherwise the target itself.
+    """
+    senders = nodes.rows.selectExpr("node AS source", "number", "n_slices", "weight_out")
+    targets = nodes.rows.selectExpr(
+        "node",
+        "number AS target",
+        f"IF(n_slices = 0, {POOL}, number) AS lumped_target",
+        f"IF(n_slices = 0, {nodes.pool_slices}, n_slices) AS lumped_slices",
+    )
+    to = ["target", "lumped_target", "lumped_slices"]
+    sent = lookup_join(edges.withColumnRenamed("target", "node"), senders, "source", reused=True)
+    real = lookup_join(sent, targets, "node").selectExpr("number", "n_slices", *to, "weight / weight_out AS share")
+    from_pool = targets.select(F.lit(POOL), F.lit(nodes.pool_slices), *to, F.lit(nodes.even_share))
+    # This link carries nothing. It keeps the pool, and so every node, in a graph without dead ends.
+    pool_to_pool = nodes.pool.select("number", "n_slices", "number", "number", "n_slices", F.lit(0.0))
+    sliced = real.union(from_pool).union(pool_to_pool).selectExpr("*", "pmod(hash(target), n_slices) AS slice")
+    return materialize(sliced.drop("n_slices")).repartition("number", "slice").sortWithinPartitions("number", "slice")

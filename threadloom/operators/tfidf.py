@@ -87,9 +87,9 @@ def terms(counts: DataFrame) -> DataFrame:
 
 
 def only_words(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """The word counts of just these `word` values. Their weights are the same as in the whole corpus."""
+    """The word counts of a short list of `word` values. Their weights are the same as in the whole corpus."""
     wanted = words.selectExpr("word", "true AS is_wanted").distinct()
-    return lookup_join(counts, wanted, "word", "left").where("is_wanted OR word IS NULL").drop("is_wanted")
+    return counts.join(wanted, "word", "left").where("is_wanted OR word IS NULL").drop("is_wanted")
 
 
 def word_statistics(counts: DataFrame, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -120,7 +120,7 @@ def weigh(counts: DataFrame, *columns: str, reused: bool = False) -> DataFrame:
 def _words_of_gathered_texts(texts: DataFrame, key: str, traits: Sequence[str], is_document: str) -> DataFrame:
     """One row per token. A single shuffle of the raw texts gathers each document in one task.
 
-    Judging the document, measuring it and counting its words all reuse that partitioning, and
+    Checking the document, measuring it and counting its words all reuse that partitioning, and
     documents that are left out are never tokenized.
     """
     of_document = f"OVER (PARTITION BY {key})"

@@ -67,7 +67,7 @@ def _measure_by_joins(nodes: DataFrame) -> DataFrame:
             arrived=F.expr(f"count_if(root IS NOT NULL AND depth > {reach})"),
         )
         reach *= 2
-        # If no node arrived at a root in this pass, none will later: the rest go round in loops.
+        # If no node arrived at a root in this pass, none will later: the rest have no root.
         if not counts["climbing"] or not counts["arrived"]:
             finished.append(state)
             break

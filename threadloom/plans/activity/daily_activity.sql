@@ -13,6 +13,7 @@ WITH days AS (
 )
 SELECT * EXCLUDE (subscribers), (
     SELECT sum(n_comments)::BIGINT FROM days earlier
-    WHERE earlier.community = days.community AND earlier.activity_date BETWEEN days.activity_date - 6 AND days.activity_date
+    WHERE earlier.community = days.community
+        AND earlier.activity_date BETWEEN days.activity_date - 6 AND days.activity_date
 ) AS comments_7d, subscribers
 FROM days

@@ -7,6 +7,7 @@ SELECT
     max(c.created_utc - p.created_utc) AS last_delay
 FROM raw_submissions p
 LEFT JOIN (
-    SELECT * FROM raw_comments WHERE is_submitter IS NOT TRUE AND NOT regexp_matches(coalesce(body, ''), '(?i)\*i am a bot')
+    SELECT * FROM raw_comments
+    WHERE is_submitter IS NOT TRUE AND NOT regexp_matches(coalesce(body, ''), '(?i)\*i am a bot')
 ) c ON c.link_id = p.name AND c.created_utc >= p.created_utc
 GROUP BY p.name

@@ -8,7 +8,8 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT community, month_start,
-       row_number() OVER (PARTITION BY community, month_start ORDER BY round(word_score, 9) DESC, word)::INTEGER AS rank_no,
+       row_number() OVER (PARTITION BY community, month_start
+           ORDER BY round(word_score, 9) DESC, word)::INTEGER AS rank_no,
        word, n_threads, word_score
 FROM monthly
 QUALIFY rank_no <= 20

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.text import StopWords, is_readable_comment, tokens, without_stop_words
+from threadloom.functions.text import POLL, StopWords, has_marker, is_readable_comment, tokens, without_stop_words
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_overall
 from threadloom.operators.sizes import measured, spread
@@ -20,9 +20,9 @@ def tightest_phrases(comments: DataFrame, stop_words: StopWords, k: int = TOP_PH
     """The `k` pairs of neighbouring words in readable comments that most rarely occur apart.
 
     `cohesion` is Dice's coefficient: twice the pair's occurrences over those of its two words. A
-    stop word is part of no phrase.
+    stop word is part of no phrase, and polls are left out, whose marker would top the list.
     """
-    readable = spread(comments.where(is_readable_comment()).select("id", "body"), "id")
+    readable = spread(comments.where(is_readable_comment() & ~has_marker("body", [POLL])).select("id", "body"), "id")
     # A comment's last token has a null `next_word`, so the pairs also add up to every word's count.
     successions = (
         readable.select(tokens("body").alias("words"))

@@ -42,7 +42,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 two-word phrases of the comments whose words most rarely occur apart."""
     forum = Forum(spark, data_dir)
-    return phrases.tightest_phrases(forum.comments, forum.stop_words())
+    return phrases.tightest_phrases(forum.comments, forum.stop_words)
 
 
 def thread_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def topic_word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that are in many comments but not on the stop list."""
     forum = Forum(spark, data_dir)
-    return words.common_words(forum.comments, forum.stop_words())
+    return words.common_words(forum.comments, forum.stop_words)
 
 
 def monthly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

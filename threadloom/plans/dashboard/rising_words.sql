@@ -7,7 +7,8 @@ WITH dated AS (
 ), counts AS (
     SELECT month_start, word, count(*) AS n FROM dated GROUP BY ALL
 ), compared AS (
-    SELECT c.month_start, c.word, c.n AS n_threads, coalesce(b.n, 0) AS n_threads_before, m.total, mb.total AS total_before
+    SELECT c.month_start, c.word, c.n AS n_threads,
+           coalesce(b.n, 0) AS n_threads_before, m.total, mb.total AS total_before
     FROM counts c
     JOIN months m ON m.month_start = c.month_start
     JOIN months mb ON mb.month_start = c.month_start - INTERVAL 1 MONTH
@@ -16,7 +17,8 @@ WITH dated AS (
 )
 SELECT
     month_start,
-    row_number() OVER (PARTITION BY month_start ORDER BY (n_threads + 1) / (n_threads_before + 1) DESC, word)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY month_start
+        ORDER BY (n_threads + 1) / (n_threads_before + 1) DESC, word)::INTEGER AS rank_no,
     word, n_threads, n_threads_before,
     ((n_threads + 1) / (total + 1)) / ((n_threads_before + 1) / (total_before + 1)) AS growth
 FROM compared

@@ -1,4 +1,6 @@
-WITH texts AS (SELECT name, body AS text FROM {{ readable_comments }}), words AS (
+WITH texts AS (
+    SELECT name, body AS text FROM {{ readable_comments }} WHERE NOT regexp_matches(body, '(?i)\[view poll\]')
+), words AS (
     SELECT *, count(*) OVER (PARTITION BY word) AS n
     FROM (SELECT name, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place FROM {{ tokenized_texts }})
     WHERE word NOT IN (SELECT word FROM stop_words)

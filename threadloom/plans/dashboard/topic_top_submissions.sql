@@ -1,6 +1,7 @@
 SELECT
     topic,
-    row_number() OVER (PARTITION BY topic ORDER BY round(tfidf * score_adjusted, 9) DESC, submission_id)::INTEGER AS rank_no,
+    row_number() OVER (PARTITION BY topic
+        ORDER BY round(tfidf * score_adjusted, 9) DESC, submission_id)::INTEGER AS rank_no,
     submission_id, tfidf * score_adjusted AS relevance, title, upvotes
 FROM {{ thread_tfidf }}
 JOIN {{ topics }} ON topic = word

@@ -66,7 +66,7 @@ def related_words(counts: DataFrame, topics: DataFrame, k: int = RELATED_PER_TOP
 
 
 def keyword_links(tfidf: DataFrame) -> DataFrame:
-    """The pairs (`node`, `neighbour`) of words that are often keywords of the same threads, both ways round.
+    """The pairs (`node`, `neighbour`) of words that are often keywords of the same threads, in both orders.
 
     A thread has ten keywords however long it is, so it gives 45 pairs at most.
     """

@@ -1,8 +1,10 @@
 -- One row per dump object and declared field: its value as text (null if blank) and whether that fits the column.
 WITH found AS (
-    SELECT *, json_extract(object, '$.' || field_name) AS given FROM {{ dump_objects }} JOIN {{ declared_fields }} USING (record_type)
+    SELECT *, json_extract(object, '$.' || field_name) AS given
+    FROM {{ dump_objects }} JOIN {{ declared_fields }} USING (record_type)
 ), resolved AS (
-    SELECT *, CASE WHEN field_name = 'author' AND json_type(given) = 'OBJECT' THEN given -> '$.name' ELSE given END AS value
+    SELECT *, CASE WHEN field_name = 'author' AND json_type(given) = 'OBJECT' THEN given -> '$.name'
+                   ELSE given END AS value
     FROM found
 ), typed AS (
     SELECT

@@ -6,6 +6,7 @@ or line id, so the way to recover from any failure is to run the load again.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -70,16 +71,20 @@ def load_requests(warehouse: Warehouse, data: DataFolder, requests: DataFrame) -
 
 
 def load_date_range(
-    warehouse: Warehouse, data: DataFolder, community: str, start_date: str | None = None, end_date: str | None = None
+    warehouse: Warehouse,
+    data: DataFolder,
+    community: str,
+    start_date: date | str | None = None,
+    end_date: date | str | None = None,
 ) -> None:
     """Load the threads that a community began between two yyyy-MM-dd dates: by default, in the last 365 days."""
     load_requests(warehouse, data, single_request(warehouse.spark, community, start_date, end_date))
 
 
-def run_loader(warehouse: Warehouse, data: DataFolder, refresh: bool = False, names: DataFrame | None = None) -> None:
-    """Publish both stores; with `refresh`, first load the threads in `names`, or in the folder's id list."""
+def run_loader(warehouse: Warehouse, data: DataFolder, refresh: bool = False, id_list: DataFrame | None = None) -> None:
+    """Publish both stores; with `refresh`, first load the threads of `id_list`, or of the folder's `post_ids`."""
     if refresh:
-        load_threads(warehouse, data, listed_names(data.table("post_ids")) if names is None else names)
+        load_threads(warehouse, data, listed_names(data.table("post_ids") if id_list is None else id_list))
     publish_stores(warehouse)
 
 

@@ -3,7 +3,8 @@ WITH ranges AS (
         request_id,
         community,
         CASE WHEN coalesce(start_date, '') = '' THEN requested_on - 365
-             WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(start_date AS DATE) END AS range_start,
+             WHEN regexp_full_match(start_date, '\d{4}-\d{2}-\d{2}')
+                 THEN try_cast(start_date AS DATE) END AS range_start,
         CASE WHEN coalesce(end_date, '') = '' THEN requested_on
              WHEN regexp_full_match(end_date, '\d{4}-\d{2}-\d{2}') THEN try_cast(end_date AS DATE) END AS range_end
     FROM ingest_requests

@@ -23,14 +23,15 @@ LEADING_WORDS = 15
 
 # The models have a feature for each of the commonest words, up to this many, which bounds the
 # centres and topics that Spark ML broadcasts. Similarities and leading words use all words.
-MODEL_FEATURES = 20_000
+MODEL_FEATURES = 5_000
+FEATURE_TASKS = 16
 CLUSTER_ITERATIONS = 8
 
 # Every thread is scaled to this many pseudo-words, so that a huge one can't take over a topic.
 THREAD_MASS = 200
 # With Spark's default, sparser prior on a thread's topics, one or two of them swallow all threads.
 LDA_SETTINGS = {
-    "maxIter": 20,
+    "maxIter": 15,
     "subsamplingRate": 0.2,
     "learningOffset": 1.0,
     "docConcentration": [1.0],
@@ -132,6 +133,8 @@ def _cluster_members(vectors: DataFrame, k: int) -> DataFrame:
 def _feature_words(entries: DataFrame) -> tuple[DataFrame, int]:
     """The commonest of the words that threads share, each with its `index`, and their number."""
     shared = entries.where("docs_with_word > 1").select("word", "docs_with_word").distinct()
-    commonest = top_overall(shared, [F.desc("docs_with_word"), "word"], MODEL_FEATURES)
+    # Every task hands its own best words to a single last one, so their number is fixed first.
+    candidates = shared.repartition(FEATURE_TASKS, "word")
+    commonest = top_overall(candidates, [F.desc("docs_with_word"), "word"], MODEL_FEATURES)
     words, totals = materialize_with_totals(commonest.selectExpr("word", "rank_no - 1 AS index"), n=F.count("*"))
     return words, totals["n"]

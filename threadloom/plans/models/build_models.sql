@@ -9,7 +9,8 @@ WITH tests AS (
     UNION ALL
     SELECT 'dim_words', count(*), sum(word_score), (SELECT bool_and(passed) FROM tests) FROM {{ dim_words }}
 )
-SELECT 'base_submissions' AS node, 'view' AS kind, 'built' AS status, count(*) AS n_rows, NULL::DOUBLE AS total FROM raw_submissions
+SELECT 'base_submissions' AS node, 'view' AS kind, 'built' AS status, count(*) AS n_rows, NULL::DOUBLE AS total
+FROM raw_submissions
 UNION ALL
 SELECT 'base_comments', 'view', 'built', count(*), NULL FROM raw_comments
 UNION ALL

@@ -9,4 +9,5 @@ WITH counted AS (
 )
 SELECT counted.*, score_adjusted
 FROM counted
-JOIN (SELECT id, CASE WHEN count(scaled) = 2 THEN avg(scaled) END AS score_adjusted FROM {{ scaled_features }} GROUP BY id) USING (id)
+JOIN (SELECT id, CASE WHEN count(scaled) = 2 THEN avg(scaled) END AS score_adjusted
+      FROM {{ scaled_features }} GROUP BY id) USING (id)

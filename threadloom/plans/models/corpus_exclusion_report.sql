@@ -6,7 +6,8 @@ WITH texts AS (
     SELECT
         submission_id,
         count(*) FILTER (is_comment) AS n_kept_comments,
-        bool_or(regexp_matches(text, '(?i)\[deleted\]|\[removed\]|\[view poll\]')) FILTER (NOT is_comment) AS post_marker,
+        bool_or(regexp_matches(text, '(?i)\[deleted\]|\[removed\]|\[view poll\]'))
+            FILTER (NOT is_comment) AS post_marker,
         bool_or(regexp_matches(text, '(?i)\[view poll\]')) FILTER (is_comment) AS poll_comment,
         sum(len(tokens))::BIGINT AS all_tokens
     FROM {{ tokenized_texts }}

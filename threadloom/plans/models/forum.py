@@ -37,7 +37,7 @@ class Forum(DataFolder):
     def word_counts(self, *post_columns: str) -> DataFrame:
         """The threads' word counts, with these columns of their posts or `score_adjusted`."""
         posts = self.scores if "score_adjusted" in post_columns else self.posts
-        return thread_word_counts(posts, self.comments, self.stop_words(), *post_columns)
+        return thread_word_counts(posts, self.comments, self.stop_words, *post_columns)
 
     def tfidf(self, *post_columns: str, words: DataFrame | None = None, reused: bool = False) -> DataFrame:
         """The threads' TF-IDF with these `post_columns`, for all words or for those in `words`."""

@@ -64,13 +64,13 @@ def thread_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the `documents` table, by the operator that takes any table with an id and a text."""
     forum = Forum(spark, data_dir)
-    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words())
+    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words)
 
 
 def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the raw HTML in the `pages` table, whose tags the operator strips."""
     forum = Forum(spark, data_dir)
-    return tfidf(forum.table("pages"), "html", id_column="page_id", stop_words=forum.stop_words())
+    return tfidf(forum.table("pages"), "html", id_column="page_id", stop_words=forum.stop_words)
 
 
 def dim_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def dim_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every community's own vocabulary."""
     forum = Forum(spark, data_dir)
-    words = vocabulary.words_by_community(forum.posts, forum.comments, forum.stop_words())
+    words = vocabulary.words_by_community(forum.posts, forum.comments, forum.stop_words)
     return write_model(Warehouse.fresh(spark), "community_vocabulary", words)
 
 
@@ -110,21 +110,21 @@ def incremental_thread_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF table, built on the stores and then updated after a load of the listed threads."""
     forum = Forum(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), forum)
-    update_tfidf(warehouse, forum.stop_words())
+    update_tfidf(warehouse, forum.stop_words)
     load_threads(warehouse, forum, listed_names(forum.table("post_ids")))
-    return update_tfidf(warehouse, forum.stop_words())
+    return update_tfidf(warehouse, forum.stop_words)
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a whole model build."""
     forum = Forum(spark, data_dir)
-    return build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words()).report()
+    return build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words).report()
 
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary of a model build: each column's stored description, type, and how much of it is filled."""
     forum, warehouse = Forum(spark, data_dir), Warehouse.fresh(spark)
-    outcome = build(warehouse, forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words())
+    outcome = build(warehouse, forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words)
     return data_dictionary(warehouse, outcome.tables)
 
 
@@ -133,7 +133,7 @@ def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), forum)
     run_loader(warehouse, forum, refresh=True)
-    outcome = build_from_published(warehouse, forum.stop_words())
+    outcome = build_from_published(warehouse, forum.stop_words)
     if outcome.failed_tests:
         return empty_table(spark, "word string, docs_with_word bigint, word_score double")
     return outcome.tables[VOCABULARY]

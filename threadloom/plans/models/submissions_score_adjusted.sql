@@ -12,7 +12,8 @@ WITH posts AS {{ base_submissions }}, features AS (
     SELECT id, feature, capped, (capped - q[2]) / CASE WHEN q[3] = q[1] THEN 1 ELSE q[3] - q[1] END AS rescaled
     FROM limited JOIN quartiles USING (feature)
 ), scaled AS (
-    SELECT *, coalesce((rescaled - min(rescaled) OVER w) / nullif(max(rescaled) OVER w - min(rescaled) OVER w, 0), 0) AS minmax
+    SELECT *, coalesce((rescaled - min(rescaled) OVER w) / nullif(max(rescaled) OVER w - min(rescaled) OVER w, 0), 0)
+        AS minmax
     FROM centred
     WINDOW w AS (PARTITION BY feature)
 )

@@ -9,6 +9,7 @@ SELECT
     submission_id,
     ((position + 199) // 200)::INTEGER AS page_no,
     count(*)::INTEGER AS n_comments,
-    string_agg(CASE WHEN position = 1 THEN title || ' ' || selftext || ' ' ELSE '' END || body, ' ' ORDER BY position) AS body
+    string_agg(CASE WHEN position = 1 THEN title || ' ' || selftext || ' ' ELSE '' END || body, ' '
+        ORDER BY position) AS body
 FROM numbered
 GROUP BY submission_id, page_no

@@ -17,7 +17,7 @@ ARCHIVE_SCHEMA = "line_id bigint, record_type string, community string, payload
 
 
 def screen_lines(lines: DataFrame, record: RecordType) -> DataFrame:
-    """Parse the lines of one record type by its declared fields, and judge each.
+    """Parse the lines of one record type by its declared fields, and check each.
 
     Returns `line_id`, `payload`, the store's columns, a `verdict` and the `bad_fields` behind it.
     The verdict is the first that applies of not_object, missing_required, bad_value and ok. A

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
@@ -24,11 +26,16 @@ DECLARED_SCHEMAS = {
 # A micro-batch takes new files up to this size, so that a backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+# A stop list of up to this many words becomes a set in the plan. A longer one is joined.
+MAX_INLINE_STOP_WORDS = 2_000
+
 
 class DataFolder:
     """The input tables under `path`, as DataFrames or as streams."""
 
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH):
+        if not Folder(spark, path).exists():
+            raise FileNotFoundError(f"there is no data folder {path}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.max_bytes_per_batch = max_bytes_per_batch
@@ -54,9 +61,14 @@ class DataFolder:
         """The fetch log of posts or comments."""
         return self.table(f"{record.dump_name}_fetches")
 
+    @cached_property
     def stop_words(self) -> StopWords:
         """The folder's stop list, or the default one if it has none."""
-        return self.table("stop_words") if self.has("stop_words") else DEFAULT_STOP_WORDS
+        if not self.has("stop_words"):
+            return DEFAULT_STOP_WORDS
+        listed = self.table("stop_words").dropna()
+        words = [row.word for row in listed.take(MAX_INLINE_STOP_WORDS + 1)]
+        return words if len(words) <= MAX_INLINE_STOP_WORDS else listed
 
     def fetch_stream(self, record: RecordType) -> DataFrame:
         """The fetch log of posts or comments as a stream."""

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# What the forum puts before a bare id to make a name that is unique across kinds.
-COMMENT_PREFIX = "t1_"
+# What the forum puts before a post's bare id to make a name that is unique across kinds of record.
 POST_PREFIX = "t3_"
 
 TEXT, FLAG = T.StringType(), T.BooleanType()

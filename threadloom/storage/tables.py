@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 from threadloom.operators.joins import lookup_join, within_range_of
 from threadloom.operators.ranking import latest_per_key
 from threadloom.operators.sizes import fits_broadcast
-from threadloom.storage.files import Folder
+from threadloom.storage.files import Folder, NewFolder
 from threadloom.storage.versions import Version, VersionedFolder
 
 FULL, CHANGES, MERGED = "full", "changes", "merged"
 COMPACTED = "compacted"
-DESCRIPTION_FILE = "_DESCRIPTION"
+DESCRIPTION_FILE, KEY_FILE = "_DESCRIPTION", "_KEY"
 CHANGE_COLUMNS = (T.StructField("_deleted", T.BooleanType()), T.StructField("_version", T.LongType()))
 
 # Change folders are compacted when this many have piled up: into one folder while they are small,
@@ -56,8 +56,7 @@ class Table(VersionedFolder):
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.folder.path}")
             return empty_table(self.spark, self.schema)
-        if not self.key:
-            raise ValueError(f"{self.folder.path} holds upserts and can only be read with its key")
+        self.key = self.key or Folder(self.spark, changes[-1].path).read_text(KEY_FILE).split()
         changed = self._narrowed(self._scan(changes), matching)
         newest = changed if len(changes) == 1 else latest_per_key(changed, self.key, "_version")
         rows = newest.where("NOT _deleted").drop("_version", "_deleted")
@@ -109,7 +108,7 @@ class Table(VersionedFolder):
         if self.spark.read.schema("_deleted boolean").parquet(folder.path).isEmpty():
             folder.remove()
             return False
-        self._commit(folder)
+        self._commit_changes(folder)
         self._compact_if_due()
         return True
 
@@ -183,6 +182,11 @@ class Table(VersionedFolder):
             return
         _, folder = self._begin(MERGED)
         latest_per_key(self._scan(changes), self.key, "_version").write.parquet(folder.path)
+        self._commit_changes(folder)
+
+    def _commit_changes(self, folder: NewFolder) -> None:
+        """The key goes with the changes, so that a reader needs nothing but the table's path."""
+        folder.write_text(KEY_FILE, " ".join(self.key))
         self._commit(folder)
 
 

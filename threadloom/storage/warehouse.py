@@ -38,14 +38,17 @@ class Warehouse:
         return cls(spark, fresh_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
+        """The full path of a folder within the warehouse."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, key: Sequence[str] = (), schema: T.StructType | str | None = None) -> Table:
+        """The table in the folder `name`. The first call for it decides its `key` and `schema`."""
         if name not in self._tables:
             self._tables[name] = Table(self.spark, self.path(name), key, schema)
         return self._tables[name]
 
     def store(self, record: RecordType) -> Store:
+        """The keyed store of posts or comments."""
         if record.name not in self._stores:
             self._stores[record.name] = Store(self.spark, self.path(f"stores/{record.name}"), record)
         return self._stores[record.name]
@@ -55,10 +58,13 @@ class Warehouse:
         return self.table(f"rejected/{record.name}_by_{origin}", key=[origin])
 
     def published(self, record: RecordType) -> Table:
+        """The last published copy of a store."""
         return self.table(f"published/{record.name}")
 
     def model(self, name: str) -> Table:
+        """A table that is replaced whole by each build."""
         return self.table(f"models/{name}")
 
     def trained(self, name: str) -> SavedModel:
+        """The saved versions of a trained model."""
         return SavedModel(self.spark, self.path(f"trained/{name}"))
