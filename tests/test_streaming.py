@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import shutil
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +18,9 @@ from tests.support import assert_matches_sql
 from threadloom.catalog import STREAM_JOBS
 from threadloom.plain_sql import plain_sql
 from threadloom.sources.folder import DataFolder
+from threadloom.storage.tables import Table
 from threadloom.storage.warehouse import Warehouse
+from threadloom.streaming.runner import StreamJob
 
 # Each streamed table, and the column by which its rows are ordered.
 STREAMED = {"submission_fetches": "fetch_id", "comment_fetches": "fetch_id", "archive_lines": "line_id"}
@@ -31,25 +35,42 @@ def deliver(tables: dict[str, pa.Table], folder: Path, third: int) -> None:
         pq.write_table(part, folder / f"{name}.parquet" / f"{third}.parquet")
 
 
-def run_with_a_crash(spark, make_job, tables: dict[str, pa.Table], folder: Path) -> pa.Table:
-    """The middle third arrives first. The batch of the oldest crashes after writing; then the newest arrives."""
+class CrashingWarehouse(Warehouse):
+    """Fails after any upsert, which leaves a batch that writes several tables half done."""
+
+    def table(self, *args, **kwargs) -> Table:
+        table = super().table(*args, **kwargs)
+        table.upsert = then_crash(partial(Table.upsert, table))
+        return table
+
+
+def then_crash(write: Callable) -> Callable:
+    def write_and_crash(*args, **kwargs) -> None:
+        write(*args, **kwargs)
+        raise RuntimeError("lost before the checkpoint")
+
+    return write_and_crash
+
+
+def run_with_crashes(spark, make_job, tables: dict[str, pa.Table], folder: Path) -> pa.Table:
+    """The middle third arrives first. The oldest then crashes halfway through its writes, the newest after all."""
     root = Warehouse.fresh(spark).root
 
-    def restarted():
-        return make_job(Warehouse(spark, root), DataFolder(spark, str(folder)))
+    def restarted(warehouse_type: type[Warehouse] = Warehouse) -> StreamJob:
+        return make_job(warehouse_type(spark, root), DataFolder(spark, str(folder)))
+
+    def crashes(job: StreamJob) -> None:
+        with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
+            job.catch_up()
 
     deliver(tables, folder, 1)
     restarted().catch_up()
     deliver(tables, folder, 0)
-    job = restarted()
-
-    def write_and_crash(batch) -> None:
-        job.write_batch(batch)
-        raise RuntimeError("lost before the checkpoint")
-
-    with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
-        replace(job, write_batch=write_and_crash).catch_up()
+    crashes(restarted(CrashingWarehouse))
+    restarted().catch_up()
     deliver(tables, folder, 2)
+    job = restarted()
+    crashes(replace(job, write_batch=then_crash(job.write_batch)))
     return restarted().catch_up().toArrow()
 
 
@@ -60,7 +81,7 @@ def results(request, spark, odd_tables, odd_dir, tmp_path_factory):
     streams = shutil.ignore_patterns(*(f"{name}.parquet" for name in STREAMED))
     folders = {name: shutil.copytree(odd_dir, tmp_path_factory.mktemp(name) / "data", ignore=streams) for name in names}
     pool = ThreadPoolExecutor(max_workers=8)
-    yield {name: pool.submit(run_with_a_crash, spark, STREAM_JOBS[name], odd_tables, folders[name]) for name in names}
+    yield {name: pool.submit(run_with_crashes, spark, STREAM_JOBS[name], odd_tables, folders[name]) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -44,7 +44,8 @@ def test_short_documents_and_stop_words_count_but_get_no_rows(spark):
 
 
 def test_rows_that_share_an_id_form_one_document(at_scale):
-    texts = table(at_scale, "id string, text string", [("big", "aa bb")] * 100 + [("small", "aa"), ("small", "cc")])
+    rows = [("big", "aa bb")] * 100 + [("small", "aa"), ("small", "cc"), (None, "aa dd")]
+    texts = table(at_scale, "id string, text string", rows)
     weights = tfidf(texts, "text", stop_words=[], short_document=1)
     expected = [("big", "aa", 0.5, 2), ("big", "bb", 0.5, 1), ("small", "aa", 0.5, 2), ("small", "cc", 0.5, 1)]
     assert tuples(weights, "id", "word", "tf", "docs_with_word") == expected

@@ -60,12 +60,14 @@ def count_words(
 
     Further columns of `texts` describe the document. One of its texts having a value is enough for
     all its rows to get it. A document is left out unless the flags named in `required` are true for
-    it, or if any of its texts is marked as deleted, removed or a poll. Null texts are ignored.
+    it, or if any of its texts is marked as deleted, removed or a poll.
 
-    `hot` holds the keys of the documents with too many texts for one task.
+    `hot` holds the keys of the documents with too many texts for one task. Rows with a null key or
+    text are ignored.
     """
     carried = [name for name in texts.columns if name not in (key, "text", *required)]
     traits = [*carried, *required, "is_marked"]
+    is_marked = has_marker("text", POST_MARKERS)
     is_document = " AND ".join([*required, "NOT is_marked"])
 
     def tallied(words: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def count_words(
         return wanted.groupBy(key, *carried, "words_in_doc", "word").agg(F.expr("sum(occurrences) AS occurrences"))
 
     counts = by_group_size(
-        texts.where("text IS NOT NULL").withColumn("is_marked", has_marker("text", POST_MARKERS)),
+        texts.where(f"{key} IS NOT NULL AND text IS NOT NULL").withColumn("is_marked", is_marked),
         hot,
         ordinary=lambda part: tallied(_words_of_gathered_texts(part, key, traits, is_document)),
         large=lambda part: tallied(_words_of_scattered_texts(part, key, traits, is_document)),

@@ -25,7 +25,10 @@ class Folder:
         """The names of the entries, sorted; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._location))
+        # The paths cross from the JVM as one text; a call per entry would make a long listing slow.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._location))
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

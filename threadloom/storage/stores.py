@@ -41,7 +41,7 @@ class Store:
 
     def version(self) -> int:
         """The number of the store's current version."""
-        return self.table.versions()[-1].number
+        return self.table.latest().number
 
     def upsert(self, accepted: DataFrame, origin: str, label: str | None = None) -> bool:
         """Put each id's latest record in place of its stored row, or add it. Returns whether any was.

@@ -67,8 +67,8 @@ class Table(VersionedFolder):
 
     def label(self) -> str | None:
         """The label that the latest write was given; None if there is none."""
-        versions = self.versions()
-        return versions[-1].label if versions else None
+        latest = self.latest()
+        return latest and latest.label
 
     def description(self) -> str | None:
         """The text stored with the current full version. Columns carry theirs as `comment` metadata."""
@@ -137,16 +137,17 @@ class Table(VersionedFolder):
         return [version.path for version in self._begun() if version.number < newest and version.number not in needed]
 
     def _in_force(self, as_of: int | None = None) -> tuple[Version | None, list[Version]]:
-        """The latest full version and the change folders that lie over it."""
-        full, changes = None, []
-        for version in self.versions():
-            if as_of is not None and version.number > as_of:
-                break
+        """The latest full version and the change folders that lie over it. Only their markers are looked up."""
+        changes: list[Version] = []
+        for version in reversed(self._begun()):
+            is_too_new = as_of is not None and version.number > as_of
+            is_merged_away = version.kind != FULL and changes and changes[0].kind == MERGED
+            if is_too_new or is_merged_away or not self._is_committed(version):
+                continue
             if version.kind == FULL:
-                full, changes = version, []
-            else:
-                changes = [version] if version.kind == MERGED else [*changes, version]
-        return full, changes
+                return version, changes
+            changes.insert(0, version)
+        return None, changes
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read

@@ -30,6 +30,8 @@ class Version:
 
 
 class VersionedFolder:
+    """A folder of numbered versions."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -39,8 +41,13 @@ class VersionedFolder:
         """The committed versions, oldest first."""
         return [version for version in self._begun() if self._is_committed(version)]
 
+    def latest(self) -> Version | None:
+        """The newest committed version, if there is any."""
+        return next(filter(self._is_committed, reversed(self._begun())), None)
+
     def exists(self) -> bool:
-        return bool(self.versions())
+        """Whether any write has been committed."""
+        return self.latest() is not None
 
     def _begin(self, kind: str, label: str | None = None) -> tuple[int, NewFolder]:
         """The next version's number and folder. The numbers of failed writes aren't used again."""
@@ -67,11 +74,14 @@ class SavedModel(VersionedFolder):
     """A trained Spark ML pipeline. Training again adds a version; predictions use the latest."""
 
     def save(self, model: PipelineModel) -> None:
+        """Add the model as a new version."""
         _, folder = self._begin("model")
         model.save(folder.path)
         self._commit(folder)
 
     def load(self) -> PipelineModel:
-        if not self.exists():
+        """The model that was saved last."""
+        latest = self.latest()
+        if latest is None:
             raise FileNotFoundError(f"no model has been saved to {self.folder.path}")
-        return PipelineModel.load(self.versions()[-1].path)
+        return PipelineModel.load(latest.path)
