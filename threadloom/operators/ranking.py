@@ -62,7 +62,8 @@ def number_in_ranges(
 
     The rows are cut into ranges that are sorted in parallel. A row's position is its place within
     its range plus its group's rows in the earlier ranges. The sorted ranges are written, so that
-    counting and numbering see the same cuts after any retry. `by` must hold no nulls.
+    counting and numbering see the same cuts after any retry. `by` must hold no nulls, and `rows` are
+    read twice: first for a sample from which Spark chooses the cuts.
     """
     ranges = materialize(
         rows.repartitionByRange(*by, *order)

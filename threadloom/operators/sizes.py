@@ -27,9 +27,9 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
     Worth it before expensive work on each row. Larger inputs are returned as they are.
     """
-    if estimated_bytes(rows) >= _sql_settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    smallest_split = _sql_settings(rows).filesOpenCostInBytes()
+    return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * smallest_split else rows
 
 
 def _sql_settings(rows: DataFrame):

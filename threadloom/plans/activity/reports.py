@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.text import BOT, GONE_MARKERS, has_marker
 from threadloom.operators.joins import with_statistics
 from threadloom.operators.ranking import number_in_ranges, number_in_windows
+from threadloom.operators.sizes import measured
 from threadloom.operators.skew import by_group_size, hot_keys, hot_part
 
 
@@ -147,10 +148,11 @@ def response_times(posts: DataFrame, comments: DataFrame) -> DataFrame:
             F.expr("max(delay) AS last_delay"),
         )
 
-    timings = by_group_size(
-        by_people,
-        hot,
-        ordinary=lambda part: timed(number_in_windows(answers(part, posted), thread, order)),
-        large=lambda part: timed(number_in_ranges(answers(part, F.broadcast(hot_part(posted, hot))), thread, order)),
-    )
+    def ordinary(part: DataFrame) -> DataFrame:
+        return timed(number_in_windows(answers(part, posted), thread, order))
+
+    def large(part: DataFrame) -> DataFrame:
+        return timed(number_in_ranges(measured(answers(part, F.broadcast(hot_part(posted, hot)))), thread, order))
+
+    timings = by_group_size(by_people, hot, ordinary, large)
     return posted.select(thread).join(timings, thread, "left").fillna(0, "n_answers")

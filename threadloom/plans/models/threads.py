@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import POLL, POST_MARKERS, StopWords, has_marker, is_readable_comment, tokens
 from threadloom.operators.ranking import number_in_ranges, number_in_windows
-from threadloom.operators.sizes import spread
+from threadloom.operators.sizes import measured, spread
 from threadloom.operators.skew import by_group_size, hot_keys, hot_part
 from threadloom.operators.tfidf import SHORT_DOCUMENT, count_words
 
@@ -55,7 +55,7 @@ def paged_documents(posts: DataFrame, comments: DataFrame, page_size: int = COMM
         return pages(number_in_windows(part, [THREAD], order)).join(openings, THREAD)
 
     def large(part: DataFrame) -> DataFrame:
-        wanted = part.join(F.broadcast(hot_part(openings.select(THREAD), hot)), THREAD, "left_semi")
+        wanted = measured(part.join(F.broadcast(hot_part(openings.select(THREAD), hot)), THREAD, "left_semi"))
         first_pages = openings.selectExpr("*", "1 AS page_no")
         return pages(number_in_ranges(wanted, [THREAD], order)).join(first_pages, [THREAD, "page_no"], "left")
 
