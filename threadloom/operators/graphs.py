@@ -14,6 +14,7 @@ from threadloom.storage.scratch import materialize, materialize_with_totals
 
 # The outgoing edges of a node are cut into slices of about this many, which go to different tasks.
 EDGES_PER_SLICE = 10_000
+LINKS_PER_TASK = 1_000_000
 ITERATIONS_PER_WRITE = 5
 
 # The number of the node that stands for all dead ends together.
@@ -137,4 +138,7 @@ def _links(edges: DataFrame, nodes: _Nodes) -> DataFrame:
     # This link carries nothing. It keeps the pool, and so every node, in a graph without dead ends.
     pool_to_pool = nodes.pool.select("number", "n_slices", "number", "number", "n_slices", F.lit(0.0))
     sliced = real.union(from_pool).union(pool_to_pool).selectExpr("*", "pmod(hash(target), n_slices) AS slice")
-    return materialize(sliced.drop("n_slices")).repartition("number", "slice").sortWithinPartitions("number", "slice")
+    links, counts = materialize_with_totals(sliced.drop("n_slices"), links=F.expr("count(*)"))
+    # Spark doesn't resize the partitions of a cached table, so their number follows from the links.
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, counts["links"] // LINKS_PER_TASK)
+    return links.repartition(n_tasks, "number", "slice").sortWithinPartitions("number", "slice")

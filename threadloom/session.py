@@ -27,9 +27,15 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave `master` out under spark-submit, which names the cluster itself."""
+    """Start a session. Leave `master` out under spark-submit, which names the cluster itself.
+
+    A local session gets a shuffle partition per core, unless it was told how many to use.
+    """
     builder = SparkSession.builder.appName("threadloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
