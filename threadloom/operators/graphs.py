@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.joins import lookup_join
-from threadloom.storage.scratch import materialize, materialize_with_totals
+from threadloom.storage.scratch import materialize, materialize_with_totals, release, scratch_scope
 
 # The outgoing edges of a node are cut into slices of about this many, which go to different tasks.
 EDGES_PER_SLICE = 10_000
@@ -61,13 +61,16 @@ def page_rank(
         return sent.agg(F.expr("sum(rank * share) AS received")).withColumn("rank", new_rank)
 
     senders = nodes.rows.where("n_slices > 0").select("number", "n_slices").union(nodes.pool)
-    ranks = senders.withColumn("rank", equal_rank)
+    ranks = saved = senders.withColumn("rank", equal_rank)
     try:
         for iteration in range(1, iterations):
             ranks = passed_on(ranks, "lumped_target AS number", "lumped_slices AS n_slices")
             if iteration % ITERATIONS_PER_WRITE == 0:
                 ranks = materialize(ranks)
+                release(saved)
+                saved = ranks
         ranks = materialize(passed_on(ranks, "target AS number"))
+        release(saved, edges)
     finally:
         links.unpersist()
     return nodes.rows.join(ranks, "number").select("node", "weight_in", "weight_out", "rank")
@@ -82,24 +85,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes, not n.
     """
     labels = materialize(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component")))
-    while True:
-        of_labels = labels.selectExpr("node AS component", "component AS offer")
-        skipped = materialize(lookup_join(labels, of_labels, "component"))
-        offers = lookup_join(edges, skipped.selectExpr("node AS neighbour", "offer"), "neighbour").drop("neighbour")
-        best = (
-            skipped.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("component").alias("before"), F.min("offer").alias("offer"))
-        )
-        labels, counts = materialize_with_totals(
-            best.selectExpr("stack(2, node, before, offer, before, NULL, offer) AS (node, before, offer)")
-            .groupBy("node")
-            .agg(F.min("before").alias("before"), F.min("offer").alias("component")),
-            changed=F.count_if(F.col("before") != F.col("component")),
-        )
-        labels = labels.drop("before")
-        if not counts["changed"]:
-            return labels
+    n_changed = 1
+    while n_changed:
+        with scratch_scope() as keep:
+            relabelled, n_changed = _relabelled(labels.select("node", "component"), edges)
+            release(labels)
+            labels = keep(relabelled)
+    return labels.select("node", "component")
+
+
+def _relabelled(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """One pass of `connected_components`: the written labels, and how many of them have changed."""
+    of_labels = labels.selectExpr("node AS component", "component AS offer")
+    skipped = materialize(lookup_join(labels, of_labels, "component"))
+    offers = lookup_join(edges, skipped.selectExpr("node AS neighbour", "offer"), "neighbour").drop("neighbour")
+    best = (
+        skipped.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("component").alias("before"), F.min("offer").alias("offer"))
+    )
+    relabelled, counts = materialize_with_totals(
+        best.selectExpr("stack(2, node, before, offer, before, NULL, offer) AS (node, before, offer)")
+        .groupBy("node")
+        .agg(F.min("before").alias("before"), F.min("offer").alias("component")),
+        changed=F.count_if(F.col("before") != F.col("component")),
+    )
+    return relabelled, counts["changed"]
 
 
 def _numbered_nodes(edges: DataFrame, edges_per_slice: int) -> _Nodes:

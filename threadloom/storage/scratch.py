@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from threadloom.storage.files import NewFolder
 
 _scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,38 +39,66 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None, schema: StructType | None = None) -> DataFrame:
-    """Compute `rows` once and return a scan of the written result.
+def materialize(
+    rows: DataFrame,
+    reader: SparkSession | None = None,
+    schema: StructType | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compute `rows` once and return a scan of the result, written with these Parquet `options`.
 
-    The scan belongs to `reader` and uses `schema` if those are given. The files are removed when
-    the application ends, or with the enclosing `scratch_scope`.
+    The scan belongs to `reader` and uses `schema` if those are given. The files are removed by
+    `release`, with the enclosing `scratch_scope`, or else when the application ends.
     """
     spark = reader or rows.sparkSession
     folder = NewFolder(spark, fresh_path(spark, "intermediate"))
-    rows.write.parquet(folder.path)
-    scope = _scoped_folders.get()
-    if scope is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(schema or rows.schema).parquet(folder.path)
+    rows.write.options(**(options or {})).parquet(folder.path)
+    _hand_to(_scoped_folders.get(), folder)
+    written = spark.read.schema(schema or rows.schema).parquet(folder.path)
+    _folder_of[written] = folder
+    return written
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def materialize_with_totals(
+    rows: DataFrame, options: Mapping[str, str] | None = None, **totals: Column
+) -> tuple[DataFrame, dict]:
     """`materialize`, plus aggregates over all rows that are gathered during the same write."""
     observation = Observation()
-    written = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
-    return written, observation.get
+    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed, options=options), observation.get
+
+
+def release(*written: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that won't be read again. Other DataFrames are ignored."""
+    for rows in written:
+        if folder := _folder_of.pop(rows, None):
+            folder.remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what is materialized inside the block when it ends, so that long-running jobs stay tidy."""
-    folders: list[NewFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized inside the block when it ends, so that long-running jobs stay tidy.
+
+    Yields a function that exempts one result of `materialize` and returns it.
+    """
+    outer, folders = _scoped_folders.get(), []
+
+    def keep(written: DataFrame) -> DataFrame:
+        folders.remove(_folder_of[written])
+        _hand_to(outer, _folder_of[written])
+        return written
+
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _hand_to(scope: list[NewFolder] | None, folder: NewFolder) -> None:
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
