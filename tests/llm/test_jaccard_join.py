@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.llm.support import bag, corpus, odd_documents, plain_jaccard_groups
+from tests.llm.support import bag, corpus, edited, odd_documents, plain_jaccard_groups, prose
 from threadloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 
 
@@ -48,6 +48,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept) == bag(corpus(spark, stay))
 
 
+def test_texts_of_one_template_link_by_their_own_share_of_it(spark):
+    template = prose(random.Random(2), 40)
+    rows = [(i, " ".join([template, *(f"own{i}x{n}" for n in range(i % 8))])) for i in range(80)]
+    assert bag(jaccard_groups(corpus(spark, rows))) == bag(plain_jaccard_groups(rows, 5, 0.8))
+
+
+def test_a_crowd_of_near_copies_gives_the_same_survivors_without_comparing_all_its_pairs(spark):
+    dice = random.Random(3)
+    bases = [prose(dice, 80) for _ in range(2)]
+    rows = [(i, edited(dice, bases[i % 8 == 0], dice.choice([1, 1, 1, 2, 3]))) for i in range(400)]
+    kept = drop_near_duplicates(corpus(spark, rows), shingles_per_lane=600)
+    assert {row.doc_id for row in kept.collect()} == {row[2] for row in plain_jaccard_groups(rows, 5, 0.8)}
+
+
 def test_of_near_copies_with_the_same_id_one_stays(spark):
     text = " ".join(f"a{i}" for i in range(60))
     assert drop_near_duplicates(corpus(spark, [(1, text), (1, text + " more")])).count() == 1

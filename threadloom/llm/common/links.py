@@ -44,6 +44,12 @@ class LinkTally:
         return pa.record_batch(columns)
 
 
+def components_of(tallies: DataFrame) -> DataFrame:
+    """Each `node` of some written tallies with the least node of its `component`."""
+    edges = tallies.where("node != root").selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+    return connected_components(edges)
+
+
 def linked_groups(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """The `key`, `n_links` and `component_id` of each node that has links or copies, as a written table.
 
@@ -51,8 +57,7 @@ def linked_groups(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     link with one another, and a component is named after its least id.
     """
     tallies = materialize(tallies.groupBy("node", "root").agg(F.expr("sum(n_links) AS n_links")))
-    edges = tallies.where("node != root").selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
-    linked = tallies.groupBy("node").agg(F.expr("sum(n_links) AS n_links")).join(connected_components(edges), "node")
+    linked = tallies.groupBy("node").agg(F.expr("sum(n_links) AS n_links")).join(components_of(tallies), "node")
     members = materialize(
         nodes.join(linked, "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))

@@ -5,7 +5,7 @@ Spark narrows the join down to small tiles of related sets:
 1. Every shingle's document frequency is counted over the corpus. A shingle that only one document
    has is in no intersection, so sets keep their shared shingles only, rarest first. A set that has
    too few of them to reach the threshold is finished; most are.
-2. Equal sets become one node.
+2. Sets that are equal, or link and differ in unshared shingles only, become one node.
 3. Linked sets share a shingle of their prefixes. Each prefix shingle's list is led by its least node,
    and a set goes once to each leader of its lists, not once per shingle. A large following is cut
    into lanes, and each pair of lanes is a tile of its own.
@@ -36,6 +36,10 @@ from threadloom.operators.ranking import top_per_group
 from threadloom.storage.scratch import materialize, release
 
 SHINGLES_PER_LANE = 2**18
+
+# Where links needn't be counted, a following of more lanes than this is first searched for one large component.
+CROWDED_LANES = 8
+
 KEY_TYPE = "struct<high: long, low: long>"
 
 
@@ -75,18 +79,22 @@ def jaccard_groups(
     - Columns other than `doc_id` and `text` are ignored.
     """
     with working_space(documents.sparkSession) as result:
-        grouped = _grouped(documents, shingle_words, threshold, chunk_bytes, shingles_per_lane)
+        grouped = _grouped(documents, shingle_words, threshold, chunk_bytes, shingles_per_lane, all_links=True)
         return result(grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"))
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, shingles_per_lane: int = SHINGLES_PER_LANE
+) -> DataFrame:
     """Of each of the `jaccard_groups`, the one row with the least `doc_id`, with all its columns.
 
     Null ids come last, and ties are broken by a hash. Texts without words belong to no group and
     stay, though a row that repeats both the id and the text of another always goes.
+
+    No link counts are needed here, so a huge group of near copies is not compared pair by pair.
     """
     with working_space(documents.sparkSession) as result:
-        grouped = _grouped(documents, shingle_words, threshold, CHUNK_BYTES, SHINGLES_PER_LANE)
+        grouped = _grouped(documents, shingle_words, threshold, CHUNK_BYTES, shingles_per_lane, all_links=False)
         surplus = result(grouped.where("row_key != first.row_key").select("row_key").distinct())
     keyed = documents.select(F.struct("*").alias("row"), fingerprint("doc_id", "text").alias("row_key"))
     once = top_per_group(keyed, ["row_key"], [F.to_json(F.col("row").dropFields("text"))], 1)
@@ -221,8 +229,10 @@ class _InvertedLists:
         return np.bincount(self.sets[arrays.ranges(self.starts[items], self.lengths[items])], minlength=self.n_sets)
 
 
-def _grouped(documents: DataFrame, n: int, similarity: float, chunk_bytes: int, shingles_per_lane: int) -> DataFrame:
-    """Each row's `doc_id`, `row_key`, `n_shingles` and `n_links`, and the `first` row of its component."""
+def _grouped(
+    documents: DataFrame, n: int, similarity: float, chunk_bytes: int, shingles_per_lane: int, all_links: bool
+) -> DataFrame:
+    """Each row's `doc_id`, `row_key`, `n_shingles` and component's `first` row; with `all_links`, true `n_links`."""
     if n < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     threshold = Threshold(*Fraction(similarity).limit_denominator(10**6).as_integer_ratio())
@@ -236,7 +246,7 @@ def _grouped(documents: DataFrame, n: int, similarity: float, chunk_bytes: int,
         .withColumn("node", F.monotonically_increasing_id()),
         options=WIDE_ROWS,
     )
-    tallies = _tiles(nodes, shingles_per_lane).mapInArrow(partial(_joined_tiles, threshold=threshold), TALLIES)
+    tallies = _tallies(nodes, threshold, shingles_per_lane, all_links)
     rows = sets.drop("shared", "prefix")
     return (
         lookup_join(rows.where("key IS NOT NULL"), linked_groups(nodes, tallies), "key", "left")
@@ -291,9 +301,11 @@ def _reduced(chunk: WordChunk, totals: np.ndarray, n: int, threshold: Threshold)
     n_prefix = np.maximum(n_shared - threshold.least_partner(sizes) + 1, 0) * (sizes > 0)
     n_shared[n_prefix == 0] = 0
     shingles, owners, frequencies = (column[n_prefix[owners] > 0] for column in (shingles, owners, frequencies))
-    keys = np.zeros((2, len(sizes)), dtype=np.uint64)
-    np.add.at(keys[0], owners, shingles)
-    np.add.at(keys[1], owners, arrays.mix(shingles))
+    # If the shared shingles alone link two sets of this size, only the number of the others enters the key.
+    is_anonymous = (frequencies == 1) & (n_shared >= threshold.least_overlap(sizes, sizes))[owners]
+    keys, named = np.zeros((2, len(sizes)), dtype=np.uint64), np.where(is_anonymous, arrays.GOLDEN, shingles)
+    np.add.at(keys[0], owners, named)
+    np.add.at(keys[1], owners, arrays.mix(named))
     order = np.lexsort((frequencies, owners))
     shared = shingles[order[frequencies[order] > 1]]
     prefixes = shared[arrays.ranges(arrays.offsets_of(n_shared)[:-1], n_prefix)]
@@ -309,24 +321,58 @@ def _reduced(chunk: WordChunk, totals: np.ndarray, n: int, threshold: Threshold)
     )
 
 
-def _tiles(nodes: DataFrame, shingles_per_lane: int) -> DataFrame:
-    """A copy of each set for each `tile` that it takes part in, sorted by tile."""
+def _tallies(nodes: DataFrame, threshold: Threshold, shingles_per_lane: int, all_links: bool) -> DataFrame:
+    """The tallies of all tiles. Without `all_links`, links between sets known to be connected may be missing."""
+    sets = nodes.selectExpr("node", "copies", "n_shingles", "size(prefix) AS n_prefix", "shared")
+
+    def joined(laned: DataFrame, other_lanes: str) -> DataFrame:
+        return (
+            laned.join(sets, "node")
+            .selectExpr(*sets.columns, "leader", "earlier_leaders", "lane", f"explode({other_lanes}) AS other_lane")
+            .withColumn("tile", F.expr("concat_ws(' ', leader, least(lane, other_lane), greatest(lane, other_lane))"))
+            .repartition("tile")
+            .sortWithinPartitions("tile")
+            .mapInArrow(partial(_joined_tiles, threshold=threshold), TALLIES)
+        )
+
+    seats = _seats(nodes)
+    laned, lanes = _in_lanes(seats.withColumn("is_united", F.lit(False)), shingles_per_lane)
+    all_open_pairs = "sequence(0L, IF(is_united, n_open_lanes, n_lanes) - 1)"
+    if all_links or lanes.where(f"n_lanes > {CROWDED_LANES}").isEmpty():
+        return joined(laned, all_open_pairs)
+    # Neighbouring lanes are enough to connect most of a crowd. Only the rest must still meet everyone.
+    crowds = laned.where(f"n_lanes > {CROWDED_LANES}").withColumn("earlier_leaders", F.array().cast("array<long>"))
+    first_links = materialize(joined(crowds, "sequence(greatest(lane - 1, 0), least(lane + 1, n_lanes - 1))"))
+    placed = materialize(seats.join(components_of(first_links), "node", "left"))
+    sizes = placed.where("component IS NOT NULL").groupBy("leader", "component").count()
+    largest = materialize(sizes.groupBy("leader").agg(F.expr("max_by(component, count) AS largest")))
+    united = lookup_join(placed, largest, "leader", "left").selectExpr("*", "(component = largest) IS TRUE is_united")
+    return first_links.union(joined(_in_lanes(materialize(united), shingles_per_lane)[0], all_open_pairs))
+
+
+def _seats(nodes: DataFrame) -> DataFrame:
+    """A row for each `node` and `leader` of one of its prefix lists, with the node's `earlier_leaders`."""
     entries = nodes.selectExpr("node", "length(shared) DIV 8 AS load", "explode(prefix) AS shingle")
     lists = entries.groupBy("shingle").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS frequency"))
     led = lookup_join(entries, lists.where("frequency > 1").drop("frequency"), "shingle")
     followers = materialize(led.groupBy("node", "load").agg(F.expr("sort_array(collect_set(leader)) AS leaders")))
     seats = followers.selectExpr("node", "load", "leaders", "posexplode(leaders) AS (n_earlier, leader)")
-    seats = seats.selectExpr("node", "load", "leader", "slice(leaders, 1, n_earlier) AS earlier_leaders")
-    lanes = seats.groupBy("leader").agg(F.expr(f"least(count(*), ceil(sum(load) / {shingles_per_lane})) AS n_lanes"))
-    return (
-        lookup_join(seats.drop("load"), lanes, "leader")
-        .join(nodes.selectExpr("node", "copies", "n_shingles", "size(prefix) AS n_prefix", "shared"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), n_lanes) AS lane", "explode(sequence(0L, n_lanes - 1)) AS other_lane")
-        .withColumn("tile", F.expr("concat_ws(' ', leader, least(lane, other_lane), greatest(lane, other_lane))"))
-        .drop("leader", "n_lanes")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
+    return seats.selectExpr("node", "load", "leader", "slice(leaders, 1, n_earlier) AS earlier_leaders")
+
+
+def _in_lanes(seats: DataFrame, shingles_per_lane: int) -> tuple[DataFrame, DataFrame]:
+    """The seats with their `lane`, and each leader's number of lanes. Sets that are united get the last lanes."""
+
+    def n_lanes(which: str) -> str:
+        return f"least(count_if({which}), ceil(sum(IF({which}, load, 0)) / {shingles_per_lane}))"
+
+    lanes = seats.groupBy("leader").agg(
+        F.expr(f"{n_lanes('NOT is_united')} AS n_open_lanes"),
+        F.expr(f"{n_lanes('NOT is_united')} + {n_lanes('is_united')} AS n_lanes"),
     )
+    draw = "xxhash64(node, leader)"
+    lane = f"IF(is_united, n_open_lanes + pmod({draw}, n_lanes - n_open_lanes), pmod({draw}, n_open_lanes)) AS lane"
+    return lookup_join(seats, lanes.where("n_open_lanes > 0"), "leader").selectExpr("*", lane), lanes
 
 
 def _joined_tiles(batches: arrays.Batches, threshold: Threshold) -> arrays.Batches:
