@@ -272,10 +272,10 @@ def _shared_sets(documents: DataFrame, n: int, threshold: Threshold, chunk_bytes
 
     id_type = documents.select("doc_id").dtypes[0][1]
     schema = f"doc_id {id_type}, row_key {KEY_TYPE}, n_shingles long, key {KEY_TYPE}, shared binary, prefix array<long>"
-    frequencies = counter.answers(chunks.mapInArrow(ask, QUESTIONS))
+    frequencies = materialize(counter.answers(chunks.mapInArrow(ask, QUESTIONS)), options=WIDE_ROWS)
     reduced = chunks.groupBy("chunk").cogroup(frequencies.groupBy("chunk")).applyInArrow(reduce_sets, schema)
     sets = materialize(reduced, options=WIDE_ROWS)
-    release(chunks)
+    release(chunks, frequencies)
     return sets
 
 
