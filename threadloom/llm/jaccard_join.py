@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from threadloom.llm.common import arrays
 from threadloom.llm.common.counting import KEYS_PER_SHARD, QUESTIONS, Counter, totals_from
 from threadloom.llm.common.frames import WIDE_ROWS, fingerprint, number_of_parts, working_space
-from threadloom.llm.common.links import TALLIES, LinkTally, linked_groups
+from threadloom.llm.common.links import TALLIES, LinkTally, components_of, linked_groups
 from threadloom.llm.common.words import CHUNK_BYTES, WordChunk, ngram_hashes, word_chunks
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
