@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -105,3 +107,26 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
         return [(0,) if value is None or isinstance(value, float | list) else (1, value) for value in row]
 
     return sorted(rows, key=key)
+
+
+@contextmanager
+def scanned_rows(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """Yields a list that, after the block, holds the rows that each Parquet scan of this `column` gave out."""
+    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def items(scala_collection) -> list:
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(scala_collection))
+
+    def last_execution() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    counts, before = [], last_execution()
+    yield counts
+    for execution in range(before + 1, last_execution() + 1):
+        pairs = store.executionMetrics(execution).mkString("|").split("|")
+        values = dict(pair.split(" -> ", 1) for pair in pairs if pair)
+        for node in items(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and re.match(rf"[^\]]*[\[,]{column}#", node.desc()):
+                (rows,) = (metric for metric in items(node.metrics()) if metric.name() == "number of output rows")
+                counts.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.support import comment, fetch, fetch_log, post, stored_posts, table, tuples
-from threadloom.plans.ingest import loader, weekly
+from tests.support import FETCH_TIME, comment, fetch, fetch_log, post, stored_comments, stored_posts, table, tuples
+from threadloom.plans.ingest import audits, loader, weekly
 from threadloom.plans.ingest.selection import listed_names, request_ranges, single_request
-from threadloom.sources.archive import ARCHIVE_SCHEMA
+from threadloom.sources.archive import ARCHIVE_SCHEMA, screen_lines
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.id_list import read_id_list, write_id_list
 from threadloom.sources.records import COMMENTS, RECORD_TYPES, SUBMISSIONS
+from threadloom.storage import tables
 from threadloom.storage.warehouse import Warehouse
 
 
@@ -114,3 +115,66 @@ def test_a_backfill_leaves_unfinished_weeks_alone(spark, warehouse):
     fetches = fetch_log(spark, COMMENTS, fetch(1, comment("c", "a")))
     weekly.load_weeks(warehouse, COMMENTS, fetches, before=date(2024, 1, 1))
     assert weekly.ledger(warehouse, COMMENTS).read().isEmpty() and warehouse.store(COMMENTS).read().isEmpty()
+
+
+@pytest.mark.parametrize("max_folders, rewrite_share", [(16, 0), (2, 0), (2, 1_000)], ids=["never", "full", "merged"])
+def test_a_late_fetch_stays_out_after_a_dump_line_however_the_store_is_compacted(
+    spark, warehouse, monkeypatch, max_folders, rewrite_share
+):
+    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", max_folders)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
+    line = table(spark, ARCHIVE_SCHEMA, [(7, "submission", "main", '{"id": "a", "name": "t3_a", "title": "dump"}')])
+
+    def after_fetch(fetch_id: int) -> list[tuple]:
+        loader.load_fetches(warehouse, SUBMISSIONS, fetch_log(spark, SUBMISSIONS, fetch(fetch_id, post("a"))))
+        loader.load_dump_lines(warehouse, SUBMISSIONS, line)
+        return tuples(warehouse.store(SUBMISSIONS).table.read(), "title", "origin", "fetch_id", "line_id")
+
+    assert after_fetch(5) == after_fetch(3) == [("dump", "dump", 5, 7)]
+    assert after_fetch(6) == [("", "fetch", 6, 7)]
+
+
+def test_an_integer_field_takes_exactly_the_whole_numbers_in_its_range(spark):
+    numbers = {
+        "1.2e1": 12,
+        "-120E-1": -12,
+        "0e999": 0,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "1e-400": None,
+        "1e999999999": None,
+        "1.00000000000000000001e0": None,
+        "9e-1": None,
+        "12.5": None,
+    }
+    # Made up for the test: the same key also stands inside a text and inside a nested object.
+    start = r'{"id": "a", "name": "\"created\": 5e0 \\", "extra": {"created": 3e0}, "created": '
+    lines = [(n, "submission", "main", f"{start}{number}}}") for n, number in enumerate(numbers)]
+    screened = tuples(screen_lines(table(spark, ARCHIVE_SCHEMA, lines), SUBMISSIONS), "line_id", "created", "verdict")
+    assert screened == [(n, value, "bad_value" if value is None else "ok") for n, value in enumerate(numbers.values())]
+
+
+def test_freshness_counts_what_a_load_would_change(spark):
+    def at(minute: int, fetch_id: int, record: dict) -> dict:
+        return fetch(fetch_id, record, fetched_at=FETCH_TIME + timedelta(minutes=minute))
+
+    stored = [post("a", created_utc=900), post("b", ups=1), post("c", community="loaded")]
+    behind = [at(0, 1, post("b", ups=2)), at(1, 2, post("b", ups=3)), at(2, 3, post("old")), at(5, 4, stored[0])]
+    loaded = [at(0, 5, stored[2]), at(9, 6, post("d", community="loaded", created_utc=9_000, ups=40_000))]
+    unstored = [at(3, 7, post("e", community="new")), at(4, 8, post("f", community="new"))]
+    fetches = fetch_log(spark, SUBMISSIONS, *behind, *behind, *loaded, *unstored)
+    found = audits.freshness(stored_posts(spark, *stored), fetches, SUBMISSIONS)
+    expected = [("loaded", 0, 0), ("main", 2, 240), ("new", 2, 60)]
+    assert tuples(found, "community", "n_pending", "seconds_behind") == expected
+
+
+def test_every_kind_of_gap_puts_its_thread_on_the_refetch_list(spark):
+    posts = stored_posts(spark, post("whole"), post("short", num_comments=2), post("torn"))
+    replies = [comment("1", "whole"), comment("2", "short"), comment("3", "torn", parent_id="t1_0"), comment("4", "x")]
+    listed = table(spark, "post_id string", [("whole",), ("x",), ("y",), (None,)])
+    assert tuples(audits.posts_to_refetch(listed, posts, stored_comments(spark, *replies))) == [
+        ("short", ["comments_missing"]),
+        ("torn", ["parent_missing"]),
+        ("x", ["comments_without_post", "listed_not_stored"]),
+        ("y", ["listed_not_stored"]),
+    ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, table, tuples
 from threadloom.operators import skew
-from threadloom.operators.joins import lookup_join
+from threadloom.operators.joins import lookup_join, salted_join
 from threadloom.operators.ranking import latest_per_key, number_in_ranges, number_in_windows
 
 
@@ -57,3 +57,10 @@ def test_numbering_in_ranges_equals_a_window(skewed, by):
 def test_the_latest_row_wins_with_its_nulls(spark):
     rows = table(spark, "id string, sequence int, value string", [("a", 1, "old"), ("a", 2, None), ("a", 2, None)])
     assert tuples(latest_per_key(rows, ["id"], "sequence")) == [("a", 2, None)]
+
+
+def test_a_salted_join_equals_a_plain_one(at_scale):
+    rows = at_scale.range(600).selectExpr("id", "nullif(least(id % 30, 9), 0) AS key")
+    other = at_scale.range(40).selectExpr("id AS other_id", "nullif(id % 12, 0) AS key")
+    salted = salted_join(rows, other, "key", rows_per_salt=50)
+    assert tuples(salted, "id", "other_id", "key") == tuples(rows.join(other, "key"), "id", "other_id", "key")

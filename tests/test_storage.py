@@ -34,7 +34,7 @@ def test_an_upsert_replaces_adds_and_drops_rows(spark, keyed):
     reopened = Table(spark, keyed.folder.path)
     assert tuples(reopened.read()) == [(2, None), (3, 31)]
     assert tuples(reopened.read(as_of=2)) == [(1, 10), (2, None), (3, 30)]
-    assert tuples(reopened.changes_since(2)) == [(1, 10), (3, 30), (3, 31)]
+    assert list(map(tuples, reopened.changes_since(2))) == [[(1, 10), (3, 30)], [(3, 31)]]
 
 
 def test_an_empty_or_outranked_batch_leaves_no_version(spark, keyed):

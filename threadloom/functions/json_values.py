@@ -35,20 +35,40 @@ def is_blank(value: str, kind: str) -> str:
     return f"({value} IS NULL OR {kind} IN ('VOID', 'OBJECT<>') OR ({empty_array}))"
 
 
-def typed_value(value: str, kind: str, target: T.DataType) -> str:
+def number_text(text: str, key: str) -> str:
+    """SQL for the characters of the number under a top-level `key`, got by putting all numbers in quotes."""
+    string_or_number = r""" r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)' """
+    return f"""get_json_object(regexp_replace({text}, {string_or_number}, '"$1$2"'), '$.{key}')"""
+
+
+def typed_value(value: str, kind: str, target: T.DataType, as_written: str) -> str:
     """SQL for the variant as `target`, null unless its JSON type and size fit.
 
     Integers take whole numbers however they are written (12, 12.0, 1.2e1); decimals round half up.
+    A double may have lost digits, so there the number's text, `as_written`, decides.
     """
     if isinstance(target, T.StringType):
         fits = f"{kind} = 'STRING'"
     elif isinstance(target, T.BooleanType):
         fits = f"{kind} = 'BOOLEAN'"
     elif isinstance(target, T.IntegralType):
-        whole_double = f"{kind} = 'DOUBLE' AND try_cast({value} AS double) % 1 = 0"
-        fits = f"{kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)' OR ({whole_double})"
+        exact = f"IF({kind} = 'DOUBLE', {_whole_number(as_written)}, try_cast({value} AS decimal(38, 0)))"
+        fits, value = f"{kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL(%,0)'", exact
     elif isinstance(target, T.FractionalType):
         fits = f"{kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%'"
     else:
         raise TypeError(f"no JSON rule for {target.simpleString()}")
     return f"IF({fits}, try_cast({value} AS {target.simpleString()}), NULL)"
+
+
+def _whole_number(text: str) -> str:
+    """SQL for a number's text as a decimal; null if it is huge, or if rounding would change its digits."""
+
+    def digits(number: str) -> str:
+        return f"btrim(regexp_replace({number}, '[eE].*|[-.]', ''), '0')"
+
+    rounded = "try_cast(number AS decimal(38, 0))"
+    whole = f"""CASE WHEN {digits('number')} = '' THEN 0
+                     WHEN abs(double(number)) NOT BETWEEN 1 AND 1e20 THEN NULL
+                     WHEN {digits('number')} = {digits(f'string({rounded})')} THEN {rounded} END"""
+    return f"transform(array({text}), number -> {whole})[0]"

@@ -11,6 +11,8 @@ from threadloom.operators.sizes import fits_broadcast, measured
 from threadloom.operators.skew import by_group_size, hot_part, hottest, key_frequencies, ordinary_part
 from threadloom.storage.scratch import materialize
 
+ROWS_PER_SALT = 100_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -46,16 +48,24 @@ def lookup_join(
     return materialize(joined) if reused else joined
 
 
-def within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Prepare a large table for a join with `keys` by dropping the rows outside the range of their first column.
+def salted_join(rows: DataFrame, other: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, so that no part of `other` is safe to broadcast.
 
-    The range reaches the scan. Ids grow with time, so Parquet skips what is older than all the keys.
+    The `rows` of a frequent key are dealt over as many salts as it needs, and its rows in `other` are
+    copied to each. `rows` are read twice.
     """
-    if fits_broadcast(rows):
-        return rows
-    key = F.col(keys.columns[0])
-    (ends,) = keys.agg(F.min(key).alias("least"), F.max(key).alias("greatest")).toArrow().to_pylist()
-    return rows.where(key.between(ends["least"], ends["greatest"]))
+    if fits_broadcast(other):
+        return rows.join(other, key)
+    needed = key_frequencies(rows, [key]).selectExpr(key, "frequency", f"ceil(frequency / {rows_per_salt}) AS _n_salts")
+    salts = materialize(needed.where("_n_salts > 1"))
+    dealt = lookup_join(rows, salts.drop("frequency"), key, "left", frequencies=salts)
+    copied = lookup_join(other, salts.drop("frequency"), key, "left")
+    n_salts = F.expr("coalesce(_n_salts, 1)")
+    return (
+        dealt.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+        .join(copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))), [key, "_salt"])
+        .drop("_salt", "_n_salts")
+    )
 
 
 def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

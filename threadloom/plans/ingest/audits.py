@@ -42,9 +42,8 @@ def list_coverage(
 
 def pending_changes(fetches: DataFrame, stored: DataFrame, record: RecordType) -> DataFrame:
     """What an upsert of the fetches would do to each id (insert, replace or unchanged), and to which columns."""
-    new = latest_per_key(accepted_fetches(fetches, record), ["id"], "fetch_id").alias("new")
     differing = ", ".join(f"IF(new.{name} <=> old.{name}, NULL, '{name}')" for name in sorted(record.columns))
-    compared = new.join(stored.alias("old"), F.expr("new.id = old.id"), "left").selectExpr(
+    compared = _beside_stored(accepted_fetches(fetches, record), stored).selectExpr(
         "new.id",
         "new.fetch_id",
         "old.id IS NULL AS is_new",
@@ -145,16 +144,19 @@ def posts_to_refetch(id_list: DataFrame, stored_posts: DataFrame, stored_comment
     comments_missing       the post claims more comments than are stored
     comments_without_post  comments are stored, but their post isn't
     listed_not_stored      the post is on the id list, but isn't stored
+    parent_missing         a stored comment replies to one that isn't stored
     """
     mentions = [
         id_list.select(post_name(), F.lit(1).alias("listed")),
         stored_posts.selectExpr("name", "1 AS stored", "num_comments AS claimed"),
         stored_comments.selectExpr("link_id AS name", "1 AS comment"),
+        orphans(stored_posts, stored_comments).where("missing_parent").selectExpr("link_id AS name", "1 AS orphan"),
     ]
     reasons = """array_compact(array(
         IF(max(claimed) > count(comment), 'comments_missing', NULL),
         IF(count(stored) = 0 AND count(comment) > 0, 'comments_without_post', NULL),
-        IF(count(stored) = 0 AND count(listed) > 0, 'listed_not_stored', NULL)
+        IF(count(stored) = 0 AND count(listed) > 0, 'listed_not_stored', NULL),
+        IF(count(orphan) > 0, 'parent_missing', NULL)
     )) AS reasons"""
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
@@ -167,13 +169,26 @@ def posts_to_refetch(id_list: DataFrame, stored_posts: DataFrame, stored_comment
 
 
 def freshness(stored: DataFrame, fetches: DataFrame, record: RecordType) -> DataFrame:
-    """Per community: when its newest stored and fetched records were written, and how far the store is behind."""
-    records = stored.selectExpr("community", "created_utc AS stored").unionByName(
-        fetches.selectExpr("community", "created_utc AS fetched", "fetched_at"), allowMissingColumns=True
+    """Per fetched community: the records that a load would still add or change, and how long they have waited.
+
+    A record is pending if its latest acceptable fetch differs from its stored row; refused fetches
+    never are. `seconds_behind` runs from the oldest pending fetch to the community's last fetch, and
+    is 0 if nothing is pending.
+    """
+    is_stored = " AND ".join(f"new.{name} <=> old.{name}" for name in record.columns)
+    pending = _beside_stored(accepted_fetches(fetches, record, "fetched_at"), stored).where(f"NOT ({is_stored})")
+    events = fetches.select("community", "fetched_at").unionByName(
+        pending.selectExpr("new.community", "fetched_at AS pending_at"), allowMissingColumns=True
     )
-    return records.groupBy(F.lit(record.name).alias("table_name"), "community").agg(
-        F.expr("timestamp_seconds(max(stored)) AS newest_stored"),
-        F.expr("timestamp_seconds(max(fetched)) AS newest_fetched"),
+    return events.groupBy(F.lit(record.name).alias("table_name"), "community").agg(
         F.expr("max(fetched_at) AS last_fetched_at"),
-        F.expr("IF(max(fetched) < max(stored), 0, max(fetched) - max(stored)) AS seconds_behind"),
+        F.expr("count(pending_at) AS n_pending"),
+        F.expr("min(pending_at) AS oldest_pending_at"),
+        F.expr("coalesce(unix_seconds(max(fetched_at)) - unix_seconds(min(pending_at)), 0) AS seconds_behind"),
     )
+
+
+def _beside_stored(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id's latest fetch as `new`, beside its stored row, if any, as `old`."""
+    new = latest_per_key(accepted, ["id"], "fetch_id").alias("new")
+    return new.join(stored.alias("old"), F.expr("new.id = old.id"), "left")

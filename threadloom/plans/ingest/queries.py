@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import date
-from functools import reduce
+from datetime import UTC, date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from threadloom.plans.ingest import audits, history, loader, weekly
 from threadloom.plans.ingest.publish import control_totals, publish
 from threadloom.plans.ingest.selection import listed_names, posts_in_ranges
+from threadloom.session import side_by_side
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.id_list import read_id_list, write_id_list
 from threadloom.sources.records import COMMENTS, RECORD_TYPES, SUBMISSIONS, RecordType
 from threadloom.storage.warehouse import Warehouse
 
+# `load_fetches_and_dumps` loads the dumps after the fetches made before this time.
+BACKFILL_TIME = datetime(2024, 1, 16, tzinfo=UTC)
+
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post store after loading the posts of the saved id list."""
@@ -56,6 +60,28 @@ def load_archive_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.store(SUBMISSIONS).read()
 
 
+def load_fetches_and_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stores, with each row's origin, after the early fetches, a dump backfill and a replay of all fetches.
+
+    The stores are consolidated before the replay. A fetch that a row had received doesn't undo the backfill.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = loader.seed_stores(Warehouse.fresh(spark), data)
+
+    def loaded(record: RecordType) -> DataFrame:
+        store, fetches = warehouse.store(record), data.fetches(record)
+        loader.load_fetches(warehouse, record, fetches.where(F.col("fetched_at") < BACKFILL_TIME))
+        loader.load_dump_lines(warehouse, record, data.table("archive_lines"))
+        store.table.consolidate()
+        loader.load_fetches(warehouse, record, fetches)
+        shown = ["id", "community", "author", "ups", f"{record.text_column} AS content", "origin"]
+        return store.read("origin", "fetch_id", "line_id").selectExpr(
+            f"'{record.name}' AS table_name", *shown, "IF(origin = 'fetch', fetch_id, line_id) AS origin_id"
+        )
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(loaded, record) for record in RECORD_TYPES)))
+
+
 def publish_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals after publishing the raw tables twice; the second publication replaces the first."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.fresh(spark)
@@ -150,7 +176,7 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each community's stores lag behind its fetch logs."""
+    """How many fetched records of each community still wait to be loaded, and since when."""
     data = DataFolder(spark, data_dir)
     return reduce(DataFrame.unionByName, (audits.freshness(data.raw(r), data.fetches(r), r) for r in RECORD_TYPES))
 

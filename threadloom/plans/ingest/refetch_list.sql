@@ -8,6 +8,10 @@ WITH reasons AS (
     SELECT name, 'comments_missing'
     FROM raw_submissions p
     WHERE num_comments > (SELECT count(*) FROM raw_comments c WHERE c.link_id = p.name)
+    UNION
+    SELECT link_id, 'parent_missing'
+    FROM raw_comments
+    WHERE parent_id != link_id AND parent_id NOT IN (SELECT name FROM raw_comments)
 )
 SELECT name[4:] AS post_id, list(reason ORDER BY reason) AS reasons
 FROM reasons

@@ -1,19 +1,23 @@
-WITH records AS (
-    SELECT 'submissions' AS table_name, community, created_utc AS stored, NULL AS fetched, NULL AS fetched_at
-    FROM raw_submissions
+WITH fetches AS (
+    SELECT 'submissions' AS table_name, community, fetch_id, epoch_us(fetched_at) AS micros FROM submission_fetches
+    UNION
+    SELECT 'comments', community, fetch_id, epoch_us(fetched_at) FROM comment_fetches
+), latest_comments AS (
+    FROM {{ accepted_comment_fetches }} QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_id DESC) = 1
+), pending AS (
+    SELECT 'submissions' AS table_name, fetch_id, true AS is_pending
+    FROM {{ upsert_change_report }} WHERE change_type != 'unchanged'
     UNION ALL
-    SELECT 'submissions', community, NULL, created_utc, epoch_us(fetched_at) FROM submission_fetches
-    UNION ALL
-    SELECT 'comments', community, created_utc, NULL, NULL FROM raw_comments
-    UNION ALL
-    SELECT 'comments', community, NULL, created_utc, epoch_us(fetched_at) FROM comment_fetches
+    SELECT 'comments', fetch_id, true
+    FROM latest_comments
+    SEMI JOIN (SELECT * EXCLUDE (fetch_id) FROM latest_comments EXCEPT FROM raw_comments) USING (id)
 )
 SELECT
     table_name,
     community,
-    make_timestamp(max(stored) * 1000000) AS newest_stored,
-    make_timestamp(max(fetched) * 1000000) AS newest_fetched,
-    make_timestamp(max(fetched_at)) AS last_fetched_at,
-    CASE WHEN max(fetched) < max(stored) THEN 0 ELSE max(fetched) - max(stored) END AS seconds_behind
-FROM records
+    make_timestamp(max(micros)) AS last_fetched_at,
+    count(is_pending) AS n_pending,
+    make_timestamp(min(micros) FILTER (is_pending)) AS oldest_pending_at,
+    coalesce(max(micros) // 1000000 - min(micros) FILTER (is_pending) // 1000000, 0) AS seconds_behind
+FROM fetches LEFT JOIN pending USING (table_name, fetch_id)
 GROUP BY ALL

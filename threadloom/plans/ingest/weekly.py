@@ -51,12 +51,15 @@ def load_weeks(
         if before is not None and week >= before:
             break
         batch, label = _fetched_in(fetches, week), f"week-{week.isoformat()}"
-        stored_before = store.read(as_of=_version_before(store, label))
+        version = _version_before(store, label)
         load = partial(load_fetches, warehouse, record, batch, label)
-        _, entry = side_by_side(warehouse.spark, load, partial(_ledger_entry, week, batch, stored_before, record))
+        count = partial(_ledger_figures, batch, store, version, _size_at(store, version, finished))
+        _, figures = side_by_side(warehouse.spark, load, count)
         if on_written:
             on_written(week)
-        finished.upsert(entry)
+        values = [F.lit(week), *(F.lit(figure).cast("long") for figure in figures)]
+        entry = warehouse.spark.range(1, numPartitions=1).select(*values).toDF("week_start", *LEDGER_FIGURES)
+        finished.upsert(entry, label=f"store{store.version()}-rows{figures[-1]}")
 
 
 def _fetched_in(fetches: DataFrame, week: date) -> DataFrame:
@@ -71,15 +74,18 @@ def _version_before(store: Store, label: str) -> int:
     return written[0] - 1 if written else store.version()
 
 
-def _ledger_entry(week: date, batch: DataFrame, stored_before: DataFrame, record: RecordType) -> DataFrame:
-    """The week's row of the ledger. A rejected fetch is told by its lack of an id."""
-    fetches = batch.select("fetch_id", F.when(is_acceptable(record), F.col("id")).alias("id"))
-    accepted_ids = fetches.where("id IS NOT NULL").selectExpr("id", "true AS is_accepted").distinct()
+def _size_at(store: Store, version: int, finished: Table) -> int:
+    """The store's rows at `version`. The ledger's label knows them, unless another load has come in between."""
+    noted_version, _, noted_rows = (finished.label() or "").partition("-rows")
+    return int(noted_rows) if noted_version == f"store{version}" else store.read(as_of=version).count()
+
+
+def _ledger_figures(batch: DataFrame, store: Store, version: int, n_stored: int) -> list[int]:
+    """The `LEDGER_FIGURES` of loading the batch into that `version`. A rejected fetch is told by its lack of an id."""
+    fetches = batch.select("fetch_id", F.when(is_acceptable(store.record), F.col("id")).alias("id"))
     of_batch = fetches.selectExpr(
         "count(DISTINCT fetch_id)", "count(DISTINCT IF(id IS NULL, fetch_id, NULL))", "count(DISTINCT id)"
     )
-    of_store = stored_before.join(accepted_ids, "id", "left").selectExpr("count(*)", "count(is_accepted)")
-    (fetched, rejected, accepted), (stored, replaced) = side_by_side(batch.sparkSession, of_batch.first, of_store.first)
-    figures = [fetched, rejected, accepted - replaced, replaced, stored + accepted - replaced]
-    values = [F.lit(week), *(F.lit(figure).cast("long") for figure in figures)]
-    return batch.sparkSession.range(1, numPartitions=1).select(*values).toDF("week_start", *LEDGER_FIGURES)
+    known = store.table.read(version, matching=fetches.select("id").distinct())
+    (fetched, rejected, accepted), replaced = side_by_side(batch.sparkSession, of_batch.first, known.count)
+    return [fetched, rejected, accepted - replaced, replaced, n_stored + accepted - replaced]

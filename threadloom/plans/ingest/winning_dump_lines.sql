@@ -1,5 +1,5 @@
 -- The latest storable dump line of each record, with its fields as a map of texts.
-SELECT record_type, community, cells
+SELECT line_id, record_type, community, cells
 FROM (
     SELECT line_id, record_type, community, map(list(field_name), list(cell)) AS cells
     FROM {{ dump_cells }}

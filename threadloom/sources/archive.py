@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.json_values import is_blank, json_type, typed_value, with_json_fields
+from threadloom.functions.json_values import is_blank, json_type, number_text, typed_value, with_json_fields
 from threadloom.sources.records import RecordType
 
 ARCHIVE_SCHEMA = "line_id bigint, record_type string, community string, payload string"
@@ -45,7 +45,7 @@ def screen_lines(lines: DataFrame, record: RecordType) -> DataFrame:
         .selectExpr(
             *carried,
             "is_object",
-            *(f"{typed_value(f'json_{n}', f'kind_{n}', stored)} AS {n}" for n, stored in record.fields),
+            *(f"{typed_value(f'json_{n}', f'kind_{n}', to, number_text('payload', n))} {n}" for n, to in record.fields),
             *(f"{is_blank(f'json_{n}', f'kind_{n}')} AS blank_{n}" for n in names),
         )
     )

@@ -53,13 +53,13 @@ def is_acceptable(record: RecordType) -> Column:
     return F.expr(" AND ".join(f"NOT ({rule.is_broken})" for rule in store_rules(record)))
 
 
-def accepted_fetches(fetches: DataFrame, record: RecordType) -> DataFrame:
-    """The fetches that the store takes, in its columns and types, with their `fetch_id`."""
+def accepted_fetches(fetches: DataFrame, record: RecordType, *also: str) -> DataFrame:
+    """The fetches that the store takes, in its columns and types, with their `fetch_id` and any columns in `also`."""
     cleaned = [
         "author.name AS author" if f.name == "author" else f"try_cast({f.name} AS {f.dataType.simpleString()}) {f.name}"
         for f in record.schema
     ]
-    return fetches.where(is_acceptable(record)).selectExpr(*cleaned, "fetch_id")
+    return fetches.where(is_acceptable(record)).selectExpr(*cleaned, "fetch_id", *also)
 
 
 def rejected_fetches(fetches: DataFrame, record: RecordType) -> DataFrame:

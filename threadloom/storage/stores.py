@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadloom.operators.quality import DataTestFailure, key_violations
@@ -10,8 +11,9 @@ from threadloom.operators.ranking import latest_per_key
 from threadloom.sources.records import RecordType, require_columns
 from threadloom.storage.tables import Table, empty_table
 
-# A stored row remembers the fetch or dump line that it came from. Both are null for initial rows.
-ORIGINS = ("fetch_id", "line_id")
+# A stored row remembers the latest fetch and the latest dump line that it ever received. Its `origin`
+# says which of the two gave its values, or `store` if it is as the store was created.
+ORIGINS = {"fetch_id": "fetch", "line_id": "dump"}
 
 
 class Store:
@@ -19,7 +21,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str, record: RecordType):
         self.record = record
-        origins = [T.StructField(name, T.LongType()) for name in ORIGINS]
+        origins = [*(T.StructField(name, T.LongType()) for name in ORIGINS), T.StructField("origin", T.StringType())]
         self.table = Table(spark, path, key=["id"], schema=T.StructType([*record.schema, *origins]))
 
     def create(self, initial: DataFrame | None = None) -> None:
@@ -46,13 +48,16 @@ class Store:
     def upsert(self, accepted: DataFrame, origin: str, label: str | None = None) -> bool:
         """Put each id's latest record in place of its stored row, or add it. Returns whether any was.
 
-        `origin` is the column that orders the records. One that is no later than the stored row's is
-        left out, so that late and repeated deliveries change nothing. Only the store's ids and
-        origins are read, and only the batch is written.
+        `origin` is the column that orders the records. One that is no later than any that its row has
+        received is left out, so that late and repeated deliveries change nothing. Only the ids and
+        origins near the batch's ids are read, and only the batch is written.
         """
         self.create()
         latest = latest_per_key(self._stored_form(accepted, origin), ["id"], origin)
-        return self.table.upsert(latest, unless=f"new.{origin} <= old.{origin}", label=label)
+        ids = accepted.select("id").distinct()
+        stored = self.table.read_near(ids).selectExpr("id", *(f"{n} AS old_{n}" for n in ORIGINS))
+        later = latest.join(stored, "id", "left").where(f"({origin} <= old_{origin}) IS NOT TRUE")
+        return self.table.upsert(later.withColumns({n: F.coalesce(n, f"old_{n}") for n in ORIGINS}), label=label)
 
     def _stored_form(self, rows: DataFrame, origin: str | None) -> DataFrame:
         """The rows in the store's types. A null or a value that doesn't fit fails the whole write."""
@@ -67,4 +72,4 @@ class Store:
             return f"IF({name} IS NULL, NULL, coalesce({typed}, {refusal})) AS {name}"
 
         origins = [f"cast({name if name == origin else 'NULL'} AS bigint) AS {name}" for name in ORIGINS]
-        return rows.selectExpr(*map(enforced, self.record.schema), *origins)
+        return rows.selectExpr(*map(enforced, self.record.schema), *origins, f"'{ORIGINS.get(origin, 'store')}' origin")

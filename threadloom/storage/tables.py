@@ -5,21 +5,22 @@
     submissions/v000003-changes
 
 Parquet can't merge rows, so readers lay the changes over the latest full version. An upsert thus
-writes its batch rather than the table.
+writes its batch rather than the table. Keyed tables are sorted, so a batch reads little of them too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.operators.joins import lookup_join, within_range_of
-from threadloom.operators.ranking import latest_per_key
-from threadloom.operators.sizes import fits_broadcast
+from threadloom.operators.joins import lookup_join
+from threadloom.operators.ranking import top_per_group
+from threadloom.operators.sizes import estimated_bytes, fits_broadcast
 from threadloom.storage.files import Folder, NewFolder
+from threadloom.storage.layout import SMALL_PAGES, near_keys
 from threadloom.storage.versions import Version, VersionedFolder
 
 FULL, CHANGES, MERGED = "full", "changes", "merged"
@@ -32,6 +33,9 @@ CHANGE_COLUMNS = (T.StructField("_deleted", T.BooleanType()), T.StructField("_ve
 MAX_CHANGE_FOLDERS = 16
 REWRITE_SHARE = 0.25
 
+# Reading a table of this size whole is quicker than working out which pages to skip.
+MIN_PRUNED_BYTES = 2**18
+
 
 class Table(VersionedFolder):
     """A table under `path`. Upserts need its `key`; a `schema` lets it be read before any write."""
@@ -46,24 +50,33 @@ class Table(VersionedFolder):
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that version `as_of` left.
 
-        `matching` holds some or all of the key columns. Only rows with those values are returned,
-        and the others are dropped at the scan, before anything is shuffled.
+        `matching` holds the first or all of the key columns. Only rows with those values are
+        returned, and the pages that hold none are not read.
         """
         full, changes = self._in_force(as_of)
         if not changes:
             if full:
-                return self._narrowed(self._scan([full]), matching)
+                return self._narrowing([full], matching)(self._scan([full]))
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.folder.path}")
             return empty_table(self.spark, self.schema)
         self.key = self.key or Folder(self.spark, changes[-1].path).read_text(KEY_FILE).split()
-        changed = self._narrowed(self._scan(changes), matching)
-        newest = changed if len(changes) == 1 else latest_per_key(changed, self.key, "_version")
-        rows = newest.where("NOT _deleted").drop("_version", "_deleted")
+        narrowed = self._narrowing([full, *changes] if full else changes, matching)
+        changed = narrowed(self._scan(changes))
+        rows = _present(changed if len(changes) == 1 else self._newest(changed))
         if not full:
             return rows
-        untouched = self._narrowed(self._scan([full]), matching).join(changed.select(self.key), self.key, "left_anti")
-        return rows.unionByName(untouched)
+        older, changed_keys = narrowed(self._scan([full])), changed.select(self.key)
+        if matching is None and not fits_broadcast(changed_keys):
+            # The join takes a shuffle, so the rows that lie far from every change go round it.
+            is_near = near_keys(changed_keys)
+            rows, older = rows.unionByName(older.where(~is_near)), older.where(is_near)
+        return rows.unionByName(older.join(changed_keys, self.key, "left_anti"))
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of these keys, for a join with them. A small table is returned whole."""
+        full, changes = self._in_force()
+        return self.read(matching=None if fits_broadcast(self._scan([full, *changes] if full else changes)) else keys)
 
     def label(self) -> str | None:
         """The label that the latest write was given; None if there is none."""
@@ -76,9 +89,9 @@ class Table(VersionedFolder):
         return full and Folder(self.spark, full.path).read_text(DESCRIPTION_FILE)
 
     def replace(self, rows: DataFrame, label: str | None = None, description: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return a scan of what was written."""
+        """Make `rows` the whole table, in key order if it has a key, and return a scan of what was written."""
         _, folder = self._begin(FULL, label)
-        rows.write.parquet(folder.path)
+        self._write(rows.repartitionByRange(*self.key) if self.key else rows, folder)
         if description:
             folder.write_text(DESCRIPTION_FILE, description)
         self._commit(folder)
@@ -91,7 +104,7 @@ class Table(VersionedFolder):
         """Add `rows` or put them in place of those with their key, and drop the keys in `deleted`.
 
         A key may occur once among both, and holds no nulls. `unless` is an SQL condition that says
-        when an `old` row, current or since replaced, outranks the `new` one, which is then left out.
+        when the `old` row outranks the `new` one, which is then left out.
         Returns False, and leaves the table alone, if nothing is left to write.
         """
         if not self.key:
@@ -104,7 +117,7 @@ class Table(VersionedFolder):
         if deleted is not None:
             removals = deleted.selectExpr(*self.key, "true AS _deleted", f"{number}L AS _version")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes.write.parquet(folder.path)
+        self._write(changes, folder)
         if self.spark.read.schema("_deleted boolean").parquet(folder.path).isEmpty():
             folder.remove()
             return False
@@ -112,8 +125,13 @@ class Table(VersionedFolder):
         self._compact_if_due()
         return True
 
-    def changes_since(self, since: int) -> DataFrame | None:
-        """The rows upserted after version `since`, and those that they replaced or that were dropped.
+    def consolidate(self) -> None:
+        """Write the current rows as a new full version: in key order, and without the rows that were replaced."""
+        if self._in_force()[1]:
+            self.replace(self.read(), COMPACTED, self.description())
+
+    def changes_since(self, since: int) -> tuple[DataFrame, DataFrame] | None:
+        """For the keys upserted or dropped after version `since`: the rows that they had then, and have now.
 
         None if that can't be told, because the table was replaced or that version has been removed.
         """
@@ -124,10 +142,9 @@ class Table(VersionedFolder):
             return None
         changes = [version for version in later if version.kind != FULL]
         if not changes:
-            return self.read().limit(0)
+            return (self.read().limit(0),) * 2
         changed = self._scan(changes).where(f"_version > {since}")
-        upserted = changed.where("NOT _deleted").drop("_version", "_deleted")
-        return upserted.unionByName(self.read(since, matching=changed.select(self.key)))
+        return self.read(since, matching=changed.select(self.key)), _present(self._newest(changed))
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need. Removing them is left to a retention policy."""
@@ -156,22 +173,31 @@ class Table(VersionedFolder):
             reader = reader.schema(T.StructType([*self.schema, *extras]))
         return reader.parquet(*(version.path for version in versions))
 
+    def _write(self, rows: DataFrame, folder: NewFolder) -> None:
+        writer = rows.sortWithinPartitions(*self.key).write.options(**SMALL_PAGES) if self.key else rows.write
+        writer.parquet(folder.path)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, self.key, [F.desc("_version")], 1).drop("rank_no")
+
     def _not_outranked(self, rows: DataFrame, outranks: str) -> DataFrame:
-        """Reads just the keys and the compared columns, and of a large table keeps just the keys in `rows`."""
-        full, changes = self._in_force()
-        old = self._scan([full, *changes] if full else changes)
-        if not fits_broadcast(old):
-            old = self._narrowed(old, rows.select(self.key))
+        """Reads just the keys and the compared columns."""
+        old = self.read_near(rows.select(self.key))
         same_key = " AND ".join(f"old.{name} = new.{name}" for name in self.key)
         return rows.alias("new").join(old.alias("old"), F.expr(f"{same_key} AND ({outranks})"), "left_anti")
 
-    def _narrowed(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    def _narrowing(self, versions: Sequence[Version], matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """What keeps the `matching` rows in scans of these versions."""
         if matching is None:
-            return rows
-        nearby = within_range_of(rows, matching)
-        if set(matching.columns) == set(self.key):
-            return nearby.join(matching, self.key, "left_semi").selectExpr(*rows.columns)
-        return lookup_join(nearby, matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+            return lambda rows: rows
+        is_near = near_keys(matching) if estimated_bytes(self._scan(versions)) > MIN_PRUNED_BYTES else F.lit(True)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if set(matching.columns) == set(self.key):
+                return rows.where(is_near).join(matching, self.key, "left_semi").selectExpr(*rows.columns)
+            return lookup_join(rows.where(is_near), matching, matching.columns, "left_semi").selectExpr(*rows.columns)
+
+        return narrowed
 
     def _compact_if_due(self) -> None:
         full, changes = self._in_force()
@@ -179,10 +205,10 @@ class Table(VersionedFolder):
             return
         changed_bytes = sum(Folder(self.spark, version.path).size() for version in changes)
         if not full or changed_bytes >= REWRITE_SHARE * Folder(self.spark, full.path).size():
-            self.replace(self.read(), COMPACTED, self.description())
+            self.consolidate()
             return
         _, folder = self._begin(MERGED)
-        latest_per_key(self._scan(changes), self.key, "_version").write.parquet(folder.path)
+        self._write(self._newest(self._scan(changes)).repartitionByRange(*self.key), folder)
         self._commit_changes(folder)
 
     def _commit_changes(self, folder: NewFolder) -> None:
@@ -191,6 +217,10 @@ class Table(VersionedFolder):
         self._commit(folder)
 
 
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _deleted").drop("_version", "_deleted")
+
+
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, with these columns."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,6 +7,7 @@ started with. There is one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -70,6 +71,22 @@ class VersionedFolder:
         return version.path in self._committed
 
 
+class SavedNote(VersionedFolder):
+    """A small JSON document. Saving other content adds a version."""
+
+    def save(self, content: dict) -> None:
+        """Make this the current content."""
+        if content != self.load():
+            _, folder = self._begin("note")
+            folder.write_text("note.json", json.dumps(content, indent=2))
+            self._commit(folder)
+
+    def load(self) -> dict | None:
+        """The current content; None if nothing has been saved."""
+        latest = self.latest()
+        return latest and json.loads(Folder(self.spark, latest.path).read_text("note.json"))
+
+
 class SavedModel(VersionedFolder):
     """A trained Spark ML pipeline. Training again adds a version; predictions use the latest."""
 

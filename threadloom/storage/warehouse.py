@@ -11,7 +11,7 @@ from threadloom.sources.records import RecordType
 from threadloom.storage.scratch import fresh_path
 from threadloom.storage.stores import Store
 from threadloom.storage.tables import Table
-from threadloom.storage.versions import SavedModel
+from threadloom.storage.versions import SavedModel, SavedNote
 
 
 class Warehouse:
@@ -20,8 +20,9 @@ class Warehouse:
     stores/      the keyed post and comment stores
     rejected/    records that the stores refused, with the reason
     published/   the copies of the stores that the models are built from
-    models/      model tables and test results
-    trained/     trained Spark ML pipelines
+    models/      model tables, view definitions and test results
+    communities/ the model tables of each community on its own
+    trained/     trained models
     streams/     the tables that streaming jobs keep current
     checkpoints/ how far each streaming job has got
     """
@@ -65,6 +66,10 @@ class Warehouse:
         """A table that is replaced whole by each build."""
         return self.table(f"models/{name}")
 
+    def note(self, name: str) -> SavedNote:
+        """A small document that is kept with the models."""
+        return SavedNote(self.spark, self.path(f"models/{name}"))
+
     def trained(self, name: str) -> SavedModel:
         """The saved versions of a trained model."""
         return SavedModel(self.spark, self.path(f"trained/{name}"))

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.joins import lookup_join, within_range_of
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import earliest_per_key
 from threadloom.operators.sizes import measured
 from threadloom.storage.scratch import materialize
 from threadloom.storage.warehouse import Warehouse
-from threadloom.streaming.runner import StreamJob
+from threadloom.streaming.runner import BEFORE_ALL_FETCHES, StreamJob
 
 POST_COLUMNS = ("name AS submission_id", "title", "link_flair_text", "timestamp_seconds(created_utc) AS post_created")
-POST_FIELDS = "title string, link_flair_text string, post_created timestamp, post_fetch_id bigint"
-POSTS_SCHEMA = f"submission_id string, {POST_FIELDS}"
-JOINED_SCHEMA = f"comment_id string, submission_id string, post_source string, {POST_FIELDS}"
-POST, PAIR = ["submission_id"], ["comment_id", "submission_id"]
+POSTS_SCHEMA = "submission_id string, title string, link_flair_text string, post_created timestamp, post_fetch_id long"
+JOINED_SCHEMA = f"comment_id string, post_source string, {POSTS_SCHEMA}"
+POST, PAIR = ["submission_id"], ["submission_id", "comment_id"]
 
 
 def comments_with_posts(
@@ -26,6 +25,7 @@ def comments_with_posts(
 
     Spark's stream-stream outer join gives up on a partner at the watermark and can't correct a row.
     Here a comment is written at once, and again when its post or an earlier fetch of it turns up.
+    Both tables are sorted by thread, and the stored posts are read only at the job's first start.
     """
     arrivals = (
         comment_fetches.where("name IS NOT NULL AND link_id IS NOT NULL")
@@ -35,28 +35,26 @@ def comments_with_posts(
             allowMissingColumns=True,
         )
     )
-    stored = stored_posts.selectExpr(*POST_COLUMNS, "'store' AS post_source")
-    streamed = warehouse.table("streams/first_post_fetches", POST, POSTS_SCHEMA)
+    posts = warehouse.table("streams/first_known_posts", POST, POSTS_SCHEMA)
     joined = warehouse.table("streams/comments_with_posts", PAIR, JOINED_SCHEMA)
+    if not posts.exists():
+        posts.replace(stored_posts.selectExpr(*POST_COLUMNS).withColumn("post_fetch_id", F.lit(BEFORE_ALL_FETCHES)))
+    is_stored = F.col("post_fetch_id") == BEFORE_ALL_FETCHES
+    source = F.when(is_stored, "store").when(~is_stored, "stream").otherwise("missing")
 
     def write_batch(batch: DataFrame) -> None:
         arrived = materialize(batch, warehouse.spark)
-        threads = arrived.select(POST).distinct()
-        from_store = measured(within_range_of(stored, threads).join(threads, POST, "left_semi"))
-        fetched = earliest_per_key(arrived.where("comment_id IS NULL").drop("comment_id"), POST, "post_fetch_id")
-        new_posts = measured(fetched.join(from_store, POST, "left_anti"))
-        streamed.upsert(new_posts, unless="old.post_fetch_id <= new.post_fetch_id")
-
-        offers = new_posts.selectExpr(*POST, "post_fetch_id AS offered")
-        with_offer = lookup_join(joined.read(matching=offers.select(POST)), offers, POST)
-        waiting = with_offer.where("post_source = 'missing' OR offered < post_fetch_id")
-        pairs = arrived.where("comment_id IS NOT NULL").select(PAIR).unionByName(waiting.select(PAIR)).distinct()
-        from_stream = streamed.read(matching=threads).join(from_store, POST, "left_anti")
-        posts = from_store.unionByName(from_stream.withColumn("post_source", F.lit("stream")), allowMissingColumns=True)
-        completed = lookup_join(measured(pairs), measured(posts), POST, "left")
-        joined.upsert(completed.fillna("missing", subset=["post_source"]))
+        fetched = arrived.where("comment_id IS NULL").drop("comment_id")
+        new_posts = measured(earliest_per_key(fetched, POST, "post_fetch_id"))
+        posts.upsert(new_posts, unless="old.post_fetch_id <= new.post_fetch_id")
+
+        known = materialize(posts.read(matching=arrived.select(POST).distinct()))
+        improved = known.join(new_posts, [*POST, "post_fetch_id"], "left_semi").select(POST)
+        waiting = joined.read(matching=improved).select(PAIR)
+        pairs = arrived.where("comment_id IS NOT NULL").select(PAIR).union(waiting).distinct()
+        joined.upsert(lookup_join(measured(pairs), known, POST, "left").withColumn("post_source", source))
 
     def result() -> DataFrame:
-        return joined.read().drop("post_fetch_id")
+        return joined.read().select("comment_id", *POST, "post_source", "title", "link_flair_text", "post_created")
 
     return StreamJob(warehouse, "comments_with_posts", arrivals, write_batch, result)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import DELETED, GONE_MARKERS, REMOVED, has_marker
-from threadloom.operators.joins import lookup_join, within_range_of
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import earliest_per_key
 from threadloom.operators.sizes import measured
 from threadloom.session import side_by_side
 from threadloom.storage.scratch import materialize
 from threadloom.storage.warehouse import Warehouse
-from threadloom.streaming.runner import StreamJob
+from threadloom.streaming.runner import BEFORE_ALL_FETCHES, StreamJob
 
 REMOVALS_SCHEMA = "id string, fetch_id bigint, submission_id string, noticed_at timestamp, marker string"
 
@@ -22,7 +22,8 @@ def comment_removals(warehouse: Warehouse, comment_fetches: DataFrame, stored_co
 
     A comment was readable if it is so in `stored_comments` or in an earlier fetch, which may well be
     delivered after the gone one. So two tables are kept beside the result, each id's first readable
-    fetch and the gone fetches, and a batch looks again at the ids that it brings. Texts aren't kept.
+    fetch and the gone fetches, and a batch looks again at the ids that it brings. Texts aren't kept,
+    and the stored ones are read only at the job's first start.
     """
     marker = F.when(has_marker("body", [DELETED]), "deleted").when(has_marker("body", [REMOVED]), "removed")
     sightings = comment_fetches.where("id IS NOT NULL AND body IS NOT NULL").select(
@@ -35,7 +36,9 @@ def comment_removals(warehouse: Warehouse, comment_fetches: DataFrame, stored_co
     readable = warehouse.table("streams/first_readable", ["id"], "id string, first_readable bigint")
     gone = warehouse.table("streams/gone_fetches", ["id", "fetch_id"], REMOVALS_SCHEMA)
     removals = warehouse.table("streams/comment_removals", ["id"], REMOVALS_SCHEMA)
-    stored_readable = stored_comments.where(~has_marker("body", GONE_MARKERS)).selectExpr("id", "true AS is_stored")
+    if not readable.exists():
+        stored = stored_comments.where(~has_marker("body", GONE_MARKERS))
+        readable.replace(stored.select("id", F.lit(BEFORE_ALL_FETCHES).alias("first_readable")))
 
     def write_batch(batch: DataFrame) -> None:
         seen = materialize(batch, warehouse.spark)
@@ -46,14 +49,8 @@ def comment_removals(warehouse: Warehouse, comment_fetches: DataFrame, stored_co
             lambda: gone.upsert(seen.where("marker IS NOT NULL").dropDuplicates(gone.key), unless="true"),
         )
         suspects = measured(gone.read(matching=seen.select("id").distinct()))
-        ids = suspects.select("id").distinct()
-        known = (
-            readable.read(matching=ids)
-            .unionByName(within_range_of(stored_readable, ids).join(ids, "id", "left_semi"), allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.min("first_readable").alias("first_readable"), F.bool_or("is_stored").alias("is_stored"))
-        )
-        found = lookup_join(suspects, measured(known), "id").where("is_stored OR first_readable < fetch_id")
+        known = measured(readable.read(matching=suspects.select("id").distinct()))
+        found = lookup_join(suspects, known, "id").where("first_readable < fetch_id")
         removals.upsert(earliest_per_key(found.select(suspects.columns), ["id"], "fetch_id"))
 
     return StreamJob(warehouse, "comment_removals", sightings, write_batch, removals.read)

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from threadloom.storage.scratch import scratch_scope
 from threadloom.storage.warehouse import Warehouse
 
+# The fetch id under which a stream's tables hold what was stored before the stream began.
+BEFORE_ALL_FETCHES = -(2**63)
+
 
 @dataclass(frozen=True)
 class StreamJob:
