@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, comment, duck, stored_comments
 from threadloom.cli import main
 from threadloom.plain_sql import plain_sql
-from threadloom.plans.models.build import VOCABULARY
+from threadloom.plans.models.descriptions import SCORES, TFIDF, VOCABULARY
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 
 
@@ -34,6 +34,16 @@ def test_the_lists_of_built_models_equal_the_queries(warehouse, odd_dir, capsys)
     assert shown("top") == expected("id", "top_submissions")
     assert shown("top", "--topic", "Spark") == expected("submission_id", "topic_top_submissions", "topic = 'spark'")
     assert shown("words") == expected("word", "top_words")
+    assert main(["build-communities", "--community", "main", "--data", odd_dir, "--warehouse", warehouse.root]) == 0
+    within = expected("submission_id", "community_topic_search", "community = 'main' AND topic = 'spark'")
+    assert shown("top", "--topic", "spark", "--community", "main") == within != []
+
+
+def test_single_models_can_be_run_and_queried_by_name(spark, warehouse, odd_dir, tmp_path):
+    places = ["--data", odd_dir, "--warehouse", warehouse.root]
+    assert main(["load", *places]) == main(["run", SCORES, TFIDF, VOCABULARY, *places]) == 0
+    main(["sql", "SELECT * FROM dim_words", "--warehouse", warehouse.root, "--out", str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), plain_sql("dim_words"), odd_dir)
 
 
 def test_an_id_list_file_chooses_the_threads(warehouse, odd_dir, tmp_path):
@@ -44,10 +54,11 @@ def test_an_id_list_file_chooses_the_threads(warehouse, odd_dir, tmp_path):
     assert [row.id for row in loaded.collect()] == ["0012"]
 
 
-def test_a_failed_data_test_fails_the_build_command(spark, warehouse, tmp_path, capsys):
+def test_a_failed_data_test_fails_the_build_and_the_update(spark, warehouse, tmp_path, capsys):
     warehouse.store(COMMENTS).create(stored_comments(spark, comment("c", "unknown")))
     places = ["--data", str(tmp_path), "--warehouse", warehouse.root]
-    assert (main(["load", *places]), main(["build", *places])) == (0, 1)
+    assert [main([command, *places]) for command in ("load", "build", "update")] == [0, 1, 1]
+    assert not warehouse.model(TFIDF).exists()
     assert "comments_submission_exists" in capsys.readouterr().err
 
 

@@ -6,10 +6,12 @@ import pytest
 
 from tests.support import assert_same_rows, comment, fetch, fetch_log, post, stored_comments, stored_posts, tuples
 from threadloom.plans.ingest.loader import load_fetches
-from threadloom.plans.models import descriptions, incremental
-from threadloom.plans.models.build import SCORES, TFIDF, VOCABULARY, build
-from threadloom.plans.models.dictionary import data_dictionary
-from threadloom.plans.models.threads import thread_word_counts
+from threadloom.plans.models import descriptions, incremental, views
+from threadloom.plans.models.base import base_comments, base_posts
+from threadloom.plans.models.build import build, build_from, run_model
+from threadloom.plans.models.communities import CommunityModels
+from threadloom.plans.models.descriptions import COMMENTS_VIEW, POSTS_VIEW, SCORES, TFIDF, VOCABULARY
+from threadloom.plans.models.dictionary import data_dictionary, model_summaries
 from threadloom.sources.records import COMMENTS, SUBMISSIONS, MissingColumns
 from threadloom.storage.warehouse import Warehouse
 
@@ -23,18 +25,73 @@ def test_a_missing_source_column_stops_the_build(spark, warehouse):
         build(warehouse, stored_posts(spark, *POSTS).drop("score"), stored_comments(spark, *REPLIES))
 
 
-def test_a_build_offers_views_and_stores_descriptions(spark, warehouse):
-    outcome = build(warehouse, stored_posts(spark, *POSTS), stored_comments(spark, *REPLIES))
-    assert (spark.table("base_submissions").count(), spark.table("base_comments").count()) == (5, 6)
-    reopened = Warehouse(spark, warehouse.root)
-    assert reopened.model(VOCABULARY).description() == descriptions.TABLES[VOCABULARY]
-    entries = {row[:2]: row[2:] for row in tuples(data_dictionary(reopened, outcome.tables))}
-    assert len(entries) == 27 + 6 + 3
+@pytest.fixture
+def stocked(spark, warehouse) -> Warehouse:
+    warehouse.store(SUBMISSIONS).create(stored_posts(spark, *POSTS))
+    warehouse.store(COMMENTS).create(stored_comments(spark, *REPLIES))
+    return warehouse
+
+
+def load(warehouse: Warehouse, record, first_id: int, *rows: dict) -> None:
+    fetches = (fetch(fetch_id, row) for fetch_id, row in enumerate(rows, first_id))
+    load_fetches(warehouse, record, fetch_log(warehouse.spark, record, *fetches))
+
+
+def test_a_later_session_finds_all_models_and_descriptions_by_name(spark, stocked):
+    build_from(stocked, views.STORES)
+    later = spark.newSession()
+    names = views.offer_models(Warehouse(later, stocked.root))
+    sizes = {POSTS_VIEW: 5, COMMENTS_VIEW: 6, SCORES: 5, TFIDF: 16, VOCABULARY: 8}
+    for session in (spark, later):
+        summaries = tuples(model_summaries(session, names), "model_name", "n_rows", "description")
+        assert summaries == sorted((name, size, descriptions.TABLES[name]) for name, size in sizes.items())
+    assert dict(tuples(later.table("model_descriptions"))) == names
+    entries = {row[:2]: row[2:] for row in tuples(data_dictionary({name: later.table(name) for name in names}))}
+    assert len(entries) == 20 + 14 + 27 + 6 + 3
     for (name, column), entry in entries.items():
-        assert entry[:2] == (dict(outcome.tables[name].dtypes)[column], descriptions.COLUMNS[column])
+        assert entry[:2] == (dict(later.table(name).dtypes)[column], descriptions.columns_of(name)[column])
     assert entries[SCORES, "url"][2:] == (5, 5) and entries[VOCABULARY, "word"][2:] == (8, 0)
 
 
+def test_names_follow_an_update_and_blocked_tables_keep_their_last_version(spark, stocked):
+    incremental.update_models(stocked)
+    load(stocked, SUBMISSIONS, 0, post("new", selftext="fresh " * 31))
+    load(stocked, COMMENTS, 0, comment("n", "new"), comment("stray", "unknown"))
+    assert incremental.update_models(stocked).failed_tests == ["comments_submission_exists"]
+    assert [spark.table(name).count() for name in (COMMENTS_VIEW, SCORES, TFIDF, VOCABULARY)] == [8, 6, 16, 8]
+    load(stocked, SUBMISSIONS, 1, post("unknown"))
+    assert not incremental.update_models(stocked).failed_tests
+    assert [spark.table(name).count() for name in (COMMENTS_VIEW, SCORES, TFIDF, VOCABULARY)] == [8, 7, 17, 9]
+
+
+def test_running_a_model_replaces_only_its_table_and_needs_its_inputs(stocked):
+    with pytest.raises(ValueError, match="no model table"):
+        run_model(stocked, "words")
+    run_model(stocked, SCORES)
+    with pytest.raises(FileNotFoundError, match=TFIDF):
+        run_model(stocked, VOCABULARY)
+    for name in (TFIDF, VOCABULARY, SCORES):
+        run_model(stocked, name)
+    assert [len(stocked.model(name).versions()) for name in (SCORES, TFIDF, VOCABULARY)] == [2, 1, 1]
+
+
+def test_a_community_has_the_models_of_its_own_posts_whatever_happens_to_others(spark, warehouse):
+    alone = build(warehouse, stored_posts(spark, *POSTS), stored_comments(spark, *REPLIES)).tables
+    models = CommunityModels(warehouse)
+
+    def rebuild(other_text: str, community: str | None) -> list[tuple]:
+        other = post("other", selftext=other_text * 31, ups=900, community="")
+        replies = [{**reply, "community": ""} for reply in REPLIES] + [comment("other", "other")]
+        posts = base_posts(stored_posts(spark, other, *(POSTS[1:] if community == "" else POSTS)), "community")
+        models.build(posts, base_comments(stored_comments(spark, *replies)), community=community)
+        for name, rows in alone.items():
+            assert_same_rows(tuples(models.read(name, "main"), *rows.columns), tuples(rows))
+        return tuples(models.read(VOCABULARY).where("community != 'main'"), "community", "word")
+
+    assert rebuild("lake ", None) == rebuild("river ", "main") == [("", "lake")]
+    assert rebuild("river ", "") == [("", "river")]
+
+
 def test_failed_tests_block_exactly_the_tables_that_rest_on_them(spark, warehouse):
     def rebuilt(posts: list, replies: list) -> tuple:
         failed = build(warehouse, stored_posts(spark, *posts), stored_comments(spark, *replies)).failed_tests
@@ -45,23 +102,15 @@ def test_failed_tests_block_exactly_the_tables_that_rest_on_them(spark, warehous
     assert rebuilt([*POSTS, post("x", name=None)], REPLIES) == (["submissions_id_not_null"], [2, 1, 1])
 
 
-def test_an_update_recounts_only_touched_threads_and_equals_a_full_build(spark, warehouse, monkeypatch):
-    warehouse.store(SUBMISSIONS).create(stored_posts(spark, *POSTS))
-    warehouse.store(COMMENTS).create(stored_comments(spark, *REPLIES))
-    incremental.update_tfidf(warehouse)
-    new_posts = [post("edited", selftext="other " * 31), post("new", selftext="fresh " * 31)]
-    new_replies = [comment("emptied", "emptied", "[deleted]"), comment("moved", "target", "here"), comment("n", "new")]
-    for record, rows in ((SUBMISSIONS, new_posts), (COMMENTS, new_replies)):
-        load_fetches(warehouse, record, fetch_log(spark, record, *(fetch(n, row) for n, row in enumerate(rows))))
-    recounted = []
-
-    def noting_threads(posts, comments, stop_words):
-        recounted.append({name for (name,) in tuples(posts, "id") + tuples(comments, "submission_id")})
-        return thread_word_counts(posts, comments, stop_words)
-
-    monkeypatch.setattr(incremental, "thread_word_counts", noting_threads)
-    updated = tuples(incremental.update_tfidf(Warehouse(spark, warehouse.root)))
-    assert tuples(incremental.update_tfidf(warehouse)) == updated
-    assert recounted == [{"t3_edited", "t3_emptied", "t3_source", "t3_target", "t3_new"}]
+def test_an_update_after_several_loads_equals_a_full_build(spark, stocked):
+    incremental.update_tfidf(stocked)
+    load(stocked, SUBMISSIONS, 0, post("edited", selftext="interim " * 31), post("new", selftext="fresh " * 31))
+    load(stocked, COMMENTS, 0, comment("moved", "target", "here"), comment("n", "new", "[View Poll]"))
+    stocked.store(SUBMISSIONS).table.consolidate()
+    load(stocked, SUBMISSIONS, 5, post("edited", selftext="other " * 31))
+    assert "t3_new" not in {row[0] for row in tuples(incremental.update_tfidf(stocked))}
+    load(stocked, COMMENTS, 5, comment("emptied", "emptied", "[deleted]"), comment("n", "new"))
+    updated = tuples(incremental.update_tfidf(Warehouse(spark, stocked.root)))
+    assert tuples(incremental.update_tfidf(stocked)) == updated
     assert {row[0] for row in updated} == {"t3_kept", "t3_edited", "t3_source", "t3_target", "t3_new"}
-    assert_same_rows(updated, tuples(incremental.update_tfidf(warehouse, full=True)))
+    assert_same_rows(updated, tuples(run_model(stocked, TFIDF)))

@@ -7,20 +7,21 @@ import re
 import pytest
 
 from tests.support import plan_of
-from threadloom.operators.joins import within_range_of
+from threadloom.operators.tfidf import count_words_in_rows
 from threadloom.plans.activity import replies
 from threadloom.plans.dashboard import words
 from threadloom.plans.ingest import history
 from threadloom.plans.models import hotness, threads
 from threadloom.plans.models.forum import Forum
-from threadloom.sources.records import COMMENTS, SUBMISSIONS
+from threadloom.sources.records import SUBMISSIONS
 
 
 @pytest.fixture(scope="module")
 def forum(spark, sample_dir) -> Forum:
-    """The sample tables in a session where none of them fits a broadcast."""
+    """The sample tables in a session where none of them fits a broadcast or counts as small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
     return Forum(session, sample_dir)
 
 
@@ -51,9 +52,15 @@ def test_the_history_takes_one_shuffle(forum):
     assert shuffle_keys(history.versions(forum.fetches(SUBMISSIONS))) == ["id"]
 
 
-def test_the_range_of_a_batch_reaches_the_scan_of_the_store(forum):
-    batch = forum.spark.range(2).selectExpr("concat('k', id) AS id")
-    assert "GreaterThanOrEqual(id,k0), LessThanOrEqual(id,k1)" in plan_of(within_range_of(forum.raw(COMMENTS), batch))
+@pytest.mark.parametrize("table, columns", [("documents", ("doc_id", "text")), ("pages", ("page_id", "html"))])
+def test_one_row_documents_are_counted_where_they_lie(forum, table, columns):
+    plan = plan_of(count_words_in_rows(forum.table(table).select(*columns).toDF("id", "text"), "id"))
+    assert "Exchange" not in plan and "Window" not in plan and plan.count("regexp_extract_all") == 1
+
+
+def test_a_topic_filter_lies_below_the_count_of_words(forum):
+    plan = plan_of(forum.word_counts(words=forum.table("topic_filters").selectExpr("topic AS word")))
+    assert plan.index("partial_sum(") < plan.index("is_listed") < plan.index("Generate explode(")
 
 
 def test_top_lists_are_cut_before_the_shuffle(forum):

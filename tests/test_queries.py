@@ -41,7 +41,7 @@ def test_query_equals_its_definition(request, results, name, data):
 @pytest.mark.parametrize("data", ["empty"])
 def test_query_without_a_definition_copes_with_no_rows(results, name, data):
     rows = results[name, data].result()
-    if name == "model_catalog":
+    if name in ("model_catalog", "serve_named_models"):
         assert set(rows["n_rows"].to_pylist()) == {0}
     else:
         assert rows.num_rows == 0

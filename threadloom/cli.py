@@ -15,8 +15,11 @@ from threadloom.catalog import QUERIES, STREAM_JOBS
 from threadloom.plans.dashboard import widgets
 from threadloom.plans.ingest import loader, weekly
 from threadloom.plans.ingest.publish import publish_stores
-from threadloom.plans.models.build import build_from_published
-from threadloom.plans.models.incremental import update_tfidf
+from threadloom.plans.models import views
+from threadloom.plans.models.base import base_comments, base_posts
+from threadloom.plans.models.build import MEASURES, Build, build_from, run_model
+from threadloom.plans.models.communities import CommunityModels
+from threadloom.plans.models.incremental import update_models
 from threadloom.session import build_session
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.id_list import read_id_list
@@ -64,28 +67,47 @@ def load_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
         loader.load_dump_lines(warehouse, record, data.table("archive_lines"))
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite both stores in id order, without the rows that loads have replaced."""
+    for record in RECORD_TYPES:
+        Warehouse(spark, args.warehouse).store(record).table.consolidate()
+
+
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Test the published tables and rebuild the models. Exits with 1 if a test fails."""
-    outcome = build_from_published(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words)
-    _show(outcome.report())
-    for name in outcome.failed_tests:
-        print(f"test failed: {name}", file=sys.stderr)
-    return 1 if outcome.failed_tests else 0
+    stop_words = DataFolder(spark, args.data).stop_words
+    return _reported(build_from(Warehouse(spark, args.warehouse), views.PUBLISHED, stop_words))
+
+
+def build_communities(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the models of each community on its own, from the published tables."""
+    warehouse, stop_words = Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words
+    posts, comments = views.raw_tables(warehouse, views.PUBLISHED)
+    bases = base_posts(posts, "community"), base_comments(comments)
+    CommunityModels(warehouse).build(*bases, stop_words, args.community)
+
 
+def update(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Test the stores and bring all models up to date, tokenizing only what changed. Exits with 1 if a test fails."""
+    stop_words = DataFolder(spark, args.data).stop_words
+    return _reported(update_models(Warehouse(spark, args.warehouse), stop_words, args.full))
 
-def update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the TF-IDF table up to date with the stores, tokenizing only the threads that changed."""
-    update_tfidf(Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words, args.full)
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild only the named model tables, in the order given and without tests."""
+    warehouse, stop_words = Warehouse(spark, args.warehouse), DataFolder(spark, args.data).stop_words
+    for name in args.models:
+        run_model(warehouse, name, stop_words)
 
 
 def top(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the top posts of the built models: by upvotes, or the most interesting on a topic."""
-    _show(widgets.top_posts(Warehouse(spark, args.warehouse), args.rows, args.topic), args.rows)
+    _show(widgets.top_posts(Warehouse(spark, args.warehouse), args.rows, args.topic, args.community), args.rows)
 
 
 def words(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the hottest words of the built vocabulary."""
-    _show(widgets.top_words(Warehouse(spark, args.warehouse), args.rows), args.rows)
+    _show(widgets.top_words(Warehouse(spark, args.warehouse), args.rows, args.community), args.rows)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +121,12 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Warehouse(spark, args.warehouse).table(args.table).read(), args.out)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an SQL query on the built models, which it can name as tables, and show or write its result."""
+    views.offer_models(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.query), args.out)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a data folder, and show or write its result."""
     _deliver(QUERIES[args.query](spark, args.data), args.out)
@@ -109,6 +137,13 @@ def _seeded(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, D
     return loader.seed_stores(Warehouse(spark, args.warehouse), data), data
 
 
+def _reported(outcome: Build) -> int:
+    _show(outcome.report())
+    for name in outcome.failed_tests:
+        print(f"test failed: {name}", file=sys.stderr)
+    return 1 if outcome.failed_tests else 0
+
+
 def _deliver(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)
@@ -143,12 +178,16 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--end", type=date.fromisoformat, help="the UTC day after its last; today by default")
     add(backfill)
     add(load_dumps)
+    add(consolidate, data=False)
     add(build)
+    add(build_communities).add_argument("--community", help="rebuild only this one")
+    add(run).add_argument("models", nargs="+", choices=MEASURES, metavar="model", help=", ".join(MEASURES))
     add(update).add_argument("--full", action="store_true", help="count all threads, as after a new stop list")
     posts = add(top, data=False)
     posts.add_argument("--topic", help="a word of the vocabulary")
     for listing in (posts, add(words, data=False)):
         listing.add_argument("--rows", type=int, default=20, help="how many to show")
+        listing.add_argument("--community", help="use this community's own models")
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAM_JOBS, metavar="job", help=_listing(STREAM_JOBS))
     streaming.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
@@ -156,7 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("query", choices=QUERIES, metavar="query", help=_listing(QUERIES))
     showing = add(show, data=False)
     showing.add_argument("table", help="its folder within the warehouse, such as streams/hourly_activity")
-    for delivering in (reporting, showing):
+    querying = add(sql, data=False)
+    querying.add_argument("query", help='such as "SELECT * FROM dim_words"')
+    for delivering in (reporting, showing, querying):
         delivering.add_argument("--out", help="a new folder to write all rows to, as Parquet")
     return parser
 

@@ -20,6 +20,7 @@ from threadloom.functions.text import (
     without_stop_words,
 )
 from threadloom.operators.joins import lookup_join, with_statistics
+from threadloom.operators.sizes import spread
 from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize
 
@@ -34,13 +35,19 @@ def tfidf(
     output_id: str | None = None,
     stop_words: StopWords = DEFAULT_STOP_WORDS,
     short_document: int = SHORT_DOCUMENT,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """TF-IDF of any table with an id and a text column. Rows that share an id form one document.
 
     Returns the id, named `output_id` if that is given, with word, tf, docs_with_word, idf and tfidf.
+    Set `unique_ids` if no id repeats: words are then counted within each row, and no text is shuffled.
     """
     texts = table.select(id_column, text_column).toDF("document", "text")
-    counts = count_words(texts, "document", hot_keys(texts, ["document"]), stop_words, short_document=short_document)
+    if unique_ids:
+        counts = count_words_in_rows(texts, "document", stop_words, short_document)
+    else:
+        hot = hot_keys(texts, ["document"])
+        counts = count_words(texts, "document", hot, stop_words, short_document=short_document)
     return weigh(materialize(counts), "document").withColumnRenamed("document", output_id or id_column)
 
 
@@ -51,6 +58,7 @@ def count_words(
     stop_words: StopWords = DEFAULT_STOP_WORDS,
     required: Sequence[str] = (),
     short_document: int = SHORT_DOCUMENT,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The word counts of the documents in `texts`, which has the column `key` and a `text`.
 
@@ -63,7 +71,8 @@ def count_words(
     it, or if any of its texts is marked as deleted, removed or a poll.
 
     `hot` holds the keys of the documents with too many texts for one task. Rows with a null key or
-    text are ignored.
+    text are ignored. If a short list of `word` values is given as `only`, no others are counted; its
+    words get the same weights as in the whole vocabulary.
     """
     carried = [name for name in texts.columns if name not in (key, "text", *required)]
     traits = [*carried, *required, "is_marked"]
@@ -72,6 +81,9 @@ def count_words(
 
     def tallied(words: DataFrame) -> DataFrame:
         wanted = without_stop_words(words.where(f"word IS NULL OR words_in_doc > {short_document}"), stop_words)
+        if only is not None:
+            listed = only.selectExpr("word", "true AS is_listed").distinct()
+            wanted = wanted.join(listed, "word", "left").where("is_listed OR word IS NULL")
         return wanted.groupBy(key, *carried, "words_in_doc", "word").agg(F.expr("sum(occurrences) AS occurrences"))
 
     counts = by_group_size(
@@ -80,6 +92,31 @@ def count_words(
         ordinary=lambda part: tallied(_words_of_gathered_texts(part, key, traits, is_document)),
         large=lambda part: tallied(_words_of_scattered_texts(part, key, traits, is_document)),
     )
+    return with_tf(counts)
+
+
+def count_words_in_rows(
+    texts: DataFrame, key: str, stop_words: StopWords = DEFAULT_STOP_WORDS, short_document: int = SHORT_DOCUMENT
+) -> DataFrame:
+    """`count_words` for one text per document, without a shuffle: a word's count is its run in the sorted tokens."""
+    run_ends = "filter(sequence(1, size(words)), at -> NOT get(words, at - 1) <=> get(words, at))"
+    counts = (
+        spread(texts.where(F.col(key).isNotNull() & F.col("text").isNotNull() & ~has_marker("text", POST_MARKERS)))
+        .select(key, F.sort_array(tokens("text")).alias("words"))
+        .selectExpr("*", f"IF(size(words) > {max(short_document, 0)}, {run_ends}, array()) AS ends")
+        .selectExpr("*", "posexplode(array_append(ends, NULL)) AS (run, end)")
+        .selectExpr(
+            key,
+            "bigint(size(words)) AS words_in_doc",
+            "get(words, end - 1) AS word",
+            "bigint(end - coalesce(get(ends, run - 1), 0)) AS occurrences",
+        )
+    )
+    return with_tf(without_stop_words(counts, stop_words))
+
+
+def with_tf(counts: DataFrame) -> DataFrame:
+    """Complete word counts by their `tf`."""
     return counts.selectExpr("*", "IF(word IS NULL, NULL, occurrences / words_in_doc) AS tf")
 
 
@@ -88,12 +125,6 @@ def terms(counts: DataFrame) -> DataFrame:
     return counts.where("word IS NOT NULL")
 
 
-def only_words(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """The word counts of a short list of `word` values. Their weights are the same as in the whole corpus."""
-    wanted = words.selectExpr("word", "true AS is_wanted").distinct()
-    return counts.join(wanted, "word", "left").where("is_wanted OR word IS NULL").drop("is_wanted")
-
-
 def word_statistics(counts: DataFrame, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per word: `docs_with_word`, any further aggregate `measures`, and `idf` = ln(documents / docs_with_word).
 
@@ -106,17 +137,17 @@ def word_statistics(counts: DataFrame, *measures: Column, by: Sequence[str] = ()
     return sized.selectExpr(*per_word.columns, "ln(n_docs / docs_with_word) AS idf")
 
 
-def weigh(counts: DataFrame, *columns: str, reused: bool = False) -> DataFrame:
+def weigh(counts: DataFrame, *columns: str, by: Sequence[str] = (), reused: bool = False) -> DataFrame:
     """One row per long document and word: the given `columns`, word, tf, docs_with_word, idf and tfidf.
 
     The counts are read more than once, so pass written ones. Word frequencies are so uneven that
     the commonest words cover most rows: once the vocabulary outgrows a broadcast, only the rows of
-    rare words are shuffled. `reused` is as for `lookup_join`.
+    rare words are shuffled. `by` is as for `word_statistics`, and `reused` as for `lookup_join`.
     """
-    statistics = word_statistics(counts)
+    statistics = word_statistics(counts, by=by)
     frequencies = statistics.withColumnRenamed("docs_with_word", "frequency")
-    weighted = lookup_join(terms(counts), statistics, "word", frequencies=frequencies, reused=reused)
-    return weighted.selectExpr(*columns, "word", "tf", "docs_with_word", "idf", "tf * idf AS tfidf")
+    weighted = lookup_join(terms(counts), statistics, [*by, "word"], frequencies=frequencies, reused=reused)
+    return weighted.selectExpr(*by, *columns, "word", "tf", "docs_with_word", "idf", "tf * idf AS tfidf")
 
 
 def _words_of_gathered_texts(texts: DataFrame, key: str, traits: Sequence[str], is_document: str) -> DataFrame:

@@ -16,9 +16,12 @@ TOP_PHRASES = 100
 MIN_OCCURRENCES = 3
 
 
-def tightest_phrases(comments: DataFrame, stop_words: StopWords, k: int = TOP_PHRASES) -> DataFrame:
+def tightest_phrases(
+    comments: DataFrame, stop_words: StopWords, k: int = TOP_PHRASES, min_occurrences: int = MIN_OCCURRENCES
+) -> DataFrame:
     """The `k` pairs of neighbouring words in readable comments that most rarely occur apart.
 
+    A pair is a phrase only if it occurs `min_occurrences` times.
     `cohesion` is Dice's coefficient: twice the pair's occurrences over those of its two words. A
     stop word is part of no phrase, and polls are left out, whose marker would top the list.
     """
@@ -31,7 +34,7 @@ def tightest_phrases(comments: DataFrame, stop_words: StopWords, k: int = TOP_PH
     )
     pairs = materialize(without_stop_words(successions, stop_words).groupBy("word", "next_word").count())
     singles = measured(pairs.groupBy("word").agg(F.expr("sum(count) AS n_first")))
-    with_first = lookup_join(pairs.where(f"count >= {MIN_OCCURRENCES}"), singles, "word", reused=True)
+    with_first = lookup_join(pairs.where(f"count >= {min_occurrences}"), singles, "word", reused=True)
     phrases = lookup_join(with_first, singles.toDF("next_word", "n_second"), "next_word").selectExpr(
         "concat(word, ' ', next_word) AS phrase", "count AS n_occurrences", "2 * count / (n_first + n_second) cohesion"
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.plans.dashboard import phrases, search, trends, words
+from threadloom.plans.models.communities import CommunityModels
+from threadloom.plans.models.descriptions import SCORES, TFIDF
 from threadloom.plans.models.forum import Forum
 from threadloom.storage.warehouse import Warehouse
 
@@ -21,6 +23,14 @@ def topic_top_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.threads_by_topic(forum.tfidf("score_adjusted", words=topics), forum.posts, topics)
 
 
+def community_topic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most interesting threads for each community and topic, from that community's own written models."""
+    forum, models = Forum(spark, data_dir), CommunityModels(Warehouse.fresh(spark))
+    models.build(forum.posts, forum.comments, forum.stop_words)
+    topics = search.topic_words(forum.table("topic_filters"))
+    return search.threads_by_community(models.read(TFIDF), models.read(SCORES), topics)
+
+
 def multi_topic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most interesting threads that cover all topics of each saved filter."""
     forum = Forum(spark, data_dir)
@@ -40,7 +50,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 two-word phrases of the comments whose words most rarely occur apart."""
+    """Of the two-word phrases that the comments use three times or more, the 100 whose words are least often apart."""
     forum = Forum(spark, data_dir)
     return phrases.tightest_phrases(forum.comments, forum.stop_words)
 
@@ -80,5 +90,5 @@ def rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each topic of the saved filters was discussed, and how hotly, month by month."""
     forum = Forum(spark, data_dir)
-    counts = forum.word_counts("creation_date", "score_adjusted")
-    return trends.topics_by_month(counts, search.topic_words(forum.table("topic_filters")))
+    topics = search.topic_words(forum.table("topic_filters"))
+    return trends.topics_by_month(forum.word_counts("creation_date", "score_adjusted", words=topics))

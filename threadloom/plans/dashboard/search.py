@@ -50,6 +50,21 @@ def threads_by_topic(
     return best.join(shown, THREAD).select("topic", "rank_no", THREAD, "relevance", "title", "upvotes")
 
 
+def threads_by_community(
+    tfidf: DataFrame, scores: DataFrame, topics: DataFrame, k: int = THREADS_PER_TOPIC
+) -> DataFrame:
+    """`threads_by_topic` within each `community`, from the model tables of those communities."""
+    posts, by = scores.withColumnRenamed("id", THREAD), ["community", "topic"]
+    candidates = (
+        tfidf.join(topics, "word", "left_semi")
+        .join(posts.select(THREAD, "score_adjusted").dropna(), THREAD)
+        .selectExpr("*", "word AS topic", "tfidf * score_adjusted AS relevance")
+    )
+    best = top_per_group(candidates, by, [best_first("relevance"), THREAD], k)
+    shown = [THREAD, "title", "docs_with_word", "tfidf", "score_adjusted", "relevance"]
+    return best.join(posts.select(THREAD, "title"), THREAD).select(*by, "rank_no", *shown)
+
+
 def threads_by_filter(scored_tfidf: DataFrame, topic_filters: DataFrame, k: int = THREADS_PER_TOPIC) -> DataFrame:
     """For every saved filter at once, the `k` most interesting threads that have all its topics."""
     wanted = topic_words(topic_filters, "filter_id").selectExpr("*", "count(*) OVER (PARTITION BY filter_id) n_topics")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadloom.operators.joins import with_statistics
 from threadloom.operators.ranking import top_per_group
-from threadloom.operators.tfidf import SHORT_DOCUMENT, only_words, terms
+from threadloom.operators.tfidf import SHORT_DOCUMENT, terms
 from threadloom.plans.dashboard.search import best_first
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize
@@ -65,14 +65,13 @@ def fastest_rising(counts: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
     )
 
 
-def topics_by_month(counts: DataFrame, topics: DataFrame) -> DataFrame:
+def topics_by_month(counts: DataFrame) -> DataFrame:
     """Per topic and month: the threads that use the word, their share of the month's, and their mean hotness.
 
-    The word `counts` carry their post's `creation_date` and `score_adjusted`. Short threads don't count.
+    The `counts` of the topics carry their post's `creation_date` and `score_adjusted`. Short threads don't count.
     """
     monthly = materialize(
-        only_words(counts, topics)
-        .where(f"creation_date IS NOT NULL AND words_in_doc > {SHORT_DOCUMENT}")
+        counts.where(f"creation_date IS NOT NULL AND words_in_doc > {SHORT_DOCUMENT}")
         .groupBy("word", F.expr(MONTH))
         .agg(F.expr("count(*) AS n_threads"), F.expr("avg(score_adjusted) AS mean_score"))
     )

@@ -1,4 +1,7 @@
-"""The dashboard's look-ups on the built model tables. They read no text, so they answer quickly."""
+"""The dashboard's look-ups on the built models of the whole forum, or on those of one `community`.
+
+They read no text, so they answer quickly.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +11,29 @@ from pyspark.sql import functions as F
 from threadloom.operators.ranking import top_overall
 from threadloom.plans.dashboard.search import LISTED_COLUMNS, best_first
 from threadloom.plans.dashboard.words import hottest_words
-from threadloom.plans.models.build import SCORES, TFIDF, VOCABULARY
+from threadloom.plans.models.communities import CommunityModels
+from threadloom.plans.models.descriptions import SCORES, TFIDF, VOCABULARY
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.warehouse import Warehouse
 
 
-def top_posts(warehouse: Warehouse, k: int, topic: str | None = None) -> DataFrame:
+def top_posts(warehouse: Warehouse, k: int, topic: str | None = None, community: str | None = None) -> DataFrame:
     """The `k` posts with the most upvotes, or those where the `topic` word's tfidf times the hotness is highest.
 
     The filter on the word reaches the Parquet scan, which skips the pages of all other words.
     """
-    posts, order = warehouse.model(SCORES).read(), F.desc_nulls_last("upvotes")
+    posts, order = _model(warehouse, SCORES, community), F.desc_nulls_last("upvotes")
     if topic is not None:
-        weights = warehouse.model(TFIDF).read().where(F.col("word") == topic.lower())
+        weights = _model(warehouse, TFIDF, community).where(F.col("word") == topic.lower())
         posts = posts.join(weights.selectExpr(f"{THREAD} AS id", "tfidf"), "id")
         posts, order = posts.selectExpr("*", "tfidf * score_adjusted AS relevance"), best_first("relevance")
     return top_overall(posts, [order, "id"], k).select("rank_no", "id", *LISTED_COLUMNS).orderBy("rank_no")
 
 
-def top_words(warehouse: Warehouse, k: int) -> DataFrame:
+def top_words(warehouse: Warehouse, k: int, community: str | None = None) -> DataFrame:
     """The `k` words of the vocabulary with the highest score."""
-    return hottest_words(warehouse.model(VOCABULARY).read(), k).orderBy("rank_no")
+    return hottest_words(_model(warehouse, VOCABULARY, community), k).orderBy("rank_no")
+
+
+def _model(warehouse: Warehouse, name: str, community: str | None) -> DataFrame:
+    return warehouse.model(name).read() if community is None else CommunityModels(warehouse).read(name, community)

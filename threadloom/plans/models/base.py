@@ -12,8 +12,6 @@ from threadloom.sources.records import COMMENTS, SUBMISSIONS, require_columns
 # What a permalink is relative to.
 SITE = "https://reddit.com"
 
-POSTS_VIEW, COMMENTS_VIEW = "base_submissions", "base_comments"
-
 IDENTITY = ("name AS id", "archived", "author_fullname AS author_id", "author AS author_name", "author_flair_text")
 
 
@@ -57,12 +55,6 @@ def base_comments(raw: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def as_view(rows: DataFrame, name: str) -> DataFrame:
-    """Offer `rows` to SQL in this session under `name`, and return them."""
-    rows.createOrReplaceTempView(name)
-    return rows
-
-
 def check_keys(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Test that ids are unique and present, and that every comment's post exists.
 

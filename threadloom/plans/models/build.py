@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
 from threadloom.operators.tfidf import weigh
-from threadloom.plans.models import descriptions
-from threadloom.plans.models.base import COMMENTS_VIEW, POSTS_VIEW, as_view, base_comments, base_posts, check_keys
+from threadloom.plans.models import descriptions, views
+from threadloom.plans.models.base import base_comments, base_posts, check_keys
+from threadloom.plans.models.descriptions import COMMENTS_VIEW, POSTS_VIEW, SCORES, TFIDF, VOCABULARY
 from threadloom.plans.models.hotness import scored_posts
 from threadloom.plans.models.threads import THREAD, thread_word_counts
 from threadloom.plans.models.vocabulary import words_from_models
@@ -20,7 +22,7 @@ from threadloom.storage.scratch import materialize, scratch_scope
 from threadloom.storage.tables import empty_table, with_descriptions
 from threadloom.storage.warehouse import Warehouse
 
-SCORES, TFIDF, VOCABULARY, TEST_RESULTS = "submissions_score_adjusted", "thread_tfidf", "dim_words", "test_results"
+TEST_RESULTS = "test_results"
 
 # The column whose sum serves as each table's control total.
 MEASURES = {SCORES: "score_adjusted", TFIDF: "tfidf", VOCABULARY: "word_score"}
@@ -28,15 +30,16 @@ MEASURES = {SCORES: "score_adjusted", TFIDF: "tfidf", VOCABULARY: "word_score"}
 
 @dataclass(frozen=True)
 class Build:
-    """The outcome of one build: its test results, and the tables that it wrote."""
+    """The outcome of one build: its test results, its base views, and the tables that it wrote."""
 
     tests: DataFrame
     failed_tests: list[str]
+    views: dict[str, DataFrame]
     tables: dict[str, DataFrame]
 
     def report(self) -> DataFrame:
         """One row per view, test and table: its status, its rows (a test's failures) and its control total."""
-        views = self.tests.where("endswith(test_name, '_not_null')").selectExpr(
+        bases = self.tests.where("endswith(test_name, '_not_null')").selectExpr(
             f"IF(startswith(test_name, '{SUBMISSIONS.name}'), '{POSTS_VIEW}', '{COMMENTS_VIEW}') AS node",
             "'view' AS kind",
             "'built' AS status",
@@ -45,7 +48,7 @@ class Build:
         tests = self.tests.selectExpr(
             "test_name AS node", "'test' AS kind", "IF(passed, 'pass', 'fail') AS status", "n_failures AS n_rows"
         )
-        nodes = [views, tests, *map(self._table_row, MEASURES)]
+        nodes = [bases, tests, *map(self._table_row, MEASURES)]
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), nodes)
 
     def _table_row(self, name: str) -> DataFrame:
@@ -68,37 +71,63 @@ def write_tfidf(warehouse: Warehouse, tfidf: DataFrame, label: str | None = None
 
 
 def build(
-    warehouse: Warehouse, raw_posts: DataFrame, raw_comments: DataFrame, stop_words: StopWords = DEFAULT_STOP_WORDS
+    warehouse: Warehouse,
+    raw_posts: DataFrame,
+    raw_comments: DataFrame,
+    stop_words: StopWords = DEFAULT_STOP_WORDS,
+    update_weights: Callable[[], DataFrame] | None = None,
 ) -> Build:
-    """Offer the base views, run and record all tests, and rebuild the tables that no failure blocks.
+    """Run and record all tests, rebuild the tables that no failure blocks, and offer all models as views.
 
     Every table rests on the posts; all but the scores rest on the comments too. A blocked table
-    keeps its last good version.
+    keeps its last good version. `update_weights`, if given, brings the TF-IDF table up to date its own way.
     """
-    posts = as_view(base_posts(raw_posts), POSTS_VIEW)
-    comments = as_view(base_comments(raw_comments), COMMENTS_VIEW)
+    posts, comments = views.base_view(POSTS_VIEW, raw_posts), views.base_view(COMMENTS_VIEW, raw_comments)
     tests = warehouse.model(TEST_RESULTS).replace(check_keys(posts, comments))
     failed = sorted(row.test_name for row in tests.where("NOT passed").collect())
+    write_scores = partial(_write_scores, warehouse, posts)
+    write_weights = update_weights or partial(_write_weights, warehouse, posts, comments, stop_words)
+    tables = {}
+    with scratch_scope():
+        if not failed:
+            tables[SCORES], tables[TFIDF] = side_by_side(warehouse.spark, write_scores, write_weights)
+            tables[VOCABULARY] = _write_vocabulary(warehouse)
+        elif not any(name.startswith(SUBMISSIONS.name) for name in failed):
+            tables[SCORES] = write_scores()
+    views.offer_tables(warehouse)
+    return Build(tests, failed, {POSTS_VIEW: posts, COMMENTS_VIEW: comments}, tables)
+
+
+def build_from(
+    warehouse: Warehouse,
+    layer: str = views.PUBLISHED,
+    stop_words: StopWords = DEFAULT_STOP_WORDS,
+    update_weights: Callable[[], DataFrame] | None = None,
+) -> Build:
+    """`build` on the tables that the loader last published, or on the stores. Later sessions get the same views."""
+    outcome = build(warehouse, *views.raw_tables(warehouse, layer), stop_words, update_weights)
+    views.save_base_views(warehouse, layer)
+    return outcome
 
-    def write_scores() -> DataFrame:
-        return write_model(warehouse, SCORES, scored_posts(posts))
 
-    def write_weights() -> DataFrame:
-        return write_tfidf(warehouse, weigh(materialize(thread_word_counts(posts, comments, stop_words)), THREAD))
+def run_model(warehouse: Warehouse, name: str, stop_words: StopWords = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Rebuild the named table alone and without tests, from the current stores or the last written upstream tables.
 
-    if any(name.startswith(SUBMISSIONS.name) for name in failed):
-        return Build(tests, failed, {})
-    if any(name.startswith(COMMENTS.name) for name in failed):
-        return Build(tests, failed, {SCORES: write_scores()})
-    with scratch_scope():
-        scores, tfidf = side_by_side(warehouse.spark, write_scores, write_weights)
-        vocabulary = write_model(warehouse, VOCABULARY, words_from_models(tfidf, scores))
-    return Build(tests, failed, {SCORES: scores, TFIDF: tfidf, VOCABULARY: vocabulary})
+    Fails on an unknown name, and if an upstream table was never built.
+    """
 
+    def posts() -> DataFrame:
+        return base_posts(warehouse.store(SUBMISSIONS).read())
 
-def build_from_published(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORDS) -> Build:
-    """`build` on the tables that the loader last published."""
-    return build(warehouse, warehouse.published(SUBMISSIONS).read(), warehouse.published(COMMENTS).read(), stop_words)
+    writers = {
+        SCORES: lambda: _write_scores(warehouse, posts()),
+        TFIDF: lambda: _write_weights(warehouse, posts(), base_comments(warehouse.store(COMMENTS).read()), stop_words),
+        VOCABULARY: lambda: _write_vocabulary(warehouse),
+    }
+    if name not in writers:
+        raise ValueError(f"there is no model table {name}; there are {', '.join(writers)}")
+    with scratch_scope():
+        return views.as_view(writers[name](), name)
 
 
 def readable_rows(warehouse: Warehouse) -> DataFrame:
@@ -109,3 +138,16 @@ def readable_rows(warehouse: Warehouse) -> DataFrame:
         if warehouse.model(name).exists()
     ]
     return reduce(DataFrame.unionByName, counts, empty_table(warehouse.spark, "node string, kept_rows bigint"))
+
+
+def _write_scores(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
+    return write_model(warehouse, SCORES, scored_posts(posts))
+
+
+def _write_weights(warehouse: Warehouse, posts: DataFrame, comments: DataFrame, stop_words: StopWords) -> DataFrame:
+    return write_tfidf(warehouse, weigh(materialize(thread_word_counts(posts, comments, stop_words)), THREAD))
+
+
+def _write_vocabulary(warehouse: Warehouse) -> DataFrame:
+    words = words_from_models(warehouse.model(TFIDF).read(), warehouse.model(SCORES).read())
+    return write_model(warehouse, VOCABULARY, words)

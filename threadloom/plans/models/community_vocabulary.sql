@@ -1,11 +1,3 @@
-WITH scores AS (SELECT id AS submission_id, community, score_adjusted FROM {{ community_score_adjusted }}), sizes AS (
-    SELECT community, count(n_tokens) AS n_docs
-    FROM {{ corpus_exclusion_report }} JOIN scores USING (submission_id) GROUP BY ALL
-), terms AS (
-    SELECT *, occurrences / words_in_doc AS tf, count(*) OVER (PARTITION BY community, word) AS docs_with_word
-    FROM {{ thread_terms }} JOIN scores USING (submission_id) JOIN sizes USING (community)
-)
-SELECT community, word, docs_with_word,
-       round(avg(tf * ln(n_docs / docs_with_word) * score_adjusted * docs_with_word), 3) AS word_score
-FROM terms
+SELECT community, word, docs_with_word, round(avg(tfidf * score_adjusted * docs_with_word), 3) AS word_score
+FROM {{ community_weights }}
 GROUP BY ALL

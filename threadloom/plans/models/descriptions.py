@@ -1,9 +1,14 @@
-"""What the model tables and their columns mean. These texts are stored with the data."""
+"""The models' names, and what they and their columns mean. These texts are stored with the data."""
+
+POSTS_VIEW, COMMENTS_VIEW = "base_submissions", "base_comments"
+SCORES, TFIDF, VOCABULARY = "submissions_score_adjusted", "thread_tfidf", "dim_words"
 
 TABLES = {
-    "submissions_score_adjusted": "Every post with its hotness from 0 to 1, and the steps toward that score.",
-    "thread_tfidf": "The weight of every word in every thread: a text post's title, text and readable comments.",
-    "dim_words": "The vocabulary: every word of the threads, scored by how strongly it occurs in hot ones.",
+    POSTS_VIEW: "Every stored post under clear column names, with its prefixed id, UTC times and full link.",
+    COMMENTS_VIEW: "Every stored comment under clear column names, with its prefixed id, UTC times and full link.",
+    SCORES: "Every post with its hotness from 0 to 1, and the steps toward that score.",
+    TFIDF: "The weight of every word in every thread: a text post's title, text and readable comments.",
+    VOCABULARY: "The vocabulary: every word of the threads, scored by how strongly it occurs in hot ones.",
     "community_vocabulary": "The vocabulary of each community, computed as if it were the only one.",
 }
 
@@ -44,3 +49,22 @@ COLUMNS = {
     "tfidf": "tf times idf.",
     "word_score": "tfidf times hotness, summed over the word's threads; unscored threads count as average ones.",
 }
+
+# The columns that only comments have, or that mean something else for them.
+COMMENT_COLUMNS = {
+    "id": "The comment's id with its kind prefix; unique and never null.",
+    "archived": "Whether the comment is closed to new votes.",
+    "body": "The comment's text; a marker such as [deleted] once it is gone.",
+    "created_at_utc": "When the comment was written.",
+    "creation_date": "The UTC date on which the comment was written.",
+    "distinguished": "moderator or admin if the author spoke in that role; otherwise null.",
+    "is_submitter": "Whether the comment is by the author of the post.",
+    "parent_id": "The prefixed id of the comment replied to, or that of the post for a top-level comment.",
+    "url": "The full address of the comment on the forum.",
+    "upvotes": "The votes that the comment had when it was last fetched; may be negative.",
+}
+
+
+def columns_of(model: str) -> dict[str, str]:
+    """The descriptions that apply to the columns of this model."""
+    return {**COLUMNS, **COMMENT_COLUMNS} if model == COMMENTS_VIEW else COLUMNS

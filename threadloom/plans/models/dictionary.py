@@ -1,29 +1,38 @@
-"""A data dictionary for those who query the model tables, made from what is stored with the data."""
+"""What SQL users find under the models' names: descriptions, sizes and control totals."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.storage.tables import Table, empty_table
-from threadloom.storage.warehouse import Warehouse
+from threadloom.plans.models.build import MEASURES
 
-DICTIONARY_SCHEMA = (
-    "table_name string, column_name string, data_type string, description string, n_rows bigint, n_nulls bigint"
-)
 
+def data_dictionary(models: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the named models, with its stored description. Each model is scanned once."""
+    return reduce(DataFrame.union, (_columns(name, rows) for name, rows in models.items()))
 
-def data_dictionary(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:
-    """One row per column of the named models. Each table is scanned once."""
-    entries = (_columns(name, warehouse.model(name)) for name in models)
-    return reduce(DataFrame.union, entries, empty_table(warehouse.spark, DICTIONARY_SCHEMA))
 
+def model_summaries(spark: SparkSession, offered: dict[str, str]) -> DataFrame:
+    """One row per model of `offer_models`, read through its name: its size, control total and descriptions."""
 
-def _columns(name: str, table: Table) -> DataFrame:
-    rows = table.read()
+    def summary(name: str) -> DataFrame:
+        rows = spark.table(name)
+        described = sorted(field.name for field in rows.schema if field.metadata.get("comment"))
+        return rows.select(
+            F.lit(name).alias("model_name"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"double(coalesce(sum({MEASURES.get(name, 'upvotes')}), 0)) AS total"),
+            F.lit(offered[name]).alias("description"),
+            F.lit(described).alias("described_columns"),
+        )
+
+    return reduce(DataFrame.union, map(summary, offered))
+
+
+def _columns(name: str, rows: DataFrame) -> DataFrame:
     entries = [
         F.struct(
             F.lit(name).alias("table_name"),

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from threadloom.operators.tfidf import only_words, weigh
+from threadloom.operators.tfidf import weigh
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.hotness import post_bounds, with_score
 from threadloom.plans.models.threads import THREAD, thread_word_counts
@@ -34,16 +34,14 @@ class Forum(DataFolder):
         """The posts with `score_adjusted`."""
         return with_score(self.posts, post_bounds(self.posts)).selectExpr(*self.posts.columns, "score_adjusted")
 
-    def word_counts(self, *post_columns: str) -> DataFrame:
-        """The threads' word counts, with these columns of their posts or `score_adjusted`."""
+    def word_counts(self, *post_columns: str, words: DataFrame | None = None) -> DataFrame:
+        """The threads' counts of all words or of those in `words`, with these post columns or `score_adjusted`."""
         posts = self.scores if "score_adjusted" in post_columns else self.posts
-        return thread_word_counts(posts, self.comments, self.stop_words, *post_columns)
+        return thread_word_counts(posts, self.comments, self.stop_words, *post_columns, only=words)
 
     def tfidf(self, *post_columns: str, words: DataFrame | None = None, reused: bool = False) -> DataFrame:
         """The threads' TF-IDF with these `post_columns`, for all words or for those in `words`."""
-        counts = self.word_counts(*post_columns)
-        wanted = counts if words is None else only_words(counts, words)
-        return weigh(materialize(wanted), THREAD, *post_columns, reused=reused)
+        return weigh(materialize(self.word_counts(*post_columns, words=words)), THREAD, *post_columns, reused=reused)
 
     def vocabulary(self) -> DataFrame:
         """Every word scored by how strongly it occurs in hot threads."""

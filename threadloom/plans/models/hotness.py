@@ -26,11 +26,11 @@ def with_score(posts: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> D
     return bounded.withColumn("score_adjusted", scaling.mean_scaled(POST_FEATURES))
 
 
-def scored_posts(posts: DataFrame) -> DataFrame:
-    """All posts with their score and each step toward it. The posts themselves are never shuffled."""
+def scored_posts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All posts with their score, overall or within their `by` group, and each step toward it."""
     steps = {"capped": scaling.capped, "rescaled": scaling.robust_scaled, "minmax": scaling.min_max_scaled}
     workings = [scale(name).alias(f"{name}_{step}") for step, scale in steps.items() for name in POST_FEATURES]
-    return with_score(posts, post_bounds(posts)).select(*posts.columns, *workings, "score_adjusted")
+    return with_score(posts, post_bounds(posts, by), by).select(*posts.columns, *workings, "score_adjusted")
 
 
 def scored_within_community(posts: DataFrame) -> DataFrame:

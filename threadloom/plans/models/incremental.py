@@ -1,58 +1,69 @@
-"""Keeping the TF-IDF table current without tokenizing the whole forum after every load.
+"""Keeping the models current without tokenizing the whole forum after every load.
 
-A thread's word counts depend on that thread only, so they are saved beside the table and patched.
-Each version of the saved counts is labelled with the versions of the two stores that it reflects.
+A thread's word counts are sums over its texts. So are its numbers of post texts, readable comments
+and marked texts, which decide whether it is a document. These *tallies* are saved beside the TF-IDF
+table. An update subtracts what the changed records used to add and adds what they add now, so it
+reads no other text, not even of their threads. Each version of the tallies is labelled with the
+versions of the two stores that it reflects.
 """
 
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from threadloom.functions import text
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
-from threadloom.operators.joins import lookup_join, within_range_of
-from threadloom.operators.tfidf import weigh
+from threadloom.operators.joins import lookup_join
+from threadloom.operators.sizes import measured, spread
+from threadloom.operators.tfidf import SHORT_DOCUMENT, weigh, with_tf
 from threadloom.plans.models.base import base_comments, base_posts
-from threadloom.plans.models.build import TFIDF, write_tfidf
-from threadloom.plans.models.threads import THREAD, thread_word_counts
+from threadloom.plans.models.build import Build, build_from, write_tfidf
+from threadloom.plans.models.descriptions import TFIDF
+from threadloom.plans.models.threads import THREAD, thread_texts
+from threadloom.plans.models.views import STORES
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.scratch import materialize, scratch_scope
 from threadloom.storage.warehouse import Warehouse
 
-WORD_COUNTS = "thread_word_counts"
+TALLIES = "thread_tallies"
 STORE_VERSIONS = re.compile(r"posts(\d+)-comments(\d+)")
 
+# Texts are tallied under these words, which no token can equal.
+POST, COMMENT, MARKED = "#post", "#comment", "#marked"
+
+
+def update_models(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORDS, full: bool = False) -> Build:
+    """A build on the stores, with all its tests and tables, in which TF-IDF is brought up to date by `update_tfidf`."""
+    return build_from(warehouse, STORES, stop_words, partial(update_tfidf, warehouse, stop_words, full))
+
 
 def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORDS, full: bool = False) -> DataFrame:
     """Bring the TF-IDF table up to date with the stores, and return it.
 
-    Only threads touched since the last update are tokenized again; all weights are then recomputed
-    from the counts. The first update counts all threads, as does a `full` one, which is needed after
-    a change of `stop_words`. An update that fails midway is finished by the next.
+    Only records changed since the last update are tokenized; all weights are then recomputed from
+    the tallies. The first update counts all texts, as does a `full` one, which also applies new
+    `stop_words` at once. An update that fails midway is finished by the next.
     """
-    post_store, comment_store = warehouse.store(SUBMISSIONS), warehouse.store(COMMENTS)
-    post_version, comment_version = post_store.version(), comment_store.version()
-    label = f"posts{post_version}-comments{comment_version}"
-    table, saved = warehouse.model(TFIDF), warehouse.model(WORD_COUNTS)
+    posts, comments = warehouse.store(SUBMISSIONS), warehouse.store(COMMENTS)
+    label = f"posts{posts.version()}-comments{comments.version()}"
+    table, saved = warehouse.model(TFIDF), warehouse.model(TALLIES)
     if table.label() == label and not full:
         return table.read()
-    posts = base_posts(post_store.read(as_of=post_version))
-    comments = base_comments(comment_store.read(as_of=comment_version))
     with scratch_scope():
-        touched = None if full else touched_threads(warehouse, saved.label())
-        if touched is None:
-            counts = thread_word_counts(posts, comments, stop_words)
+        changes = None if full else _changes(warehouse, saved.label())
+        if changes is None:
+            tallies = _summed(_sightings(posts.read(), comments.read(), sign=1))
         else:
-            counts = _patched(saved.read(), touched, posts, comments, stop_words)
-        return write_tfidf(warehouse, weigh(saved.replace(counts, label), THREAD), label)
-
+            tallies = _patched(saved.read(), changes)
+        return write_tfidf(warehouse, weigh(_word_counts(saved.replace(tallies, label), stop_words), THREAD), label)
 
-def touched_threads(warehouse: Warehouse, built_from: str | None) -> DataFrame | None:
-    """The threads with a post or comment upserted since the labelled versions; None if that is unknown.
 
-    A record touches both the thread it was in and the one it is in now.
-    """
+def _changes(warehouse: Warehouse, built_from: str | None) -> DataFrame | None:
+    """What has to be added to the tallies of the labelled store versions; None if that is unknown."""
     versions = STORE_VERSIONS.fullmatch(built_from or "")
     if not versions:
         return None
@@ -60,16 +71,42 @@ def touched_threads(warehouse: Warehouse, built_from: str | None) -> DataFrame |
     comments = warehouse.store(COMMENTS).table.changes_since(int(versions[2]))
     if posts is None or comments is None:
         return None
-    return materialize(posts.select("name").union(comments.select("link_id")).toDF(THREAD).distinct())
-
-
-def _patched(
-    saved: DataFrame, touched: DataFrame, posts: DataFrame, comments: DataFrame, stop_words: StopWords
-) -> DataFrame:
-    """The saved counts of the untouched threads, and new ones for the rest."""
-    post_ids = touched.toDF("id")
-    touched_posts = within_range_of(posts, post_ids).join(post_ids, "id", "left_semi")
-    nearby_comments = within_range_of(comments.select(THREAD, "body"), touched)
-    touched_comments = lookup_join(nearby_comments, touched, THREAD, "left_semi", reused=True)
-    recounted = thread_word_counts(touched_posts, touched_comments, stop_words)
-    return lookup_join(saved, touched, THREAD, "left_anti").unionByName(recounted)
+    return _totals(_sightings(posts[0], comments[0], sign=-1).union(_sightings(posts[1], comments[1], sign=1)))
+
+
+def _sightings(raw_posts: DataFrame, raw_comments: DataFrame, sign: int) -> DataFrame:
+    """A row for each token of each text, one for the text's kind, and one if it has a marker."""
+    kind = F.when(F.col("has_post"), POST).otherwise(COMMENT)
+    marks = F.array_compact(F.array(kind, F.when(text.has_marker("text", text.POST_MARKERS), MARKED)))
+    word = F.explode(F.concat(text.tokens("text"), marks)).alias("word")
+    texts = spread(thread_texts(base_posts(raw_posts), base_comments(raw_comments)))
+    return texts.select(THREAD, word, F.lit(sign).alias("occurrences"))
+
+
+def _totals(sightings: DataFrame) -> DataFrame:
+    totals = sightings.groupBy(THREAD, "word").agg(F.expr("sum(occurrences) AS occurrences"))
+    return materialize(totals.where("occurrences != 0"))
+
+
+def _summed(sightings: DataFrame) -> DataFrame:
+    """The tallies of whole threads: `occurrences` per word, with the thread's `words_in_doc` and `is_document`."""
+    totals, word = _totals(sightings), F.col("word")
+    threads = totals.groupBy(THREAD).agg(
+        F.sum(F.when(word.isin(POST, COMMENT, MARKED), 0).otherwise(F.col("occurrences"))).alias("words_in_doc"),
+        (F.bool_or(word == POST) & F.bool_or(word == COMMENT) & ~F.bool_or(word == MARKED)).alias("is_document"),
+    )
+    return lookup_join(totals, measured(threads), THREAD)
+
+
+def _patched(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """The saved tallies of the untouched threads, and new sums for the rest."""
+    touched = materialize(changes.select(THREAD).distinct())
+    before = lookup_join(saved.select(changes.columns), touched, THREAD, "left_semi")
+    return lookup_join(saved, touched, THREAD, "left_anti").unionByName(_summed(before.union(changes)))
+
+
+def _word_counts(tallies: DataFrame, stop_words: StopWords) -> DataFrame:
+    """The tallies in the form that `count_words` gives, in which a null word stands for the document."""
+    is_term = ~F.col("word").isin(COMMENT, MARKED) & (F.col("words_in_doc") > SHORT_DOCUMENT)
+    counts = tallies.where(F.col("is_document") & (is_term | (F.col("word") == POST)))
+    return with_tf(text.without_stop_words(counts.withColumn("word", F.nullif("word", F.lit(POST))), stop_words))

@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators.tfidf import tfidf, word_statistics
-from threadloom.plans.ingest.loader import load_threads, run_loader, seed_stores
+from threadloom.plans.ingest.loader import load_posts, load_threads, run_loader, seed_stores
 from threadloom.plans.ingest.selection import listed_names
-from threadloom.plans.models import base, hotness, threads, vocabulary
-from threadloom.plans.models.build import SCORES, VOCABULARY, build, build_from_published, write_model, write_tfidf
-from threadloom.plans.models.dictionary import data_dictionary
+from threadloom.plans.models import base, hotness, threads, views, vocabulary
+from threadloom.plans.models.build import build, build_from, run_model, write_model, write_tfidf
+from threadloom.plans.models.descriptions import COMMENTS_VIEW, POSTS_VIEW, SCORES, TFIDF, VOCABULARY
+from threadloom.plans.models.dictionary import data_dictionary, model_summaries
 from threadloom.plans.models.forum import Forum
 from threadloom.plans.models.incremental import update_tfidf
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
+from threadloom.storage.scratch import materialize
 from threadloom.storage.tables import empty_table
 from threadloom.storage.warehouse import Warehouse
 
 
 def base_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model of posts, also offered as the view `base_submissions`."""
-    return base.as_view(base.base_posts(Forum(spark, data_dir).raw(SUBMISSIONS)), base.POSTS_VIEW)
+    return views.base_view(POSTS_VIEW, Forum(spark, data_dir).raw(SUBMISSIONS))
 
 
 def base_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base model of comments, also offered as the view `base_comments`."""
-    return base.as_view(base.base_comments(Forum(spark, data_dir).raw(COMMENTS)), base.COMMENTS_VIEW)
+    return views.base_view(COMMENTS_VIEW, Forum(spark, data_dir).raw(COMMENTS))
 
 
 def key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +66,13 @@ def thread_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the `documents` table, by the operator that takes any table with an id and a text."""
     forum = Forum(spark, data_dir)
-    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words)
+    return tfidf(forum.table("documents"), "text", id_column="doc_id", stop_words=forum.stop_words, unique_ids=True)
 
 
 def tfidf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of the raw HTML in the `pages` table, whose tags the operator strips."""
     forum = Forum(spark, data_dir)
-    return tfidf(forum.table("pages"), "html", id_column="page_id", stop_words=forum.stop_words)
+    return tfidf(forum.table("pages"), "html", id_column="page_id", stop_words=forum.stop_words, unique_ids=True)
 
 
 def dim_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +125,36 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data dictionary of a model build: each column's stored description, type, and how much of it is filled."""
-    forum, warehouse = Forum(spark, data_dir), Warehouse.fresh(spark)
-    outcome = build(warehouse, forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words)
-    return data_dictionary(warehouse, outcome.tables)
+    forum = Forum(spark, data_dir)
+    outcome = build(Warehouse.fresh(spark), forum.raw(SUBMISSIONS), forum.raw(COMMENTS), forum.stop_words)
+    return data_dictionary(outcome.views | outcome.tables)
+
+
+def serve_named_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session finds under the models' names after a build, and after a load and a second build."""
+    forum = Forum(spark, data_dir)
+    warehouse = seed_stores(Warehouse.fresh(spark), forum)
+
+    def built_and_read(build_no: int) -> DataFrame:
+        build_from(warehouse, views.STORES, forum.stop_words)
+        reader = spark.newSession()
+        summaries = model_summaries(reader, views.offer_models(Warehouse(reader, warehouse.root)))
+        return materialize(summaries.select(F.lit(build_no).alias("build_no"), "*"), spark)
+
+    first = built_and_read(1)
+    load_threads(warehouse, forum, listed_names(forum.table("post_ids")))
+    return first.union(built_and_read(2))
+
+
+def run_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's score before and after new votes are brought in by rebuilding just the scores and the vocabulary."""
+    forum = Forum(spark, data_dir)
+    warehouse = seed_stores(Warehouse.fresh(spark), forum)
+    *_, before = [run_model(warehouse, name, forum.stop_words) for name in (SCORES, TFIDF, VOCABULARY)]
+    load_posts(warehouse, forum.fetches(SUBMISSIONS), listed_names(forum.table("post_ids")))
+    *_, after = [run_model(warehouse, name) for name in (SCORES, VOCABULARY)]
+    both = after.join(before.selectExpr("word", "word_score AS previous_score"), "word", "left")
+    return both.select("word", "docs_with_word", "previous_score", "word_score")
 
 
 def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +162,7 @@ def refresh_to_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     warehouse = seed_stores(Warehouse.fresh(spark), forum)
     run_loader(warehouse, forum, refresh=True)
-    outcome = build_from_published(warehouse, forum.stop_words)
+    outcome = build_from(warehouse, views.PUBLISHED, forum.stop_words)
     if outcome.failed_tests:
         return empty_table(spark, "word string, docs_with_word bigint, word_score double")
     return outcome.tables[VOCABULARY]

@@ -21,18 +21,25 @@ def text_posts(posts: DataFrame) -> DataFrame:
     return posts.where("is_self AND title IS NOT NULL").where(~has_marker("selftext", POST_MARKERS))
 
 
-def thread_word_counts(posts: DataFrame, comments: DataFrame, stop_words: StopWords, *post_columns: str) -> DataFrame:
+def thread_word_counts(
+    posts: DataFrame, comments: DataFrame, stop_words: StopWords, *post_columns: str, only: DataFrame | None = None
+) -> DataFrame:
     """The word counts of all threads that have a text post and a readable comment.
 
     Every row gets the `post_columns` of its post. They travel with the post's text, which spares
-    later steps a join of the largest table there is.
+    later steps a join of the largest table there is. `only` is as for `count_words`.
     """
+    texts, hot = thread_texts(posts, comments, *post_columns), hot_keys(comments, [THREAD])
+    return count_words(texts, THREAD, hot, stop_words, required=["has_post", "has_comment"], only=only)
+
+
+def thread_texts(posts: DataFrame, comments: DataFrame, *post_columns: str) -> DataFrame:
+    """A row per `text` that counts toward a thread, flagged by `has_post` or `has_comment`."""
     openings = text_posts(posts).selectExpr(
         f"id AS {THREAD}", *post_columns, "true AS has_post", "explode(array(title, selftext)) AS text"
     )
     replies = comments.where(is_readable_comment()).selectExpr(THREAD, "true AS has_comment", "body AS text")
-    texts = openings.unionByName(replies, allowMissingColumns=True)
-    return count_words(texts, THREAD, hot_keys(comments, [THREAD]), stop_words, required=["has_post", "has_comment"])
+    return openings.unionByName(replies, allowMissingColumns=True)
 
 
 def paged_documents(posts: DataFrame, comments: DataFrame, page_size: int = COMMENTS_PER_PAGE) -> DataFrame:

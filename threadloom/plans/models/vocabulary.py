@@ -31,10 +31,11 @@ def words_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _scored(word_statistics(counts, F.expr(MEAN_HEAT), by=by), by)
 
 
-def words_from_models(tfidf: DataFrame, scores: DataFrame) -> DataFrame:
-    """The vocabulary of a TF-IDF table and a table of scored posts."""
+def words_from_models(tfidf: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The vocabulary, or that of each `by` group, of a TF-IDF table and a table of scored posts."""
     per_word = ["max(docs_with_word) AS docs_with_word", "max(idf) AS idf", MEAN_HEAT]
-    return _scored(with_post_columns(tfidf, scores, "score_adjusted").groupBy("word").agg(*map(F.expr, per_word)))
+    scored = with_post_columns(tfidf, scores, "score_adjusted")
+    return _scored(scored.groupBy(*by, "word").agg(*map(F.expr, per_word)), by)
 
 
 def words_by_community(posts: DataFrame, comments: DataFrame, stop_words: StopWords) -> DataFrame:
