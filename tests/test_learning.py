@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import random
+from calendar import timegm
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import duck, post, stored_posts, table, tuples
+from tests.odd_forum import write_tables
+from tests.support import assert_same_rows, duck, post, stored_posts, table, tuples
 from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.learning import predictions, queries, themes
 from threadloom.plans.models.base import base_posts
+from threadloom.plans.models.forum import Forum
 from threadloom.storage.warehouse import Warehouse
 
 TFIDF_SCHEMA = "submission_id string, word string, docs_with_word bigint, tfidf double"
@@ -84,7 +89,7 @@ def test_each_of_many_copies_finds_copies_and_flat_vectors_find_each_other(spark
     assert {row[0] for row in found} == {row[0] for row in weights}
 
 
-def test_vectors_too_long_to_gather_still_get_exact_cosines(at_scale):
+def test_vectors_of_several_slices_get_exact_cosines(at_scale):
     pick = random.Random(5)
     weights = [(name, f"w{n}", 0, pick.uniform(1, 2) / (n + 1)) for name in ("huge1", "huge2") for n in range(12_000)]
     weights += [(f"short{n}", f"w{w}", 0, pick.uniform(1, 2)) for n in range(30) for w in pick.sample(range(20), 4)]
@@ -94,6 +99,31 @@ def test_vectors_too_long_to_gather_still_get_exact_cosines(at_scale):
     assert [row[2][:5] for row in found if row[0] == "huge1"] == ["huge2", *["short"] * 4]
 
 
+def test_neighbours_depend_neither_on_arrow_batches_nor_on_slices(spark, at_scale, sample_root):
+    def neighbours(session, **settings) -> set[tuple]:
+        weights = table(session, TFIDF_SCHEMA, weights_in(str(sample_root / "sf0.01")))
+        found = nearest_neighbours(themes.thread_vectors(weights), 5, cell_size=8, **settings)
+        return set(tuples(found, "item", "neighbour"))
+
+    assert neighbours(spark) == neighbours(at_scale, slice_entries=200)
+
+
+def test_clusters_of_thousands_of_threads_are_much_tighter_than_one(spark, sample_root):
+    data_dir = str(sample_root / "sf0.1")
+    similarity, n_threads = queries.thread_clusters(spark, data_dir).selectExpr("avg(similarity)", "count(*)").first()
+    centre = themes.thread_vectors(Forum(spark, data_dir).tfidf()).groupBy("word").sum("weight").toPandas()
+    assert n_threads >= 2_000 and similarity >= 1.3 * np.linalg.norm(centre["sum(weight)"]) / n_threads
+
+
+@pytest.mark.parametrize("max_features", [themes.MAX_FEATURES, 1_000])
+def test_themes_that_differ_only_in_their_rarest_words_are_found(spark, max_features):
+    threads = [f"{theme}{n}" for theme in "ab" for n in range(6)]
+    weights = [(thread, f"common{n}", 12, 0.01) for thread in threads for n in range(6_000)]
+    weights += [(thread, f"{thread[0]}_rare{n}", 6, 1.0) for thread in threads for n in range(3)]
+    found = themes.clusters(table(spark, TFIDF_SCHEMA, weights), k=2, max_features=max_features).threads
+    assert len({(row[0][0], row[1]) for row in tuples(found)}) == len({row[1] for row in tuples(found)}) == 2
+
+
 def test_clusters_are_tighter_than_the_whole_forum(inputs):
     found, weights = tuples(queries.thread_clusters(*inputs)), weights_in(inputs[1])
     assert_true_similarities(found, weights)
@@ -110,12 +140,16 @@ def test_clusters_keep_planted_themes_apart(spark):
         assert len({name[0] for name in members + leading_words if name not in ("loner", "unique")}) == 1
 
 
-def test_topics_recover_planted_themes(spark):
-    found = themes.topics(table(spark, TFIDF_SCHEMA, planted_weights()), k=3)
-    theme_of = {topic_no: word[0] for topic_no, rank_no, word, _ in tuples(found.summaries) if rank_no == 1}
-    assert sorted(theme_of.values()) == ["a", "b", "c"]
-    for thread, topic_no, share in tuples(found.threads):
-        expected = 1 / 3 if thread == "loner" else float(thread[0] == theme_of[topic_no])
+def test_topics_recover_planted_themes_and_weigh_every_word(spark, warehouse):
+    found = themes.topics(table(spark, TFIDF_SCHEMA, planted_weights()), warehouse.trained("topics"), k=3)
+    lists = found.summaries.toPandas().sort_values("weight").groupby("topic_no")
+    theme_of = lists.word.last().str[0]
+    assert sorted(theme_of) == ["a", "b", "c"]
+    assert lists.size().tolist() == [37] * 3 and lists.weight.sum().tolist() == pytest.approx([1] * 3)
+    shares = [row for row in tuples(found.threads) if row[0] != "loner"]
+    assert len(shares) == 3 * 121 and warehouse.trained("topics").load().stages[0].vocabSize() == 37
+    for thread, topic_no, share in shares:
+        expected = 1 / 3 if thread == "blank" else float(thread[0] == theme_of[topic_no])
         assert share == pytest.approx(expected, abs=0.1)
 
 
@@ -123,7 +157,7 @@ def test_every_thread_has_topic_shares_that_add_up_to_one(at_scale, odd_dir):
     totals = Counter()
     for _, _, thread, share in tuples(queries.topic_model(at_scale, odd_dir).where("part = 'thread_topic'")):
         totals[thread] += share
-    assert dict(totals) == pytest.approx(dict.fromkeys(dense(weights_in(odd_dir))[0], 1.0))
+    assert dict(totals) == pytest.approx({row[0]: 1.0 for row in weights_in(odd_dir)})
 
 
 def test_categories_of_later_posts_are_predicted_far_better_than_by_guessing(spark, sample_root):
@@ -137,8 +171,7 @@ def test_predicted_hotness_of_later_posts_goes_with_the_true_one(spark, sample_r
     assert rows.corr("score_adjusted", "predicted_score") >= 0.1
 
 
-def test_planted_signals_are_found_in_held_out_posts(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(predictions, "MAX_CATEGORIES", 2)
+def test_planted_signals_are_found_in_held_out_posts(spark, warehouse):
     pick, signs = random.Random(6), {"Help": "stuck", "help": "how", "rare": None}
     flairs = ["Help", "help"] * 150 + ["rare"]
     rows = [
@@ -148,7 +181,7 @@ def test_planted_signals_are_found_in_held_out_posts(spark, warehouse, monkeypat
     posts = base_posts(stored_posts(spark, *rows), "community")
     scored = posts.selectExpr("*", "double(link_flair_text = 'Help') AS score_adjusted")
     held_out, training = scored.where("upvotes < 40"), scored.where("upvotes >= 40")
-    flair_model, hotness_model = warehouse.trained("flair"), warehouse.trained("hotness")
+    flair_model, hotness_model = warehouse.table("trained/flair"), warehouse.trained("hotness")
     predictions.train_flair_model(training, flair_model)
     predictions.train_hotness_model(training, hotness_model)
     assert predictions.suggest_flair(held_out, flair_model).where("actual_flair = predicted_flair").count() == 40
@@ -156,6 +189,41 @@ def test_planted_signals_are_found_in_held_out_posts(spark, warehouse, monkeypat
     assert predicted.where("round(predicted_score) = score_adjusted").count() == 40
 
 
+def test_each_of_three_hundred_categories_is_predicted(at_scale):
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+    rows = [post(f"{word}{n}", link_flair_text=word, title=f"{word} shared") for word in words for n in range(2)]
+    posts, saved = base_posts(stored_posts(at_scale, *rows)), Warehouse.fresh(at_scale).table("trained/flair")
+    predictions.train_flair_model(posts, saved)
+    assert predictions.suggest_flair(posts, saved).where("actual_flair = predicted_flair").count() == 600
+
+
+def test_a_rare_domain_predicts_hotness_among_thousands_of_commoner_words(spark, warehouse):
+    pick, words = random.Random(7), ["".join(letters) for letters in product("abcdefghijkl", repeat=3)]
+    domains = ["rare.example"] * 20 + ["usual.example"] * 600
+    rows = [post(str(n), domain=name, title=" ".join(pick.sample(words, 100))) for n, name in enumerate(domains)]
+    scored = base_posts(stored_posts(spark, *rows), "community").selectExpr("*", "double(domain < 's') score_adjusted")
+    predictions.train_hotness_model(scored, warehouse.trained("hotness"))
+    unseen = base_posts(stored_posts(spark, *(post(name, domain=name) for name in set(domains))), "community")
+    (_, rare), (_, usual) = tuples(predictions.predict_hotness(unseen, warehouse.trained("hotness")))
+    assert rare > usual + 0.05
+
+
+@pytest.mark.parametrize(
+    "query, labels",
+    [(queries.flair_prediction, ["link_flair_text"]), (queries.hotness_prediction, ["ups", "num_comments"])],
+)
+def test_the_labels_of_later_posts_change_no_prediction(spark, odd_tables, odd_dir, tmp_path, query, labels):
+    posts = odd_tables["raw_submissions"].to_pylist()
+    later = [row for row in posts if (row["created_utc"] or 0) >= timegm(predictions.TRAINING_CUTOFF.timetuple())]
+    # Handing the labels round leaves the scale of the scores as it was.
+    for row, swapped in zip(later, [{name: row[name] for name in labels} for row in reversed(later)]):
+        row.update(swapped)
+    changed = pa.Table.from_pylist(posts, odd_tables["raw_submissions"].schema)
+    assert changed != odd_tables["raw_submissions"]
+    folders = odd_dir, write_tables({**odd_tables, "raw_submissions": changed}, tmp_path)
+    assert_same_rows(*(tuples(query(spark, folder).drop("actual_flair", "score_adjusted")) for folder in folders))
+
+
 def test_posts_full_of_nulls_get_predictions_too(at_scale, odd_dir):
     def posts_where(condition: str) -> list[str]:
         base = plain_sql("base_submissions")
@@ -172,8 +240,8 @@ def test_posts_full_of_nulls_get_predictions_too(at_scale, odd_dir):
 
 def test_one_wordless_post_is_enough_to_train_on(spark, warehouse):
     lone = base_posts(stored_posts(spark, post("a", title=None, link_flair_text="Help")), "community")
-    assert predictions.train_flair_model(lone, warehouse.trained("flair"))
+    assert predictions.train_flair_model(lone, warehouse.table("trained/flair"))
     assert predictions.train_hotness_model(lone.selectExpr("*", "0D AS score_adjusted"), warehouse.trained("hotness"))
     reopened = Warehouse(spark, warehouse.root)
-    assert tuples(predictions.suggest_flair(lone, reopened.trained("flair"))) == [("t3_a", "Help", "Help", 1.0)]
+    assert tuples(predictions.suggest_flair(lone, reopened.table("trained/flair"))) == [("t3_a", "Help", "Help", 1.0)]
     assert tuples(predictions.predict_hotness(lone, reopened.trained("hotness"))) == [("t3_a", 0.0)]

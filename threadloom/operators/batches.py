@@ -22,38 +22,44 @@ def distinct_within_batches(batches: Batches) -> Batches:
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Batches sorted by `key`, cut anew so that the rows of a key are never apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last_group = pc.index(batch[key], batch[key][-1]).as_py()
+        if last_group or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def measure_sorted_trees(batches: Batches) -> Batches:
     """`trees.measure_trees` for nodes sorted by tree. Holds one batch and one tree at a time."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_tree_start = pc.index(batch["tree"], batch["tree"][-1]).as_py()
-        if last_tree_start:
-            yield _measured(pa.Table.from_batches([*unfinished, batch.slice(0, last_tree_start)]))
-            unfinished = []
-        elif unfinished and unfinished[0]["tree"][0] != batch["tree"][0]:
-            yield _measured(pa.Table.from_batches(unfinished))
-            unfinished = []
-        unfinished.append(batch.slice(last_tree_start))
-    if unfinished:
-        yield _measured(pa.Table.from_batches(unfinished))
-
-
-def closest_in_cells(batches: Batches, k: int, cell_size: int) -> Batches:
-    """Cut the rows (`item`, `is_whole`, `words`, `weights`) into cells, and pair each item with its `k` closest mates.
-
-    A pair is always written in the same order, with a whole vector as `one` if it has any.
+    for trees in whole_groups(batches, "tree"):
+        yield _measured(pa.table(trees))
+
+
+def products_in_cells(batches: Batches, k: int) -> Batches:
+    """The positive dot products between the items of each `piece`, from rows sorted by piece and item.
+
+    If a piece is its whole cell, pairs that can't be among the `k` closest of either item are left out.
     """
-    for batch in batches:
-        for start in range(0, batch.num_rows, cell_size):
-            cell = batch.slice(start, cell_size).sort_by([("is_whole", "descending"), ("item", "ascending")])
-            cell = cell.take(pc.index_in(pc.unique(cell["item"]), cell["item"]))
-            products = _dot_products(cell["words"], cell["weights"])
-            is_picked = np.zeros(products.shape, dtype=bool)
-            np.put_along_axis(is_picked, np.argsort(-products, axis=1)[:, :k], True, axis=1)
-            one, other = np.nonzero(np.triu(is_picked | is_picked.T) & (products > 0))
-            items, is_exact = cell["item"], cell["is_whole"].take(other)
-            columns = [items.take(one), items.take(other), pa.array(products[one, other]), is_exact]
-            yield pa.record_batch(columns, ["one", "other", "cosine", "is_exact"])
+    for batch in whole_groups(batches, "piece"):
+        pieces, n_slices, found = batch["piece"].to_numpy(), batch["n_slices"].to_numpy(), []
+        offsets = np.append(0, np.cumsum(batch["words"].value_lengths()))
+        words, weights = (batch[name].flatten().to_numpy() for name in ("words", "weights"))
+        borders = [0, *np.flatnonzero(pieces[1:] != pieces[:-1]) + 1, len(pieces)]
+        for start, stop in zip(borders, borders[1:]):
+            entries = slice(offsets[start], offsets[stop])
+            products = _dot_products(words[entries], weights[entries], np.diff(offsets[start : stop + 1]))
+            least = np.sort(products)[:, -k] - 1e-11 if n_slices[start] == 1 and len(products) > k else np.zeros(1)
+            one, other = np.nonzero(np.triu((products >= np.minimum.outer(least, least)) & (products > 0)))
+            found.append((start + one, start + other, products[one, other]))
+        one, other, products = map(np.concatenate, zip(*found))
+        columns = [batch["cell"].take(one), batch["item"].take(one), batch["item"].take(other), products]
+        yield pa.record_batch(columns, ["cell", "one", "other", "product"])
 
 
 def _measured(nodes: pa.Table) -> pa.RecordBatch:
@@ -79,14 +85,13 @@ def _measured(nodes: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([tree, node, node.take(root_row), *measures], names)
 
 
-def _dot_products(words: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
+def _dot_products(words: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The product of each sparse vector with each other one. Words that only one of them has are skipped."""
-    word_no = words.flatten().dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(word_no) > 1
+    _, word_no, n_holders = np.unique(words, return_inverse=True, return_counts=True)
+    is_shared = n_holders > 1
     kept = is_shared[word_no]
-    rows = np.repeat(np.arange(len(words)), words.value_lengths())
-    matrix = np.zeros((len(words), is_shared.sum()))
-    matrix[rows[kept], np.cumsum(is_shared)[word_no[kept]] - 1] = weights.flatten().to_numpy()[kept]
+    matrix = np.zeros((len(lengths), is_shared.sum()))
+    matrix[np.repeat(np.arange(len(lengths)), lengths)[kept], np.cumsum(is_shared)[word_no[kept]] - 1] = weights[kept]
     products = matrix @ matrix.T
     np.fill_diagonal(products, 0)
     return products

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadloom.operators.batches import closest_in_cells
+from threadloom.operators.batches import products_in_cells
 from threadloom.operators.joins import lookup_join
-from threadloom.operators.ranking import top_per_group
+from threadloom.operators.ranking import number_in_ranges, number_in_windows, top_per_group
 from threadloom.operators.sizes import measured
+from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize
 
-# A vector is filed under each word of at least this share of its length: 44 at most, typically 9.
-FILING_SHARE = 0.15
-# The vectors filed under a word are compared in cells of this many.
+# A vector is filed under this many of its heaviest words.
+FILING_WORDS = 10
+# The vectors filed under a word are compared in cells of at most this many.
 CELL_SIZE = 128
-# A vector of more entries than this is never gathered whole; a tenth as many stand in for it.
-MAX_GATHERED_ENTRIES = 10_000
+# Vectors are cut into slices of about this many entries, which bounds a task's memory and changes no result.
+SLICE_ENTRIES = 8_192
 
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
@@ -32,7 +33,11 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, cell_size: int = CELL_SIZE, max_gathered: int = MAX_GATHERED_ENTRIES
+    vectors: DataFrame,
+    k: int,
+    filing_words: int = FILING_WORDS,
+    cell_size: int = CELL_SIZE,
+    slice_entries: int = SLICE_ENTRIES,
 ) -> DataFrame:
     """Up to `k` close neighbours for each of the `unit_vectors`: `item`, `rank_no`, `neighbour` and `cosine`.
 
@@ -40,32 +45,27 @@ def nearest_neighbours(
     choice of neighbours is approximate, because the exact choice takes all pairs that share a word.
 
     A high cosine comes from words that are heavy in both vectors. So every item is filed under its
-    heavy words, each word's items are sorted by weight, and that order is split into cells within
-    which all items are compared. A common word thus makes many cells on many tasks, no item is
-    left out, and the work per item is constant. A pair that one item picks serves both.
+    heaviest words, each word's items are ranked by weight, and that ranking is split evenly into
+    cells within which all items are compared. A common word thus makes many cells on many tasks, no
+    item is left out, and the cells depend on the data alone.
 
-    A huge vector enters the cells with its heaviest entries only. Its pairs then get their exact
-    cosine from a join of all entries.
+    Items are compared by all their entries. A cell is worked off in as many slices, by the hash of
+    the word, as its longest vector needs, and the slices' products are added up.
     """
-    flagged = vectors.withColumn("is_whole", F.col("n_entries") <= max_gathered)
-    huge = flagged.where("NOT is_whole")
-    stand_ins = top_per_group(huge, ["item"], [F.desc("weight"), "word"], max_gathered // 10).drop("rank_no")
     item_type = vectors.schema["item"].dataType.simpleString()
-    pairs = materialize(
-        _filed(flagged.where("is_whole").unionByName(stand_ins))
-        .mapInArrow(
-            partial(closest_in_cells, k=k, cell_size=cell_size),
-            f"one {item_type}, other {item_type}, cosine double, is_exact boolean",
-        )
-        .groupBy("one", "other", "is_exact")
-        .agg(F.expr("max(cosine) AS cosine"))
+    pairs = (
+        _sliced(vectors, _cells(vectors, filing_words, cell_size), slice_entries)
+        .mapInArrow(partial(products_in_cells, k=k), f"cell long, one {item_type}, other {item_type}, product double")
+        .groupBy("one", "other", "cell")
+        .agg(F.expr("sum(product) AS cosine"))
+        .groupBy("one", "other")
+        .agg(F.expr("least(max(cosine), 1D) AS cosine"))
     )
-    of_huge = _joined_cosines(pairs.where("NOT is_exact"), vectors, huge)
-    both_ways = of_huge.unionByName(pairs.where("is_exact").drop("is_exact")).selectExpr(
-        "stack(2, one, other, other, one) AS (item, neighbour)", "least(cosine, 1D) AS cosine"
+    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (item, neighbour)", "cosine")
+    best = top_per_group(both_ways, ["item"], [F.round("cosine", 12).desc(), "neighbour"], k)
+    return top_per_group(best, ["item"], [F.desc("cosine"), "neighbour"], k).select(
+        "item", "rank_no", "neighbour", "cosine"
     )
-    best = top_per_group(both_ways, ["item"], [F.desc("cosine"), "neighbour"], k)
-    return best.select("item", "rank_no", "neighbour", "cosine")
 
 
 def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
@@ -81,35 +81,38 @@ def ml_vectors(entries: DataFrame, size: int) -> DataFrame:
     return materialize(cells.selectExpr("item", layout), schema=schema)
 
 
-def _filed(entries: DataFrame) -> DataFrame:
-    """A copy of each vector per word that it is filed under, sorted by that word and its weight.
-
-    The heaviest word always counts, so that a vector of many light entries is filed too.
-    """
-    gathered = entries.groupBy("item", "is_whole").agg(
-        F.expr("collect_list(struct(weight, xxhash64(word) AS word)) AS entries"),
-        F.expr("sqrt(sum(weight * weight)) AS length"),
-    )
-    heavy = f"filter(entries, entry -> entry.weight >= {FILING_SHARE} * length)"
-    # Ties are shuffled anew for each word, so that equal items meet different ones in each cell.
-    order = ["word", F.desc("weight"), F.hash("word", "item")]
-    return (
-        gathered.selectExpr("*", f"{heavy} AS heavy", "entries.word AS words", "entries.weight AS weights")
-        .selectExpr("*", "inline(IF(size(heavy) > 0, heavy, array(array_max(entries))))")
-        .select("item", "is_whole", "words", "weights", "word", "weight")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+def _cells(vectors: DataFrame, filing_words: int, cell_size: int) -> DataFrame:
+    """Each `item` in each `cell` that it belongs to, with the `n_entries` of that cell's longest vector."""
+    # Rounding keeps float noise from deciding a tie. Ties are shuffled anew for each word, so that
+    # equal items meet different ones in each cell.
+    heaviest = F.round("weight", 9).desc()
+    filed = materialize(top_per_group(vectors, ["item"], [heaviest, "word"], filing_words))
+    ranking = {"by": ["word"], "order": [heaviest, F.hash("word", "item"), "item"]}
+    ranked = by_group_size(
+        filed, hot_keys(filed, ["word"]), partial(number_in_windows, **ranking), partial(number_in_ranges, **ranking)
     )
+    cell = f"xxhash64(word, (position - 1) * ceil(group_size / {cell_size}) DIV group_size)"
+    members = ranked.where("group_size > 1").selectExpr("item", f"{cell} AS cell", "n_entries")
+    return members.selectExpr("item", "cell", "max(n_entries) OVER (PARTITION BY cell) AS n_entries")
 
 
-def _joined_cosines(pairs: DataFrame, of_one: DataFrame, of_other: DataFrame) -> DataFrame:
-    """The `cosine` of each pair (`one`, `other`), found by looking up the entries of the one in the other."""
-    # An item has no more partners than its cells have places.
-    partners = pairs.groupBy("one").agg(F.expr("collect_list(other) AS others"))
+def _sliced(vectors: DataFrame, cells: DataFrame, slice_entries: int) -> DataFrame:
+    """A row with the `words` and `weights` of each item in each slice of each cell, sorted by that `piece`.
+
+    Numbers of slices are powers of two, so each slice of a cell lies within one slice of each item.
+    """
+    n_slices = f"bigint(pow(2, greatest(ceil(log2(n_entries / {slice_entries})), 0)))"
+    gathered = (
+        vectors.selectExpr("item", f"{n_slices} AS n_own", "xxhash64(word) AS word", "weight")
+        .groupBy("item", "n_own", F.expr("pmod(word, n_own) AS own"))
+        .agg(F.expr("collect_list(struct(word, weight)) AS entries"))
+    )
+    in_slice = "IF(n_own = n_slices, entries, filter(entries, entry -> pmod(entry.word, n_slices) = slice)) AS entries"
     return (
-        lookup_join(of_one.selectExpr("item AS one", "word", "weight"), measured(partners), "one")
-        .selectExpr("one", "explode(others) AS other", "word", "weight")
-        .join(of_other.selectExpr("item AS other", "word", "weight AS other_weight"), ["other", "word"])
-        .groupBy("one", "other")
-        .agg(F.expr("sum(weight * other_weight) AS cosine"))
+        gathered.join(cells.selectExpr("item", "cell", f"{n_slices} AS n_slices"), "item")
+        .selectExpr("*", "explode(sequence(own, n_slices - 1, n_own)) AS slice")
+        .selectExpr("xxhash64(cell, slice) AS piece", "cell", "n_slices", "item", in_slice)
+        .selectExpr("piece", "cell", "n_slices", "item", "entries.word AS words", "entries.weight AS weights")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "item")
     )

@@ -4,30 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.dates import SECONDS_PER_HOUR
 from threadloom.functions.text import tokens
-from threadloom.operators.sizes import spread
-from threadloom.storage.scratch import materialize_with_totals
+from threadloom.operators.joins import lookup_join, salted_join
+from threadloom.operators.sizes import measured, spread
+from threadloom.storage.scratch import materialize, materialize_with_totals
+from threadloom.storage.tables import Table
 from threadloom.storage.versions import SavedModel
 
 # Posts made before this UTC day are the past that the models learn from.
 TRAINING_CUTOFF = date(2023, 10, 1)
 
-# The category model tells this many categories apart, by words hashed into this many features.
-# Categories are free text, so without these bounds the model would grow with the forum.
-MAX_CATEGORIES = 200
-FLAIR_FEATURES = 2**16
+# The clue that every post has.
+ANY_POST = "#post"
 
-# The commonest this many clues: few enough for the regression to be solved exactly in one pass.
-HOTNESS_FEATURES = 1_000
+# All clues of the hotness model are hashed into this many features.
+HOTNESS_FEATURES = 2**18
 
 # The ridge penalty, spread over the training posts: a clue needs some dozens of them to count.
 RIDGE_STRENGTH = 30
@@ -43,35 +41,40 @@ def teaches_flair(cutoff: date = TRAINING_CUTOFF) -> Column:
     return is_before(cutoff) & (F.length("link_flair_text") > 0).eqNullSafe(True)
 
 
-def train_flair_model(posts: DataFrame, saved: SavedModel) -> bool:
+def train_flair_model(posts: DataFrame, saved: Table) -> bool:
     """Learn `link_flair_text` from title and text, and save the model. False if there are no posts.
 
-    Complement naive Bayes takes one pass, and copes with categories of very different sizes.
+    Complement naive Bayes takes one pass, and copes with categories of very different sizes. The
+    model is a table with a row for each category and clue that occur together, so it holds any
+    number of both. A post's score for a category is the `evidence` of its clues, plus the
+    category's `per_clue` for each of them.
     """
-    by_size = posts.groupBy("link_flair_text").count().orderBy(F.desc("count"), "link_flair_text")
-    categories = [row.link_flair_text for row in by_size.take(MAX_CATEGORIES)]
-    if not categories:
+    clues = spread(posts, "id").select(F.expr("link_flair_text AS category"), F.explode(_text_clues()).alias("clue"))
+    counts = materialize(clues.groupBy("category", "clue").agg(F.expr("count(*) AS n")))
+    by_clue, totals = materialize_with_totals(
+        counts.groupBy("clue").agg(F.expr("sum(n) AS of_clue")), distinct=F.count("*"), all=F.sum("of_clue")
+    )
+    if not totals["distinct"]:
         return False
-    examples = spread(posts, "id").select("link_flair_text", _text_clues().alias("clues"))
-    stages = [
-        StringIndexerModel.from_labels(categories, "link_flair_text", "label", handleInvalid="skip"),
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=FLAIR_FEATURES, binary=True),
-        NaiveBayes(modelType="complement"),
-    ]
-    saved.save(Pipeline(stages=stages).fit(examples))
+    by_category = counts.groupBy("category").agg(F.expr(f"ln({totals['all'] + totals['distinct']} - sum(n)) per_clue"))
+    model = lookup_join(lookup_join(counts, by_clue, "clue", reused=True), measured(by_category), "category")
+    saved.replace(model.selectExpr("clue", "category", "per_clue", "ln((of_clue + 1) / (of_clue - n + 1)) AS evidence"))
     return True
 
 
-def suggest_flair(posts: DataFrame, saved: SavedModel) -> DataFrame:
+def suggest_flair(posts: DataFrame, saved: Table) -> DataFrame:
     """Each post's own category beside the one that the saved model suggests, and the model's confidence."""
-    indexer, *predictor = saved.load().stages
-    inputs = spread(posts, "id").select("id", F.expr("link_flair_text AS actual_flair"), _text_clues().alias("clues"))
-    categories = F.array(*map(F.lit, indexer.labels))
-    return PipelineModel(predictor).transform(inputs).select(
-        F.col("id").alias("submission_id"),
-        "actual_flair",
-        F.get(categories, F.col("prediction").cast("int")).alias("predicted_flair"),
-        F.least(F.array_max(vector_to_array("probability")), F.lit(1.0)).alias("confidence"),
+    clues = spread(posts, "id").select("id", "link_flair_text", _text_clues().alias("clues"))
+    clues = materialize(clues.selectExpr("id", "link_flair_text", "size(clues) AS n_clues", "explode(clues) AS clue"))
+    scores = (
+        salted_join(clues, saved.read(), "clue")
+        .groupBy("id", "link_flair_text", "category")
+        .agg(F.expr("round(sum(evidence) + max(n_clues * per_clue), 9) AS score"))
+    )
+    return (
+        scores.selectExpr("*", "score - max(score) OVER (PARTITION BY id) AS lead")
+        .groupBy(F.col("id").alias("submission_id"), F.col("link_flair_text").alias("actual_flair"))
+        .agg(F.expr("min(IF(lead = 0, category, NULL)) AS predicted_flair"), F.expr("1 / sum(exp(lead)) AS confidence"))
     )
 
 
@@ -83,8 +86,8 @@ def train_hotness_model(scores: DataFrame, saved: SavedModel) -> bool:
     if not totals["n"]:
         return False
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=HOTNESS_FEATURES, binary=True),
-        LinearRegression(solver="normal", standardization=False, regParam=RIDGE_STRENGTH / totals["n"]),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=HOTNESS_FEATURES, binary=True),
+        LinearRegression(solver="l-bfgs", standardization=False, regParam=RIDGE_STRENGTH / totals["n"]),
     ]
     saved.save(Pipeline(stages=stages).fit(examples))
     return True
@@ -97,9 +100,9 @@ def predict_hotness(posts: DataFrame, saved: SavedModel, *also: str) -> DataFram
 
 
 def _text_clues() -> Column:
-    """The tokens of title and text, and one clue that every post has, so that none has an empty vector."""
+    """The distinct tokens of title and text, and one clue that every post has, so that none is without."""
     words = [F.coalesce(tokens(text), F.array()) for text in ("title", "selftext")]
-    return F.concat(*words, F.array(F.lit("#post")))
+    return F.array_distinct(F.concat(*words, F.array(F.lit(ANY_POST))))
 
 
 def _posting_clues() -> Column:
@@ -113,4 +116,4 @@ def _posting_clues() -> Column:
         "weekday": "weekday(creation_date)",
     }
     clues = ", ".join(f"concat_ws('=', '{name}', cast({value} AS string))" for name, value in circumstances.items())
-    return F.concat(F.array_distinct(_text_clues()), F.expr(f"array({clues})"))
+    return F.concat(_text_clues(), F.expr(f"array({clues})"))

@@ -26,10 +26,11 @@ def thread_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both written tables of the topic model, one below the other.
 
-    A row of `part` topic_word gives a word (`member`) and its weight in the topic; one of
+    A row of `part` topic_word gives any word (`member`) and its weight in the topic; one of
     thread_topic gives a thread and the topic's share of it.
     """
-    warehouse, found = Warehouse.fresh(spark), themes.topics(Forum(spark, data_dir).tfidf(reused=True))
+    warehouse = Warehouse.fresh(spark)
+    found = themes.topics(Forum(spark, data_dir).tfidf(reused=True), warehouse.trained("topics"))
     words = warehouse.model("topic_words").replace(found.summaries)
     shares = warehouse.model("thread_topics").replace(found.threads)
     return words.selectExpr("'topic_word' AS part", "topic_no", "word AS member", "weight").unionByName(
@@ -39,7 +40,7 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flair_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every post that the model wasn't trained on: later and uncategorised ones."""
-    posts, saved = Forum(spark, data_dir).posts, Warehouse.fresh(spark).trained("flair")
+    posts, saved = Forum(spark, data_dir).posts, Warehouse.fresh(spark).table("trained/flair")
     if not predictions.train_flair_model(posts.where(predictions.teaches_flair()), saved):
         columns = "submission_id string, actual_flair string, predicted_flair string, confidence double"
         return empty_table(spark, columns)

@@ -4,40 +4,38 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.joins import lookup_join
-from threadloom.operators.ranking import top_overall, top_per_group
+from threadloom.operators.ranking import number_in_ranges, top_per_group
 from threadloom.operators.vectors import ml_vectors, nearest_neighbours, unit_vectors
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize, materialize_with_totals
 from threadloom.storage.tables import empty_table
+from threadloom.storage.versions import SavedModel
 
 SEED = 7
 NEIGHBOURS = 5
 N_THEMES = 12
 LEADING_WORDS = 15
 
-# The models have a feature for each of the commonest words, up to this many, which bounds the
-# centres and topics that Spark ML broadcasts. Similarities and leading words use all words.
-MODEL_FEATURES = 5_000
-FEATURE_TASKS = 16
-CLUSTER_ITERATIONS = 8
+# Every word has a feature. Beyond this many words, rarer ones share theirs with commoner ones. That
+# bounds the centres and topics that Spark ML collects and broadcasts, and leaves no word out.
+MAX_FEATURES = 2**18
+
+# K-means stops as soon as its centres stand still, which is long before this.
+MAX_CLUSTER_ITERATIONS = 300
 
 # Every thread is scaled to this many pseudo-words, so that a huge one can't take over a topic.
 THREAD_MASS = 200
-# With Spark's default, sparser prior on a thread's topics, one or two of them swallow all threads.
-LDA_SETTINGS = {
-    "maxIter": 15,
-    "subsamplingRate": 0.2,
-    "learningOffset": 1.0,
-    "docConcentration": [1.0],
-    "optimizeDocConcentration": False,
-    "topicConcentration": 0.01,
-}
+# Each iteration of this optimizer passes over all threads. Its priors add 1 to the pseudo-counts meant.
+LDA_SETTINGS = {"optimizer": "em", "maxIter": 40, "docConcentration": [2.0], "topicConcentration": 1.01}
 
 
 @dataclass(frozen=True)
@@ -59,15 +57,14 @@ def similar_threads(tfidf: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     return nearest_neighbours(shared, k).toDF(THREAD, "rank_no", "similar_id", "cosine")
 
 
-def clusters(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
-    """Split the threads into at most `k` clusters by spherical k-means.
+def clusters(tfidf: DataFrame, k: int = N_THEMES, max_features: int = MAX_FEATURES) -> Themes:
+    """Split the threads into at most `k` clusters by spherical k-means on all their words.
 
     summaries  cluster_no, cluster_size and the `leading_words` of the cluster's mean vector
     threads    each thread's cluster, its size, and the thread's cosine `similarity` to its mean
     """
     vectors = thread_vectors(tfidf)
-    # A thread without any of the model's words is equally far from all centres and joins the first.
-    assigned = lookup_join(vectors, _cluster_members(vectors, k), "item", "left", reused=True).fillna(0, "cluster_no")
+    assigned = lookup_join(vectors, _cluster_members(vectors, k, max_features), "item", reused=True)
     centres = materialize(
         assigned.groupBy("cluster_no", "word").agg(F.expr("sum(weight) AS centre"), F.expr("count(*) AS frequency"))
     )
@@ -90,51 +87,61 @@ def clusters(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
     return Themes(sizes.drop("length").join(leading, "cluster_no"), threads)
 
 
-def topics(tfidf: DataFrame, k: int = N_THEMES) -> Themes:
-    """Learn `k` topics by online latent Dirichlet allocation.
+def topics(tfidf: DataFrame, saved: SavedModel, k: int = N_THEMES, max_features: int = MAX_FEATURES) -> Themes:
+    """Learn `k` topics from all threads and words by latent Dirichlet allocation, and save the model.
 
-    summaries  topic_no, rank_no, word and the word's `weight`: its probability within the topic
+    summaries  topic_no, and every word with its `weight`: its probability within the topic
     threads    each thread's `share` of every topic; a thread's shares add up to 1
 
     Words count by their TF-IDF, which keeps those that are everywhere out of the topics. A thread
-    without any of the model's words has equal shares.
+    that has only such words has equal shares.
     """
-    weighted = tfidf.where("tfidf > 0").withColumnRenamed(THREAD, "item")
-    masses = materialize(weighted.groupBy("item").agg(F.expr("sum(tfidf) AS mass")))
-    entries = lookup_join(weighted, masses, "item").selectExpr("*", f"{THREAD_MASS} * tfidf / mass AS weight")
-    feature_words, n_features = _feature_words(weighted)
-    if n_features:
-        features = ml_vectors(entries.join(F.broadcast(feature_words), "word"), n_features)
-        model = LDA(k=k, seed=SEED, **LDA_SETTINGS).fit(features)
-        described = model.describeTopics(LEADING_WORDS).selectExpr(
-            "topic AS topic_no", "inline(arrays_zip(termIndices, termWeights)) AS (index, weight)"
-        )
-        mixtures = model.transform(features).select("item", vector_to_array("topicDistribution").alias("shares"))
+    spark, rows = tfidf.sparkSession, tfidf.withColumnRenamed(THREAD, "item")
+    masses = materialize(rows.groupBy("item").agg(F.expr("sum(tfidf) AS mass")))
+    scaled = f"{THREAD_MASS} * tfidf / mass AS weight"
+    entries = lookup_join(rows.where("tfidf > 0"), masses, "item", reused=True).selectExpr("item", "word", scaled)
+    words, features = _features(entries, max_features)
+    if features is None:
+        weights = empty_table(spark, "index int, weights array<double>")
+        mixtures = empty_table(spark, "item string, shares array<double>")
     else:
-        described = empty_table(tfidf.sparkSession, "topic_no int, index int, weight double")
-        mixtures = empty_table(tfidf.sparkSession, "item string, shares array<double>")
-    order = [F.desc("weight"), "word"]
-    words = top_per_group(described.join(feature_words, "index"), ["topic_no"], order, LEADING_WORDS)
+        learned = LDA(k=k, seed=SEED, **LDA_SETTINGS).fit(features).toLocal()
+        saved.save(PipelineModel([learned]))
+        masses_by_topic = learned.topicsMatrix().toArray()
+        in_topics = pa.FixedSizeListArray.from_arrays((masses_by_topic / masses_by_topic.sum(axis=0)).ravel(), k)
+        numbered = {"index": np.arange(len(in_topics), dtype=np.int32), "weights": in_topics}
+        weights = spark.createDataFrame(pa.table(numbered))
+        mixtures = learned.transform(features).select("item", vector_to_array("topicDistribution").alias("shares"))
+    word_lists = (
+        words.join(weights, "index")
+        .selectExpr("word", "feature_share", "posexplode(weights) AS (topic_no, weight)")
+        .selectExpr("topic_no", "word", "weight * feature_share AS weight")
+    )
     shares = masses.join(mixtures, "item", "left").selectExpr(
         f"item AS {THREAD}", f"posexplode(coalesce(shares, array_repeat(1D / {k}, {k}))) AS (topic_no, share)"
     )
-    return Themes(words.select("topic_no", "rank_no", "word", "weight"), shares)
+    return Themes(word_lists, shares)
 
 
-def _cluster_members(vectors: DataFrame, k: int) -> DataFrame:
-    feature_words, n_features = _feature_words(vectors)
-    if not n_features:
+def _cluster_members(vectors: DataFrame, k: int, max_features: int) -> DataFrame:
+    _, features = _features(vectors, max_features)
+    if features is None:
         return empty_table(vectors.sparkSession, "item string, cluster_no int")
-    features = ml_vectors(vectors.join(F.broadcast(feature_words), "word"), n_features)
-    learner = KMeans(k=k, distanceMeasure="cosine", initMode="random", maxIter=CLUSTER_ITERATIONS, seed=SEED)
+    learner = KMeans(k=k, distanceMeasure="cosine", maxIter=MAX_CLUSTER_ITERATIONS, seed=SEED)
     return materialize(learner.fit(features).transform(features).selectExpr("item", "prediction AS cluster_no"))
 
 
-def _feature_words(entries: DataFrame) -> tuple[DataFrame, int]:
-    """The commonest of the words that threads share, each with its `index`, and their number."""
-    shared = entries.where("docs_with_word > 1").select("word", "docs_with_word").distinct()
-    # Every task hands its own best words to a single last one, so their number is fixed first.
-    candidates = shared.repartition(FEATURE_TASKS, "word")
-    commonest = top_overall(candidates, [F.desc("docs_with_word"), "word"], MODEL_FEATURES)
-    words, totals = materialize_with_totals(commonest.selectExpr("word", "rank_no - 1 AS index"), n=F.count("*"))
-    return words, totals["n"]
+def _features(entries: DataFrame, max_features: int) -> tuple[DataFrame, DataFrame | None]:
+    """Every `word` with its feature's `index` and its share of that, and the items' ML vectors if there are any."""
+    totals = entries.groupBy("word").agg(F.expr("count(*) AS frequency"), F.expr("sum(weight) AS mass"))
+    vocabulary, counts = materialize_with_totals(totals, words=F.count("*"))
+    words = materialize(
+        number_in_ranges(vocabulary, by=[], order=[F.desc("frequency"), "word"])
+        .selectExpr("word", "frequency", "mass", f"int((position - 1) % {max_features}) AS index")
+        .selectExpr("*", "mass / sum(mass) OVER (PARTITION BY index) AS feature_share")
+    )
+    if not counts["words"]:
+        return words, None
+    indexed = lookup_join(entries, words.select("word", "index"), "word", frequencies=words)
+    folded = indexed.groupBy("item", "index").agg(F.expr("sum(weight) AS weight"))
+    return words, ml_vectors(folded, min(counts["words"], max_features))
