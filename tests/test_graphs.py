@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 from collections import Counter
 
 import pytest
@@ -91,3 +92,15 @@ def test_components_of_long_shuffled_chains(spark):
     edges = [edge for chain in chains for a, b in zip(chain, chain[1:]) for edge in ((a, b), (b, a))]
     found = connected_components(table(spark, "node int, neighbour int", edges))
     assert dict(tuples(found, "node", "component")) == {node: min(chain) for chain in chains for node in chain}
+
+
+def test_more_passes_leave_no_more_folders_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def folders_left(n: int) -> int:
+        before, chain = len(list(shared.iterdir())), spark.range(n)
+        connected_components(chain.selectExpr("stack(2, id, id + 1, id + 1, id) AS (node, neighbour)")).collect()
+        page_rank(chain.selectExpr("id AS source", "id + 1 AS target", "1L AS weight"), iterations=n).collect()
+        return len(list(shared.iterdir())) - before
+
+    assert folders_left(2) == folders_left(16) <= 4
