@@ -60,10 +60,12 @@ def odd_documents(seed: int = 0) -> list[Document]:
     texts += [f"{prose(dice, dice.randint(0, 9))} {passage} {prose(dice, dice.randint(0, 9))}" for _ in range(25)]
     for _ in range(15):
         chain.append(edited(dice, chain[-1], 1))
-    texts += [*chain, *[hot] * 60, hot.upper(), hot.replace(" ", "\t \n"), prose(dice, 12_000), "ab" * 3_000, "é" * 400]
+    texts += [*chain, *[hot] * 60, hot.upper(), hot.replace(" ", "\t \n")]
+    texts += [prose(dice, 12_000), "ab" * 3_000, "é" * 400]
     texts += [None, None, "", " \n\t", "one", "One", "one two", "one two ", "É", "é", "a b", "a a a a a a a a", "\0"]
     rows = list(zip(dice.sample(range(-5, 10 * len(texts)), len(texts)), texts))
-    return [*rows, rows[0], rows[0], (rows[1][0], prose(dice, 70)), (None, texts[2]), (None, prose(dice, 50)), (None, None)]
+    repeated_ids = [rows[0], rows[0], (rows[1][0], prose(dice, 70))]
+    return [*rows, *repeated_ids, (None, texts[2]), (None, prose(dice, 50)), (None, None)]
 
 
 def odd_vectors(first_id: int, length: int) -> list[tuple]:

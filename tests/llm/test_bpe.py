@@ -31,7 +31,8 @@ def vocabulary() -> bpe.Vocabulary:
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_the_hash_is_minimal_and_perfect(vocabulary):

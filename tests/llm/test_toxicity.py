@@ -63,7 +63,8 @@ def test_the_counterfactual_penalty_stops_false_alarms_on_group_mentions(spark):
         group = dice.choice(["gay", "muslim"] if toxic else ["tall", "local", "new"])
         verdict = dice.choice(INSULTS if toxic and doc_id % 40 else ["baker", "teacher", "driver"])
         rows.append((doc_id, f"{prose(dice, 6)}. My {group} neighbour is a {verdict}.", int(toxic)))
-    texts = pa.array([f"My {group} neighbour is a baker." for group in ("gay", "muslim", "straight")] + ["A blockhead."])
+    neutral = [f"My {group} neighbour is a baker." for group in ("gay", "muslim", "straight")]
+    texts = pa.array([*neutral, "A blockhead."])
     plain = trained(spark, rows, penalties=Penalties(counterfactual=0)).scores(texts)
     paired = trained(spark, rows).scores(texts)
     assert min(plain[:2]) > 0.5 > plain[2]

@@ -78,19 +78,6 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int = 2**19) -> Batc
             yield batch[portion]
 
 
-def whole_groups(batches: Batches, key: str) -> Batches:
-    """Batches sorted by `key`, cut anew so that the rows of a key are never apart."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        last_group = pc.index(batch[key], batch[key][-1]).as_py()
-        if last_group or (held and held[0][key][0] != batch[key][0]):
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
-    if held:
-        yield pa.concat_batches(held)
-
-
 def unpack(values: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The items of all values of a binary or string column, and how many each value has. Null has none."""
     if isinstance(values, pa.ChunkedArray):

@@ -31,6 +31,7 @@ from threadloom.llm.common.counting import KEYS_PER_SHARD, QUESTIONS, Counter, t
 from threadloom.llm.common.frames import WIDE_ROWS, fingerprint, number_of_parts, working_space
 from threadloom.llm.common.links import TALLIES, LinkTally, components_of, linked_groups
 from threadloom.llm.common.words import CHUNK_BYTES, WordChunk, ngram_hashes, word_chunks
+from threadloom.operators.batches import whole_groups
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
 from threadloom.storage.scratch import materialize, release
@@ -376,6 +377,6 @@ def _in_lanes(seats: DataFrame, shingles_per_lane: int) -> tuple[DataFrame, Data
 
 
 def _joined_tiles(batches: arrays.Batches, threshold: Threshold) -> arrays.Batches:
-    for batch in arrays.whole_groups(batches, "tile"):
+    for batch in whole_groups(batches, "tile"):
         borders = arrays.offsets_of(np.bincount(batch["tile"].dictionary_encode().indices))
         yield pa.concat_batches([Tile(batch[start:stop]).links(threshold) for start, stop in zip(borders, borders[1:])])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from threadloom.llm.common import arrays
 from threadloom.llm.common.counting import KEYS_PER_SHARD, QUESTIONS, Counter, totals_from
 from threadloom.llm.common.frames import fingerprint, number_of_parts, text_bytes, working_space
+from threadloom.operators.batches import whole_groups
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.skew import by_group_size, hottest
 from threadloom.storage.scratch import materialize_with_totals
@@ -286,7 +287,7 @@ def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[n
 
 def _repeated_spans(batches: arrays.Batches, window: int) -> arrays.Batches:
     """From pieces sorted by bucket, the spans of bytes under windows that are not the first of their kind."""
-    for batch in arrays.whole_groups(batches, "bucket"):
+    for batch in whole_groups(batches, "bucket"):
         batch = batch.sort_by([(name, "ascending") for name in (*TEXT_ORDER, "start")])
         settled, pieces = batch.filter(batch["bytes"].is_null()), batch.filter(batch["bytes"].is_valid())
         yield _span_rows(settled, settled["start"].to_numpy(), settled["n_windows"].to_numpy() + window - 1)
@@ -309,7 +310,7 @@ def _span_rows(owners: pa.RecordBatch, starts: np.ndarray, lengths: np.ndarray)
 
 def _spans_per_text(batches: arrays.Batches) -> arrays.Batches:
     """From spans sorted by text and start, a row per text with its maximal spans."""
-    for batch in arrays.whole_groups(batches, "high"):
+    for batch in whole_groups(batches, "high"):
         opens = arrays.opens_run(batch["high"].to_numpy(), batch["low"].to_numpy())
         starts, ends, text_nos = _united(batch["start"].to_numpy(), batch["end"].to_numpy(), np.cumsum(opens) - 1)
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
