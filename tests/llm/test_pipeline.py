@@ -75,7 +75,7 @@ def test_a_run_leaves_only_its_result_behind_and_the_session_as_it_was(spark, pl
 
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, [], []))
-    assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.isEmpty()
 
 
 @pytest.fixture(scope="module")

@@ -169,8 +169,10 @@ def _tallies(nodes: DataFrame, n_vectors: int, space: Subspaces, vectors_per_til
     trees = [fit_cells(space.part(points, block), per_tile) for block in range(len(space.budgets))]
     # The trees are no larger than the sample.
     shared = nodes.sparkSession.sparkContext.broadcast((vars(space), trees))
+    # Sorted rows make the same parcels when a lost task is run again.
     return (
         spread(nodes)
+        .sortWithinPartitions("node")
         .mapInArrow(lambda batches: _parcels(batches, Subspaces(**shared.value[0]), shared.value[1]), PARCELS)
         .repartition("block", "tile")
         .sortWithinPartitions("block", "tile", "is_visitor")

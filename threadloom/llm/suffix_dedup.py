@@ -13,7 +13,7 @@ and let each task sort its own. Two facts keep that shuffle small:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -53,7 +53,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every byte that is covered by a string of `window` UTF-8 bytes that also starts earlier.
 
-    Earlier means in a document with a smaller `doc_id`, or further left in the same one. Strings
+    Earlier means in a document with a smaller integer `doc_id`, or further left in the same one. Strings
     may overlap, never cross documents, and are judged on the input. Returns a row per input row:
     the row itself as the struct `document`, the maximal removed `spans` (byte offsets, `end`
     exclusive) and the `kept` bytes. `chunk_bytes` and `crowded` affect memory, never the result.
@@ -75,7 +75,7 @@ def remove_repeats(
     everything = F.array(F.struct(F.lit(0), F.length(text))).cast(SPAN_TYPE)
     spans = F.when(F.col("id") > F.col("first_id"), everything).otherwise(F.coalesce("spans", F.array()))
     judged = lookup_join(rows, repeats, ["high", "low"], "left").select("document", spans.alias("spans"))
-    return judged.withColumn("bytes", text).select("document", "spans", _outside("bytes", "spans").alias("kept"))
+    return judged.withColumn("kept", _let(text, lambda data: _outside(data, F.col("spans"))).cast("binary"))
 
 
 def without_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
@@ -84,23 +84,22 @@ def without_repeats(documents: DataFrame, window: int = 100) -> DataFrame:
     What is left of a character that a span has cut in two is removed too. A document that loses all
     its text goes; one that loses nothing stays as it is, even if it is null or empty.
     """
-    cleaned = remove_repeats(documents, window).withColumn("bytes", F.col("document.text").cast("binary"))
 
-    def onto_border(offset: Column, step: int) -> Column:
+    def onto_border(data: Column, offset: Column, step: int) -> Column:
         def is_inside(n_steps: int) -> Column:
-            return F.substring("bytes", offset + n_steps * step + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            return F.substring(data, offset + n_steps * step + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-        n_steps = F.when(~is_inside(0), 0).when(~is_inside(1), 1).when(~is_inside(2), 2).otherwise(3)
-        return offset + n_steps * step
+        return offset + step * F.when(~is_inside(0), 0).when(~is_inside(1), 1).when(~is_inside(2), 2).otherwise(3)
 
-    def widened(span: Column) -> Column:
-        return F.struct(onto_border(span.start, -1).alias("start"), onto_border(span.end, 1).alias("end"))
+    def whole_characters(data: Column) -> Column:
+        wide = F.transform("spans", lambda s: F.struct(onto_border(data, s.start, -1), onto_border(data, s.end, 1)))
+        return _outside(data, wide.cast(SPAN_TYPE))
 
-    left = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(_outside("bytes", "spans").cast("string"))
-    is_emptied = (F.size("spans") > 0) & F.forall(_gaps("bytes", "spans"), lambda gap: gap.length <= 0)
+    text, is_intact = F.col("document.text"), F.size("spans") == 0
+    left = F.when(is_intact, text).otherwise(_let(text.cast("binary"), whole_characters))
     return (
-        cleaned.withColumn("spans", F.transform("spans", widened))
-        .where(~is_emptied)
+        remove_repeats(documents, window)
+        .where(is_intact | (left != ""))
         .select(F.col("document").withField("text", left).alias("document"))
         .select("document.*")
     )
@@ -327,14 +326,14 @@ def _united(starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tuple[n
     return starts[firsts], np.maximum.reduceat(ends, firsts), owners[firsts]
 
 
-def _gaps(data: str, spans: str) -> Column:
-    """The `start` and `length` of what lies before, between and after the spans."""
-    starts = F.array_prepend(F.col(spans).end, F.lit(0).cast("long"))
-    ends = F.array_append(F.col(spans).start, F.length(data).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once. Spark would otherwise copy a whole text for each of its spans."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _outside(data: str, spans: str) -> Column:
-    """The bytes of `data` that no span covers. Spark joins strings without looking at their encoding."""
-    parts = F.transform(_gaps(data, spans), lambda gap: F.substring(data, gap.start + 1, gap.length).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+def _outside(data: Column, spans: Column) -> Column:
+    """The bytes of `data` that no span covers, as a string. Spark joins strings without checking their encoding."""
+    starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
+    ends = F.array_append(spans.start, F.length(data).cast("long"))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    return F.array_join(gaps, "")
