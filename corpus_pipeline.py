@@ -7,11 +7,14 @@ but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm import bpe, jaccard_join, mixing, suffix_dedup, toxicity
 from threadloom.llm.common.frames import working_space
+from threadloom.session import build_session
 from threadloom.sources.folder import DataFolder
 from threadloom.storage.scratch import release
 
@@ -49,8 +52,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and `token_ids`. Null and empty texts have no tokens."""
-    return bpe.encode(docs, bpe.standard_vocabulary())
+    """Each document's `doc_id`, `n_tokens` and `token_ids`, and a digest of what the ids decode to.
+
+    The digest lets a reader check its own decoder against the corpus. Null and empty texts have no tokens.
+    """
+    encoded = bpe.encode(docs, bpe.standard_vocabulary(), round_trip=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
@@ -71,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds the documents and labels tables")
+    parser.add_argument("out", help="a new folder to write the token ids to, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.out)
