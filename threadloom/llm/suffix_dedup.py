@@ -34,7 +34,7 @@ from threadloom.storage.scratch import materialize_with_totals
 CHUNK_BYTES = 4 * 2**20
 
 # The windows of an anchor with more pieces than this are dealt out singly, by all their bytes.
-CROWDED_ANCHOR = 20_000
+CROWDED_ANCHOR = 4_096
 
 # Scans take this many windows at a time, which keeps their arrays in the processor's cache.
 WINDOWS_PER_STEP = 2**15
