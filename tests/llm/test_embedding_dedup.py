@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import bag, is_vector, linked, odd_vectors, vector_table
+from threadloom.llm.common import embeddings
 from threadloom.llm.embedding_dedup import embedding_groups
 
 
@@ -38,7 +39,8 @@ def test_links_and_components_are_those_of_all_pairs(spark, length, min_cosine):
     assert bag(embedding_groups(vector_table(spark, rows), min_cosine)) == bag(plain_groups(rows, min_cosine))
 
 
-def test_small_tiles_and_blocks_change_nothing(at_scale):
+def test_small_tiles_and_blocks_and_several_passes_change_nothing(at_scale, monkeypatch):
+    monkeypatch.setattr(embeddings, "BYTES_PER_PASS", 200_000)
     rows = clustered_rows(20)
     found = embedding_groups(vector_table(at_scale, rows), block_dimensions=3, vectors_per_tile=20)
     assert bag(found) == bag(plain_groups(rows, 0.9))

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.llm.common import arrays
+from threadloom.storage.scratch import materialize
+
 # Embeddings of more different lengths than this are refused: they can't all come from real models.
 MAX_LENGTHS = 256
 
+# Work that copies the vectors many times is done in passes. Each shuffles about this many copies of
+# them, or this many bytes if that is more, and its shuffle files are gone before the next begins.
+COPIES_PER_PASS = 3
+BYTES_PER_PASS = 2**26
+
 
 def is_usable() -> Column:
     """Whether `embedding` is a vector at all: not null, not zero, and with finite components only."""
@@ -31,13 +42,15 @@ def hash_sample(vectors: DataFrame, n_vectors: int, size: int) -> DataFrame:
     return vectors.where(draw * n_vectors <= size)
 
 
+def in_passes(shares: Sequence[float], table_bytes: int, work: Callable[[range], DataFrame]) -> DataFrame:
+    """The written results of `work` on runs of numbered parts, each of which shuffles its share of the table."""
+    sizes = np.ceil(np.multiply(shares, table_bytes)).astype(np.int64)
+    runs = arrays.portions(sizes, max(COPIES_PER_PASS * table_bytes, BYTES_PER_PASS))
+    return reduce(DataFrame.union, [materialize(work(range(run.start, run.stop))) for run in runs])
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """Vectors of one `length` as rows, in their own precision."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy().reshape(-1, length)
-
-
-def random_rotation(length: int, random: np.random.Generator) -> np.ndarray:
-    """An orthogonal matrix."""
-    return np.linalg.qr(random.standard_normal((length, length)))[0]

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.common import arrays, embeddings
+from threadloom.llm.common import arrays
+from threadloom.llm.common.embeddings import count_by_length, hash_sample, in_passes, is_usable, matrix
 from threadloom.llm.common.frames import fingerprint, working_space
 from threadloom.llm.common.links import TALLIES, LinkTally, linked_groups
 from threadloom.operators.joins import lookup_join
@@ -66,7 +67,7 @@ def embedding_groups(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    rows = vectors.select("vec_id", "embedding", F.when(embeddings.is_usable(), fingerprint("embedding")).alias("key"))
+    rows = vectors.select("vec_id", "embedding", F.when(is_usable(), fingerprint("embedding")).alias("key"))
     usable = rows.where("key IS NOT NULL")
     with working_space(vectors.sparkSession) as result:
         nodes = materialize(
@@ -75,7 +76,7 @@ def embedding_groups(
             .withColumn("node", F.monotonically_increasing_id())
         )
         tallies = [empty_table(vectors.sparkSession, TALLIES)]
-        for length, n_vectors in embeddings.count_by_length(nodes).items():
+        for length, n_vectors in count_by_length(nodes).items():
             alike = nodes.where(F.size("embedding") == length).select("node", "copies", "embedding")
             space = Subspaces.of(length, min_cosine, block_dimensions)
             tallies.append(_tallies(alike, n_vectors, space, vectors_per_tile))
@@ -102,7 +103,7 @@ class Subspaces:
         """Blocks of nearly equal size. Their budgets allow for all that rounding can add to a distance."""
         borders = np.linspace(0, length, ceil(length / block_dimensions) + 1).round().astype(int)
         per_dimension = GRID * sqrt((2 - 2 * min_cosine) / length) + 1 + sqrt(length) / 256
-        rotation = np.rint(2**20 * embeddings.random_rotation(length, np.random.default_rng(SEED)))
+        rotation = np.rint(2**20 * np.linalg.qr(np.random.default_rng(SEED).standard_normal((length, length)))[0])
         return cls(min_cosine, rotation, borders, np.ceil(np.diff(borders) * per_dimension**2).astype(np.float32))
 
     def on_grid(self, vectors: np.ndarray) -> np.ndarray:
@@ -163,41 +164,58 @@ class _Vectors:
 def _tallies(nodes: DataFrame, n_vectors: int, space: Subspaces, vectors_per_tile: int) -> DataFrame:
     """The link tallies of distinct vectors of one length."""
     length = len(space.rotation)
-    drawn = embeddings.hash_sample(nodes.select("embedding"), n_vectors, ceil(SAMPLE_COMPONENTS / length)).toArrow()
-    sample = embeddings.matrix(drawn["embedding"], length)
+    drawn = hash_sample(nodes.select("embedding"), n_vectors, ceil(SAMPLE_COMPONENTS / length)).toArrow()
+    sample = matrix(drawn["embedding"], length)
     dtype, points, per_tile = sample.dtype, space.on_grid(sample), vectors_per_tile * max(len(sample), 1) / n_vectors
     trees = [fit_cells(space.part(points, block), per_tile) for block in range(len(space.budgets))]
+    # A tile gets about this share of all vectors: those that reach it and live in no later tile.
+    shares = {
+        (block, tile): len(near) / max(len(sample), 1) * (tile + 1) / len(tree[0])
+        for block, tree in enumerate(trees)
+        for tiles, near in cells_within(tree, space.part(points, block), space.budgets[block])
+        for tile in tiles
+    }
     # The trees are no larger than the sample.
-    shared = nodes.sparkSession.sparkContext.broadcast((vars(space), trees))
-    # Sorted rows make the same parcels when a lost task is run again.
-    return (
-        spread(nodes)
-        .sortWithinPartitions("node")
-        .mapInArrow(lambda batches: _parcels(batches, Subspaces(**shared.value[0]), shared.value[1]), PARCELS)
-        .repartition("block", "tile")
-        .sortWithinPartitions("block", "tile", "is_visitor")
-        .mapInArrow(lambda batches: _joined_tiles(batches, Subspaces(**shared.value[0]), dtype), TALLIES)
-    )
+    all_tiles, shared = sorted(shares), nodes.sparkSession.sparkContext.broadcast((vars(space), trees))
+
+    def joined(numbers: range) -> DataFrame:
+        ends = all_tiles[numbers[0]], all_tiles[numbers[-1]]
+        # Sorted rows make the same parcels when a lost task is run again.
+        return (
+            spread(nodes)
+            .sortWithinPartitions("node")
+            .mapInArrow(lambda rows: _parcels(rows, Subspaces(**shared.value[0]), shared.value[1], *ends), PARCELS)
+            .repartition("block", "tile")
+            .sortWithinPartitions("block", "tile", "is_visitor")
+            .mapInArrow(lambda rows: _joined_tiles(rows, Subspaces(**shared.value[0]), dtype), TALLIES)
+        )
 
+    return in_passes([shares[tile] for tile in all_tiles], n_vectors * length * dtype.itemsize, joined)
 
-def _parcels(batches: arrays.Batches, space: Subspaces, trees: list[tuple]) -> arrays.Batches:
-    """For each batch, a row with its residents and a row with its visitors for every tile that gets any."""
+
+def _parcels(batches: arrays.Batches, space: Subspaces, trees: list, first: tuple, last: tuple) -> arrays.Batches:
+    """For each batch and each (block, tile) from `first` to `last`, a row of its residents and one of its visitors."""
+    names = ["block", "tile", "is_visitor", "nodes", "copies", "vectors"]
     for batch in batches:
         nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-        vectors = embeddings.matrix(batch["embedding"], len(space.rotation))
+        vectors = matrix(batch["embedding"], len(space.rotation))
         points, dice = space.on_grid(vectors), (arrays.mix(nodes.view(np.uint64)) >> 1).view(np.int64)
-        for block, tree in enumerate(trees):
-            homes = np.zeros(len(nodes), dtype=np.int64)
-            for tiles, inside in cells_within(tree, space.part(points, block), 0):
-                homes[inside] = tiles.start + dice[inside] % len(tiles)
-            for tiles, near in cells_within(tree, space.part(points, block), space.budgets[block]):
-                for tile in tiles:
-                    for is_visitor, sent in ((False, near[homes[near] == tile]), (True, near[homes[near] < tile])):
-                        if len(sent):
-                            contents = (column[sent].tobytes() for column in (nodes, copies, vectors))
-                            row = [np.int32(block), np.int32(tile), is_visitor, *contents]
-                            names = ["block", "tile", "is_visitor", "nodes", "copies", "vectors"]
-                            yield pa.record_batch([[value] for value in row], names)
+        for block in range(first[0], last[0] + 1):
+            for tile, is_visitor, sent in _dealt(trees[block], space.part(points, block), space.budgets[block], dice):
+                if len(sent) and first <= (block, tile) <= last:
+                    contents = ([column[sent].tobytes()] for column in (nodes, copies, vectors))
+                    yield pa.record_batch([[np.int32(block)], [np.int32(tile)], [is_visitor], *contents], names)
+
+
+def _dealt(tree: tuple, points: np.ndarray, budget: float, dice: np.ndarray) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """For each tile, the numbers of the points that live in it, and of those from earlier tiles that reach it."""
+    homes = np.zeros(len(points), dtype=np.int64)
+    for tiles, inside in cells_within(tree, points, 0):
+        homes[inside] = tiles.start + dice[inside] % len(tiles)
+    for tiles, near in cells_within(tree, points, budget):
+        for tile in tiles:
+            yield tile, False, near[homes[near] == tile]
+            yield tile, True, near[homes[near] < tile]
 
 
 def _joined_tiles(batches: arrays.Batches, space: Subspaces, dtype: np.dtype) -> arrays.Batches:
@@ -224,15 +242,16 @@ def _range_join(residents: _Vectors, probes: _Vectors, space: Subspaces, block:
     is_self_join = probes is residents
     everyone = [residents] if is_self_join else [residents, probes]
     tally = LinkTally(*np.hstack([(some.nodes, some.copies) for some in everyone]))
-    # The product of a lifted probe and a lifted resident is their squared distance less the budget.
-    here, there = space.part(residents.points, block), space.part(probes.points, block)
-    lifted_residents = np.vstack([-2 * here.T, (here**2).sum(axis=1), np.ones_like(here[:, 0])])
-    lifted_probes = np.column_stack([there, np.ones_like(there[:, 0]), (there**2).sum(axis=1) - space.budgets[block]])
-    n_at_once = max(PAIRS_PER_STEP // len(here), 1)
-    for first in range(0, len(there), n_at_once):
-        stop = first + n_at_once
-        excess = lifted_probes[first:stop] @ (lifted_residents[:, :stop] if is_self_join else lifted_residents)
+    lifted_probes, lifted_residents = _lifted(space, block, probes.points, residents.points)
+    first_probes, first_residents = _lifted(space, 0, probes.points, residents.points)
+    n_at_once = max(PAIRS_PER_STEP // len(residents.nodes), 1)
+    for first in range(0, len(probes.nodes), n_at_once):
+        rows, columns = slice(first, first + n_at_once), slice(first + n_at_once if is_self_join else None)
+        excess = lifted_probes[rows] @ lifted_residents[:, columns]
         candidates = np.flatnonzero(excess <= 0)
+        if block and 20 * len(candidates) > excess.size:
+            # In a dense cluster, it pays to rule out at once the many pairs that the first block has had.
+            candidates = candidates[(first_probes[rows] @ first_residents[:, columns]).ravel()[candidates] > 0]
         for some in np.array_split(candidates, 1 + len(candidates) * len(space.rotation) // (8 * PAIRS_PER_STEP)):
             probe, resident = np.divmod(some + first * excess.shape[1], excess.shape[1])
             products = (probes.scaled[probe] * residents.scaled[resident]).sum(axis=1)
@@ -242,10 +261,19 @@ def _range_join(residents: _Vectors, probes: _Vectors, space: Subspaces, block:
             if is_link.any():
                 probe, resident = probe[is_link], resident[is_link]
                 is_first = space.first_close_block(probes.points[probe], residents.points[resident]) == block
-                tally.add(probe[is_first] + (0 if is_self_join else len(here)), resident[is_first])
+                tally.add(probe[is_first] + (0 if is_self_join else len(residents.nodes)), resident[is_first])
     return tally.rows()
 
 
+def _lifted(space: Subspaces, block: int, probes: np.ndarray, residents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product is each probe's squared distance to each resident in this block, less its budget."""
+    there, here = space.part(probes, block), space.part(residents, block)
+    return (
+        np.column_stack([there, np.ones_like(there[:, 0]), (there**2).sum(axis=1) - space.budgets[block]]),
+        np.vstack([-2 * here.T, (here**2).sum(axis=1), np.ones_like(here[:, 0])]),
+    )
+
+
 def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors in double precision, and their norms. Scaling by a power of two is exact and prevents overflow."""
     exact = vectors.astype(np.float64)
