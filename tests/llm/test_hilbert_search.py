@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import bag, odd_vectors, vector_table
+from threadloom.llm.common import embeddings
 from threadloom.llm.hilbert_search import SearchSettings, hilbert_keys, nearest_neighbours
 
 
@@ -20,7 +21,8 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(n_dimensions, bits):
 
 
 @pytest.mark.parametrize("n_clusters, spread", [(1, 1.0), (60, 0.15)])
-def test_recall_on_queries_that_were_no_probes_and_exact_distances(spark, n_clusters, spread):
+def test_recall_on_queries_that_were_no_probes_and_exact_distances(spark, monkeypatch, n_clusters, spread):
+    monkeypatch.setattr(embeddings, "BYTES_PER_PASS", 0)
     dice = np.random.default_rng(0)
     centres = 5 + dice.standard_normal((n_clusters, 32))
     points = (centres[dice.integers(0, n_clusters, 4_000)] + spread * dice.standard_normal((4_000, 32))).astype("f4")

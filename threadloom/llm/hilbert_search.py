@@ -13,7 +13,7 @@ is answered by a scan, and the window is made just wide enough to reach `target_
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
 
@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.common import arrays, embeddings
+from threadloom.llm.common import arrays
+from threadloom.llm.common.embeddings import count_by_length, hash_sample, in_passes, is_usable, matrix
 from threadloom.llm.common.frames import fingerprint, working_space
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
@@ -80,8 +81,8 @@ def nearest_neighbours(
         nodes = _numbered(holders, "node", F.expr("collect_list(vec_id) AS ids"))
         askers = _keyed(queries)
         asked = _numbered(askers, "query")
-        n_nodes, matches = embeddings.count_by_length(nodes), [empty_table(spark, MATCHES)]
-        for length, n_asked in embeddings.count_by_length(asked).items():
+        n_nodes, matches = count_by_length(nodes), [empty_table(spark, MATCHES)]
+        for length, n_asked in count_by_length(asked).items():
             if length in n_nodes:
                 fits = F.size("embedding") == length
                 search = _Search(nodes.where(fits), n_nodes[length], length, k + 1, settings)
@@ -163,19 +164,22 @@ class _Search:
         step = ceil(range_rows / rows_per_key)
         borders, curves, length, k = self.share(sampled_keys[:, step::step]), self.curves, self.length, self.k
 
-        def placed(rows: DataFrame, number: str, reach: int) -> DataFrame:
+        def placed(rows: DataFrame, number: str, reach: int, on: range) -> DataFrame:
             schema = f"range long, is_query boolean, number long, embedding {dict(rows.dtypes)['embedding']}"
             return spread(rows.select(number, "embedding")).mapInArrow(
-                lambda batches: _placed(batches, curves, borders.value, reach, number == "query"), schema
+                lambda batches: _placed(batches, curves, on, borders.value, reach, number == "query"), schema
             )
 
-        ranges = placed(self.nodes, "node", 0).union(placed(queries, "query", ceil(window / step)))
-        in_order = ranges.repartitionByRange("range").sortWithinPartitions("range", "is_query")
-        return in_order.mapInArrow(lambda batches: _merged(_searched(batches, length, k), k), MATCHES)
+        def searched(on: range) -> DataFrame:
+            ranges = placed(self.nodes, "node", 0, on).union(placed(queries, "query", ceil(window / step), on))
+            in_order = ranges.repartitionByRange("range").sortWithinPartitions("range", "is_query")
+            return in_order.mapInArrow(lambda batches: _merged(_searched(batches, length, k), k), MATCHES)
+
+        return in_passes([1] * self.settings.n_curves, self.n_nodes * length * 4, searched)
 
     def _sample(self, rows: DataFrame, n_rows: int, size: int) -> np.ndarray:
-        drawn = embeddings.hash_sample(rows.select("embedding"), n_rows, size)
-        return embeddings.matrix(drawn.toArrow()["embedding"], self.length)
+        drawn = hash_sample(rows.select("embedding"), n_rows, size)
+        return matrix(drawn.toArrow()["embedding"], self.length)
 
     def _sampled_keys(self) -> np.ndarray:
         """A sorted row of keys per curve."""
@@ -183,10 +187,10 @@ class _Search:
 
         def keyed(batches: arrays.Batches) -> arrays.Batches:
             for batch in batches:
-                keys = curves.keys(embeddings.matrix(batch["embedding"], length))
+                keys = curves.keys(matrix(batch["embedding"], length))
                 yield pa.record_batch({"keys": [keys.T.tobytes()]})
 
-        drawn = embeddings.hash_sample(self.nodes.select("embedding"), self.n_nodes, self.settings.key_sample)
+        drawn = hash_sample(self.nodes.select("embedding"), self.n_nodes, self.settings.key_sample)
         keys = arrays.unpack(drawn.mapInArrow(keyed, "keys binary").toArrow()["keys"], np.int64)[0]
         return np.sort(keys.reshape(-1, self.settings.n_curves).T, axis=1)
 
@@ -197,7 +201,7 @@ class _Search:
 
         def scanned(batches: arrays.Batches) -> arrays.Batches:
             for batch in batches:
-                for probe, row, distance in _closest(shared.value, embeddings.matrix(batch["embedding"], length), k):
+                for probe, row, distance in _closest(shared.value, matrix(batch["embedding"], length), k):
                     yield pa.record_batch({"embedding": batch[0].take(row), "probe": probe, "distance": distance})
 
         candidates = spread(self.nodes.select("embedding"))
@@ -205,13 +209,13 @@ class _Search:
         truth = top_per_group(near, ["probe"], ["distance", "embedding"], k).where("distance > 0").toArrow()
         if not len(truth):
             return 0
-        ends = map(self.curves.keys, (probes[truth["probe"].to_numpy()], embeddings.matrix(truth["embedding"], length)))
+        ends = map(self.curves.keys, (probes[truth["probe"].to_numpy()], matrix(truth["embedding"], length)))
         gaps = [abs(keys.searchsorted(one) - keys.searchsorted(other)) for keys, one, other in zip(sampled_keys, *ends)]
         return int(np.quantile(np.min(gaps, axis=0), self.settings.target_recall, method="higher")) + 1
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
-    usable = vectors.where(embeddings.is_usable() & F.col("vec_id").isNotNull())
+    usable = vectors.where(is_usable() & F.col("vec_id").isNotNull())
     return usable.select("vec_id", "embedding", fingerprint("embedding").alias("key"))
 
 
@@ -226,11 +230,14 @@ def _best(found: DataFrame, asker: str, k: int) -> DataFrame:
     return top_per_group(once, [asker], ["score", "vec_id"], k)
 
 
-def _placed(batches: arrays.Batches, curves: Curves, borders: np.ndarray, reach: int, is_query: bool) -> arrays.Batches:
-    """A copy of each row for its own range on every curve, and for `reach` ranges on either side."""
+def _placed(
+    batches: arrays.Batches, curves: Curves, on: range, borders: np.ndarray, reach: int, is_query: bool
+) -> arrays.Batches:
+    """A copy of each row for its own range `on` each of some curves, and for `reach` ranges on either side."""
     n_ranges = borders.shape[1] + 1
+    some = replace(curves, projections=curves.projections[on], shifts=curves.shifts[on])
     for batch in batches:
-        for curve, keys in enumerate(curves.keys(embeddings.matrix(batch["embedding"], len(curves.centre)))):
+        for curve, keys in zip(on, some.keys(matrix(batch["embedding"], len(curves.centre)))):
             own = np.searchsorted(borders[curve], keys, "right")
             for offset in range(-reach, reach + 1):
                 rows = np.flatnonzero((own + offset >= 0) & (own + offset < n_ranges))
@@ -252,7 +259,7 @@ def _searched(batches: arrays.Batches, length: int, k: int) -> Iterator[tuple[np
                 held.append(run)
             elif held:
                 nodes = pa.concat_batches(held)
-                vectors = (embeddings.matrix(rows["embedding"], length) for rows in (run, nodes))
+                vectors = (matrix(rows["embedding"], length) for rows in (run, nodes))
                 for query, node, distance in _closest(*vectors, k):
                     yield run["number"].to_numpy()[query], nodes["number"].to_numpy()[node], distance
 
