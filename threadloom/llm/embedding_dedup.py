@@ -7,7 +7,7 @@ verified on the original vectors. A random rotation first spreads the variance e
 
 For its range join, a block's space is cut into k-d cells of bounded size, called tiles here. A vector
 lives in one tile and visits the later ones that its ball reaches. Spark brings residents and visitors
-together; a task holds one tile's residents and lets the visitors stream past.
+together; a task indexes one tile's residents and lets the visitors stream past.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from threadloom.storage.tables import empty_table
 
 BLOCK_DIMENSIONS = 8
 VECTORS_PER_TILE = 8_192
+VECTORS_PER_LEAF = 512
 
 # The cells are fitted to a sample of about this many components in all.
 SAMPLE_COMPONENTS = 2**21
@@ -42,7 +43,7 @@ SAMPLE_COMPONENTS = 2**21
 # numbers that single precision holds exactly, so all tasks agree on which blocks a pair is close in.
 GRID = 1_024
 
-PAIRS_PER_STEP = 2**18
+PAIRS_PER_STEP = 2**17
 SEED = 7
 
 PARCELS = "block int, tile int, is_visitor boolean, nodes binary, copies binary, vectors binary"
@@ -109,15 +110,17 @@ class Subspaces:
     def on_grid(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors at unit length, rotated. Whole numbers are multiplied, so every machine gets the same."""
         scaled, norms = _with_norms(vectors)
-        return np.rint(np.rint(2**20 * scaled / norms[:, None]) @ self.rotation * (GRID / 2**40)).astype(np.float32)
+        return np.rint(np.rint(scaled * (2**20 / norms[:, None])) @ self.rotation * (GRID / 2**40)).astype(np.float32)
 
     def part(self, points: np.ndarray, block: int) -> np.ndarray:
         """The coordinates of one block."""
         return points[:, self.borders[block] : self.borders[block + 1]]
 
-    def first_close_block(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each pair of points, the first block in which they are within budget. That block counts their link."""
-        return (np.add.reduceat((points - others) ** 2, self.borders[:-1], axis=1) <= self.budgets).argmax(axis=1)
+    def pairs_of_block(self, gaps: np.ndarray, block: int) -> np.ndarray:
+        """Which of these differences of points fit all budgets together, and this block's before any other's."""
+        close = np.flatnonzero(np.einsum("ij,ij->i", gaps, gaps) <= self.budgets.sum())
+        fits = np.add.reduceat(gaps[close] ** 2, self.borders[:-1], axis=1) <= self.budgets
+        return close[fits.argmax(axis=1) == block]
 
 
 def fit_cells(sample: np.ndarray, points_per_tile: float, first_tile: int = 0) -> tuple:
@@ -137,18 +140,19 @@ def fit_cells(sample: np.ndarray, points_per_tile: float, first_tile: int = 0) -
 
 def cells_within(tree: tuple, points: np.ndarray, budget: float) -> Iterator[tuple[range, np.ndarray]]:
     """The tiles of each cell, with the numbers of the points whose squared distance to the cell is within budget."""
-    waiting = [(tree, np.arange(len(points)), np.zeros(points.shape))]
+    axes, waiting = points.T.astype(np.float64, order="C"), [(tree, {}, np.arange(len(points)), np.zeros(len(points)))]
     while waiting:
-        (tiles, split), near, gaps = waiting.pop()
+        (tiles, split), box, near, distances = waiting.pop()
         if split is None:
             yield tiles, near
             continue
         dimension, cut, lower, upper = split
-        for child, beyond in ((lower, points[near, dimension] - cut), (upper, cut - points[near, dimension])):
-            child_gaps = gaps.copy()
-            child_gaps[:, dimension] = np.maximum(gaps[:, dimension], beyond)
-            if (reaches := (child_gaps**2).sum(axis=1) <= budget).any():
-                waiting.append((child, near[reaches], child_gaps[reaches]))
+        values, (least, greatest) = axes[dimension][near], box.get(dimension, (-np.inf, np.inf))
+        elsewhere = distances - (values - values.clip(least, greatest)) ** 2
+        for child, side in ((lower, (least, cut)), (upper, (cut, greatest))):
+            to_child = elsewhere + (values - values.clip(*side)) ** 2
+            if len(reaching := np.flatnonzero(to_child <= budget)):
+                waiting.append((child, {**box, dimension: side}, near[reaching], to_child[reaching]))
 
 
 class _Vectors:
@@ -157,8 +161,50 @@ class _Vectors:
     def __init__(self, parcels: pa.RecordBatch, space: Subspaces, dtype: np.dtype):
         self.nodes, self.copies = (arrays.unpack(parcels[name], np.int64)[0] for name in ("nodes", "copies"))
         vectors = arrays.unpack(parcels["vectors"], dtype)[0].reshape(len(self.nodes), -1)
-        self.scaled, self.norms = _with_norms(vectors)
-        self.points = space.on_grid(vectors)
+        self.vectors, self.points = vectors, space.on_grid(vectors)
+
+
+class _RangeIndex:
+    """A tile's residents in the leaves of a k-d tree over one block."""
+
+    def __init__(self, residents: _Vectors, space: Subspaces, block: int):
+        self.residents, self.space, self.block = residents, space, block
+        self.tree = fit_cells(space.part(residents.points, block), VECTORS_PER_LEAF)
+        self.leaves = dict(cells_within(self.tree, space.part(residents.points, block), 0))
+        self.ranks = np.argsort(np.concatenate(list(self.leaves.values())))
+
+    def links(self, probes: _Vectors) -> pa.RecordBatch:
+        """The tally of the residents' links with `probes`, which may be themselves, that no earlier block finds."""
+        residents, space = self.residents, self.space
+        everyone = [residents] if probes is residents else [residents, probes]
+        tally = LinkTally(*np.hstack([(some.nodes, some.copies) for some in everyone]))
+        for probe, resident in self._candidates(probes):
+            gaps = probes.points.take(probe, axis=0)
+            gaps -= residents.points.take(resident, axis=0)
+            if len(own := space.pairs_of_block(gaps, self.block)):
+                probe, resident = probe[own], resident[own]
+                is_link = _cosines(probes.vectors[probe], residents.vectors[resident]) >= space.min_cosine
+                if probes is residents:
+                    is_link &= self.ranks[resident] < self.ranks[probe]
+                tally.add(len(tally.nodes) - len(probes.nodes) + probe[is_link], resident[is_link])
+        return tally.rows()
+
+    def _candidates(self, probes: _Vectors) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The range join: the probes and residents that are within the block's budget, some pairs at a time."""
+        space, block = self.space, self.block
+        there, here = _lifted(space, block, probes.points, self.residents.points)
+        first_there, first_here = _lifted(space, 0, probes.points, self.residents.points)
+        for leaf, near in cells_within(self.tree, space.part(probes.points, block), space.budgets[block]):
+            inside = self.leaves[leaf]
+            if probes is self.residents:
+                near = near[self.ranks[near] > self.ranks[inside[0]]]
+            for some in np.array_split(near, 1 + len(near) * len(inside) // PAIRS_PER_STEP):
+                pairs = np.flatnonzero(there[some] @ here[:, inside] <= 0)
+                if block and 20 * len(pairs) > len(some) * len(inside):
+                    # In a dense cluster, it pays to rule out at once the many pairs that the first block has had.
+                    pairs = pairs[(first_there[some] @ first_here[:, inside]).ravel()[pairs] > 0]
+                for part in np.array_split(pairs, 1 + len(pairs) * len(space.rotation) // PAIRS_PER_STEP):
+                    yield some[part // len(inside)], inside[part % len(inside)]
 
 
 def _tallies(nodes: DataFrame, n_vectors: int, space: Subspaces, vectors_per_tile: int) -> DataFrame:
@@ -228,41 +274,14 @@ def _joined_tiles(batches: arrays.Batches, space: Subspaces, dtype: np.dtype) ->
             for start, stop in zip(starts, [*starts[1:], len(batch)]):
                 yield tuple(key[start] for key in keys), batch[start:stop]
 
-    home, residents = None, None
+    home, index = None, None
     for (block, tile, is_visitor), parts in groupby(runs(), key=lambda run: run[0]):
         if not is_visitor:
-            home, residents = (block, tile), _Vectors(pa.concat_batches([part for _, part in parts]), space, dtype)
-            yield _range_join(residents, residents, space, block)
+            residents = _Vectors(pa.concat_batches([part for _, part in parts]), space, dtype)
+            home, index = (block, tile), _RangeIndex(residents, space, block)
+            yield index.links(residents)
         elif home == (block, tile):
-            yield from (_range_join(residents, _Vectors(part, space, dtype), space, block) for _, part in parts)
-
-
-def _range_join(residents: _Vectors, probes: _Vectors, space: Subspaces, block: int) -> pa.RecordBatch:
-    """The tally of the links between two sets of vectors, or within one, that this block is the first to find."""
-    is_self_join = probes is residents
-    everyone = [residents] if is_self_join else [residents, probes]
-    tally = LinkTally(*np.hstack([(some.nodes, some.copies) for some in everyone]))
-    lifted_probes, lifted_residents = _lifted(space, block, probes.points, residents.points)
-    first_probes, first_residents = _lifted(space, 0, probes.points, residents.points)
-    n_at_once = max(PAIRS_PER_STEP // len(residents.nodes), 1)
-    for first in range(0, len(probes.nodes), n_at_once):
-        rows, columns = slice(first, first + n_at_once), slice(first + n_at_once if is_self_join else None)
-        excess = lifted_probes[rows] @ lifted_residents[:, columns]
-        candidates = np.flatnonzero(excess <= 0)
-        if block and 20 * len(candidates) > excess.size:
-            # In a dense cluster, it pays to rule out at once the many pairs that the first block has had.
-            candidates = candidates[(first_probes[rows] @ first_residents[:, columns]).ravel()[candidates] > 0]
-        for some in np.array_split(candidates, 1 + len(candidates) * len(space.rotation) // (8 * PAIRS_PER_STEP)):
-            probe, resident = np.divmod(some + first * excess.shape[1], excess.shape[1])
-            products = (probes.scaled[probe] * residents.scaled[resident]).sum(axis=1)
-            is_link = products / (probes.norms[probe] * residents.norms[resident]) >= space.min_cosine
-            if is_self_join:
-                is_link &= resident < probe
-            if is_link.any():
-                probe, resident = probe[is_link], resident[is_link]
-                is_first = space.first_close_block(probes.points[probe], residents.points[resident]) == block
-                tally.add(probe[is_first] + (0 if is_self_join else len(residents.nodes)), resident[is_first])
-    return tally.rows()
+            yield from (index.links(_Vectors(part, space, dtype)) for _, part in parts)
 
 
 def _lifted(space: Subspaces, block: int, probes: np.ndarray, residents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -274,8 +293,14 @@ def _lifted(space: Subspaces, block: int, probes: np.ndarray, residents: np.ndar
     )
 
 
+def _cosines(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    (one, norms), (other, other_norms) = _with_norms(vectors), _with_norms(others)
+    return (one * other).sum(axis=1) / (norms * other_norms)
+
+
 def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors in double precision, and their norms. Scaling by a power of two is exact and prevents overflow."""
     exact = vectors.astype(np.float64)
-    scaled = np.ldexp(exact, -np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1])
-    return scaled, np.sqrt((scaled * scaled).sum(axis=1))
+    if vectors.dtype == np.float64:
+        exact = np.ldexp(exact, -np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1])
+    return exact, np.sqrt((exact * exact).sum(axis=1))
