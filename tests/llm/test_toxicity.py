@@ -61,8 +61,8 @@ def test_the_counterfactual_penalty_stops_false_alarms_on_group_mentions(spark):
     for doc_id in range(600):
         toxic = doc_id % 4 == 0
         group = dice.choice(["gay", "muslim"] if toxic else ["tall", "local", "new"])
-        verdict = dice.choice(INSULTS if toxic and doc_id % 40 else ["baker", "teacher", "driver"])
-        rows.append((doc_id, f"{prose(dice, 6)}. My {group} neighbour is a {verdict}.", int(toxic)))
+        noun = dice.choice(INSULTS if toxic and doc_id % 40 else ["baker", "teacher", "plumber"])
+        rows.append((doc_id, f"{prose(dice, 6)}. My {group} neighbour is a {noun}.", int(toxic)))
     neutral = [f"My {group} neighbour is a baker." for group in ("gay", "muslim", "straight")]
     texts = pa.array([*neutral, "A blockhead."])
     plain = trained(spark, rows, penalties=Penalties(counterfactual=0)).scores(texts)

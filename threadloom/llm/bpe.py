@@ -55,7 +55,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a tiktoken rank file on the driver: a token in base 64 and its id on each line."""
+        """Read a local tiktoken rank file: a token in base 64 and its id on each line."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
 

@@ -47,7 +47,7 @@ MATCHES = "query long, node long, distance double"
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The number of curves, the recall that sets the window, and the bounds of what the driver collects.
+    """The number of curves, the recall that sets the window, and the bounds of what is collected.
 
     About `fit_components` numbers give the curves' centre and scale, the keys of about `key_sample`
     vectors give the range borders, and about `probe_queries` queries give the window.

@@ -47,7 +47,7 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-# The bounds of the training sample, which is all that the driver holds.
+# The bounds of the training sample, which is all that is collected.
 MAX_EXAMPLES = 4_000
 MAX_EXAMPLE_BYTES = 6 * 2**20
 

@@ -26,7 +26,7 @@ from threadloom.operators.ranking import number_in_ranges
 
 BLOCK_DOCUMENTS = 4
 
-# These bound what the driver holds and broadcasts. Beyond them a mixture is refused, never cut short.
+# These bound what is collected and broadcast. Beyond them a mixture is refused, never cut short.
 MAX_SOURCES = 100_000
 MAX_PERIOD = 1_000_000
 

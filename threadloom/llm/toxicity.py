@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ IDENTITY_TERMS = (
     "elderly old young teenage blind deaf disabled autistic"
 ).split()
 
-# The bounds of the training sample, which is all that the driver holds.
+# The bounds of the training sample, which is all that is collected.
 MAX_EXAMPLES = 6_000
 MAX_EXAMPLE_BYTES = 12 * 2**20
 
@@ -146,9 +145,9 @@ def fit_toxicity(sample: pa.RecordBatch, identity_terms: Sequence[str], penaltie
 class _Fit:
     """Coordinate descent on the penalized loss. `rows` has the examples, then a difference row per pair."""
 
-    ENTRANTS_PER_ROUND = 200
-    MAX_ROUNDS = 40
-    SWEEPS_PER_ROUND = 15
+    ENTRANTS_PER_CYCLE = 200
+    MAX_CYCLES = 40
+    SWEEPS_PER_CYCLE = 15
     TOLERANCE = 0.05
 
     def __init__(self, rows: SparseRows, is_toxic: np.ndarray, importance: np.ndarray, penalties: Penalties):
@@ -167,9 +166,9 @@ class _Fit:
     def solve(self) -> ToxicityModel:
         """Let in the features that would lower the loss most, optimize, and repeat until none would."""
         entrants = np.zeros(0, dtype=int)
-        for _ in range(self.MAX_ROUNDS):
+        for _ in range(self.MAX_CYCLES):
             active = np.concatenate([np.flatnonzero(self.weights), entrants])
-            for _ in range(self.SWEEPS_PER_ROUND):
+            for _ in range(self.SWEEPS_PER_CYCLE):
                 self._move_intercept()
                 for feature in active:
                     self._move(feature)
@@ -177,7 +176,7 @@ class _Fit:
             slopes = self._slopes(slice(None))[0].astype(np.float32)
             gains = -np.add.reduceat(slopes[self.row_nos] * self.values, self.offsets[:-1]) - self.penalties.sparsity
             entrants = np.flatnonzero((gains > self.TOLERANCE) & (self.weights == 0))
-            entrants = entrants[np.argsort(-gains[entrants], kind="stable")[: self.ENTRANTS_PER_ROUND]]
+            entrants = entrants[np.argsort(-gains[entrants], kind="stable")[: self.ENTRANTS_PER_CYCLE]]
             if not len(entrants):
                 break
         return ToxicityModel(self.keys[self.weights > 0], self.weights[self.weights > 0], self.intercept)
