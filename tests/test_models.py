@@ -102,7 +102,7 @@ def test_failed_tests_block_exactly_the_tables_that_rest_on_them(spark, warehous
     assert rebuilt([*POSTS, post("x", name=None)], REPLIES) == (["submissions_id_not_null"], [2, 1, 1])
 
 
-def test_an_update_after_several_loads_equals_a_full_build(spark, stocked):
+def test_an_update_after_several_loads_and_a_failure_equals_a_full_build(spark, stocked, monkeypatch):
     incremental.update_tfidf(stocked)
     load(stocked, SUBMISSIONS, 0, post("edited", selftext="interim " * 31), post("new", selftext="fresh " * 31))
     load(stocked, COMMENTS, 0, comment("moved", "target", "here"), comment("n", "new", "[View Poll]"))
@@ -110,6 +110,9 @@ def test_an_update_after_several_loads_equals_a_full_build(spark, stocked):
     load(stocked, SUBMISSIONS, 5, post("edited", selftext="other " * 31))
     assert "t3_new" not in {row[0] for row in tuples(incremental.update_tfidf(stocked))}
     load(stocked, COMMENTS, 5, comment("emptied", "emptied", "[deleted]"), comment("n", "new"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stocked.model(incremental.TALLIES), "replace", None)
+        incremental.update_tfidf(stocked)
     updated = tuples(incremental.update_tfidf(Warehouse(spark, stocked.root)))
     assert tuples(incremental.update_tfidf(stocked)) == updated
     assert {row[0] for row in updated} == {"t3_kept", "t3_edited", "t3_source", "t3_target", "t3_new"}

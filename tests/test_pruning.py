@@ -96,7 +96,7 @@ def test_an_update_of_tfidf_and_a_read_of_the_changed_store(warehouse, folder):
     loader.load_fetches(warehouse, COMMENTS, data.fetches(COMMENTS))
     with scanned_rows(warehouse.spark, "body") as counts:
         assert update_tfidf(warehouse).count() == N_RECORDS - 2
-    assert 0 < sum(counts) < N_RECORDS / 10
+    assert counts == [len(BATCH)]
 
     store = warehouse.store(COMMENTS)
     assert store.read().count() == len(IDS)

@@ -34,7 +34,7 @@ def test_an_upsert_replaces_adds_and_drops_rows(spark, keyed):
     reopened = Table(spark, keyed.folder.path)
     assert tuples(reopened.read()) == [(2, None), (3, 31)]
     assert tuples(reopened.read(as_of=2)) == [(1, 10), (2, None), (3, 30)]
-    assert list(map(tuples, reopened.changes_since(2))) == [[(1, 10), (3, 30)], [(3, 31)]]
+    assert [tuples(reopened.upserted_since(n)) for n in (1, 2, 3)] == [[(2, None), (3, 31)], [(3, 31)], []]
 
 
 def test_an_empty_or_outranked_batch_leaves_no_version(spark, keyed):
@@ -57,7 +57,7 @@ def test_a_reader_keeps_the_version_that_it_started_with(spark, keyed):
     before = keyed.read()
     keyed.replace(before.where("id = 1"))
     assert (before.count(), keyed.read().count()) == (2, 1)
-    assert keyed.changes_since(1) is None
+    assert keyed.upserted_since(1) is None
 
 
 @pytest.mark.parametrize("rewrite_share", [0, 1_000])

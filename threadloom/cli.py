@@ -23,7 +23,7 @@ from threadloom.plans.models.incremental import update_models
 from threadloom.session import build_session
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.id_list import read_id_list
-from threadloom.sources.records import RECORD_TYPES, SUBMISSIONS
+from threadloom.sources.records import RECORD_TYPES
 from threadloom.storage.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]

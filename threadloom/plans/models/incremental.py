@@ -1,10 +1,10 @@
 """Keeping the models current without tokenizing the whole forum after every load.
 
-A thread's word counts are sums over its texts. So are its numbers of post texts, readable comments
+A thread's word counts are sums over its texts. So are its numbers of text posts, readable comments
 and marked texts, which decide whether it is a document. These *tallies* are saved beside the TF-IDF
-table. An update subtracts what the changed records used to add and adds what they add now, so it
-reads no other text, not even of their threads. Each version of the tallies is labelled with the
-versions of the two stores that it reflects.
+table, and so is the *bag* of words that each record has added to them. An update subtracts the old
+bags of the changed records and adds their new ones, so it reads no other text, not even of their
+threads. The tallies are labelled with the versions of the stores and of the bags that they reflect.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions import text
@@ -23,16 +23,16 @@ from threadloom.operators.tfidf import SHORT_DOCUMENT, weigh, with_tf
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import Build, build_from, write_tfidf
 from threadloom.plans.models.descriptions import TFIDF
-from threadloom.plans.models.threads import THREAD, thread_texts
+from threadloom.plans.models.threads import THREAD, is_text_post
 from threadloom.plans.models.views import STORES
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.scratch import materialize, scratch_scope
 from threadloom.storage.warehouse import Warehouse
 
-TALLIES = "thread_tallies"
-STORE_VERSIONS = re.compile(r"posts(\d+)-comments(\d+)")
+TALLIES, BAGS = "thread_tallies", "models/record_words"
+VERSIONS = re.compile(r"posts(\d+)-comments(\d+)-bags(\d+)")
 
-# Texts are tallied under these words, which no token can equal.
+# Records are tallied under these words, which no token can equal.
 POST, COMMENT, MARKED = "#post", "#comment", "#marked"
 
 
@@ -53,34 +53,38 @@ def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORD
     table, saved = warehouse.model(TFIDF), warehouse.model(TALLIES)
     if table.label() == label and not full:
         return table.read()
+    bags = warehouse.table(BAGS, key=["record", "kind"])
     with scratch_scope():
-        changes = None if full else _changes(warehouse, saved.label())
-        if changes is None:
-            tallies = _summed(_sightings(posts.read(), comments.read(), sign=1))
+        built_from = None if full else VERSIONS.fullmatch(saved.label() or "")
+        new_posts = built_from and posts.table.upserted_since(int(built_from[1]))
+        new_comments = built_from and comments.table.upserted_since(int(built_from[2]))
+        if new_posts is None or new_comments is None:
+            tallies = _summed(_sightings(bags.replace(materialize(_bags(posts.read(), comments.read()))), sign=1))
         else:
-            tallies = _patched(saved.read(), changes)
-        return write_tfidf(warehouse, weigh(_word_counts(saved.replace(tallies, label), stop_words), THREAD), label)
-
-
-def _changes(warehouse: Warehouse, built_from: str | None) -> DataFrame | None:
-    """What has to be added to the tallies of the labelled store versions; None if that is unknown."""
-    versions = STORE_VERSIONS.fullmatch(built_from or "")
-    if not versions:
-        return None
-    posts = warehouse.store(SUBMISSIONS).table.changes_since(int(versions[1]))
-    comments = warehouse.store(COMMENTS).table.changes_since(int(versions[2]))
-    if posts is None or comments is None:
-        return None
-    return _totals(_sightings(posts[0], comments[0], sign=-1).union(_sightings(posts[1], comments[1], sign=1)))
-
-
-def _sightings(raw_posts: DataFrame, raw_comments: DataFrame, sign: int) -> DataFrame:
-    """A row for each token of each text, one for the text's kind, and one if it has a marker."""
-    kind = F.when(F.col("has_post"), POST).otherwise(COMMENT)
-    marks = F.array_compact(F.array(kind, F.when(text.has_marker("text", text.POST_MARKERS), MARKED)))
-    word = F.explode(F.concat(text.tokens("text"), marks)).alias("word")
-    texts = spread(thread_texts(base_posts(raw_posts), base_comments(raw_comments)))
-    return texts.select(THREAD, word, F.lit(sign).alias("occurrences"))
+            new = materialize(_bags(new_posts, new_comments))
+            old = bags.read(as_of=int(built_from[3]), matching=new.select(bags.key))
+            tallies = _patched(saved.read(), _totals(_sightings(old, sign=-1).union(_sightings(new, sign=1))))
+            bags.upsert(new)
+        written = saved.replace(tallies, f"{label}-bags{bags.latest().number}")
+        return write_tfidf(warehouse, weigh(_word_counts(written, stop_words), THREAD), label)
+
+
+def _bags(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
+    """The `words` that each `record` adds to its thread: its tokens, its `kind` and any marker; null if none."""
+
+    def bags(rows: DataFrame, kind: str, counts: Column, *texts: str) -> DataFrame:
+        marks = F.array(F.lit(kind), *(F.when(text.has_marker(name, text.POST_MARKERS), MARKED) for name in texts))
+        words = F.when(counts, F.concat(*map(text.tokens, texts), F.array_compact(marks)))
+        return spread(rows).select("record", F.lit(kind).alias("kind"), THREAD, words.alias("words"))
+
+    posts = base_posts(raw_posts.withColumn("record", F.col("id")), "record").withColumnRenamed("id", THREAD)
+    comments = base_comments(raw_comments.withColumn("record", F.col("id")), "record")
+    of_posts = bags(posts, POST, is_text_post(), "title", "selftext")
+    return of_posts.union(bags(comments, COMMENT, text.is_readable_comment(), "body"))
+
+
+def _sightings(bags: DataFrame, sign: int) -> DataFrame:
+    return bags.select(THREAD, F.explode("words").alias("word"), F.lit(sign).alias("occurrences"))
 
 
 def _totals(sightings: DataFrame) -> DataFrame:

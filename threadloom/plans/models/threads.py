@@ -16,9 +16,14 @@ THREAD = "submission_id"
 COMMENTS_PER_PAGE = 200
 
 
+def is_text_post() -> Column:
+    """Whether a post is a text rather than a link, and that text is neither gone nor a poll."""
+    return F.col("is_self") & F.col("title").isNotNull() & ~has_marker("selftext", POST_MARKERS)
+
+
 def text_posts(posts: DataFrame) -> DataFrame:
-    """The posts that are texts rather than links, and whose text is neither gone nor a poll."""
-    return posts.where("is_self AND title IS NOT NULL").where(~has_marker("selftext", POST_MARKERS))
+    """The posts that pass `is_text_post`."""
+    return posts.where(is_text_post())
 
 
 def thread_word_counts(
@@ -29,17 +34,12 @@ def thread_word_counts(
     Every row gets the `post_columns` of its post. They travel with the post's text, which spares
     later steps a join of the largest table there is. `only` is as for `count_words`.
     """
-    texts, hot = thread_texts(posts, comments, *post_columns), hot_keys(comments, [THREAD])
-    return count_words(texts, THREAD, hot, stop_words, required=["has_post", "has_comment"], only=only)
-
-
-def thread_texts(posts: DataFrame, comments: DataFrame, *post_columns: str) -> DataFrame:
-    """A row per `text` that counts toward a thread, flagged by `has_post` or `has_comment`."""
     openings = text_posts(posts).selectExpr(
         f"id AS {THREAD}", *post_columns, "true AS has_post", "explode(array(title, selftext)) AS text"
     )
     replies = comments.where(is_readable_comment()).selectExpr(THREAD, "true AS has_comment", "body AS text")
-    return openings.unionByName(replies, allowMissingColumns=True)
+    texts, hot = openings.unionByName(replies, allowMissingColumns=True), hot_keys(comments, [THREAD])
+    return count_words(texts, THREAD, hot, stop_words, required=["has_post", "has_comment"], only=only)
 
 
 def paged_documents(posts: DataFrame, comments: DataFrame, page_size: int = COMMENTS_PER_PAGE) -> DataFrame:

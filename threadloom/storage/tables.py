@@ -68,7 +68,7 @@ class Table(VersionedFolder):
             return rows
         older, changed_keys = narrowed(self._scan([full])), changed.select(self.key)
         if matching is None and not fits_broadcast(changed_keys):
-            # The join takes a shuffle, so the rows that lie far from every change go round it.
+            # The join takes a shuffle, so the rows that lie far from every change bypass it.
             is_near = near_keys(changed_keys)
             rows, older = rows.unionByName(older.where(~is_near)), older.where(is_near)
         return rows.unionByName(older.join(changed_keys, self.key, "left_anti"))
@@ -130,8 +130,8 @@ class Table(VersionedFolder):
         if self._in_force()[1]:
             self.replace(self.read(), COMPACTED, self.description())
 
-    def changes_since(self, since: int) -> tuple[DataFrame, DataFrame] | None:
-        """For the keys upserted or dropped after version `since`: the rows that they had then, and have now.
+    def upserted_since(self, since: int) -> DataFrame | None:
+        """The current rows that were upserted after version `since`. No others are read.
 
         None if that can't be told, because the table was replaced or that version has been removed.
         """
@@ -142,9 +142,8 @@ class Table(VersionedFolder):
             return None
         changes = [version for version in later if version.kind != FULL]
         if not changes:
-            return (self.read().limit(0),) * 2
-        changed = self._scan(changes).where(f"_version > {since}")
-        return self.read(since, matching=changed.select(self.key)), _present(self._newest(changed))
+            return self.read().limit(0)
+        return _present(self._newest(self._scan(changes).where(f"_version > {since}")))
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need. Removing them is left to a retention policy."""
