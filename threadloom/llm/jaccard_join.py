@@ -244,7 +244,7 @@ def _grouped(
         sets.where("key IS NOT NULL")
         .groupBy("key")
         .agg(F.expr("min(identity) AS first_id"), F.expr("count(*) AS copies"), *same_in_copies)
-        .withColumn("node", F.monotonically_increasing_id()),
+        .withColumns({"node": F.monotonically_increasing_id(), "load": F.expr("length(shared) DIV 8")}),
         options=WIDE_ROWS,
     )
     tallies = _tallies(nodes, threshold, shingles_per_lane, all_links)
@@ -336,7 +336,7 @@ def _tallies(nodes: DataFrame, threshold: Threshold, shingles_per_lane: int, all
             .mapInArrow(partial(_joined_tiles, threshold=threshold), TALLIES)
         )
 
-    seats = _seats(nodes)
+    seats = _seats(nodes, threshold)
     laned, lanes = _in_lanes(seats.withColumn("is_united", F.lit(False)), shingles_per_lane)
     all_open_pairs = "sequence(0L, IF(is_united, n_open_lanes, n_lanes) - 1)"
     if all_links or lanes.where(f"n_lanes > {CROWDED_LANES}").isEmpty():
@@ -351,11 +351,22 @@ def _tallies(nodes: DataFrame, threshold: Threshold, shingles_per_lane: int, all
     return first_links.union(joined(_in_lanes(materialize(united), shingles_per_lane)[0], all_open_pairs))
 
 
-def _seats(nodes: DataFrame) -> DataFrame:
-    """A row for each `node` and `leader` of one of its prefix lists, with the node's `earlier_leaders`."""
-    entries = nodes.selectExpr("node", "length(shared) DIV 8 AS load", "explode(prefix) AS shingle")
-    lists = entries.groupBy("shingle").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS frequency"))
-    led = lookup_join(entries, lists.where("frequency > 1").drop("frequency"), "shingle")
+def _seats(nodes: DataFrame, threshold: Threshold) -> DataFrame:
+    """A row for each `node` and `leader` of one of its prefix lists, with the node's `earlier_leaders`.
+
+    Lists are kept per size class, so that a huge set doesn't follow all the small ones that it quotes.
+    A linked pair meets in the class of its smaller set, and early enough in that set's prefix.
+    """
+    above, below, key = threshold.above, threshold.below, ["shingle", "size_class"]
+    own_class = "floor(log(4, n_shingles))"
+    least_class = f"floor(log(4, greatest(n_shingles * {above} DIV {below}, 1)))"
+    classes = nodes.selectExpr("*", f"explode(sequence({least_class}, {own_class})) AS size_class")
+    entries = classes.selectExpr("node", "n_shingles", "load", "size_class", "posexplode(prefix) AS (place, shingle)")
+    may_be_smaller = f"size_class = {own_class} AND (load - place) * {above + below} >= 2 * n_shingles * {above}"
+    lists = entries.groupBy(*key).agg(
+        F.expr("min(node) AS leader"), F.expr(f"count(*) > 1 AND bool_or({may_be_smaller}) AS may_link")
+    )
+    led = lookup_join(entries, lists.where("may_link").drop("may_link"), key)
     followers = materialize(led.groupBy("node", "load").agg(F.expr("sort_array(collect_set(leader)) AS leaders")))
     seats = followers.selectExpr("node", "load", "leaders", "posexplode(leaders) AS (n_earlier, leader)")
     return seats.selectExpr("node", "load", "leader", "slice(leaders, 1, n_earlier) AS earlier_leaders")
