@@ -44,14 +44,14 @@ def test_the_hash_is_minimal_and_perfect(vocabulary):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.text() | st.text("aab 'st\n1é"), max_size=4))
 def test_any_texts_get_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
-    ids, n_ids = bpe.Encoder(vocabulary).encode(texts)
+    ids, n_ids = bpe.Encoder(vocabulary).encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, np.cumsum(n_ids))[:-1]] == list(map(expected_ids, texts))
     assert vocabulary.decode(ids, n_ids).to_pylist() == [text.encode() for text in texts]
 
 
 def test_a_huge_pre_token_is_merged_whole(vocabulary):
     text = "".join(random.Random(0).choices("etaoin", k=300_000))
-    assert vocabulary.decode(*bpe.Encoder(vocabulary).encode([text])).to_pylist() == [text.encode()]
+    assert vocabulary.decode(*bpe.Encoder(vocabulary).encode(pa.array([text]))).to_pylist() == [text.encode()]
 
 
 def test_odd_rows_encode_like_tiktoken(at_scale, vocabulary, expected_ids):

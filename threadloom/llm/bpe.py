@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,17 +21,14 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.llm.common import arrays
 from threadloom.llm.common.frames import valid_text
+from threadloom.llm.pre_tokens import SPLIT_PATTERN, split
 from threadloom.operators.sizes import spread
 
-# The pre-tokens of the common 50,000-token vocabularies: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Ids have this many bits at most, which also bounds the vocabulary that is broadcast.
 ID_BITS = 20
 
@@ -123,17 +119,14 @@ class Encoder:
     """Encodes batches of texts. Within a batch, each distinct pre-token is resolved once."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
+        self.vocabulary, self.pattern = vocabulary, pattern
         self.cached_merge = lru_cache(CACHED_MERGES)(vocabulary.merge)
 
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        pre_tokens, borders = [], [0]
-        for text in texts:
-            pre_tokens += self.split(text)
-            borders.append(len(pre_tokens))
-        numbered = pa.array(pre_tokens, pa.string()).dictionary_encode()
-        distinct = numbered.dictionary.cast(pa.binary())
+        pre_tokens, n_pre_tokens = split(texts, self.pattern)
+        numbered = pre_tokens.dictionary_encode()
+        distinct = numbered.dictionary
         whole_ids, is_token = self.vocabulary.look_up(distinct)
         merged = [
             self.cached_merge(piece) if len(piece) <= CACHED_BYTES else self.vocabulary.merge(piece)
@@ -142,7 +135,7 @@ class Encoder:
         resolved = arrays.pack(whole_ids, np.ones(len(distinct), dtype=int))
         resolved = pc.replace_with_mask(resolved, pa.array(~is_token), pa.array(merged, pa.binary()))
         ids, n_ids = arrays.unpack(resolved.take(numbered.indices), np.uint32)
-        return ids, np.diff(arrays.offsets_of(n_ids)[borders])
+        return ids, np.diff(arrays.offsets_of(n_ids)[arrays.offsets_of(n_pre_tokens)])
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -161,7 +154,8 @@ def encode(
 
     The ids are an array, or if `packed` the little-endian unsigned 32-bit numbers that training
     shards hold. `round_trip` adds the bytes `decoded` from them, in the same pass. The `pattern` must
-    have no capturing groups; its character classes follow the Unicode version of the regex package.
+    have no capturing groups. The default one takes its letters and numbers from Arrow's Unicode tables,
+    and any other from those of the regex package.
 
     - A null or empty text has no tokens. A long one is encoded whole. Broken UTF-8 reads as U+FFFD.
     - Of equal pairs, the leftmost is merged first.
@@ -172,7 +166,7 @@ def encode(
     def encoded(batches: arrays.Batches) -> arrays.Batches:
         encoder = Encoder(Vocabulary(**shared.value), pattern)
         for batch in arrays.text_portions(batches, 2**20):
-            ids, n_ids = encoder.encode(batch["text"].to_pylist())
+            ids, n_ids = encoder.encode(batch["text"])
             as_lists = pa.ListArray.from_arrays(arrays.offsets_of(n_ids), ids.view(np.int32))
             columns = {"doc_id": batch["doc_id"], "n_tokens": n_ids}
             columns["token_ids"] = arrays.pack(ids, n_ids) if packed else as_lists
