@@ -89,3 +89,9 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows):
     model = trained(spark, rows)
     assert drop_toxic(corpus(spark, [(1, "blockhead"), (2, None)]), model).count() == 2
     assert score_toxicity(corpus(spark, []), model).count() == 0
+
+
+def test_with_toxic_examples_only_texts_without_their_words_stay(spark):
+    model = trained(spark, [(doc_id, "blockhead " * doc_id, 1) for doc_id in range(1, 9)])
+    documents = corpus(spark, [(1, "blockhead"), (2, None), (3, ""), (4, "only kind words")])
+    assert bag(drop_toxic(documents, model).select("doc_id")) == bag([(2,), (3,), (4,)])

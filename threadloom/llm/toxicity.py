@@ -47,6 +47,9 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # Beyond about this many words, each sighting of a word starts to count for less.
 SHORT_TEXT_WORDS = 100
 
+# A text without any weighted word scores this at most, however many of the labels say toxic.
+MAX_BASE_SCORE = 0.25
+
 SWAPS_PER_SENTENCE = 3
 SEED = 7
 
@@ -88,6 +91,7 @@ def train_toxicity(
 
     - Null ids, flags and texts teach nothing. Copies count once, and a text flagged both ways counts as both.
     - Without any labelled text, every score is 0.25: nothing is rejected.
+    - Even if all labels say toxic, only a text's own words can lift its score above 0.25.
     """
     flags = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label")).distinct()
     labelled = text_index(documents, "doc_id").join(flags, "doc_id")
@@ -198,10 +202,12 @@ class _Fit:
         self.margins[row_nos] += step * values
 
     def _move_intercept(self) -> None:
-        # One imaginary text without words, a quarter toxic, keeps the intercept finite if a class is missing.
+        # One imaginary text without words, partly toxic, keeps the intercept finite if a class is missing.
         first, second = (slopes[self.is_example].sum() for slopes in self._slopes(slice(None)))
         chance = logistic(self.intercept)
-        step = float(np.clip(-(first + chance - 0.25) / (second + chance * (1 - chance)), -2, 2))
+        headroom = np.log(MAX_BASE_SCORE / (1 - MAX_BASE_SCORE)) - self.intercept
+        step = -(first + chance - MAX_BASE_SCORE) / (second + chance * (1 - chance))
+        step = float(np.clip(step, -2, min(headroom, 2)))
         self.intercept += step
         self.margins[self.is_example] += step
 
