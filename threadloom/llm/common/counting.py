@@ -7,28 +7,35 @@ where a Spark row per key would take ten times the size of the text:
 2. Each shard adds up the chunks, and sends them their totals in the order asked (`answers`).
 3. Each chunk puts the answers of its shards back in order (`totals_from`).
 
-A key takes one entry per chunk however often it occurs, so frequent keys don't make a shard hot.
+With millions of chunks and shards, a row would be down to one key, and the shard of a common word
+would hear from every chunk. So there, *relays* stand in between. Each adds up what some of the
+chunks ask of one region of shards, and then asks as if it were a chunk itself. Among n shards,
+nobody then deals with many more than √n others, however frequent a key is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadloom.llm.common.arrays import pack, unpack
 
 QUESTIONS = "chunk long, shard long, keys binary, counts binary"
 
-# A shard's first answer also tells how many of its keys have a total above zero, and the sum of those totals.
+# Over all answers, the last two columns add up to the number of keys with a total above zero, and to those totals.
 ANSWERS = "chunk long, shard long, totals binary, n_counted long, n_occurrences long"
 
 KEYS_PER_SHARD = 2**19
 
+# More shards than this are reached through relays. The totals are the same either way.
+MAX_DIRECT_SHARDS = 2**15
+
 
-@dataclass(frozen=True)
 class Counter:
     """Counts evenly spread 64-bit keys.
 
@@ -37,38 +44,86 @@ class Counter:
     one key in 8,000, and with 6 to one in 500 million.
     """
 
-    n_shards: int
-    key_bytes: int = 8
+    def __init__(self, n_shards: int, key_bytes: int = 8):
+        if n_shards <= MAX_DIRECT_SHARDS:
+            self.from_chunks, self.from_relays = _Leg(n_shards, 1, key_bytes, np.uint32), None
+        else:
+            self.from_chunks = _Leg(n_shards, isqrt(n_shards), 8, np.uint32)
+            self.from_relays = _Leg(n_shards, 1, key_bytes, np.int64)
 
     def questions(self, chunk: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """A row per shard with the chunk's `counts` of its `keys`, which must be sorted and distinct."""
-        shards, lengths = np.unique((keys >> 32) * np.uint64(self.n_shards) >> 32, return_counts=True)
+        """A row per shard or region with the chunk's `counts` of its `keys`, which must be sorted and distinct."""
+        return self.from_chunks.questions(chunk, keys, counts)
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """A row for each row of `questions`, with the totals of its keys over all chunks."""
+        first, second = self.from_chunks, self.from_relays
+        if second is None:
+            return first.answers(questions)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            sums = _Sums(asked, first)
+            return pa.table(second.questions(asked["relay"][0].as_py(), sums.keys, sums.totals))
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            summary = (answers[name].to_numpy().sum() for name in ("n_counted", "n_occurrences"))
+            return _Sums(asked, first).answered(totals_from(answers), *summary)
+
+        relay = F.expr(f"shard * {first.width} + pmod(xxhash64(chunk), {first.width})")
+        relays = questions.withColumn("relay", relay).groupBy("relay")
+        totals = second.answers(relays.applyInArrow(pass_on, QUESTIONS))
+        return relays.cogroup(totals.groupBy("chunk")).applyInArrow(hand_back, ANSWERS)
+
+
+def totals_from(answers: pa.Table) -> np.ndarray:
+    """The corpus totals of one chunk's sorted keys."""
+    return unpack(answers.sort_by("shard")["totals"], np.int64)[0]
+
+
+@dataclass(frozen=True)
+class _Leg:
+    """How questions travel: in a row per `width` neighbouring shards, with this much of each key and count."""
+
+    n_shards: int
+    width: int
+    key_bytes: int
+    count_type: type
+
+    def questions(self, asker: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        shards = (keys >> 32) * np.uint64(self.n_shards) >> 32
+        addresses, lengths = np.unique(shards // self.width, return_counts=True)
         sent = keys.view(np.uint8).reshape(-1, 8)[:, : self.key_bytes].ravel()
         return pa.record_batch(
             {
-                "chunk": np.full(len(shards), chunk),
-                "shard": shards.astype(np.int64),
+                "chunk": np.full(len(addresses), asker),
+                "shard": addresses.astype(np.int64),
                 "keys": pack(sent, lengths * self.key_bytes),
-                "counts": pack(counts.astype(np.uint32), lengths),
+                "counts": pack(counts.astype(self.count_type), lengths),
             }
         )
 
     def answers(self, questions: DataFrame) -> DataFrame:
-        """A row for each row of `questions`, with the totals of its keys over all chunks."""
-        return questions.groupBy("shard").applyInArrow(lambda asked: self._answered(asked), ANSWERS)
+        def answer(asked: pa.Table) -> pa.Table:
+            sums = _Sums(asked, self)
+            return sums.answered(sums.totals, np.count_nonzero(sums.totals), sums.totals.sum())
 
-    def _answered(self, asked: pa.Table) -> pa.Table:
-        counts, lengths = unpack(asked["counts"], np.uint32)
-        keys = np.zeros((len(counts), 8), dtype=np.uint8)
-        keys[:, : self.key_bytes] = unpack(asked["keys"])[0].reshape(-1, self.key_bytes)
-        _, key_no = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-        totals = np.bincount(key_no, counts).astype(np.int64)
-        summary = np.zeros((2, len(asked)), dtype=np.int64)
-        summary[:, 0] = np.count_nonzero(totals), totals.sum()
-        columns = [asked["chunk"], asked["shard"], pack(totals[key_no], lengths), *summary]
-        return pa.table(columns, ["chunk", "shard", "totals", "n_counted", "n_occurrences"])
+        return questions.groupBy("shard").applyInArrow(answer, ANSWERS)
 
 
-def totals_from(answers: pa.Table) -> np.ndarray:
-    """The corpus totals of one chunk's sorted keys."""
-    return unpack(answers.sort_by("shard")["totals"], np.int64)[0]
+class _Sums:
+    """The sorted, distinct `keys` of some questions, and the `totals` of their counts."""
+
+    def __init__(self, asked: pa.Table, leg: _Leg):
+        self.asked = asked
+        counts, self.lengths = unpack(asked["counts"], leg.count_type)
+        keys = np.zeros((len(counts), 8), dtype=np.uint8)
+        keys[:, : leg.key_bytes] = unpack(asked["keys"])[0].reshape(-1, leg.key_bytes)
+        self.keys, self.key_nos = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+        self.totals = np.bincount(self.key_nos, counts).astype(np.int64)
+
+    def answered(self, totals: np.ndarray, n_counted: int, n_occurrences: int) -> pa.Table:
+        """A row of `ANSWERS` per question, given the corpus `totals` of the keys. The first holds the summary."""
+        summary = np.zeros((2, len(self.asked)), dtype=np.int64)
+        summary[:, 0] = n_counted, n_occurrences
+        columns = [self.asked["chunk"], self.asked["shard"], pack(totals[self.key_nos], self.lengths), *summary]
+        return pa.table(columns, ["chunk", "shard", "totals", "n_counted", "n_occurrences"])
