@@ -19,6 +19,26 @@ BSD_BINARY = """ * 2. Redistributions in binary form must reproduce the above
 BSD_NAMES = """ * 3. Neither the name of Example Works nor the names of its contributors may be used
  *    to endorse or promote products derived from this software without specific prior written permission.
 """
+BSD_ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement:
+ *    This product includes software developed by Example Works.
+"""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted"""
+AS_IS = '.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+BOOST = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software to use and reproduce it, all subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies.
+"""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote it.
+2. Altered source versions must be plainly marked as such, and must not be
+   misrepresented as being the original software.
+"""
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 (the "Software"), to deal in the Software without restriction, subject to the following conditions:
 
@@ -46,6 +66,17 @@ NOTICES = [
     (BSD_HEAD + BSD_SOURCE + BSD_BINARY, ["BSD-2-Clause"], "permissive"),
     ((BSD_HEAD + BSD_SOURCE + BSD_BINARY).replace("1.", "-").replace("2.", "-"), ["BSD-2-Clause"], "permissive"),
     (BSD_BINARY + BSD_SOURCE, [], "unknown"),
+    (BSD_HEAD + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISING + BSD_NAMES, ["BSD-4-Clause"], "permissive"),
+    (ISC_GRANT + ", provided that this permission notice appear in all copies" + AS_IS, ["ISC"], "permissive"),
+    (ISC_GRANT + AS_IS, ["0BSD"], "permissive"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    ("SPDX-License-Identifier: MIT-0", ["MIT-0"], "permissive"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0-only"], "copyleft"),
+    ("SPDX-License-Identifier: (GPL-2.0+ OR Zlib OR MIT)", ["GPL-2.0-or-later", "Zlib", "MIT"], "copyleft"),
+    ("Licensed under the Apache License 2.0 or, at your option, the MIT license.", ["Apache-2.0", "MIT"], "permissive"),
+    ("This is not licensed under the MIT License or the GPL.", [], "unknown"),
+    ("We compared the MIT license and the GPL.", [], "unknown"),
     (MIT + MIT, ["MIT"], "permissive"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("This is not licensed under the MIT License.", [], "unknown"),

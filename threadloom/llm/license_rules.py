@@ -37,6 +37,8 @@ LEGAL_WORDS = (
     "permission",
     "redistribut",
     "warrant",
+    "misrepresented",
+    "advertising materials",
     "public domain",
     "creative",
     "cc by",
@@ -63,13 +65,24 @@ EQUIVALENTS = (
     (r"(?<=[0-9])\.0\b", ""),
 )
 
-_UNDER = (
+# What leads up to the name of a licence that is granted.
+UNDER = (
     r"(?:(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
     r"|governed by|subject to|spdx license identifier|^license)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
 _GNU_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: inc)?(?: either)? "
 _OR_LATER = r"(?: of the license)? or later"
+_ISC_GRANT = r"permission to use copy modify and(?: or)? distribute this software for any purpose"
+
+DENIAL = r"(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|available|distributed) under"
+
+# In a sentence that has a grant and no denial, each of these conjunctions brings in a further licence.
+_NAMES = "mit|apache|[al]?gpl|[me]pl|0?bsd|isc|zlib|cc by|cc0|unlicense"
+CONJUNCTION = (
+    rf" (?<=(?:{_NAMES}|license|[0-9]|later|only|clause) )(?:and or|or|and) (?:at your option )?(?:under )?"
+    rf"(?=(?:the )?(?:{_NAMES})\b)"
+)
 
 # Versions of the GNU licences, and kinds of Creative Commons licence, with their categories.
 _GNU = (
@@ -97,42 +110,53 @@ def _spdx(name: str, version: str = "") -> str:
 # Licences that one sentence can grant: name, category and the sentence's pattern. The more exact come first.
 _GRANTS = (
     *(
-        (f"{_spdx(name, version)}-{reach}", category, f"{_UNDER}{name}{_GNU_VERSION}{version}{ending}")
+        (f"{_spdx(name, version)}-{reach}", category, f"{UNDER}{name}{_GNU_VERSION}{version}{ending}")
         for name, version, category in _GNU
         for reach, ending in (("or-later", _OR_LATER), ("only", ""))
     ),
-    ("AGPL", "copyleft", _UNDER + "agpl"),
-    ("GPL", "copyleft", _UNDER + "gpl"),
-    ("LGPL", "weak_copyleft", _UNDER + "lgpl"),
+    ("AGPL", "copyleft", UNDER + "agpl"),
+    ("GPL", "copyleft", UNDER + "gpl"),
+    ("LGPL", "weak_copyleft", UNDER + "lgpl"),
     *(
-        (_spdx(f"cc {kind}", version), category, f"(?:{_UNDER}|^|https? (?:www )?)cc {kind} {version}".rstrip())
+        (_spdx(f"cc {kind}", version), category, f"(?:{UNDER}|^|https? (?:www )?)cc {kind} {version}".rstrip())
         for kind, category in _COMMONS
         for version in ("4", "3", "")
     ),
-    ("Apache-2.0", "permissive", _UNDER + "apache(?: software)?(?: license)? 2"),
-    ("MIT", "permissive", _UNDER + "mit"),
-    ("BSD-3-Clause", "permissive", _UNDER + "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
-    ("BSD-2-Clause", "permissive", _UNDER + "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
-    ("BSD", "permissive", _UNDER + "bsd"),
-    ("ISC", "permissive", _UNDER + "isc"),
-    ("BSL-1.0", "permissive", _UNDER + "(?:boost software license|bsl 1(?![.]))"),
-    ("MPL-2.0", "weak_copyleft", _UNDER + "mpl 2"),
-    ("EPL-2.0", "weak_copyleft", _UNDER + "epl 2"),
-    ("CC0-1.0", "public_domain", f"(?:{_UNDER}(?:creative commons )?|^|https? (?:www )?)cc0"),
-    ("Unlicense", "public_domain", f"{_UNDER}unlicense|free and unencumbered software released into the public domain"),
+    ("Apache-2.0", "permissive", UNDER + "apache(?: software)?(?: license)? 2"),
+    ("MIT-0", "permissive", UNDER + "mit (?:0|no attribution)"),
+    ("MIT", "permissive", UNDER + "mit"),
+    ("0BSD", "permissive", UNDER + "(?:0bsd|bsd zero clause|zero clause bsd)"),
+    ("BSD-4-Clause", "permissive", UNDER + "(?:bsd 4 clause|4 clause bsd|original bsd)"),
+    ("BSD-3-Clause", "permissive", UNDER + "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
+    ("BSD-2-Clause", "permissive", UNDER + "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("BSD", "permissive", UNDER + "bsd"),
+    ("ISC", "permissive", UNDER + "isc"),
+    ("Zlib", "permissive", UNDER + "zlib"),
+    ("BSL-1.0", "permissive", UNDER + "(?:boost software license|bsl 1(?![.]))"),
+    ("MPL-2.0", "weak_copyleft", UNDER + "mpl 2"),
+    ("EPL-2.0", "weak_copyleft", UNDER + "epl 2"),
+    ("CC0-1.0", "public_domain", f"(?:{UNDER}(?:creative commons )?|^|https? (?:www )?)cc0"),
+    ("Unlicense", "public_domain", f"{UNDER}unlicense|free and unencumbered software released into the public domain"),
     ("Public-Domain", "public_domain", "(?:dedicated to|released into|placed in(?:to)?|work is in) the public domain"),
 )
 
 # Known sentences: identifier and pattern. A sentence gets the identifier of the first pattern that it holds.
 SENTENCES = (
-    ("denial", r"(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|available|distributed) under"),
+    ("denial", DENIAL),
     *((f"under:{name}", pattern) for name, _, pattern in _GRANTS),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit-notice", r"copyright notice and this permission notice (?:[a-z]+ ){0,5}shall be included in all copies"),
-    ("isc-grant", r"permission to use copy modify and(?: or)? distribute this software for any purpose"),
+    ("boost-grant", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("boost-notice", r"copyright notices in the software and this entire statement"),
+    ("0bsd-grant", _ISC_GRANT + " with or without fee is hereby granted$"),
+    ("isc-grant", _ISC_GRANT),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose"),
+    ("zlib-origin", r"origin of this software must not be misrepresented"),
+    ("zlib-altered", r"altered source versions must be plainly marked"),
     ("bsd-grant", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-source", r"redistributions of source code must retain the (?:above )?copyright notice"),
     ("bsd-binary", r"redistributions in binary form must reproduce the (?:above )?copyright notice"),
+    ("bsd-advertising", r"advertising materials mentioning features or use of this software"),
     ("bsd-endorsement", r"to endorse or promote products derived from this software without"),
     ("apache-compliance", r"you may not use this file except in compliance with the license"),
     ("where-to-read", r"(?:(?:obtain|received|view) a copy of|see) th(?:e|is) (?:license|[al]?gpl)"),
@@ -146,12 +170,17 @@ SENTENCES = (
 # Rules are tried in this order, and each uses up the sentences that it matches. So the "all rights
 # reserved" that heads a BSD text, or stands right before another grant, does not make it proprietary.
 _HEADING = "(?:<rights-reserved>(?:<copyright>|<unknown>){0,3})?"
+_BSD = _HEADING + "<bsd-grant><bsd-source><bsd-binary>"
 RULES = (
-    Rule("BSD-3-Clause", "permissive", _HEADING + "<bsd-grant><bsd-source><bsd-binary><bsd-endorsement>"),
-    Rule("BSD-2-Clause", "permissive", _HEADING + "<bsd-grant><bsd-source><bsd-binary>"),
+    Rule("BSD-4-Clause", "permissive", _BSD + "<bsd-advertising><bsd-endorsement>"),
+    Rule("BSD-3-Clause", "permissive", _BSD + "<bsd-endorsement>"),
+    Rule("BSD-2-Clause", "permissive", _BSD + "(?!<bsd-advertising>)"),
     Rule("MIT", "permissive", _HEADING + "<mit-grant><mit-notice>"),
     Rule("MIT-0", "permissive", _HEADING + "<mit-grant><as-is>"),
+    Rule("BSL-1.0", "permissive", _HEADING + "<boost-grant><boost-notice>"),
+    Rule("0BSD", "permissive", _HEADING + "<0bsd-grant><as-is>"),
     Rule("ISC", "permissive", _HEADING + "<isc-grant><as-is>"),
+    Rule("Zlib", "permissive", _HEADING + "<as-is><zlib-grant><zlib-origin><zlib-altered>"),
     *(Rule(name, category, rf"{_HEADING}\Q<under:{name}>\E") for name, category, _ in _GRANTS),
     Rule("All-Rights-Reserved", "proprietary", "<rights-reserved>|<no-copying>"),
 )

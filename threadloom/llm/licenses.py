@@ -16,7 +16,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.license_rules import CATEGORIES, EQUIVALENTS, LEGAL_WORDS, RULES, SENTENCES, Rule
+from threadloom.llm.license_rules import (
+    CATEGORIES,
+    CONJUNCTION,
+    DENIAL,
+    EQUIVALENTS,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    UNDER,
+    Rule,
+)
 from threadloom.operators.sizes import spread
 
 UNKNOWN = "unknown"
@@ -40,6 +50,7 @@ def scan_licenses(
     category      that licence's category; else `unknown` if there is legal text beyond a copyright line, or `none`
     sentence_ids  the identifier of each legal sentence, or `unknown`
 
+    A sentence that grants several licences, with "and" or "or", counts as one sentence for each.
     A null or empty text has no licence. Ids may be null or repeated, and other columns are ignored.
     """
     lowered = spread(documents.select("doc_id", "text")).select("doc_id", F.lower("text").alias("text"))
@@ -49,7 +60,7 @@ def scan_licenses(
     ranked = F.transform("licenses", lambda name, i: F.struct(severity[name].alias("severity"), i, name.alias("name")))
     without_license = F.when(F.size(F.array_remove("sentence_ids", "copyright")) > 0, UNKNOWN).otherwise("none")
     return (
-        lowered.select("doc_id", F.transform(legal, _normalised).alias("sentences"))
+        lowered.select("doc_id", F.flatten(F.transform(F.transform(legal, _normalised), _clauses)).alias("sentences"))
         .select("doc_id", F.transform("sentences", lambda one: _identifier(one, sentences)).alias("sentence_ids"))
         .withColumn("licenses", _granted(F.col("sentence_ids"), rules))
         .withColumn("strictest", F.array_min(ranked))
@@ -74,6 +85,11 @@ def _normalised(sentence: Column) -> Column:
     return F.trim(sentence)
 
 
+def _clauses(sentence: Column) -> Column:
+    one_per_license = F.split(F.regexp_replace(sentence, CONJUNCTION, "\nlicensed under "), "\n")
+    return F.when(sentence.rlike(UNDER) & ~sentence.rlike(DENIAL), one_per_license).otherwise(F.array(sentence))
+
+
 def _identifier(sentence: Column, sentences: Sequence[tuple[str, str]]) -> Column:
     known = (F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences)
     return F.coalesce(*known, F.lit(UNKNOWN))
