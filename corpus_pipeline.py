@@ -52,11 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `n_tokens` and `token_ids`, and a digest of what the ids decode to.
+    """Each document's `doc_id`, `position`, `n_tokens` and `token_ids`, and a digest of what the ids decode to.
 
-    The digest lets a reader check its own decoder against the corpus. Null and empty texts have no tokens.
+    A trainer that reads by `position` gets the sources as they were interleaved. The digest lets it
+    check its own decoder against the corpus. Null and empty texts have a position but no tokens.
     """
-    encoded = bpe.encode(docs, bpe.standard_vocabulary(), round_trip=True)
+    placed = mixing.written_positions(docs).select("document.doc_id", "position", "document.text")
+    encoded = bpe.encode(placed, bpe.standard_vocabulary(), round_trip=True, carried=["doc_id", "position"])
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

@@ -68,6 +68,16 @@ def test_only_a_dominant_source_is_thinned_out(spark, monkeypatch, resolution):
     assert Counter(row.source for row in mixed.collect()) == {"hot": 300, "a": 199, "b": 100, None: 1}
 
 
+def test_positions_follow_the_written_order_although_a_scan_starts_with_the_largest_file(spark, tmp_path):
+    documents = with_clashes(spark.range(0, 60, 1, 6).selectExpr("id AS doc_id", "repeat(uuid(), id * id) AS text"))
+    documents.selectExpr("*", "1 AS _metadata", "2 AS file").write.parquet(path := str(tmp_path / "mixed"))
+    written = spark.read.parquet(path)
+    assert [row.doc_id for row in written.collect()] != list(range(60))
+    for rows in (written, documents):
+        found = mixing.written_positions(rows).select("document.doc_id", "position")
+        assert bag(found) == bag((i, i) for i in range(60))
+
+
 def test_an_empty_table_and_impossible_weights(spark):
     documents = sources(spark, {})
     assert mix_sources(documents, capped_mixture(documents)).count() == 0

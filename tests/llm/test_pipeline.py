@@ -62,10 +62,17 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(at_scale, planted_dir
     assert texts == {i: before[i] for i in unique} | {i: before[i].replace(PASSAGE, "") for i in (401, 402, 403)}
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in after["repeated_passages"])
     assert Counter(row.source for row in after["source_mixing"]) == {"hot": 72, "a": 28, None: 27}
+    assert sorted(row.position for row in after["tokenization"]) == list(range(127))
     decoded = bpe.decode(docs, bpe.standard_vocabulary())
     assert bag(decoded) == bag((row.doc_id, (row.text or "").encode()) for row in after["source_mixing"])
 
 
+def test_the_token_ids_can_be_read_in_the_order_of_the_mixture(at_scale, planted_dir):
+    mixed = corpus_pipeline.mix_sources(at_scale, at_scale.read.parquet(f"{planted_dir}/documents.parquet"), "")
+    tokens = corpus_pipeline.tokenize(at_scale, materialize(mixed), planted_dir)
+    assert tokens.orderBy("position").select("doc_id").collect() == mixed.select("doc_id").collect()
+
+
 def test_a_run_leaves_only_its_result_behind_and_the_session_as_it_was(spark, planted_dir):
     scratch = Path(shared_root(spark))
     n_before, setting = len(list(scratch.iterdir())), spark.conf.get(SHUFFLE_CLEANUP)
@@ -75,7 +82,7 @@ def test_a_run_leaves_only_its_result_behind_and_the_session_as_it_was(spark, pl
 
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, [], []))
-    assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.isEmpty()
+    assert result.columns == ["doc_id", "position", "n_tokens", "token_ids", "decoded_sha256"] and result.isEmpty()
 
 
 @pytest.fixture(scope="module")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -149,8 +150,9 @@ def encode(
     pattern: str = SPLIT_PATTERN,
     packed: bool = False,
     round_trip: bool = False,
+    carried: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """A row per input row: `doc_id`, `n_tokens` and `token_ids`. Special tokens are ordinary text.
+    """A row per input row: its `carried` columns, `n_tokens` and `token_ids`. Special tokens are ordinary text.
 
     The ids are an array, or if `packed` the little-endian unsigned 32-bit numbers that training
     shards hold. `round_trip` adds the bytes `decoded` from them, in the same pass. The `pattern` must
@@ -168,14 +170,15 @@ def encode(
         for batch in arrays.text_portions(batches, 2**20):
             ids, n_ids = encoder.encode(batch["text"])
             as_lists = pa.ListArray.from_arrays(arrays.offsets_of(n_ids), ids.view(np.int32))
-            columns = {"doc_id": batch["doc_id"], "n_tokens": n_ids}
+            columns = {name: batch[name] for name in carried} | {"n_tokens": n_ids}
             columns["token_ids"] = arrays.pack(ids, n_ids) if packed else as_lists
             if round_trip:
                 columns["decoded"] = encoder.vocabulary.decode(ids, n_ids)
             yield pa.record_batch(columns)
 
-    texts = spread(documents.select("doc_id", valid_text()))
-    schema = f"doc_id {texts.dtypes[0][1]}, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    texts = spread(documents.select(*carried, valid_text()))
+    schema = "".join(f"`{name}` {kind}, " for name, kind in texts.dtypes[:-1])
+    schema += f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     return texts.mapInArrow(encoded, schema + ", decoded binary" * round_trip)
 
 

@@ -16,13 +16,17 @@ import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 from math import ceil, gcd, lcm
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import number_in_ranges
+from threadloom.storage.scratch import materialize
 
 BLOCK_DOCUMENTS = 4
 
@@ -47,7 +51,8 @@ class Mixture:
 def capped_mixture(documents: DataFrame, max_share: float = 0.05, block_documents: int = BLOCK_DOCUMENTS) -> Mixture:
     """Weights by size, except that no source may bring more than `max_share` of the input, or an even share if more.
 
-    Smaller sources are then used whole, and only dominant ones are thinned out.
+    Smaller sources are then used whole, and only dominant ones are thinned out. Beyond `RESOLUTION`
+    blocks the weights are rounded up, so a source may run out that little before the mixture ends.
     """
     n_blocks = _blocks_by_source(documents, block_documents)
     cap = ceil(sum(n_blocks.values()) * max(max_share, 1 / max(len(n_blocks), 1)))
@@ -117,6 +122,30 @@ def mix_sources(documents: DataFrame, mixture: Mixture, block_documents: int = B
     return scheduled.where("selected").orderBy("position").select("document.*")
 
 
+def written_positions(documents: DataFrame) -> DataFrame:
+    """Recover the order of a mixture that was written as Parquet: each `document` with its `position`, from 0.
+
+    A scan takes its files by size, not by name, so their order must be read from the files' names
+    and row numbers. Rows that come from no Parquet scan are written first, in the order they have.
+    """
+
+    def with_origins(rows: DataFrame) -> DataFrame:
+        origin = rows.metadataColumn("_metadata")
+        return rows.select(F.struct("*"), origin["file_path"], origin["row_index"]).toDF("document", "file", "row_no")
+
+    try:
+        placed = with_origins(documents)
+    except AnalysisException:
+        placed = with_origins(materialize(documents))
+    # This collects a row per file, and Spark holds the list of those files already.
+    sizes = dict(placed.groupBy("file").agg(F.max("row_no") + 1).collect())
+    files = sorted(sizes, key=lambda path: (len(path), path))
+    n_rows = [sizes[file] for file in files]
+    firsts = [0, *accumulate(n_rows)][:-1]
+    starts = _small_table(documents.sparkSession, file=pa.array(files, pa.string()), first=firsts, frequency=n_rows)
+    return lookup_join(placed, starts, "file", frequencies=starts).selectExpr("document", "first + row_no AS position")
+
+
 def earliest_deadline_first(parts: Sequence[int]) -> tuple[list[int], list[int]]:
     """For each slot of one period, the number of the source that gets it, and which of its turns that is."""
     period, owners, turns = sum(parts), [], []
