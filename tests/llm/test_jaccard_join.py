@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tests.llm.support import bag, corpus, edited, odd_documents, plain_jaccard_groups, prose
+from tests.support import plan_of
 from threadloom.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 
 
@@ -48,6 +49,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept) == bag(corpus(spark, stay))
 
 
+def test_without_repeated_rows_the_texts_are_neither_shuffled_nor_sorted(spark):
+    kept = drop_near_duplicates(corpus(spark, [(2, "the same"), (1, "The same"), (3, "another"), (None, None)]))
+    assert not any(step in plan_of(kept) for step in ("hashpartitioning", "Sort", "Window"))
+    assert bag(kept.select("doc_id")) == bag([(1,), (3,), (None,)])
+
+
 def test_texts_of_one_template_link_by_their_own_share_of_it(spark):
     template = prose(random.Random(2), 40)
     rows = [(i, " ".join([template, *(f"own{i}x{n}" for n in range(i % 8))])) for i in range(80)]

@@ -93,13 +93,18 @@ def drop_near_duplicates(
     stay, though a row that repeats both the id and the text of another always goes.
 
     No link counts are needed here, so a huge group of near copies is not compared pair by pair.
+    The texts stay where they are if no row is repeated and the keys of those that go fit a broadcast.
     """
     with working_space(documents.sparkSession) as result:
         grouped = _grouped(documents, shingle_words, threshold, CHUNK_BYTES, shingles_per_lane, all_links=False)
-        surplus = result(grouped.where("row_key != first.row_key").select("row_key").distinct())
+        rows = grouped.groupBy("row_key").agg(
+            F.expr("count(*) > 1 AS is_repeated"), F.expr("bool_or(row_key != first.row_key) AS is_surplus")
+        )
+        marked = result(rows.where("is_repeated OR is_surplus"))
     keyed = documents.select(F.struct("*").alias("row"), fingerprint("doc_id", "text").alias("row_key"))
-    once = top_per_group(keyed, ["row_key"], [F.to_json(F.col("row").dropFields("text"))], 1)
-    return once.join(surplus, "row_key", "left_anti").select("row.*")
+    if not marked.where("is_repeated").isEmpty():
+        keyed = top_per_group(keyed, ["row_key"], [F.to_json(F.col("row").dropFields("text"))], 1)
+    return keyed.join(marked.where("is_surplus").select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 class BlockIndex:
