@@ -7,12 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.joins import lookup_join
+from threadloom.operators.lda import fit_lda
 from threadloom.operators.ranking import number_in_ranges, top_per_group
 from threadloom.operators.vectors import ml_vectors, nearest_neighbours, unit_vectors
 from threadloom.plans.models.threads import THREAD
@@ -34,8 +35,8 @@ MAX_CLUSTER_ITERATIONS = 300
 
 # Every thread is scaled to this many pseudo-words, so that a huge one can't take over a topic.
 THREAD_MASS = 200
-# Each iteration of this optimizer passes over all threads. Its priors add 1 to the pseudo-counts meant.
-LDA_SETTINGS = {"optimizer": "em", "maxIter": 40, "docConcentration": [2.0], "topicConcentration": 1.01}
+# Each pass covers all threads. The priors add 1 to the pseudo-counts meant.
+LDA_SETTINGS = {"passes": 40, "doc_concentration": 2.0, "topic_concentration": 1.01}
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def topics(tfidf: DataFrame, saved: SavedModel, k: int = N_THEMES, max_features:
         weights = empty_table(spark, "index int, weights array<double>")
         mixtures = empty_table(spark, "item string, shares array<double>")
     else:
-        learned = LDA(k=k, seed=SEED, **LDA_SETTINGS).fit(features).toLocal()
+        learned = fit_lda(features, k, seed=SEED, **LDA_SETTINGS)
         saved.save(PipelineModel([learned]))
         masses_by_topic = learned.topicsMatrix().toArray()
         in_topics = pa.FixedSizeListArray.from_arrays((masses_by_topic / masses_by_topic.sum(axis=0)).ravel(), k)
