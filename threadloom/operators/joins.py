@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.sizes import fits_broadcast, measured
+from threadloom.operators.sizes import fits_broadcast, in_portions, measured
 from threadloom.operators.skew import by_group_size, hot_part, hottest, key_frequencies, ordinary_part
 from threadloom.storage.scratch import materialize
 
@@ -21,6 +21,7 @@ def lookup_join(
     how: str = "inner",
     frequencies: DataFrame | None = None,
     reused: bool = False,
+    portioned: bool = False,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has one row per key (any number for semi and anti joins).
 
@@ -29,6 +30,7 @@ def lookup_join(
     takes an ordinary shuffle join. Pass `frequencies` if the keys' counts are cheaper to get than a
     sample of `rows`; they affect the plan and never the result. Set `reused` if the result will be
     read more than once: one that took a shuffle is then written instead of being computed again.
+    Set `portioned` for very many narrow rows: if they take a shuffle, it is that of `in_portions`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     only_filters = how in ("left_semi", "left_anti")
@@ -42,7 +44,7 @@ def lookup_join(
     joined = by_group_size(
         rows,
         hot,
-        ordinary=lambda part: part.join(ordinary_part(lookup, hot), keys, how),
+        ordinary=lambda part: (in_portions(part, *keys) if portioned else part).join(ordinary_part(lookup, hot), keys, how),
         large=lambda part: part.join(F.broadcast(hot_part(lookup, hot)), keys, how),
     )
     return materialize(joined) if reused else joined

@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from threadloom.storage.scratch import materialize
 
+# A task that sorts or groups its rows gets those that stem from this many bytes of files. They take up
+# to fifty times that in memory. Results never depend on it.
+PORTION_SETTING = "spark.threadloom.portionBytes"
+DEFAULT_PORTION_BYTES = 4 * 2**20
+
+# Spark fills a scan's tasks by bytes, and Parquet stores a narrow row in three or four. But it also
+# charges for each file, so by default a task reads 32 at most: two million rows in files as short as these.
+SHORT_FILES = {"maxRecordsPerFile": str(2**16)}
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows. It is true for scans and errs upward after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are computed from, which no join inflates. Sources of unknown size add nothing."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    unknown = _sql_settings(rows).defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
@@ -32,6 +51,25 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * smallest_split else rows
 
 
+def in_portions(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle `rows` for a step that groups, sorts or joins them `by` these columns, in more tasks as they grow.
+
+    The step reuses this shuffle. Its own would stop at the session's number of partitions, and merge
+    those by their compressed size. Inputs that are small enough for that are returned as they are.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    portions = input_bytes(rows) / int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
+    if portions <= min(cores, _sql_settings(rows).numShufflePartitions()):
+        return rows
+    return rows.repartition(ceil(portions / cores) * cores, *by)
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """`materialize` for very many narrow rows, such as one per document and word, so that no task reads too many."""
+    return materialize(rows, options=SHORT_FILES)
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings with sizes such as "10MB" already turned into bytes."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

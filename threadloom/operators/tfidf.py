@@ -20,7 +20,7 @@ from threadloom.functions.text import (
     without_stop_words,
 )
 from threadloom.operators.joins import lookup_join, with_statistics
-from threadloom.operators.sizes import spread
+from threadloom.operators.sizes import in_portions, materialize_narrow, spread
 from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def tfidf(
     else:
         hot = hot_keys(texts, ["document"])
         counts = count_words(texts, "document", hot, stop_words, short_document=short_document)
-    return weigh(materialize(counts), "document").withColumnRenamed("document", output_id or id_column)
+    return weigh(materialize_narrow(counts), "document").withColumnRenamed("document", output_id or id_column)
 
 
 def count_words(
@@ -146,7 +146,9 @@ def weigh(counts: DataFrame, *columns: str, by: Sequence[str] = (), reused: bool
     """
     statistics = word_statistics(counts, by=by)
     frequencies = statistics.withColumnRenamed("docs_with_word", "frequency")
-    weighted = lookup_join(terms(counts), statistics, [*by, "word"], frequencies=frequencies, reused=reused)
+    weighted = lookup_join(
+        terms(counts), statistics, [*by, "word"], frequencies=frequencies, reused=reused, portioned=True
+    )
     return weighted.selectExpr(*by, *columns, "word", "tf", "docs_with_word", "idf", "tf * idf AS tfidf")
 
 
@@ -154,11 +156,13 @@ def _words_of_gathered_texts(texts: DataFrame, key: str, traits: Sequence[str],
     """One row per token. A single shuffle of the raw texts gathers each document in one task.
 
     Checking the document, measuring it and counting its words all reuse that partitioning, and
-    documents that are left out are never tokenized.
+    documents that are left out are never tokenized. A task holds the counts of all its documents,
+    so the number of tasks follows the size of the texts.
     """
     of_document = f"OVER (PARTITION BY {key})"
     return (
-        texts.selectExpr(key, "text", *(f"max({name}) {of_document} AS {name}" for name in traits))
+        in_portions(texts, key)
+        .selectExpr(key, "text", *(f"max({name}) {of_document} AS {name}" for name in traits))
         .where(is_document)
         .withColumn("words", tokens("text"))
         .selectExpr(key, *traits, "words", f"sum(size(words)) {of_document} AS words_in_doc")

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from threadloom.operators.sizes import materialize_narrow
 from threadloom.operators.tfidf import weigh
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.hotness import post_bounds, with_score
@@ -13,7 +14,6 @@ from threadloom.plans.models.threads import THREAD, thread_word_counts
 from threadloom.plans.models.vocabulary import words_from_counts
 from threadloom.sources.folder import DataFolder
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
-from threadloom.storage.scratch import materialize
 
 
 class Forum(DataFolder):
@@ -41,7 +41,8 @@ class Forum(DataFolder):
 
     def tfidf(self, *post_columns: str, words: DataFrame | None = None, reused: bool = False) -> DataFrame:
         """The threads' TF-IDF with these `post_columns`, for all words or for those in `words`."""
-        return weigh(materialize(self.word_counts(*post_columns, words=words)), THREAD, *post_columns, reused=reused)
+        counts = materialize_narrow(self.word_counts(*post_columns, words=words))
+        return weigh(counts, THREAD, *post_columns, reused=reused)
 
     def vocabulary(self) -> DataFrame:
         """Every word scored by how strongly it occurs in hot threads."""
