@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.stages import recorded_stages
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, comment, post, stored_comments, stored_posts, tuples
 from threadloom.catalog import QUERIES
-from threadloom.operators.sizes import PORTION_SETTING, estimated_bytes, input_bytes
+from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_bytes, input_bytes
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.plain_sql import plain_sql
+from threadloom.plans.models.base import base_comments, base_posts
+from threadloom.plans.models.communities import CommunityModels
+from threadloom.plans.models.descriptions import TFIDF
 from threadloom.storage.scratch import materialize
+from threadloom.storage.warehouse import Warehouse
 
 LETTERS = "translate(string({}), '0123456789', 'abcdefghij')"
 
@@ -67,3 +71,27 @@ def test_neither_a_join_nor_a_source_of_unknown_size_inflates_the_input(spark):
 @pytest.mark.parametrize("name", ["monthly_top_words"])
 def test_portions_change_no_result(session, odd_dir, name):
     assert_matches_sql(QUERIES[name](session, odd_dir), plain_sql(name), odd_dir)
+
+
+@pytest.fixture
+def by_hundreds(spark, monkeypatch) -> SparkSession:
+    """A session in which a task reads one file, and a short file has 100 rows."""
+    monkeypatch.setitem(SHORT_FILES, "maxRecordsPerFile", "100")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    return session
+
+
+def thread_of_400_words(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    body = " ".join(f"x{chr(97 + n // 20)}{chr(97 + n % 20)}" for n in range(400))
+    return stored_posts(spark, post("a")), stored_comments(spark, comment("a", "a", body))
+
+
+def rows_per_file(written: DataFrame) -> list[int]:
+    return [n for _, n in tuples(written.select(F.input_file_name().alias("file")).groupBy("file").count())]
+
+
+def test_the_weights_of_communities_are_sorted_in_small_tasks(by_hundreds):
+    (posts, comments), models = thread_of_400_words(by_hundreds), CommunityModels(Warehouse.fresh(by_hundreds))
+    models.build(base_posts(posts, "community"), base_comments(comments))
+    assert max(rows_per_file(models.read(TFIDF))) <= 100

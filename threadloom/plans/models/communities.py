@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
 from threadloom.operators.joins import lookup_join
-from threadloom.operators.sizes import measured
+from threadloom.operators.sizes import materialize_narrow, measured
 from threadloom.operators.tfidf import weigh
 from threadloom.plans.models.descriptions import COLUMNS, SCORES, TFIDF, VOCABULARY
 from threadloom.plans.models.hotness import scored_posts
@@ -23,7 +23,7 @@ from threadloom.plans.models.threads import THREAD, thread_word_counts
 from threadloom.plans.models.vocabulary import words_from_models
 from threadloom.session import side_by_side
 from threadloom.storage.files import Folder
-from threadloom.storage.scratch import materialize, scratch_scope
+from threadloom.storage.scratch import scratch_scope
 from threadloom.storage.tables import with_descriptions
 from threadloom.storage.versions import VersionedFolder
 from threadloom.storage.warehouse import Warehouse
@@ -55,7 +55,7 @@ class CommunityModels(VersionedFolder):
             return self.spark.read.schema(described.schema).parquet(f"{folder.path}/{name}")
 
         def write_weights() -> DataFrame:
-            counts = materialize(thread_word_counts(posts, comments, stop_words, *BY))
+            counts = materialize_narrow(thread_word_counts(posts, comments, stop_words, *BY))
             return written(TFIDF, weigh(counts, THREAD, by=BY), "word")
 
         with scratch_scope():

@@ -47,7 +47,8 @@ def words_by_community(posts: DataFrame, comments: DataFrame, stop_words: StopWo
 
 def with_post_columns(tfidf: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
     """Add these columns of its post to every row of a written TF-IDF table."""
-    return lookup_join(tfidf, measured(posts.selectExpr(f"id AS {THREAD}", *columns)), THREAD, "left")
+    of_posts = measured(posts.selectExpr(f"id AS {THREAD}", *columns))
+    return lookup_join(tfidf, of_posts, THREAD, "left", portioned=True)
 
 
 def unstored_posts(post_fetches: DataFrame, stored_names: DataFrame) -> DataFrame:
