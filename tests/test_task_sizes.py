@@ -13,6 +13,7 @@ from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_b
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.models.base import base_comments, base_posts
+from threadloom.plans.models.build import build
 from threadloom.plans.models.communities import CommunityModels
 from threadloom.plans.models.descriptions import TFIDF
 from threadloom.storage.scratch import materialize
@@ -95,3 +96,8 @@ def test_the_weights_of_communities_are_sorted_in_small_tasks(by_hundreds):
     (posts, comments), models = thread_of_400_words(by_hundreds), CommunityModels(Warehouse.fresh(by_hundreds))
     models.build(base_posts(posts, "community"), base_comments(comments))
     assert max(rows_per_file(models.read(TFIDF))) <= 100
+
+
+def test_the_weights_of_a_build_are_sorted_in_small_tasks(by_hundreds):
+    built = build(Warehouse.fresh(by_hundreds), *thread_of_400_words(by_hundreds))
+    assert rows_per_file(built.tables[TFIDF]) == [100] * 4

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
+from threadloom.operators.sizes import materialize_narrow
 from threadloom.operators.tfidf import weigh
 from threadloom.plans.models import descriptions, views
 from threadloom.plans.models.base import base_comments, base_posts, check_keys
@@ -18,7 +19,7 @@ from threadloom.plans.models.threads import THREAD, thread_word_counts
 from threadloom.plans.models.vocabulary import words_from_models
 from threadloom.session import side_by_side
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
-from threadloom.storage.scratch import materialize, scratch_scope
+from threadloom.storage.scratch import scratch_scope
 from threadloom.storage.tables import empty_table, with_descriptions
 from threadloom.storage.warehouse import Warehouse
 
@@ -145,7 +146,7 @@ def _write_scores(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
 
 
 def _write_weights(warehouse: Warehouse, posts: DataFrame, comments: DataFrame, stop_words: StopWords) -> DataFrame:
-    return write_tfidf(warehouse, weigh(materialize(thread_word_counts(posts, comments, stop_words)), THREAD))
+    return write_tfidf(warehouse, weigh(materialize_narrow(thread_word_counts(posts, comments, stop_words)), THREAD))
 
 
 def _write_vocabulary(warehouse: Warehouse) -> DataFrame:
