@@ -12,6 +12,7 @@ from threadloom.catalog import QUERIES
 from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_bytes, input_bytes
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.plain_sql import plain_sql
+from threadloom.plans.dashboard.trends import fastest_rising
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import build
 from threadloom.plans.models.communities import CommunityModels
@@ -101,3 +102,19 @@ def test_the_weights_of_communities_are_sorted_in_small_tasks(by_hundreds):
 def test_the_weights_of_a_build_are_sorted_in_small_tasks(by_hundreds):
     built = build(Warehouse.fresh(by_hundreds), *thread_of_400_words(by_hundreds))
     assert rows_per_file(built.tables[TFIDF]) == [100] * 4
+
+
+def uses(spark: SparkSession, n: int, *columns: str) -> DataFrame:
+    """`n` rows of threads that have 20 words each."""
+    word = "string(pmod(hash(id), 50) * 20 + id % 20) AS word"
+    return spark.range(n).selectExpr("string(id DIV 20) AS submission_id", word, *columns)
+
+
+def most_scanned(rows: DataFrame) -> int:
+    with recorded_stages(rows.sparkSession) as stages:
+        materialize(rows)
+    return max(stage.most_scanned for stage in stages)
+
+
+def test_rising_words_are_counted_in_small_tasks(by_hundreds):
+    assert most_scanned(fastest_rising(uses(by_hundreds, 600, "DATE '2024-01-01' AS creation_date"))) == 100

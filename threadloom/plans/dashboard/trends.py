@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadloom.operators.joins import with_statistics
 from threadloom.operators.ranking import top_per_group
+from threadloom.operators.sizes import materialize_narrow
 from threadloom.operators.tfidf import SHORT_DOCUMENT, terms
 from threadloom.plans.dashboard.search import best_first
 from threadloom.plans.models.threads import THREAD
@@ -39,7 +40,7 @@ def fastest_rising(counts: DataFrame, k: int = WORDS_PER_MONTH) -> DataFrame:
     The word `counts` carry their post's `creation_date`. One is added to every count, so that a new
     word has a finite growth. A month that follows one without threads has no rows.
     """
-    dated = materialize(terms(counts).where("creation_date IS NOT NULL").selectExpr(THREAD, MONTH, "word"))
+    dated = materialize_narrow(terms(counts).where("creation_date IS NOT NULL").selectExpr(THREAD, MONTH, "word"))
     by_word = dated.groupBy("word", "month_start").agg(F.expr("count(*) AS n_threads"))
     totals = dated.groupBy("month_start").agg(F.expr(f"count(DISTINCT {THREAD}) AS total"))
     # A word has one row per calendar month, so these windows and the totals are small.
