@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, comment, post, stored_comments, st
 from threadloom.catalog import QUERIES
 from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_bytes, input_bytes
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
+from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.dashboard.trends import fastest_rising
 from threadloom.plans.models.base import base_comments, base_posts
@@ -118,3 +119,15 @@ def most_scanned(rows: DataFrame) -> int:
 
 def test_rising_words_are_counted_in_small_tasks(by_hundreds):
     assert most_scanned(fastest_rising(uses(by_hundreds, 600, "DATE '2024-01-01' AS creation_date"))) == 100
+
+
+def test_unit_vectors_are_read_in_small_tasks(by_hundreds):
+    assert most_scanned(unit_vectors(uses(by_hundreds, 600, "1D").toDF("item", "word", "weight"))) == 100
+
+
+def test_portions_change_no_neighbour(spark, session):
+    def neighbours(own: SparkSession) -> list[tuple]:
+        vectors = unit_vectors(uses(own, 6_000, "sqrt(id + 1)").toDF("item", "word", "weight"))
+        return tuples(nearest_neighbours(vectors, 5), "item", "neighbour")
+
+    assert neighbours(session) == neighbours(spark) != []

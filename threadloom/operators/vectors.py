@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from threadloom.operators.batches import products_in_cells
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import number_in_ranges, number_in_windows, top_per_group
-from threadloom.operators.sizes import measured
+from threadloom.operators.sizes import in_portions, materialize_narrow, measured
 from threadloom.operators.skew import by_group_size, hot_keys
 from threadloom.storage.scratch import materialize
 
@@ -28,8 +28,8 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
     """The non-zero entries, scaled so that every item's vector has length 1, with their item's `n_entries`."""
     non_zero = entries.where("weight != 0")
     lengths = non_zero.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) length"), F.expr("count(*) n_entries"))
-    scaled = lookup_join(non_zero, measured(lengths), "item").withColumn("weight", F.expr("weight / length"))
-    return materialize(scaled.drop("length"))
+    with_length = lookup_join(non_zero, measured(lengths), "item", portioned=True)
+    return materialize_narrow(with_length.withColumn("weight", F.expr("weight / length")).drop("length"))
 
 
 def nearest_neighbours(
@@ -104,6 +104,7 @@ def _sliced(vectors: DataFrame, cells: DataFrame, slice_entries: int) -> DataFra
     n_slices = f"bigint(pow(2, greatest(ceil(log2(n_entries / {slice_entries})), 0)))"
     gathered = (
         vectors.selectExpr("item", f"{n_slices} AS n_own", "xxhash64(word) AS word", "weight")
+        .transform(in_portions, "item")
         .groupBy("item", "n_own", F.expr("pmod(word, n_own) AS own"))
         .agg(F.expr("collect_list(struct(word, weight)) AS entries"))
     )
@@ -114,5 +115,6 @@ def _sliced(vectors: DataFrame, cells: DataFrame, slice_entries: int) -> DataFra
         .selectExpr("xxhash64(cell, slice) AS piece", "cell", "n_slices", "item", in_slice)
         .selectExpr("piece", "cell", "n_slices", "item", "entries.word AS words", "entries.weight AS weights")
         .repartition("piece")
+        .transform(in_portions, "piece")
         .sortWithinPartitions("piece", "item")
     )
