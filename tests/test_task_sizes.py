@@ -14,6 +14,7 @@ from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.dashboard.trends import fastest_rising
+from threadloom.plans.learning.themes import clusters
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import build
 from threadloom.plans.models.communities import CommunityModels
@@ -131,3 +132,10 @@ def test_portions_change_no_neighbour(spark, session):
         return tuples(nearest_neighbours(vectors, 5), "item", "neighbour")
 
     assert neighbours(session) == neighbours(spark) != []
+
+
+def test_threads_are_clustered_in_portions(session):
+    weights = materialize(uses(session, 16_000, "2L AS docs_with_word", "sqrt(id + 1) AS tfidf"))
+    with recorded_stages(session) as stages:
+        assert clusters(weights, k=2).threads.count() == 800
+    assert max(stage.most_received for stage in stages) < 16_000 / 4

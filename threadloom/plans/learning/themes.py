@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.lda import fit_lda
 from threadloom.operators.ranking import number_in_ranges, top_per_group
+from threadloom.operators.sizes import in_portions
 from threadloom.operators.vectors import ml_vectors, nearest_neighbours, unit_vectors
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize, materialize_with_totals
@@ -65,12 +66,12 @@ def clusters(tfidf: DataFrame, k: int = N_THEMES, max_features: int = MAX_FEATUR
     threads    each thread's cluster, its size, and the thread's cosine `similarity` to its mean
     """
     vectors = thread_vectors(tfidf)
-    assigned = lookup_join(vectors, _cluster_members(vectors, k, max_features), "item", reused=True)
+    assigned = lookup_join(vectors, _cluster_members(vectors, k, max_features), "item", reused=True, portioned=True)
     centres = materialize(
         assigned.groupBy("cluster_no", "word").agg(F.expr("sum(weight) AS centre"), F.expr("count(*) AS frequency"))
     )
     products = materialize(
-        lookup_join(assigned, centres.drop("frequency"), ["cluster_no", "word"], frequencies=centres)
+        lookup_join(assigned, centres.drop("frequency"), ["cluster_no", "word"], frequencies=centres, portioned=True)
         .groupBy("item", "cluster_no")
         .agg(F.expr("sum(weight * centre) AS product"))
     )
@@ -100,7 +101,8 @@ def topics(tfidf: DataFrame, saved: SavedModel, k: int = N_THEMES, max_features:
     spark, rows = tfidf.sparkSession, tfidf.withColumnRenamed(THREAD, "item")
     masses = materialize(rows.groupBy("item").agg(F.expr("sum(tfidf) AS mass")))
     scaled = f"{THREAD_MASS} * tfidf / mass AS weight"
-    entries = lookup_join(rows.where("tfidf > 0"), masses, "item", reused=True).selectExpr("item", "word", scaled)
+    weighty = rows.where("tfidf > 0").select("item", "word", "tfidf")
+    entries = lookup_join(weighty, masses, "item", reused=True, portioned=True).selectExpr("item", "word", scaled)
     words, features = _features(entries, max_features)
     if features is None:
         weights = empty_table(spark, "index int, weights array<double>")
@@ -143,6 +145,7 @@ def _features(entries: DataFrame, max_features: int) -> tuple[DataFrame, DataFra
     )
     if not counts["words"]:
         return words, None
-    indexed = lookup_join(entries, words.select("word", "index"), "word", frequencies=words)
-    folded = indexed.groupBy("item", "index").agg(F.expr("sum(weight) AS weight"))
+    indexed = lookup_join(entries, words.select("word", "index"), "word", frequencies=words, portioned=True)
+    by_item = in_portions(indexed.select("item", "index", "weight"), "item")
+    folded = by_item.groupBy("item", "index").agg(F.expr("sum(weight) AS weight"))
     return words, ml_vectors(folded, min(counts["words"], max_features))
