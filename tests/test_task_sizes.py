@@ -13,6 +13,7 @@ from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_b
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
+from threadloom.plans.dashboard.search import inverted_index
 from threadloom.plans.dashboard.trends import fastest_rising
 from threadloom.plans.learning.themes import clusters
 from threadloom.plans.models.base import base_comments, base_posts
@@ -139,3 +140,8 @@ def test_threads_are_clustered_in_portions(session):
     with recorded_stages(session) as stages:
         assert clusters(weights, k=2).threads.count() == 800
     assert max(stage.most_received for stage in stages) < 16_000 / 4
+
+
+def test_postings_are_ranked_in_small_tasks(by_hundreds):
+    counts = uses(by_hundreds, 600, "1L AS occurrences", "20L AS words_in_doc", "0.05D AS tf")
+    assert most_scanned(inverted_index(counts)) == 100

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.operators.ranking import number_in_ranges, top_per_group
+from threadloom.operators.sizes import materialize_narrow
 from threadloom.operators.tfidf import terms
 from threadloom.plans.models.threads import THREAD
 from threadloom.storage.scratch import materialize
@@ -83,7 +84,7 @@ def threads_by_filter(scored_tfidf: DataFrame, topic_filters: DataFrame, k: int
 
 def inverted_index(counts: DataFrame, k: int = POSTINGS_PER_WORD) -> DataFrame:
     """Per word, its number of threads and the `k` that use it most densely, as a nested list."""
-    entries = materialize(terms(counts))
+    entries = materialize_narrow(terms(counts))
     densest = top_per_group(entries, ["word"], [F.desc("tf"), THREAD], k)
     entry = f"struct(rank_no, struct({THREAD}, occurrences, words_in_doc) AS posting)"
     postings = densest.groupBy("word").agg(F.expr(f"sort_array(collect_list({entry})).posting AS postings"))
