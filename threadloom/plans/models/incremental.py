@@ -4,21 +4,27 @@ A thread's word counts are sums over its texts. So are its numbers of text posts
 and marked texts, which decide whether it is a document. These *tallies* are saved beside the TF-IDF
 table, and so is the *bag* of words that each record has added to them. An update subtracts the old
 bags of the changed records and adds their new ones, so it reads no other text, not even of their
-threads. The tallies are labelled with the versions of the stores and of the bags that they reflect.
+threads.
+
+It also writes only the tallies of recently touched threads. Those lie over the *settled* tallies of
+all threads, and are merged into them once they have grown to a share of their size. They are labelled
+with the versions of the stores, the bags and the settled tallies that they go with.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.functions import text
 from threadloom.functions.text import DEFAULT_STOP_WORDS, StopWords
 from threadloom.operators.joins import lookup_join
-from threadloom.operators.sizes import measured, spread
+from threadloom.operators.sizes import SHORT_FILES, in_portions, measured, spread
+from threadloom.operators.skew import by_group_size, hot_keys, hottest, key_frequencies
 from threadloom.operators.tfidf import SHORT_DOCUMENT, weigh, with_tf
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import Build, build_from, write_tfidf
@@ -27,10 +33,12 @@ from threadloom.plans.models.threads import THREAD, is_text_post
 from threadloom.plans.models.views import STORES
 from threadloom.sources.records import COMMENTS, SUBMISSIONS
 from threadloom.storage.scratch import materialize, scratch_scope
+from threadloom.storage.tables import REWRITE_SHARE
 from threadloom.storage.warehouse import Warehouse
 
-TALLIES, BAGS = "thread_tallies", "models/record_words"
-VERSIONS = re.compile(r"posts(\d+)-comments(\d+)-bags(\d+)")
+TALLIES, SETTLED, BAGS = "thread_tallies", "settled_tallies", "models/record_words"
+# Tallies with any other label were saved in an earlier layout, and are counted anew.
+VERSIONS = re.compile(r"posts(\d+)-comments(\d+)-bags(\d+)-settled(\d+)")
 
 # Records are tallied under these words, which no token can equal.
 POST, COMMENT, MARKED = "#post", "#comment", "#marked"
@@ -50,7 +58,7 @@ def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORD
     """
     posts, comments = warehouse.store(SUBMISSIONS), warehouse.store(COMMENTS)
     label = f"posts{posts.version()}-comments{comments.version()}"
-    table, saved = warehouse.model(TFIDF), warehouse.model(TALLIES)
+    table, saved, settled = map(warehouse.model, (TFIDF, TALLIES, SETTLED))
     if table.label() == label and not full:
         return table.read()
     bags = warehouse.table(BAGS, key=["record", "kind"])
@@ -59,23 +67,36 @@ def update_tfidf(warehouse: Warehouse, stop_words: StopWords = DEFAULT_STOP_WORD
         new_posts = built_from and posts.table.upserted_since(int(built_from[1]))
         new_comments = built_from and comments.table.upserted_since(int(built_from[2]))
         if new_posts is None or new_comments is None:
-            tallies = _summed(_sightings(bags.replace(materialize(_bags(posts.read(), comments.read()))), sign=1))
+            every = bags.replace(_bags(posts.read(), comments.read()), in_key_ranges=True)
+            older = settled.replace(_summed(_taken(every, 1), hot_keys(every, [THREAD])), options=SHORT_FILES)
+            older_version, recent = settled.latest().number, older.limit(0)
         else:
+            older_version, recent = int(built_from[4]), saved.read()
+            older = settled.read(as_of=older_version)
+            if not recent.isEmpty() and recent.count() >= REWRITE_SHARE * older.count():
+                older = settled.replace(_overlaid(older, recent), options=SHORT_FILES)
+                older_version, recent = settled.latest().number, older.limit(0)
             new = materialize(_bags(new_posts, new_comments))
             old = bags.read(as_of=int(built_from[3]), matching=new.select(bags.key))
-            tallies = _patched(saved.read(), _totals(_sightings(old, sign=-1).union(_sightings(new, sign=1))))
+            recent = _patched(older, recent, _taken(materialize(old), -1).union(_taken(new, 1)))
             bags.upsert(new)
-        written = saved.replace(tallies, f"{label}-bags{bags.latest().number}")
-        return write_tfidf(warehouse, weigh(_word_counts(written, stop_words), THREAD), label)
+        versions = f"{label}-bags{bags.latest().number}-settled{older_version}"
+        tallies = _overlaid(older, saved.replace(recent, versions, options=SHORT_FILES))
+        return write_tfidf(warehouse, weigh(_word_counts(tallies, stop_words), THREAD), label)
 
 
 def _bags(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
-    """The `words` that each `record` adds to its thread: its tokens, its `kind` and any marker; null if none."""
+    """The `words` that each `record` adds to its thread: its tokens, its `kind` and any marker; null if none.
+
+    They are joined by spaces, since one string is far cheaper to write and to shuffle than an array.
+    """
 
     def bags(rows: DataFrame, kind: str, counts: Column, *texts: str) -> DataFrame:
-        marks = F.array(F.lit(kind), *(F.when(text.has_marker(name, text.POST_MARKERS), MARKED) for name in texts))
-        words = F.when(counts, F.concat(*map(text.tokens, texts), F.array_compact(marks)))
-        return spread(rows).select("record", F.lit(kind).alias("kind"), THREAD, words.alias("words"))
+        tokenized = spread(rows).withColumn("tokens", F.when(counts, F.concat(*map(text.tokens, texts))))
+        mark = F.coalesce(*(F.when(text.has_marker(name, text.POST_MARKERS), MARKED) for name in texts))
+        words = F.when(F.col("tokens").isNotNull(), F.concat_ws(" ", "tokens", F.lit(kind), mark)).alias("words")
+        n_tokens = F.array_size("tokens").alias("n_tokens")
+        return tokenized.select("record", F.lit(kind).alias("kind"), THREAD, n_tokens, words)
 
     posts = base_posts(raw_posts.withColumn("record", F.col("id")), "record").withColumnRenamed("id", THREAD)
     comments = base_comments(raw_comments.withColumn("record", F.col("id")), "record")
@@ -83,30 +104,68 @@ def _bags(raw_posts: DataFrame, raw_comments: DataFrame) -> DataFrame:
     return of_posts.union(bags(comments, COMMENT, text.is_readable_comment(), "body"))
 
 
-def _sightings(bags: DataFrame, sign: int) -> DataFrame:
-    return bags.select(THREAD, F.explode("words").alias("word"), F.lit(sign).alias("occurrences"))
+def _taken(bags: DataFrame, times: int) -> DataFrame:
+    """The bags that hold any words, each to be added so many `times`."""
+    return bags.where("words IS NOT NULL").selectExpr(THREAD, "kind", "n_tokens", "words", f"{times}L AS times")
+
+
+def _as_bags(tallies: DataFrame) -> DataFrame:
+    """Each tally as a bag of one word that is taken as often as the word occurs."""
+    is_token = ~F.col("word").isin(POST, COMMENT, MARKED)
+    columns = F.when(~is_token, F.col("word")), is_token.cast("int"), "word", "occurrences"
+    return tallies.select(THREAD, *columns).toDF(THREAD, "kind", "n_tokens", "words", "times")
+
+
+def _summed(bags: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """The tallies of whole threads: `occurrences` per word, with the thread's `words_in_doc` and `is_document`.
 
+    One shuffle of whole bags gathers an ordinary thread. The words of `hot` ones are counted where they lie.
+    """
+
+    def of_thread(total: Callable[[Column], Column]) -> list[Column]:
+        traits = F.col("kind") == POST, F.col("kind") == COMMENT, F.col("words").endswith(MARKED)
+        posts, comments, marked = (total(F.when(trait, F.col("times")).otherwise(0)) for trait in traits)
+        is_document = (posts > 0) & (comments > 0) & (marked == 0)
+        return [total(F.expr("n_tokens * times")).alias("words_in_doc"), is_document.alias("is_document")]
+
+    def tallied(described: DataFrame) -> DataFrame:
+        words = described.withColumn("word", F.explode(F.split("words", " ")))
+        totals = words.groupBy(THREAD, "words_in_doc", "is_document", "word").agg(F.expr("sum(times) AS occurrences"))
+        return totals.where("occurrences != 0")
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        totals = of_thread(lambda value: F.sum(value).over(Window.partitionBy(THREAD)))
+        return tallied(in_portions(part, THREAD).select("*", *totals))
 
-def _totals(sightings: DataFrame) -> DataFrame:
-    totals = sightings.groupBy(THREAD, "word").agg(F.expr("sum(occurrences) AS occurrences"))
-    return materialize(totals.where("occurrences != 0"))
+    def large(part: DataFrame) -> DataFrame:
+        # One row per hot key is broadcast.
+        return tallied(part.join(F.broadcast(part.groupBy(THREAD).agg(*of_thread(F.sum))), THREAD))
 
+    return by_group_size(bags, hot, ordinary, large)
 
-def _summed(sightings: DataFrame) -> DataFrame:
-    """The tallies of whole threads: `occurrences` per word, with the thread's `words_in_doc` and `is_document`."""
-    totals, word = _totals(sightings), F.col("word")
-    threads = totals.groupBy(THREAD).agg(
-        F.sum(F.when(word.isin(POST, COMMENT, MARKED), 0).otherwise(F.col("occurrences"))).alias("words_in_doc"),
-        (F.bool_or(word == POST) & F.bool_or(word == COMMENT) & ~F.bool_or(word == MARKED)).alias("is_document"),
-    )
-    return lookup_join(totals, measured(threads), THREAD)
 
+def _overlaid(older: DataFrame, recent: DataFrame) -> DataFrame:
+    """The current tallies: the `recent` ones, and the `older` ones of all other threads."""
+    if recent.isEmpty():
+        return older
+    hidden = measured(recent.where("word IS NULL").select(THREAD))
+    return lookup_join(older, hidden, THREAD, "left_anti", portioned=True).unionByName(recent.where("word IS NOT NULL"))
 
-def _patched(saved: DataFrame, changes: DataFrame) -> DataFrame:
-    """The saved tallies of the untouched threads, and new sums for the rest."""
+
+def _patched(older: DataFrame, recent: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `recent` tallies of the untouched threads, and new sums for the rest.
+
+    Each thread also gets a row without a word, which hides its `older` tallies even if no word is left.
+    """
     touched = materialize(changes.select(THREAD).distinct())
-    before = lookup_join(saved.select(changes.columns), touched, THREAD, "left_semi")
-    return lookup_join(saved, touched, THREAD, "left_anti").unionByName(_summed(before.union(changes)))
+    current = _overlaid(older, recent)
+    before = lookup_join(current, touched, THREAD, "left_semi", portioned=True)
+    # A thread's tallies take about as much room as the bags of its comments, or less.
+    sizes = current.where(F.col("word") == COMMENT).selectExpr(THREAD, "occurrences AS frequency")
+    loads = sizes.union(key_frequencies(changes, [THREAD]).selectExpr(THREAD, "bigint(frequency)"))
+    sums = _summed(_as_bags(before).union(changes), hottest(loads, [THREAD]))
+    untouched = lookup_join(recent, touched, THREAD, "left_anti", portioned=True)
+    return untouched.unionByName(sums).unionByName(touched, allowMissingColumns=True)
 
 
 def _word_counts(tallies: DataFrame, stop_words: StopWords) -> DataFrame:

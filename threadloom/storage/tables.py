@@ -88,10 +88,21 @@ class Table(VersionedFolder):
         full, _ = self._in_force()
         return full and Folder(self.spark, full.path).read_text(DESCRIPTION_FILE)
 
-    def replace(self, rows: DataFrame, label: str | None = None, description: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, in key order if it has a key, and return a scan of what was written."""
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        description: str | None = None,
+        in_key_ranges: bool = False,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Make `rows` the whole table, in key order if it has a key, and return a scan of what was written.
+
+        Set `in_key_ranges` if neighbouring keys already lie together, as in a scan of a table with the
+        same key: each file is then sorted without a shuffle. `options` go to the Parquet writer.
+        """
         _, folder = self._begin(FULL, label)
-        self._write(rows.repartitionByRange(*self.key) if self.key else rows, folder)
+        self._write(rows.repartitionByRange(*self.key) if self.key and not in_key_ranges else rows, folder, options)
         if description:
             folder.write_text(DESCRIPTION_FILE, description)
         self._commit(folder)
@@ -172,9 +183,9 @@ class Table(VersionedFolder):
             reader = reader.schema(T.StructType([*self.schema, *extras]))
         return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, folder: NewFolder) -> None:
+    def _write(self, rows: DataFrame, folder: NewFolder, options: Mapping[str, str] | None = None) -> None:
         writer = rows.sortWithinPartitions(*self.key).write.options(**SMALL_PAGES) if self.key else rows.write
-        writer.parquet(folder.path)
+        writer.options(**(options or {})).parquet(folder.path)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return top_per_group(changes, self.key, [F.desc("_version")], 1).drop("rank_no")
