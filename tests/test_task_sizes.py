@@ -98,6 +98,7 @@ def rows_per_file(written: DataFrame) -> list[int]:
 
 def test_the_weights_of_communities_are_sorted_in_small_tasks(by_hundreds):
     by_hundreds.conf.set(PORTION_SETTING, "1024")
+    by_hundreds.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     (posts, comments), models = thread_of_400_words(by_hundreds), CommunityModels(Warehouse.fresh(by_hundreds))
     models.build(base_posts(posts, "community"), base_comments(comments))
     assert max(rows_per_file(models.read(TFIDF))) <= 100
