@@ -21,6 +21,7 @@ from threadloom.plans.models.build import build
 from threadloom.plans.models.communities import CommunityModels
 from threadloom.plans.models.descriptions import TFIDF
 from threadloom.storage.scratch import materialize
+from threadloom.storage.tables import Table
 from threadloom.storage.warehouse import Warehouse
 
 LETTERS = "translate(string({}), '0123456789', 'abcdefghij')"
@@ -147,3 +148,22 @@ def test_threads_are_clustered_in_portions(session):
 def test_postings_are_ranked_in_small_tasks(by_hundreds):
     counts = uses(by_hundreds, 600, "1L AS occurrences", "20L AS words_in_doc", "0.05D AS tf")
     assert most_scanned(inverted_index(counts)) == 100
+
+
+def records(spark: SparkSession, n: int) -> DataFrame:
+    """`n` written rows with different ids."""
+    return materialize(spark.range(0, n, 1, 3).selectExpr("id", "sha2(string(id), 256) AS body"))
+
+
+def test_four_times_the_records_are_sorted_in_more_key_ranges(session, tmp_path):
+    few, many = (Table(session, str(tmp_path / str(n)), ["id"]).replace(records(session, n)) for n in (4_000, 16_000))
+    assert max(rows_per_file(many)) < 1.5 * max(rows_per_file(few))
+    assert tuples(many) == tuples(records(session, 16_000))
+
+
+def test_changes_are_laid_over_a_large_table_in_small_tasks(session, tmp_path):
+    table, rows = Table(session, str(tmp_path), ["id"]), records(session, 16_000)
+    table.replace(rows)
+    table.upsert(rows.where("id % 10 = 0").withColumn("body", F.lit("new")))
+    assert most_received(table.read()) < 16_000 / 8
+    assert tuples(table.read()) == tuples(rows.selectExpr("id", "IF(id % 10 = 0, 'new', body) AS body"))

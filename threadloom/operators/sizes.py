@@ -13,6 +13,9 @@ from threadloom.storage.scratch import materialize
 PORTION_SETTING = "spark.threadloom.portionBytes"
 DEFAULT_PORTION_BYTES = 4 * 2**20
 
+# Records that aren't split into words take only about six times their bytes, so a task gets this many portions.
+RECORD_PORTIONS = 8
+
 # Spark fills a scan's tasks by bytes, and Parquet stores a narrow row in three or four. But it also
 # charges for each file, so by default a task reads 32 at most: two million rows in files as short as these.
 SHORT_FILES = {"maxRecordsPerFile": str(2**16)}
@@ -57,19 +60,27 @@ def in_portions(rows: DataFrame, *by: str) -> DataFrame:
     The step reuses this shuffle. Its own would stop at the session's number of partitions, and merge
     those by their compressed size. Inputs that are small enough for that are returned as they are.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    portions = input_bytes(rows) / int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
+    cores, portions = rows.sparkSession.sparkContext.defaultParallelism, _portions(rows)
     if portions <= min(cores, _sql_settings(rows).numShufflePartitions()):
         return rows
     return rows.repartition(ceil(portions / cores) * cores, *by)
 
 
+def record_tasks(records: DataFrame) -> int | None:
+    """How many tasks it takes to sort or group whole `records`; None if the session's partitions are enough."""
+    cores, needed = records.sparkSession.sparkContext.defaultParallelism, _portions(records) / RECORD_PORTIONS
+    return ceil(needed / cores) * cores if needed > _sql_settings(records).numShufflePartitions() else None
+
+
 def materialize_narrow(rows: DataFrame) -> DataFrame:
     """`materialize` for very many narrow rows, such as one per document and word, so that no task reads too many."""
     return materialize(rows, options=SHORT_FILES)
 
 
+def _portions(rows: DataFrame) -> float:
+    return input_bytes(rows) / int(rows.sparkSession.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
+
+
 def _sql_settings(rows: DataFrame):
     """The session's settings with sizes such as "10MB" already turned into bytes."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import top_per_group
-from threadloom.operators.sizes import estimated_bytes, fits_broadcast
+from threadloom.operators.sizes import estimated_bytes, fits_broadcast, record_tasks
 from threadloom.storage.files import Folder, NewFolder
 from threadloom.storage.layout import SMALL_PAGES, near_keys
 from threadloom.storage.versions import Version, VersionedFolder
@@ -71,6 +71,9 @@ class Table(VersionedFolder):
             # The join takes a shuffle, so the rows that lie far from every change bypass it.
             is_near = near_keys(changed_keys)
             rows, older = rows.unionByName(older.where(~is_near)), older.where(is_near)
+            if n_tasks := record_tasks(older):
+                # Spark shuffles the rows to match the keys. It would move their own repartition past the join.
+                changed_keys = changed_keys.repartition(n_tasks, *self.key)
         return rows.unionByName(older.join(changed_keys, self.key, "left_anti"))
 
     def read_near(self, keys: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ class Table(VersionedFolder):
         same key: each file is then sorted without a shuffle. `options` go to the Parquet writer.
         """
         _, folder = self._begin(FULL, label)
-        self._write(rows.repartitionByRange(*self.key) if self.key and not in_key_ranges else rows, folder, options)
+        self._write(self._key_ranges(rows) if self.key and not in_key_ranges else rows, folder, options)
         if description:
             folder.write_text(DESCRIPTION_FILE, description)
         self._commit(folder)
@@ -183,6 +186,11 @@ class Table(VersionedFolder):
             reader = reader.schema(T.StructType([*self.schema, *extras]))
         return reader.parquet(*(version.path for version in versions))
 
+    def _key_ranges(self, rows: DataFrame) -> DataFrame:
+        """A task sorts one range, so there are more ranges as the rows grow."""
+        n_tasks = record_tasks(rows)
+        return rows.repartitionByRange(n_tasks, *self.key) if n_tasks else rows.repartitionByRange(*self.key)
+
     def _write(self, rows: DataFrame, folder: NewFolder, options: Mapping[str, str] | None = None) -> None:
         writer = rows.sortWithinPartitions(*self.key).write.options(**SMALL_PAGES) if self.key else rows.write
         writer.options(**(options or {})).parquet(folder.path)
@@ -218,7 +226,7 @@ class Table(VersionedFolder):
             self.consolidate()
             return
         _, folder = self._begin(MERGED)
-        self._write(self._newest(self._scan(changes)).repartitionByRange(*self.key), folder)
+        self._write(self._key_ranges(self._newest(self._scan(changes))), folder)
         self._commit_changes(folder)
 
     def _commit_changes(self, folder: NewFolder) -> None:
