@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.stages import recorded_stages
 from tests.support import assert_matches_sql, comment, post, stored_comments, stored_posts, tuples
 from threadloom.catalog import QUERIES
+from threadloom.operators import quality
 from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_bytes, input_bytes
+from threadloom.operators.skew import HOT_ROWS_SETTING
 from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
 from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
@@ -167,3 +169,16 @@ def test_changes_are_laid_over_a_large_table_in_small_tasks(session, tmp_path):
     table.upsert(rows.where("id % 10 = 0").withColumn("body", F.lit("new")))
     assert most_received(table.read()) < 16_000 / 8
     assert tuples(table.read()) == tuples(rows.selectExpr("id", "IF(id % 10 = 0, 'new', body) AS body"))
+
+
+def faulty_records(spark: SparkSession) -> DataFrame:
+    """16,000 rows: 4,000 lack their id, 4,000 share one, and one more id stands twice."""
+    spark.conf.set(HOT_ROWS_SETTING, "1000")
+    faulty = "CASE WHEN id < 4000 THEN NULL WHEN id < 8000 THEN 0 ELSE greatest(id, 8001) END"
+    return records(spark, 16_000).withColumn("id", F.expr(faulty))
+
+
+def test_ids_are_tested_for_uniqueness_in_small_tasks(session):
+    result = quality.unique(faulty_records(session), "id")
+    assert most_received(result) < 1_000
+    assert tuples(result) == [(16_000, 2)]

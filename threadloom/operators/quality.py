@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.operators.sizes import record_tasks
+from threadloom.operators.skew import by_group_size, hot_keys
+
 
 class DataTestFailure(Exception):
     """Data broke a rule that must hold before work can go on."""
@@ -15,7 +18,7 @@ class DataTestFailure(Exception):
 
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """Counts the non-null values that stand on more than one row."""
-    return _tally(rows, column).selectExpr(
+    return _per_key(rows.select(F.col(column).alias("value")), "value").selectExpr(
         "coalesce(sum(n), 0) AS n_rows", "count_if(value IS NOT NULL AND n > 1) AS n_failures"
     )
 
@@ -55,5 +58,20 @@ def key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> dict[s
     return {rule: count for rule, count in totals.first().asDict().items() if count}
 
 
+def _per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The number `n` of rows with each value of a `key` that hardly repeats.
+
+    A task holds an entry for nearly every row that it gets, so the number of tasks follows the size
+    of the table. A hot value, such as null in a faulty load, is counted where its rows lie.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(key).agg(F.count("*").alias("n"))
+
+    if n_tasks := record_tasks(rows):
+        return by_group_size(rows, hot_keys(rows, [key]), lambda part: counted(part.repartition(n_tasks, key)), counted)
+    return counted(rows)
+
+
 def _tally(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
