@@ -182,3 +182,10 @@ def test_ids_are_tested_for_uniqueness_in_small_tasks(session):
     result = quality.unique(faulty_records(session), "id")
     assert most_received(result) < 1_000
     assert tuples(result) == [(16_000, 2)]
+
+
+def test_the_rules_of_a_new_store_are_checked_in_small_tasks(session):
+    rows = faulty_records(session)
+    with recorded_stages(session) as stages:
+        assert quality.key_violations(rows, "id", ["id", "body"]) == {"id_repeated": 2, "id_null": 4_000}
+    assert max(stage.most_received for stage in stages) < 1_000

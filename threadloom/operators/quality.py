@@ -50,23 +50,22 @@ def results(tests: Mapping[str, DataFrame]) -> DataFrame:
 def key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> dict[str, int]:
     """How often a primary key repeats and each required column is null, in one pass. Empty if never."""
     nulls = [f"count_if({name} IS NULL) AS {name}_null" for name in required]
-    per_key = rows.groupBy(key).agg(F.count("*").alias("n"), *map(F.expr, nulls))
-    totals = per_key.selectExpr(
+    totals = _per_key(rows, key, *nulls).selectExpr(
         f"count_if({key} IS NOT NULL AND n > 1) AS {key}_repeated",
         *(f"sum({name}_null) AS {name}_null" for name in required),
     )
     return {rule: count for rule, count in totals.first().asDict().items() if count}
 
 
-def _per_key(rows: DataFrame, key: str) -> DataFrame:
-    """The number `n` of rows with each value of a `key` that hardly repeats.
+def _per_key(rows: DataFrame, key: str, *totals: str) -> DataFrame:
+    """The number `n` of rows, and any further `totals`, for each value of a `key` that hardly repeats.
 
     A task holds an entry for nearly every row that it gets, so the number of tasks follows the size
     of the table. A hot value, such as null in a faulty load, is counted where its rows lie.
     """
 
     def counted(part: DataFrame) -> DataFrame:
-        return part.groupBy(key).agg(F.count("*").alias("n"))
+        return part.groupBy(key).agg(F.count("*").alias("n"), *map(F.expr, totals))
 
     if n_tasks := record_tasks(rows):
         return by_group_size(rows, hot_keys(rows, [key]), lambda part: counted(part.repartition(n_tasks, key)), counted)
