@@ -17,6 +17,7 @@ from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.dashboard.search import inverted_index
 from threadloom.plans.dashboard.trends import fastest_rising
+from threadloom.plans.dashboard.words import keyword_links
 from threadloom.plans.learning.themes import MAX_FEATURES, _features, clusters
 from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import build
@@ -189,3 +190,13 @@ def test_the_rules_of_a_new_store_are_checked_in_small_tasks(session):
     with recorded_stages(session) as stages:
         assert quality.key_violations(rows, "id", ["id", "body"]) == {"id_repeated": 2, "id_null": 4_000}
     assert max(stage.most_received for stage in stages) < 1_000
+
+
+def test_pairs_of_keywords_are_counted_in_portions(session):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Of 1,000 threads with ten words each, only the first and the last have the same ones.
+    weights = session.range(10_000).selectExpr("id DIV 10 AS submission_id", "string(id % 9990) AS word", "1D AS tfidf")
+    with recorded_stages(session) as stages:
+        links = tuples(keyword_links(weights))
+    assert max(stage.most_received for stage in stages) < 45_000 / 8
+    assert links == [(str(one), str(other)) for one in range(10) for other in range(10) if one != other]

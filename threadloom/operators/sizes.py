@@ -54,13 +54,14 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if estimated_bytes(rows) < cores * smallest_split else rows
 
 
-def in_portions(rows: DataFrame, *by: str) -> DataFrame:
+def in_portions(rows: DataFrame, *by: str, growth: float = 1) -> DataFrame:
     """Shuffle `rows` for a step that groups, sorts or joins them `by` these columns, in more tasks as they grow.
 
     The step reuses this shuffle. Its own would stop at the session's number of partitions, and merge
     those by their compressed size. Inputs that are small enough for that are returned as they are.
+    `growth` is the number of `rows` for each value in the files, if that is more than one.
     """
-    cores, portions = rows.sparkSession.sparkContext.defaultParallelism, _portions(rows)
+    cores, portions = rows.sparkSession.sparkContext.defaultParallelism, growth * _portions(rows)
     if portions <= min(cores, _sql_settings(rows).numShufflePartitions()):
         return rows
     return rows.repartition(ceil(portions / cores) * cores, *by)

@@ -9,7 +9,7 @@ from threadloom.functions.text import StopWords, is_readable_comment, tokens, wi
 from threadloom.operators.graphs import connected_components
 from threadloom.operators.joins import lookup_join, with_statistics
 from threadloom.operators.ranking import top_overall, top_per_group
-from threadloom.operators.sizes import measured, spread
+from threadloom.operators.sizes import in_portions, measured, spread
 from threadloom.operators.tfidf import terms
 from threadloom.plans.dashboard.search import best_first
 from threadloom.plans.models.threads import THREAD
@@ -68,13 +68,15 @@ def related_words(counts: DataFrame, topics: DataFrame, k: int = RELATED_PER_TOP
 def keyword_links(tfidf: DataFrame) -> DataFrame:
     """The pairs (`node`, `neighbour`) of words that are often keywords of the same threads, in both orders.
 
-    A thread has ten keywords however long it is, so it gives 45 pairs at most.
+    A thread has ten keywords however long it is, so it gives 45 pairs at most. Few pairs repeat,
+    and a task holds all that it counts, so they are counted in portions.
     """
     tags = materialize(keywords(tfidf).groupBy(THREAD).agg(F.sort_array(F.collect_list("word")).alias("words")))
     threads_of_word = measured(tags.select(F.explode("words").alias("word")).groupBy("word").count())
+    placed = tags.selectExpr("words", "posexplode(words) AS (place, one)")
+    paired = placed.selectExpr("one", "explode(slice(words, place + 2, size(words))) AS other")
     pairs = (
-        tags.selectExpr("words", "posexplode(words) AS (place, one)")
-        .selectExpr("one", "explode(slice(words, place + 2, size(words))) AS other")
+        in_portions(paired, "one", "other", growth=(KEYWORDS_PER_THREAD - 1) / 2)
         .groupBy("one", "other")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= MIN_SHARED_THREADS)
