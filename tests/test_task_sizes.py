@@ -12,7 +12,7 @@ from threadloom.catalog import QUERIES
 from threadloom.operators import quality
 from threadloom.operators.sizes import PORTION_SETTING, SHORT_FILES, estimated_bytes, input_bytes
 from threadloom.operators.skew import HOT_ROWS_SETTING
-from threadloom.operators.tfidf import count_words, terms, tfidf, weigh
+from threadloom.operators.tfidf import count_words, terms, tfidf, weigh, word_statistics
 from threadloom.operators.vectors import nearest_neighbours, unit_vectors
 from threadloom.plain_sql import plain_sql
 from threadloom.plans.dashboard.search import inverted_index
@@ -23,6 +23,7 @@ from threadloom.plans.models.base import base_comments, base_posts
 from threadloom.plans.models.build import build
 from threadloom.plans.models.communities import CommunityModels
 from threadloom.plans.models.descriptions import TFIDF
+from threadloom.plans.models.vocabulary import weigh_new_posts
 from threadloom.storage.scratch import materialize
 from threadloom.storage.tables import Table
 from threadloom.storage.warehouse import Warehouse
@@ -200,3 +201,12 @@ def test_pairs_of_keywords_are_counted_in_portions(session):
         links = tuples(keyword_links(weights))
     assert max(stage.most_received for stage in stages) < 45_000 / 8
     assert links == [(str(one), str(other)) for one in range(10) for other in range(10) if one != other]
+
+
+def test_new_posts_are_weighed_in_portions(session):
+    written = texts(session, 2_000)
+    statistics = materialize(word_statistics(count_words(written, "id", hot=None)))
+    posts = written.selectExpr("id", "true AS is_self", "'' AS title", "text AS selftext")
+    weights = weigh_new_posts(posts, statistics)
+    assert most_received(weights) < 80_000 / 8
+    assert tuples(weights.groupBy("tf").count()) == [(1 / 40, 80_000)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.text import POST_MARKERS, StopWords, has_marker, tokens
 from threadloom.operators.joins import lookup_join
 from threadloom.operators.ranking import latest_per_key
-from threadloom.operators.sizes import measured
+from threadloom.operators.sizes import in_portions, measured
 from threadloom.operators.tfidf import word_statistics
 from threadloom.plans.models.hotness import post_bounds, with_score
 from threadloom.plans.models.threads import THREAD, text_posts, thread_word_counts
@@ -61,9 +61,10 @@ def unstored_posts(post_fetches: DataFrame, stored_names: DataFrame) -> DataFram
 def weigh_new_posts(posts: DataFrame, statistics: DataFrame) -> DataFrame:
     """TF-IDF of each text post's own words by saved `statistics`, so that no post affects another.
 
-    Words that the statistics lack give no row but count toward the post's length.
+    Words that the statistics lack give no row but count toward the post's length. A task holds the
+    counts of all its posts, so they are counted and joined in portions.
     """
-    usable = text_posts(posts).where(~has_marker("title", POST_MARKERS))
+    usable = in_portions(text_posts(posts).where(~has_marker("title", POST_MARKERS)), "id")
     counts = (
         usable.select(F.col("id").alias(THREAD), F.concat(tokens("title"), tokens("selftext")).alias("words"))
         .selectExpr(THREAD, "size(words) AS n_words", "words")
@@ -72,7 +73,8 @@ def weigh_new_posts(posts: DataFrame, statistics: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     frequencies = statistics.withColumnRenamed("docs_with_word", "frequency")
-    return lookup_join(counts, statistics.select("word", "idf"), "word", frequencies=frequencies).selectExpr(
+    known = lookup_join(counts, statistics.select("word", "idf"), "word", frequencies=frequencies, portioned=True)
+    return known.selectExpr(
         THREAD, "word", "occurrences / n_words AS tf", "idf", "occurrences / n_words * idf AS tfidf"
     )
 
